@@ -56,16 +56,13 @@ def statements(transactions: DataFrame) -> DataFrame:
         dated(valid_rows(transactions)).where(F.isnotnull("amount") & F.isnotnull("currency_code"))
     )
     ledgers = OrderedGroups(entries, ledger, epoch_micros("transaction_dt"))
-    movements = (
-        ledgers.colocate(entries)
-        .groupBy(*ledger, "transaction_dt")
-        .agg(
-            F.count("*").alias("entries"),
-            F.sum(F.when(F.col("is_sender"), -units).otherwise(units)).alias("movement"),
-        )
+    movements = ledgers.group_by(entries, "transaction_dt").agg(
+        F.count("*").alias("entries"),
+        F.sum(F.when(F.col("is_sender"), -units).otherwise(units)).alias("movement"),
     )
+    in_cents = [units_to_cents(F.col(name)).alias(name) for name in ("movement", "running_flow")]
     running = ledgers.scan(movements, running_flow=running_sum(F.col("movement")))
-    return running.withColumns({c: units_to_cents(F.col(c)) for c in ("movement", "running_flow")})
+    return running.select(*ledger, "transaction_dt", "entries", *in_cents)
 
 
 def home_countries(valid: DataFrame) -> DataFrame:
@@ -91,7 +88,7 @@ def corridors(converted: DataFrame) -> DataFrame:
     )
     return (
         Salting(flows, "receiver")
-        .join(_per_pair(flows), homes, "receiver", by="sender", how="left")
+        .join(_per_pair(flows), homes, "receiver", by=["sender"], how="left")
         .groupBy("month", "country_from", "country_to")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -23,25 +23,31 @@ FILTERS = ("month", "country", "currency_code", "transaction_type")
 
 
 def turnover_cube(converted: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
-    """Turnover and exact senders for every subset of the filters; ``rolled_up`` has a bit for each
-    filter left out, the first being the highest.
+    """Turnover and exact senders for every subset of the filters.
 
-    Rows are folded per sender before the cube multiplies them.
+    ``rolled_up`` has a bit for each filter left out, the first filter's being the highest.
+
+    A cube with a distinct count would shuffle every sender once per subset. Here the cube is built
+    where each sender's few cells already lie, and only its totals are shuffled.
     """
-    per_sender = (
+    bits = {name: 1 << place for place, name in enumerate(reversed(filters))}
+    subsets = F.sequence(F.lit(0), F.lit(2 ** len(filters) - 1))
+    shown = {n: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(n)) for n, bit in bits.items()}
+    totals = [F.sum(name).alias(name) for name in ("net", "gross", "row_count")]
+    return (
         dated(converted)
-        .withColumn("month", month_of("day"))
-        .groupBy(*filters, "sender")
-        .agg(F.sum("dollars").alias("net"), F.sum("size").alias("gross"), F.count("*").alias("rows"))
-    )
-    cube = per_sender.cube(*filters).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("net").alias("net"),
-        F.sum("gross").alias("gross"),
-        F.sum("rows").alias("row_count"),
-        F.count_distinct("sender").alias("senders"),
+        .withColumns({"month": month_of("day"), "row_count": F.lit(1)})
+        .withColumnsRenamed({"dollars": "net", "size": "gross"})
+        .groupBy("sender", *filters)
+        .agg(*totals)
+        .repartition("sender")
+        .withColumn("rolled_up", F.explode(subsets))
+        .withColumns(shown)
+        .groupBy("sender", "rolled_up", *filters)
+        .agg(*totals)
+        .groupBy("rolled_up", *filters)
+        .agg(*totals, F.count("*").alias("senders"))
     )
-    return cube.select("rolled_up", *filters, "net", "gross", "row_count", "senders")
 
 
 def trailing_totals(converted: DataFrame) -> DataFrame:

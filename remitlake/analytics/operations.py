@@ -24,7 +24,7 @@ def status_history(transactions: DataFrame) -> DataFrame:
     time = F.col("transaction_dt")
     reports = dated(transactions).select("operation_id", "transaction_dt", "status")
     operations = OrderedGroups(reports, ["operation_id"], epoch_micros(time))
-    distinct = operations.colocate(reports).distinct().withColumn("rank", status_rank())
+    distinct = operations.distinct(reports).withColumn("rank", status_rank())
     ties = ["rank", "status"]
 
     previous = running_max(F.struct(time, *ties), include_current=False)

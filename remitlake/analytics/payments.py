@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from remitlake.functions.payments import RECEIVER, SENDER
 from remitlake.functions.times import day_of, epoch_micros, seconds_between
 from remitlake.jobs import job
+from remitlake.operators.asof import look_back
 from remitlake.operators.ordered import OrderedGroups, running_max
 from remitlake.plans.conversion import dated, valid_rows
+from remitlake.sources.scratch import materialize
 from remitlake.sources.snapshot import Snapshot
 
 _SAME_PAYMENT = [SENDER, RECEIVER, "currency_code", "amount"]
@@ -21,16 +23,15 @@ def find_double_payments(transactions: DataFrame, within_seconds: float = 60) ->
         F.isnotnull("currency_code") & (F.col("amount") > 0)
     )
     alike = OrderedGroups(payments, _SAME_PAYMENT, epoch_micros("transaction_dt"))
-    operations = (
-        alike.colocate(payments)
-        .groupBy("operation_id", *_SAME_PAYMENT)
-        .agg(F.min("transaction_dt").alias("transaction_dt"))
-    )
+    first_time = F.min("transaction_dt").alias("transaction_dt")
+    operations = alike.group_by(payments, "operation_id").agg(first_time)
     previous = running_max(F.struct("transaction_dt", "operation_id"), include_current=False)
     return (
         alike.scan(operations, ties=["operation_id"], previous=previous)
         .select(
-            *operations.columns,
+            "operation_id",
+            *_SAME_PAYMENT,
+            "transaction_dt",
             F.col("previous.operation_id").alias("previous_id"),
             seconds_between("previous.transaction_dt", "transaction_dt").alias("gap_seconds"),
         )
@@ -41,39 +42,29 @@ def find_double_payments(transactions: DataFrame, within_seconds: float = 60) ->
 def match_refunds(transactions: DataFrame) -> DataFrame:
     """Each negative row with the latest payment of the opposite amount at or before it.
 
-    Payments and refunds are merged into one timeline per accounts, currency and size, along which
-    the last payment is carried forward. Refunds are never paired with every earlier payment.
+    Refunds are few, so payments are first narrowed to those that some refund could reverse.
     """
     amount, time = F.col("amount"), F.col("transaction_dt")
-    rows = dated(valid_rows(transactions)).withColumn("size", F.abs(amount))
-    timeline = [SENDER, RECEIVER, "currency_code", "size"]
-    matchable = rows.where(F.isnotnull("currency_code") & (amount != 0))
-    alike = OrderedGroups(matchable, timeline, epoch_micros(time))
-    events = (
-        alike.colocate(matchable)
-        .groupBy(*timeline, "transaction_dt")
-        .agg(
-            F.min(F.when(amount > 0, F.col("operation_id"))).alias("payment_id"),
-            F.bool_or(amount < 0).alias("is_refunded"),
-        )
+    alike = [SENDER, RECEIVER, "currency_code", "size"]
+    rows = dated(valid_rows(transactions)).select(
+        "operation_id", *_SAME_PAYMENT, time, F.abs(amount).alias("size")
     )
-    payment = F.when(F.isnotnull("payment_id"), F.struct(time.alias("payment_dt"), "payment_id"))
-    matches = (
-        alike.scan(events, payment=running_max(payment))
-        .where("is_refunded")
-        .select(*timeline, "transaction_dt", "payment.*")
+    refunds = materialize(rows.where(amount < 0))
+    wanted = refunds.select(*alike, time).dropna(subset="currency_code")
+    payments = materialize(
+        rows.where(amount > 0)
+        .join(materialize(wanted.select(*alike).distinct()), alike, "left_semi")
+        .groupBy(*alike, time)
+        .agg(F.struct(time.alias("time"), F.min("operation_id").alias("id")).alias("payment"))
     )
-    return (
-        rows.where(amount < 0)
-        .join(matches, [*timeline, "transaction_dt"], "left")
-        .select(
-            "operation_id",
-            *_SAME_PAYMENT,
-            "transaction_dt",
-            "payment_id",
-            "payment_dt",
-            F.datediff("day", day_of("payment_dt")).alias("days_after"),
-        )
+    matches = look_back(wanted, payments, alike, "transaction_dt", inclusive=True)
+    return refunds.join(materialize(matches), [*alike, "transaction_dt"], "left").select(
+        "operation_id",
+        *_SAME_PAYMENT,
+        time,
+        F.col("payment.id").alias("payment_id"),
+        F.col("payment.time").alias("payment_dt"),
+        F.datediff(day_of(time), day_of("payment.time")).alias("days_after"),
     )
 
 

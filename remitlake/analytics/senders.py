@@ -41,16 +41,18 @@ def concentration(converted: DataFrame) -> DataFrame:
     currency with very many senders is ranked in slices.
     """
     total, tied, senders = F.col("total"), F.col("tied"), F.col("senders")
-    blocks = materialize(
+    # Stored, because a floating-point sum that a retried task recomputes may differ in its last
+    # bit, and the totals are about to become shuffle keys.
+    totals = materialize(
         _sized_by_month(converted)
         .groupBy(*_MONTH_AND_CURRENCY, "sender")
         .agg(F.sum("size").alias("total"))
         .where(total > 0)
-        .groupBy(*_MONTH_AND_CURRENCY, "total")
-        .agg(F.count("*").alias("tied"))
+        .drop("sender")
     )
-    sizes = blocks.groupBy(*_MONTH_AND_CURRENCY).agg(F.sum(tied).alias("senders"))
-    by_total = OrderedGroups(blocks, _MONTH_AND_CURRENCY, total)
+    sizes = totals.groupBy(*_MONTH_AND_CURRENCY).agg(F.count("*").alias("senders"))
+    by_total = OrderedGroups(totals, _MONTH_AND_CURRENCY, total)
+    blocks = by_total.group_by(totals, "total").agg(F.count("*").alias("tied"))
     ranked = by_total.scan(blocks, descending=True, above=running_sum(tied, include_current=False))
 
     above = or_zero("above")

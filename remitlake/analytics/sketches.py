@@ -9,7 +9,7 @@ from remitlake.functions.times import month_of, week_of
 from remitlake.jobs import job
 from remitlake.plans.conversion import DAY_AND_CURRENCY, dated, read_converted, valid_rows
 from remitlake.schemas import DATE
-from remitlake.sources.scratch import materialize_counted, scratch_folder
+from remitlake.sources.scratch import materialize, materialize_counted, scratch_folder
 from remitlake.sources.snapshot import Snapshot
 from remitlake.sources.tables import write_table
 
@@ -55,14 +55,14 @@ def find_heavy_accounts(transactions: DataFrame, one_in: int = 500) -> DataFrame
     A second pass counts only its candidates, so the counts that come back are in fact exact.
     """
     valid = valid_rows(transactions)
-    candidates = valid.stat.freqItems(list(_ROLES), support=1 / (2 * one_in)).first()
+    sketch = materialize(valid.stat.freqItems(list(_ROLES), support=1 / (2 * one_in)))
 
     def candidate(role: str) -> Column:
-        return F.when(F.col(role).isin(candidates[f"{role}_freqItems"]), F.col(role))
+        return F.when(F.col(role).isin(sketch.select(F.explode(f"{role}_freqItems"))), F.col(role))
 
-    accounts = F.map_from_arrays(F.lit(list(_ROLES)), F.array(*map(candidate, _ROLES)))
     return (
-        valid.select(F.explode(accounts).alias("role", "account"))
+        valid.select(*(candidate(role).alias(role) for role in _ROLES))
+        .unpivot([], list(_ROLES), "role", "account")
         .groupBy("role", "account")
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("role")))

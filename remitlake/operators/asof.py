@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.times import epoch_micros
 from remitlake.operators.frames import union_all
-from remitlake.operators.ordered import OrderedGroups, running_max, running_min
+from remitlake.operators.ordered import GROUP_HASH, OrderedGroups, running_max, running_min
 
 
 def look_ahead(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, inclusive: bool = False
 ) -> DataFrame:
-    """Add to each probe the least value of every other column of ``events`` among later events.
+    """Each distinct probe, with the least value of each other column among its later events.
 
     Both frames have the non-null ``keys`` and ``time``. With ``inclusive``, events at the probe's
     own instant count too.
@@ -47,9 +47,7 @@ def _look(
     running = running_min if ahead else running_max
     values = {name: running(F.col(name)) for name in events.columns if name not in (*keys, time)}
     scanned_last = is_probe if inclusive else ~is_probe
-    return (
-        OrderedGroups(timeline, keys, epoch_micros(time))
-        .scan(timeline, ties=[~scanned_last if ahead else scanned_last], descending=ahead, **values)
-        .where(is_probe)
-        .drop("_is_probe")
-    )
+    ties = [~scanned_last if ahead else scanned_last]
+    groups = OrderedGroups(timeline, keys, epoch_micros(time))
+    scanned = groups.scan(groups.distinct(timeline), ties=ties, descending=ahead, **values)
+    return scanned.where(is_probe).drop("_is_probe", GROUP_HASH)

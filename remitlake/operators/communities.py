@@ -14,7 +14,7 @@ from remitlake.functions.money import or_zero
 from remitlake.operators.frames import union_all
 from remitlake.operators.graph import both_directions, edges_by_source, relabel
 from remitlake.operators.skew import lookup_join
-from remitlake.sources.scratch import materialize, materialize_counted, materialize_measured
+from remitlake.sources.scratch import materialize, materialize_measured
 
 
 def find_communities(
@@ -32,8 +32,8 @@ def find_communities(
         labels = _move_nodes(links, total_weight, max_sweeps) if total_weight else None
         if labels is None:
             break
-        merged = lookup_join(members, labels.toDF("community", "merged"), "community", by="node")
-        members = materialize(merged.withColumn("community", F.col("merged")).drop("merged"))
+        moved = lookup_join(members, labels.toDF("community", "new"), "community", ["node"], "left")
+        members = materialize(moved.withColumn("community", F.nvl("new", "community")).drop("new"))
         links = relabel(links, labels)
     return members
 
@@ -41,7 +41,7 @@ def find_communities(
 def _move_nodes(links: DataFrame, total_weight: float, max_sweeps: int) -> DataFrame | None:
     """Node and community after local moves from single-node communities; None if none gains."""
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    state, _ = materialize_counted(degrees.withColumn("community", F.col("node")))
+    state = materialize(degrees.withColumn("community", F.col("node")))
     with edges_by_source(links.where("src != dst")) as along_links:
         for sweep in range(max_sweeps):
             neighbours = along_links(state.select(F.col("node").alias("src"), "community"))
@@ -63,10 +63,10 @@ def _best_moves(state: DataFrame, offers: DataFrame, total_weight: float, sweep:
     volumes = materialize(state.groupBy("community").agg(F.sum("degree").alias("volume")))
     ties = union_all([offers, state.select("node", "community")]).groupBy("node", "community")
     options = lookup_join(
-        ties.agg(or_zero(F.sum("weight")).alias("weight")), volumes, "community", by="node"
+        ties.agg(or_zero(F.sum("weight")).alias("weight")), volumes, "community", by=["node"]
     )
     options = lookup_join(
-        options, state.select("node", "degree", F.col("community").alias("own")), "node", "community"
+        options, state.select("node", "degree", F.col("community").alias("own")), "node", ["community"]
     )
 
     community, degree = F.col("community"), F.col("degree")

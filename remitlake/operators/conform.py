@@ -20,7 +20,7 @@ from remitlake.functions.text import (
     unquote,
 )
 from remitlake.operators.frames import any_of, named, with_computed_once
-from remitlake.schemas import NUMBER, TEXT, TIME, Field, TableSpec
+from remitlake.schemas import NUMBER, TEXT, TIME, TableSpec
 
 BLANK = "blank"
 _PARSERS = {TEXT: lambda text: text, NUMBER: parse_number, TIME: parse_time}
@@ -80,35 +80,33 @@ def check_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """
     # Spark's JSON readers ignore whatever follows the first value. Inside an array that must end
     # with the message's own hash, trailing text either breaks the parse or displaces the hash.
-    value = F.col("msg_value")
+    value, members = F.col("msg_value"), F.col("_members")
     seal = F.xxhash64(value)
     envelope = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), seal, F.lit("]")))
-    parsed = with_computed_once(messages, _envelope=envelope)
-    is_object = value.rlike(r"\A\s*+\{") & (F.try_variant_get("_envelope", "$[1]", "long") == seal)
+    is_sealed = F.try_variant_get("_envelope", "$[1]", "long") == seal
+    shape = ",".join(f"{f.name}:{'variant' if f.dtype == NUMBER else 'string'}" for f in spec.fields)
+    opened = with_computed_once(
+        with_computed_once(messages, _envelope=envelope),
+        _members=F.when(is_sealed, F.try_variant_get("_envelope", "$[0]", f"struct<{shape}>")),
+    )
 
-    given = {f.name: F.nullif(_member(f, "string"), F.lit("")) for f in spec.fields}
-    given |= {f.name: _member(f, "string") for f in spec.fields if f.dtype == NUMBER}
-    typed = with_computed_once(parsed, **{f.name: _typed_member(f) for f in spec.fields})
-    reason = F.when(is_object, _broken_rule(spec, given)).otherwise("not_an_object")
+    given, typed = {}, {}
+    for field in spec.fields:
+        member = members[field.name]
+        if field.dtype == NUMBER:
+            # As JSON, a number in quotes keeps its quotes and so does not parse.
+            given[field.name], text = member.cast(TEXT), F.to_json(member)
+        else:
+            given[field.name], text = F.when(member != "", member), member
+        typed[field.name] = _PARSERS[field.dtype](text)
+    reason = F.when(members.isNull(), "not_an_object").otherwise(_broken_rule(spec, given))
     return (
-        with_computed_once(typed, reason=reason)
+        with_computed_once(with_computed_once(opened, **typed), reason=reason)
         .withColumn("msg_value", F.when(F.col("reason").isNotNull(), value))
-        .drop("_envelope")
+        .drop("_envelope", "_members")
     )
 
 
-def _member(field: Field, dtype: str) -> Column:
-    return F.try_variant_get("_envelope", f"$[0].{field.name}", dtype)
-
-
-def _typed_member(field: Field) -> Column:
-    if field.dtype != NUMBER:
-        return _PARSERS[field.dtype](_member(field, "string"))
-    kind = F.schema_of_variant(_member(field, "variant"))
-    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(is_number, finite(_member(field, "double")))
-
-
 def _broken_rule(spec: TableSpec, given: Mapping[str, Column]) -> Column:
     """The first rule broken, from each field's given text and its typed column.
 

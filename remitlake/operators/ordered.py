@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from remitlake.operators.skew import find_hot_keys
 
+GROUP_HASH = "_group"
 _MAX_SLICED_KEYS = 10_000
 _QUANTILE_RANGES = 32
 
@@ -51,9 +52,8 @@ def running_min(value: Column, include_current: bool = True) -> Running:
 class OrderedGroups:
     """Groups of rows with equal ``keys``, each ordered by a numeric ``position``.
 
-    Keys and position must not be null. ``rows`` is sampled once to find the hot groups; it can be
-    the rows to be scanned or the cheaper rows that they are aggregated from. Rows at one position
-    stay together, so aggregate repeats before scanning.
+    Keys and position must not be null. ``rows`` is sampled once to find the hot groups. Rows at
+    one position stay in one slice, which is why repeats are folded before a scan.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], position: Column) -> None:
@@ -63,9 +63,19 @@ class OrderedGroups:
         cuts = F.percentile_approx(position.cast("double"), levels, 1_000).alias("cuts")
         self._hot = find_hot_keys(rows, keys, _MAX_SLICED_KEYS, cuts)
 
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """If no group is hot, partition by group, so later aggregates and scans share a shuffle."""
-        return rows if self._hot.num_rows else rows.repartition(*self._keys)
+    def group_by(self, rows: DataFrame, *columns: str) -> GroupedData:
+        """Group rows by the keys and further columns, to fold their repeats before a scan.
+
+        If no group is hot, this and all later scans share one shuffle, on the added `GROUP_HASH`.
+        """
+        hashed = rows.withColumn(GROUP_HASH, F.xxhash64(*self._keys))
+        placed = hashed if self._hot.num_rows else hashed.repartition(GROUP_HASH)
+        return placed.groupBy(GROUP_HASH, *self._keys, *columns)
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows, by way of `group_by`."""
+        others = [name for name in rows.columns if name not in self._keys]
+        return self.group_by(rows, *others).agg(F.count("*").alias("_copies")).drop("_copies")
 
     def scan(
         self,
@@ -75,18 +85,19 @@ class OrderedGroups:
         descending: bool = False,
         **outputs: Running,
     ) -> DataFrame:
-        """Add running aggregates, taken in the order of position and then of ``ties``."""
+        """Add running aggregates to rows from `group_by`, ordered by position and then ``ties``."""
+        keys = [GROUP_HASH, *self._keys]
         direction = F.desc if descending else F.asc
         order = [direction(column) for column in (self._position, *ties)]
         if not self._hot.num_rows:
-            group = Window.partitionBy(*self._keys).orderBy(*order)
+            group = Window.partitionBy(*keys).orderBy(*order)
             return rows.withColumns({name: out.over(group) for name, out in outputs.items()})
 
         sliced = self._with_slice(rows)
-        slice_keys = [*self._keys, "_slice"]
+        slice_keys = [*keys, "_slice"]
         inside = Window.partitionBy(*slice_keys).orderBy(*order)
         before = (
-            Window.partitionBy(*self._keys)
+            Window.partitionBy(*keys)
             .orderBy(direction("_slice"))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
@@ -118,7 +129,7 @@ class OrderedGroups:
         step = F.coalesce(F.floor(progress * steps), F.lit(0))
         hot = F.broadcast(rows.sparkSession.createDataFrame(self._hot))
         return (
-            rows.join(hot, F.xxhash64(*self._keys) == F.col("key_hash"), "left")
+            rows.join(hot, F.col(GROUP_HASH) == F.col("key_hash"), "left")
             .withColumn("_range", passed)
             .select(*rows.columns, (F.col("_range") * steps + step).alias("_slice"))
         )

@@ -58,11 +58,11 @@ class Salting:
         """The columns on which spread and replicated rows meet."""
         return [key, "_salt"] if self._hot else [key]
 
-    def spread(self, many: DataFrame, key: str, by: str) -> DataFrame:
-        """Divide the rows of each hot key by the hash of a column that varies among them."""
+    def spread(self, many: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+        """Divide the rows of each hot key by the hash of columns that vary among them."""
         if not self._hot:
             return many
-        return many.withColumn("_salt", F.pmod(F.hash(by), self._salts(key)))
+        return many.withColumn("_salt", F.pmod(F.hash(*by), self._salts(key)))
 
     def replicate(self, one: DataFrame, key: str) -> DataFrame:
         """Copy the row of each hot key to every part of that key."""
@@ -71,7 +71,7 @@ class Salting:
         return one.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts(key) - 1)))
 
     def join(
-        self, many: DataFrame, one: DataFrame, key: str, by: str, how: str = "inner"
+        self, many: DataFrame, one: DataFrame, key: str, by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """The inner or left join of ``many`` and ``one`` on ``key``."""
         spread, replicated = self.spread(many, key, by), self.replicate(one, key)
@@ -79,7 +79,7 @@ class Salting:
 
 
 def lookup_join(
-    many: DataFrame, one: DataFrame, key: str, by: str, how: str = "inner"
+    many: DataFrame, one: DataFrame, key: str, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows to a stored frame that has one row per key, whatever their sizes and skew.
 

@@ -7,12 +7,17 @@ WITH cells AS (
     FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM stg_currencies)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
+declared AS (
+    SELECT 'transactions' AS table_name, column_name FROM (DESCRIBE stg_transactions)
+    UNION ALL
+    SELECT 'currencies', column_name FROM (DESCRIBE stg_currencies)
+),
 counted AS (
     SELECT table_name, column_name,
         column_name NOT IN ('amount', 'transaction_dt', 'date_update', 'currency_code_div') AS is_text,
         if(NOT is_text AND cell = '-0.0', '0.0', cell) AS value,
-        count(*) AS n
-    FROM cells
+        CAST(sum(weight) AS BIGINT) AS n
+    FROM (SELECT *, 1 AS weight FROM cells UNION ALL BY NAME SELECT *, 0 AS weight FROM declared)
     GROUP BY ALL
 )
 SELECT

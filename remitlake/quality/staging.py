@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.money import or_zero, sum_money
@@ -12,6 +12,7 @@ from remitlake.jobs import job
 from remitlake.operators.frames import union_all
 from remitlake.plans.conversion import DAY_AND_CURRENCY, base_codes_of, summarize_days, with_rate
 from remitlake.schemas import CURRENCIES, TEXT, TRANSACTIONS
+from remitlake.sources.scratch import materialize
 from remitlake.sources.snapshot import Snapshot
 
 
@@ -20,10 +21,11 @@ def freshness(rows: DataFrame, table_name: str, source: str, time_column: str) -
 
     A source that lags loses rows, since the next load skips everything up to the table's mark.
     """
-    sources = rows.groupBy(F.col(source).alias("source")).agg(
-        F.count("*").alias("row_count"), F.max(time_column).alias("source_mark")
+    by_source = rows.groupBy(F.col(source).alias("source"))
+    sources = materialize(
+        by_source.agg(F.count("*").alias("row_count"), F.max(time_column).alias("source_mark"))
     )
-    return sources.withColumn("table_mark", F.max("source_mark").over(Window.partitionBy())).select(
+    return sources.withColumn("table_mark", sources.agg(F.max("source_mark")).scalar()).select(
         F.lit(table_name).alias("table_name"),
         "*",
         format_seconds("source_mark").alias("mark_text"),

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.schemas import TableSpec
+from remitlake.operators.frames import any_of
+from remitlake.schemas import TEXT, TableSpec
 from remitlake.sources.filesystem import Location
 
 # A record may span lines, so a file cannot be split when read. Bounded files keep reads parallel.
 _MAX_RECORDS_PER_FILE = 1_000_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -21,20 +23,25 @@ class Dialect:
 
     delimiter: str = ","
     quote: str = '"'
+    quote_all_text: bool = False
+
+    def render(self, text: Column) -> Column:
+        """A text as a field: enclosed if a reader could otherwise mistake some of it."""
+        special = (self.delimiter, self.quote, "\n", "\r", _BYTE_ORDER_MARK)
+        encloses = text != "" if self.quote_all_text else any_of(map(text.contains, special))
+        quote = F.lit(self.quote)
+        enclosed = F.concat(quote, F.replace(text, quote, F.lit(self.quote * 2)), quote)
+        return F.when(encloses, enclosed).otherwise(text)
 
     @property
-    def options(self) -> dict[str, str]:
-        """Spark's defaults would trim spaces, drop microseconds and treat backslashes specially."""
+    def read_options(self) -> dict[str, str]:
+        """Options under which Spark's CSV reader keeps backslashes, line ends and microseconds."""
         return {
             "sep": self.delimiter,
             "quote": self.quote,
             "escape": self.quote,
+            "charToEscapeQuoteEscaping": self.quote,
             "lineSep": "\n",
-            "encoding": "UTF-8",
-            "header": "false",
-            "emptyValue": "",
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
         }
 
@@ -43,9 +50,17 @@ CSV = Dialect()
 
 
 def write_delimited(rows: DataFrame, folder: Location, dialect: Dialect = CSV) -> None:
-    """Replace the folder's files by these rows. Null and empty text both become an empty field."""
-    writer = rows.write.options(**dialect.options, maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
-    writer.csv(folder.uri, mode="overwrite")
+    """Replace the folder's files by these rows. Null and empty text both become an empty field.
+
+    Spark's CSV writer leaves a leading byte-order mark unquoted, and readers then drop it.
+    """
+    fields = [
+        dialect.render(rows[f.name]) if f.dataType == TEXT else rows[f.name].cast(TEXT)
+        for f in rows.schema
+    ]
+    records = rows.select(F.array_join(F.array(*fields), dialect.delimiter, null_replacement=""))
+    writer = records.write.mode("overwrite").option("maxRecordsPerFile", _MAX_RECORDS_PER_FILE)
+    writer.text(folder.uri, lineSep="\n")
 
 
 def read_delimited(
@@ -57,7 +72,7 @@ def read_delimited(
     transfer must be whole; the incremental loaders are the ones that quarantine.
     """
     listed = list(columns or spec.columns)
-    reader = folder.spark.read.schema(spec.schema_for(listed)).options(**dialect.options)
+    reader = folder.spark.read.schema(spec.schema_for(listed)).options(**dialect.read_options)
     rows = reader.csv(folder.uri, multiLine=True, mode="FAILFAST")
     unlisted = {f.name: F.lit(None).cast(f.dtype) for f in spec.fields if f.name not in listed}
     return rows.withColumns(unlisted).select(*spec.columns)

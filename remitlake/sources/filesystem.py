@@ -6,11 +6,18 @@ import json
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, named by a path or by a URI such as ``s3a://bucket/prefix``."""
@@ -30,8 +37,9 @@ class Location:
         return Location(self.spark, self.uri.rstrip("/").rpartition("/")[0])
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        path = path_class(self.uri)
+        return path.getFileSystem(configuration), path
 
     def depth(self) -> int:
         """The number of names in the absolute path."""
@@ -54,11 +62,11 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename to a name that is not taken."""
-        if target.exists():
+        (store, source), (_, destination) = self._resolve(), target._resolve()
+        if store.exists(destination):
             raise FileExistsError(target.uri)
-        target.parent.make_folder()
-        store, path = self._resolve()
-        if not store.rename(path, target._resolve()[1]):
+        store.mkdirs(destination.getParent())
+        if not store.rename(source, destination):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def read_json(self) -> Any:

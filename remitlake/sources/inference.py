@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.functions.money import or_zero
 from remitlake.functions.text import (
     parse_number,
     parse_whole,
@@ -38,16 +39,23 @@ def infer_types(lines: DataFrame, width: int, forced: Mapping[int, str] | None =
         .when(parse_number(field).isNotNull(), "decimal")
         .otherwise("other")
     )
+
+    def fields_of_kind(name: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("kind") == name, F.col("count")))).alias(f"{name}_fields")
+
     counts = (
         _with_record(lines)
         .select("*", F.posexplode(fields).alias("index", "field"))
         .withColumn("field", unquote(field))
-        .withColumn("kind", kind)
-        .groupBy(*FILE_KEYS, (F.col("index") + 1).alias("ordinal"))
-        .agg(
-            F.first(F.when(is_header, field), ignorenulls=True).alias("column_name"),
-            *[F.count_if(F.col("kind") == name).alias(f"{name}_fields") for name in _KINDS],
+        .groupBy(
+            *FILE_KEYS,
+            (F.col("index") + 1).alias("ordinal"),
+            kind.alias("kind"),
+            F.when(is_header, field).alias("column_name"),
         )
+        .count()
+        .groupBy(*FILE_KEYS, "ordinal")
+        .agg(F.max("column_name").alias("column_name"), *map(fields_of_kind, _KINDS))
     )
     return _with_types(counts, forced or {})
 

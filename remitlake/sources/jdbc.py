@@ -69,11 +69,12 @@ class Database:
 
     def remove_repeats(self, rows: DataFrame, spec: TableSpec, table: str) -> None:
         """Delete every row whose id is stored more than once, and load it again from ``rows``."""
+        expected = rows.count()
         repeated = f'SELECT "{ROW_ID}" FROM {table} GROUP BY "{ROW_ID}" HAVING COUNT(*) > 1'
-        while True:
+        while (stored := self.query(f"SELECT COUNT(*) AS n FROM {table}").first()[0]) != expected:
             ids, count = materialize_counted(self.query(repeated))
             if not count:
-                return
+                raise RuntimeError(f"{table} holds {stored} rows instead of {expected}")
             self._execute(f'DELETE FROM {table} WHERE "{ROW_ID}" IN ({repeated})')
             self._write(rows.join(ids, ROW_ID, "left_semi"), spec, table, "append")
 

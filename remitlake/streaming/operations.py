@@ -114,7 +114,6 @@ class StuckOperations:
             self._reports_since(since)
             .where(F.col("status").isin(*OUTCOMES))
             .select("operation_id", time.alias("queued_dt"), time.alias("resolved_dt"))
-            .distinct()
         )
         judged = look_ahead(waits, outcomes, ["operation_id"], "queued_dt", inclusive=True)
         deadline = F.col("queued_dt") + self._patience
