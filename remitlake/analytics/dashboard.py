@@ -32,7 +32,9 @@ def turnover_cube(converted: DataFrame, filters: Sequence[str] = FILTERS) -> Dat
     """
     bits = {name: 1 << place for place, name in enumerate(reversed(filters))}
     subsets = F.sequence(F.lit(0), F.lit(2 ** len(filters) - 1))
-    shown = {n: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(n)) for n, bit in bits.items()}
+    shown = {
+        n: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(n)) for n, bit in bits.items()
+    }
     totals = [F.sum(name).alias(name) for name in ("net", "gross", "row_count")]
     return (
         dated(converted)

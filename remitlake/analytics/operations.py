@@ -63,7 +63,9 @@ def funnel(transactions: DataFrame) -> DataFrame:
         F.count("*").alias("operations"),
         *[F.count_if(F.col("outcome") == o).alias(f"{o}_count") for o in (*OUTCOMES, _OPEN)],
     )
-    delays = exact_quantiles(operations, group, "seconds", {"median_seconds": 50, "p95_seconds": 95})
+    delays = exact_quantiles(
+        operations, group, "seconds", {"median_seconds": 50, "p95_seconds": 95}
+    )
     return join_null_safe(counts, delays.drop("row_count"), group, "left")
 
 

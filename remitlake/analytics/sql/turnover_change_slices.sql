@@ -20,7 +20,8 @@ compared AS (
 )
 SELECT month,
     CAST(row_number() OVER (PARTITION BY month ORDER BY round(abs(gross - expected), 2) DESC,
-        country NULLS FIRST, currency_code NULLS FIRST, transaction_type NULLS FIRST) AS INTEGER) AS place,
+        country NULLS FIRST, currency_code NULLS FIRST,
+        transaction_type NULLS FIRST) AS INTEGER) AS place,
     * EXCLUDE (month)
 FROM compared
 QUALIFY place <= 20

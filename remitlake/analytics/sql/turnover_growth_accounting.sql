@@ -13,6 +13,7 @@ moves AS (
     FROM compared
     WHERE month <= (SELECT max(month) FROM dated)
 )
-SELECT month, movement, count(*) AS senders, sum(gross) AS gross, sum(previous_gross) AS previous_gross
+SELECT month, movement, count(*) AS senders, sum(gross) AS gross,
+    sum(previous_gross) AS previous_gross
 FROM moves
 GROUP BY ALL

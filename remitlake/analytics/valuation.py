@@ -82,7 +82,7 @@ def value_at_last_known_rate(transactions: DataFrame, rates: DataFrame) -> DataF
 
 
 def daily_pair_rates(rates: DataFrame) -> DataFrame:
-    """Per day and directed pair, the latest rate above zero, or else the opposite pair's inverse."""
+    """Per day and directed pair, the latest rate above zero, else the opposite pair's inverse."""
     pair = ["currency_code", "currency_code_with"]
     direct = (
         quotes(rates)

@@ -7,11 +7,13 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.jobs import all_jobs
 from remitlake.plans.ingest import load_folder, run_daily
 from remitlake.plans.mart import (
+    StagingChanges,
     rebuild_range,
     refresh_all,
     refresh_all_per_quote,
@@ -23,19 +25,22 @@ from remitlake.schemas import DATASETS
 from remitlake.session import build_session
 from remitlake.sources.filesystem import Location
 from remitlake.sources.landing import Landing
+from remitlake.sources.streams import read_topic
 from remitlake.sources.warehouse import Warehouse
+from remitlake.streaming.ingest import stage_files, stage_messages
+from remitlake.streaming.mart import then_refresh
 
-_FULL_SCAN_REFRESHES = {
-    "all": refresh_all,
-    "from-last-day": refresh_from_last_day,
-    "per-quote": refresh_all_per_quote,
-}
+_FULL_REFRESHES = {"all": refresh_all, "per-quote": refresh_all_per_quote}
 
 
 def _location(uri: str) -> Location:
     return Location(build_session(), uri)
 
 
+def _staged(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return warehouse.transactions.read_stored(), warehouse.rates.read()
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
@@ -82,20 +87,35 @@ def refresh(args: argparse.Namespace) -> None:
     warehouse = Warehouse(_location(args.warehouse))
     if args.mode == "changed":
         refresh_changed_days(warehouse)
+    elif args.mode == "from-last-day":
+        base_codes = StagingChanges(warehouse).base_codes
+        refresh_from_last_day(warehouse.mart, *_staged(warehouse), base_codes)
     else:
-        staged = warehouse.transactions.read(), warehouse.rates.read()
-        _FULL_SCAN_REFRESHES[args.mode](warehouse.mart, *staged)
+        _FULL_REFRESHES[args.mode](warehouse.mart, *_staged(warehouse))
 
 
 def rebuild(args: argparse.Namespace) -> None:
     """Rebuild a range of mart days, also removing rows that staging no longer supports."""
     warehouse = Warehouse(_location(args.warehouse))
-    staged = warehouse.transactions.read(), warehouse.rates.read()
-    rebuild_range(warehouse.mart, *staged, args.first_day, args.last_day)
+    base_codes = StagingChanges(warehouse).base_codes
+    rebuild_range(warehouse.mart, *_staged(warehouse), args.first_day, args.last_day, base_codes)
+
+
+def stream(args: argparse.Namespace) -> None:
+    """Stage newly named files or the live feed, refreshing the mart after every batch."""
+    warehouse = Warehouse(_location(args.warehouse))
+    if args.landing:
+        staging = stage_files(Landing(_location(args.landing)), warehouse.transactions, warehouse)
+    else:
+        messages = read_topic(warehouse.spark, dict(pair.split("=", 1) for pair in args.kafka))
+        staging = stage_messages(messages, warehouse.transactions, warehouse.rejected_messages)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    running = then_refresh(staging, warehouse).start(_location(args.checkpoint), **trigger)
+    running.awaitTermination()
 
 
 def recover(args: argparse.Namespace) -> None:
-    """Stage the late transactions that loads skipped, then refresh their days."""
+    """Run the daily job, then stage the late rows that loads skipped and refresh their days."""
     warehouse, landing = Warehouse(_location(args.warehouse)), Landing(_location(args.landing))
     run_daily(warehouse, landing)
     deliveries = [day for day in landing.deliveries("transactions") if day >= args.since]
@@ -133,12 +153,19 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--date", type=date.fromisoformat, default=date.today())
 
     options = command("refresh", refresh, "warehouse")
-    options.add_argument("--mode", choices=["changed", *_FULL_SCAN_REFRESHES], default="changed")
+    modes = ["changed", "from-last-day", *_FULL_REFRESHES]
+    options.add_argument("--mode", choices=modes, default="changed")
 
     options = command("rebuild", rebuild, "warehouse")
     options.add_argument("first_day", type=date.fromisoformat)
     options.add_argument("last_day", type=date.fromisoformat)
 
+    options = command("stream", stream, "warehouse", "checkpoint")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", metavar="URI")
+    source.add_argument("--kafka", nargs="+", metavar="OPTION=VALUE", help="Kafka source options")
+    options.add_argument("--every", help='keep running, with a batch every "10 minutes", say')
+
     options = command("recover", recover, "warehouse", "landing")
     options.add_argument(
         "--since", type=date.fromisoformat, default=date.min, help="first delivery to search"

@@ -15,7 +15,8 @@ BLOCKED = "blocked"
 CANCELLED = "cancelled"
 OUTCOMES = (DONE, BLOCKED, CANCELLED)
 
-_POSITIVE_NUMBER = r"\A *+\+?0*+(?:[1-9][0-9]*+(?:\.[0-9]*+)?|\.0*+[1-9][0-9]*+) *+\z"
+# The first alternative is only a shortcut for the usual spelling.
+_POSITIVE_NUMBER = r"\A(?:[1-9]\d*| *\+?0*(?:[1-9]\d*(?:\.\d*)?|\.0*[1-9]\d*) *)\z"
 
 
 def is_customer_account(account: str) -> Column:
@@ -27,6 +28,12 @@ def is_customer_account(account: str) -> Column:
     return F.col(account).rlike(_POSITIVE_NUMBER)
 
 
+def account_number(account: str) -> Column:
+    """The number that a customer account spells, as text: ``7`` for ``007``, ``+7`` and ``7.0``."""
+    digits = F.regexp_replace(account, r"\A *\+?0*| ", "")
+    return F.when(digits.contains("."), F.regexp_replace(digits, r"\.?0*\z", "")).otherwise(digits)
+
+
 def is_between_customers() -> Column:
     """Whether both sides of the transaction are customer accounts."""
     return is_customer_account(SENDER) & is_customer_account(RECEIVER)

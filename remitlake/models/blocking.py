@@ -67,7 +67,9 @@ class BlockingModel:
 
     @classmethod
     def load(cls, folder: Location) -> BlockingModel:
-        return cls(folder.spark.read.parquet((folder / "usual_amounts").uri), RiskModel.load(folder))
+        return cls(
+            folder.spark.read.parquet((folder / "usual_amounts").uri), RiskModel.load(folder)
+        )
 
     def save(self, folder: Location) -> None:
         write_table(self.usual_amounts, folder / "usual_amounts")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.money import or_zero
+from remitlake.functions.text import finite
 from remitlake.jobs import job
 from remitlake.plans.conversion import dated, read_converted
 from remitlake.sources.filesystem import Location
@@ -39,7 +40,8 @@ def sender_habits(converted: DataFrame) -> DataFrame:
 
 
 def _measures() -> list[Column]:
-    return [F.log("row_count"), F.log1p("mean_size"), F.col("idle_days").cast("double")]
+    log_size = or_zero(finite(F.log1p("mean_size")))
+    return [F.log("row_count"), log_size, F.col("idle_days").cast("double")]
 
 
 @dataclass(frozen=True)
@@ -77,10 +79,8 @@ class Segmentation:
         return habits.withColumn("segment", self._nearest()["segment"])
 
     def _point(self) -> list[Column]:
-        return [
-            (measure - mean) / deviation if deviation else F.lit(0.0)
-            for measure, mean, deviation in zip(_measures(), self.means, self.deviations, strict=True)
-        ]
+        scaling = zip(_measures(), self.means, self.deviations, strict=True)
+        return [(x - mean) / spread if spread else F.lit(0.0) for x, mean, spread in scaling]
 
     def _nearest(self) -> Column:
         point = self._point()

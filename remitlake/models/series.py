@@ -25,8 +25,10 @@ def daily_gross(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     daily = rated_days(transactions, rates, local=sum_money(F.abs("amount"))).select(
         "day", "currency_code", (F.col("local") * F.abs("rate")).alias("gross")
     )
-    return fill_days(materialize(daily), ["currency_code"]).withColumns(
-        {"has_dollars": F.isnotnull("gross"), "gross": or_zero("gross"), "weekday": weekday_of("day")}
+    return (
+        fill_days(materialize(daily), ["currency_code"])
+        .withColumns({"has_dollars": F.isnotnull("gross"), "gross": or_zero("gross")})
+        .withColumn("weekday", weekday_of("day"))
     )
 
 

@@ -29,9 +29,10 @@ _IDENTITY = ["operation_id", "sender", "receiver", "currency_code", "transaction
 def score_transfers(converted: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
     """Score every distinct dated transfer that has a dollar value.
 
-    ``score`` is the transfer's surprise in natural-log units: half the square of ``size_z``, its
-    distance from ``usual_size`` in standard deviations of log size, plus the rarity for this sender
-    of its currency, its type and its part of the day. ``main_reason`` names the largest part.
+    ``score`` is the transfer's surprise in natural-log units: the rarity for this sender of its
+    currency, its type and its part of the day, plus half the square of ``size_z``, its distance
+    from ``usual_size`` in standard deviations of log size. Only a size above the usual counts, as
+    a smaller one causes no spike. ``main_reason`` names the largest part of the score.
     ``excess_share_of_day`` is the part of the day's gross that would be gone had the transfer, in
     all its ``copies``, been of the usual size; sort by it to explain a spike.
     """
@@ -49,8 +50,11 @@ def score_transfers(converted: DataFrame, unusual_score: float = UNUSUAL_SCORE)
     usual, deviation = _usual_log_size(*(figure or 0.0 for figure in everyone))
 
     size_z = (F.col("log_size") - usual) / deviation
-    surprises = {"size": size_z**2 / 2} | {habit: _rarity(habit) for habit in _HABITS}
-    reasons = [F.struct(part.alias("part"), F.lit(n).alias("name")) for n, part in surprises.items()]
+    surprises = {"size": F.greatest(size_z, F.lit(0.0)) ** 2 / 2}
+    surprises |= {habit: _rarity(habit) for habit in _HABITS}
+    reasons = [
+        F.struct(part.alias("part"), F.lit(n).alias("name")) for n, part in surprises.items()
+    ]
     score = sum(surprises.values())
     excess = F.greatest(gross - F.expm1(usual) * F.col("copies"), F.lit(0.0))
     return (

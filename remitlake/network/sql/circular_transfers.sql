@@ -14,7 +14,8 @@ circles AS (
         AND b.time > a.time AND c.time > b.time
 )
 SELECT operation_id, sender AS account_number_from, receiver AS account_number_to, currency_code,
-    amount, time AS transaction_dt, min(size) AS legs, first(closed ORDER BY size, closed) AS returned_at
+    amount, time AS transaction_dt, min(size) AS legs,
+    first(closed ORDER BY size, closed) AS returned_at
 FROM circles
 WHERE closed <= time + INTERVAL 24 HOUR
 GROUP BY ALL

@@ -56,27 +56,24 @@ def find_circles(transactions: DataFrame) -> DataFrame:
     transfer looks ahead to the ways back that leave after it, and takes the first to arrive.
     """
     legs = materialize(_legs_between_relays(_payments(transactions)))
-    hops = legs.select(*_ROUTE, "time").distinct()
-    direct = hops.withColumnsRenamed({"sender": "_swap"}).withColumnsRenamed(
-        {"receiver": "sender", "_swap": "receiver"}
-    )
-    ways_back = union_all(
-        [direct.withColumn("back_in_2", F.col("time")), materialize(_ways_back_via_third(hops))]
-    )
+    hops = legs.select(*_ROUTE, "time")
+    direct = hops.toDF(*_SUM, "receiver", "sender", "time").withColumn("back_in_2", F.col("time"))
+    ways_back = union_all([direct, materialize(_ways_back_via_third(hops))])
 
     deadline = F.col("time") + interval("24 hours")
-    in_time = {size: F.col(f"back_in_{size}") <= deadline for size in (2, 3)}
+    is_direct = F.col("back_in_2") <= deadline
+    returned_at = F.when(is_direct, F.col("back_in_2")).otherwise(F.col("back_in_3"))
     return (
         look_ahead(legs, ways_back, _ROUTE, "time")
-        .where(in_time[2] | in_time[3])
+        .where(returned_at <= deadline)
         .select(
             "operation_id",
             F.col("sender").alias(SENDER),
             F.col("receiver").alias(RECEIVER),
             *_SUM,
             F.col("time").alias("transaction_dt"),
-            F.when(in_time[2], 2).otherwise(3).alias("legs"),
-            F.when(in_time[2], F.col("back_in_2")).otherwise(F.col("back_in_3")).alias("returned_at"),
+            F.when(is_direct, 2).otherwise(3).alias("legs"),
+            returned_at.alias("returned_at"),
         )
     )
 
@@ -103,26 +100,27 @@ def _ways_back_via_third(hops: DataFrame) -> DataFrame:
     best partner on the other route.
     """
     # A circle that starts on one day ends on that day or the next.
-    start_days = F.array(day_of("time"), F.date_sub(day_of("time"), 1))
-    scoped = hops.select(*_SUM, F.explode(start_days).alias("start_day"), "sender", "receiver", "time")
+    start_day = F.explode(F.array(day_of("time"), F.date_sub(day_of("time"), 1)))
+    scoped = hops.select(*_SUM, start_day.alias("start_day"), "sender", "receiver", "time")
     routes = materialize(scoped.groupBy(*_SCOPE, "sender", "receiver").count())
     triangles = materialize(_triangles(routes))
-    second_is_quieter = F.col("bc_count") <= F.col("ca_count")
 
-    departures = triangles.where(second_is_quieter).join(
-        scoped.toDF(*_SCOPE, "b", "c", "time"), [*_SCOPE, "b", "c"]
-    )
-    last_legs = hops.toDF(*_SUM, "c", "a", "time").withColumn("back_in_3", F.col("time"))
-    forward = look_ahead(departures, last_legs, [*_SUM, "c", "a"], "time")
+    def along(sender: str, receiver: str, time: str) -> DataFrame:
+        return scoped.toDF(*_SCOPE, sender, receiver, time)
 
-    arrivals = triangles.where(~second_is_quieter).join(
-        scoped.toDF(*_SCOPE, "c", "a", "back_in_3"), [*_SCOPE, "c", "a"]
-    )
-    second_legs = hops.toDF(*_SUM, "b", "c", "back_in_3").withColumn("time", F.col("back_in_3"))
-    backward = look_back(arrivals, second_legs, [*_SUM, "b", "c"], "back_in_3")
+    second, third = [*_SCOPE, "b", "c"], [*_SCOPE, "c", "a"]
+    by_second = triangles.where(F.col("bc_count") <= F.col("ca_count"))
+    departures = by_second.join(along("b", "c", "time"), second)
+    last_legs = along("c", "a", "time").join(by_second, third, "left_semi")
+    forward = look_ahead(departures, last_legs.withColumn("back", F.col("time")), third, "time")
+
+    by_third = triangles.where(F.col("bc_count") > F.col("ca_count"))
+    arrivals = by_third.join(along("c", "a", "back"), third)
+    middle_legs = along("b", "c", "back").join(by_third, second, "left_semi")
+    backward = look_back(arrivals, middle_legs.withColumn("time", F.col("back")), second, "back")
 
-    ways = union_all([forward, backward]).select(*_SUM, "a", "b", "time", "back_in_3").dropna()
-    return ways.toDF(*_ROUTE, "time", "back_in_3")
+    ways = union_all([forward, backward]).select(*_SUM, "a", "b", "time", "back")
+    return ways.dropna(subset=["time", "back"]).toDF(*_ROUTE, "time", "back_in_3")
 
 
 def _triangles(routes: DataFrame) -> DataFrame:

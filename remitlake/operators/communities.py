@@ -16,6 +16,9 @@ from remitlake.operators.graph import both_directions, edges_by_source, relabel
 from remitlake.operators.skew import lookup_join
 from remitlake.sources.scratch import materialize, materialize_measured
 
+# Moving stops once all wanted moves together would add less than this to modularity.
+_MIN_GAIN = 0.01
+
 
 def find_communities(
     nodes: DataFrame, edges: DataFrame, max_levels: int = 4, max_sweeps: int = 6
@@ -39,43 +42,44 @@ def find_communities(
 
 
 def _move_nodes(links: DataFrame, total_weight: float, max_sweeps: int) -> DataFrame | None:
-    """Node and community after local moves from single-node communities; None if none gains."""
+    """Node and community after local moves from single-node communities; None if none pays."""
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     state = materialize(degrees.withColumn("community", F.col("node")))
     with edges_by_source(links.where("src != dst")) as along_links:
         for sweep in range(max_sweeps):
             neighbours = along_links(state.select(F.col("node").alias("src"), "community"))
             offers = neighbours.select(F.col("dst").alias("node"), "community", "weight")
-            state, restless = materialize_measured(
-                _best_moves(state, offers, total_weight, sweep), F.count_if("restless")
+            state, wanted = materialize_measured(
+                _best_moves(state, offers, total_weight, sweep), F.sum("wanted_gain")
             )
-            if not restless:
+            if wanted < _MIN_GAIN:
                 return state.select("node", "community") if sweep else None
     return state.select("node", "community")
 
 
 def _best_moves(state: DataFrame, offers: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Move every node at once. ``restless`` marks those that could gain, moved or not.
+    """Move every node at once. ``wanted_gain`` is what its best move, allowed or not, is worth.
 
     Two communities that traded nodes at the same time could swap for ever. So in each sweep the
     communities get a random order, and nodes move only towards earlier ones.
     """
-    volumes = materialize(state.groupBy("community").agg(F.sum("degree").alias("volume")))
-    ties = union_all([offers, state.select("node", "community")]).groupBy("node", "community")
-    options = lookup_join(
-        ties.agg(or_zero(F.sum("weight")).alias("weight")), volumes, "community", by=["node"]
-    )
-    options = lookup_join(
-        options, state.select("node", "degree", F.col("community").alias("own")), "node", ["community"]
+    community, degree = F.col("community"), F.col("degree")
+    volumes = state.groupBy(community).agg(F.sum(degree).alias("volume"))
+    movers = state.select("node", degree, community.alias("own"))
+    options = (
+        union_all([offers, state.select("node", community)])
+        .groupBy("node", community)
+        .agg(or_zero(F.sum("weight")).alias("weight"))
     )
+    options = lookup_join(options, volumes, "community", by=["node"])
+    options = lookup_join(options, movers, "node", by=["community"])
 
-    community, degree = F.col("community"), F.col("degree")
     stays = community == F.col("own")
     others_volume = F.col("volume") - F.when(stays, degree).otherwise(0)
-    gain = F.col("weight") - others_volume * (degree / total_weight)
+    gain = 2 * (F.col("weight") - others_volume * (degree / total_weight)) / total_weight
     allowed = F.xxhash64(F.lit(sweep), community) <= F.xxhash64(F.lit(sweep), "own")
     best = F.max(F.when(allowed, F.struct(gain, stays, community)))
     return options.groupBy("node", "degree").agg(
         best["community"].alias("community"),
-        (F.max(gain) > F.max(F.when(stays, gain))).alias("restless"),
+        (F.max(gain) - F.max(F.when(stays, gain))).alias("wanted_gain"),
     )

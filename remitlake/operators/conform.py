@@ -11,14 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.functions.text import (
-    finite,
-    is_blank,
-    parse_number,
-    parse_time,
-    split_record,
-    unquote,
-)
+from remitlake.functions.text import is_blank, parse_number, parse_time, split_record, unquote
 from remitlake.operators.frames import any_of, named, with_computed_once
 from remitlake.schemas import NUMBER, TEXT, TIME, TableSpec
 
@@ -84,7 +77,7 @@ def check_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
     seal = F.xxhash64(value)
     envelope = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), seal, F.lit("]")))
     is_sealed = F.try_variant_get("_envelope", "$[1]", "long") == seal
-    shape = ",".join(f"{f.name}:{'variant' if f.dtype == NUMBER else 'string'}" for f in spec.fields)
+    shape = ",".join(f.name + (":variant" if f.dtype == NUMBER else ":string") for f in spec.fields)
     opened = with_computed_once(
         with_computed_once(messages, _envelope=envelope),
         _members=F.when(is_sealed, F.try_variant_get("_envelope", "$[0]", f"struct<{shape}>")),

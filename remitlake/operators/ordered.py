@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from remitlake.operators.skew import find_hot_keys
+from remitlake.sources.scratch import materialize
 
 GROUP_HASH = "_group"
 _MAX_SLICED_KEYS = 10_000
@@ -93,7 +94,7 @@ class OrderedGroups:
             group = Window.partitionBy(*keys).orderBy(*order)
             return rows.withColumns({name: out.over(group) for name, out in outputs.items()})
 
-        sliced = self._with_slice(rows)
+        sliced = materialize(self._with_slice(rows))
         slice_keys = [*keys, "_slice"]
         inside = Window.partitionBy(*slice_keys).orderBy(*order)
         before = (
@@ -121,8 +122,9 @@ class OrderedGroups:
 
         Sampled quantiles follow bursts and outliers; the range between two is divided evenly.
         """
-        position, cuts = self._position.cast("double"), F.col("cuts")
-        passed = F.array_size(F.filter(cuts, lambda cut: cut <= position))
+        position, cuts = F.col("_position"), F.col("cuts")
+        # Spelled out, because a lambda over the array would not be compiled.
+        passed = sum((cuts[index] <= position).cast("int") for index in range(_QUANTILE_RANGES + 1))
         low, high = F.get(cuts, F.col("_range") - 1), F.get(cuts, F.col("_range"))
         steps = F.ceil(F.sqrt("key_rows") / _QUANTILE_RANGES)
         progress = F.nanvl(F.try_divide(position - low, high - low), F.lit(0.0))
@@ -130,6 +132,7 @@ class OrderedGroups:
         hot = F.broadcast(rows.sparkSession.createDataFrame(self._hot))
         return (
             rows.join(hot, F.col(GROUP_HASH) == F.col("key_hash"), "left")
+            .withColumn("_position", self._position.cast("double"))
             .withColumn("_range", passed)
             .select(*rows.columns, (F.col("_range") * steps + step).alias("_slice"))
         )

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.money import or_zero, sum_money
@@ -24,7 +24,7 @@ from remitlake.plans.metrics import (
 )
 from remitlake.schemas import MART_KEYS
 from remitlake.sources.snapshot import Snapshot
-from remitlake.sources.tables import Day, DayTable, LoadPartition
+from remitlake.sources.tables import Day, DayTable
 from remitlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,11 @@ def _report(days: set[Day], activity: DataFrame) -> Refresh:
     return Refresh(days, undated)
 
 
+def _day_in(transactions: DataFrame) -> Column:
+    """The partition column where the rows come with it, so that a filter skips whole days."""
+    return F.col("day") if "day" in transactions.columns else day_of("transaction_dt")
+
+
 def refresh_all(mart: DayTable, transactions: DataFrame, rates: DataFrame) -> Refresh:
     """Recompute every day and upsert it. Mart rows without a source row stay."""
     activity = daily_activity(transactions)
@@ -73,7 +78,7 @@ def refresh_from_last_day(
     last_day = mart.read().agg(F.max("date_update")).first()[0]
     if last_day is not None:
         base_codes = find_base_codes(transactions) if base_codes is None else base_codes
-        transactions = transactions.where(day_of("transaction_dt") >= last_day)
+        transactions = transactions.where(_day_in(transactions) >= last_day)
     return mart.upsert(daily_metrics(transactions, rates, base_codes), MART_KEYS)
 
 
@@ -89,48 +94,59 @@ def rebuild_range(
     mart.finish_interrupted()
     if base_codes is None:
         base_codes = find_base_codes(transactions)
-    inside = transactions.where(day_of("transaction_dt").between(first_day, last_day))
+    inside = transactions.where(_day_in(transactions).between(first_day, last_day))
     stored = [day for day in mart.days() if first_day <= day <= last_day]
     mart.replace_days(daily_metrics(inside, rates, base_codes), stored)
 
 
-def refresh_changed_days(warehouse: Warehouse) -> Refresh:
-    """Upsert the days that gained transactions or rates since the last call, reading only those.
+class StagingChanges:
+    """What staging has gained since `refresh_changed_days` last finished.
 
-    Distinct counts cannot be added up, so such a day is recomputed whole. A new base code changes
-    the worth of every day and brings a full refresh. So does a lost note of the last refresh,
-    which is written last: after a stop the same days are simply done again.
+    ``days`` are the days with new transactions or rates, and ``base_codes`` those of all history;
+    only the new partitions are read to find them. Both are None when everything must be read:
+    before the first refresh, and when a new base code changes the worth of every day.
     """
-    note = warehouse.mart.location / "_refreshed.json"
-    last = note.read_json()
-    staged = {dataset: table.partitions() for dataset, table in warehouse.staging.items()}
-    days, base_codes = None, None
-    if last is not None and last["base_codes"] is not None:
-        seen = set(last["partitions"])
-        new = {d: [p for p in staged[d] if _partition_name(d, p) not in seen] for d in staged}
-        arrived = find_base_codes(warehouse.transactions.read_partitions(new["transactions"]))
-        if isinstance(arrived, list) and set(arrived) <= set(last["base_codes"]):
-            days = {partition.day for partitions in new.values() for partition in partitions}
-            base_codes = last["base_codes"]
-    if days is not None and not days:
-        return Refresh(set(), 0)
 
-    activity = daily_activity(warehouse.transactions.read(days))
-    if base_codes is None:
-        base_codes = base_codes_of(activity)
-    metrics = price_activity(activity, warehouse.rates.read(days), base_codes)
-    refresh = _report(warehouse.mart.upsert(metrics, MART_KEYS), activity)
-    note.write_json(
-        {
-            "partitions": sorted(_partition_name(d, p) for d in staged for p in staged[d]),
-            "base_codes": base_codes if isinstance(base_codes, list) else None,
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._note = warehouse.mart.location / "_refreshed.json"
+        self._staged = {
+            f"{dataset}/{partition.day}/{partition.load}": (dataset, partition)
+            for dataset, table in warehouse.staging.items()
+            for partition in table.partitions()
         }
-    )
-    return refresh
+        self.days: set[Day] | None = None
+        self.base_codes: list[str] | None = None
 
+        last = self._note.read_json()
+        if last is None or last["base_codes"] is None:
+            return
+        new = [self._staged[name] for name in self._staged.keys() - last["partitions"]]
+        arrived = [partition for dataset, partition in new if dataset == "transactions"]
+        codes = find_base_codes(warehouse.transactions.read_partitions(arrived))
+        if isinstance(codes, list) and set(codes) <= set(last["base_codes"]):
+            self.days = {partition.day for _, partition in new}
+            self.base_codes = last["base_codes"]
 
-def _partition_name(dataset: str, partition: LoadPartition) -> str:
-    return f"{dataset}/{partition.day}/{partition.load}"
+    def mark_refreshed(self, base_codes: BaseCodes) -> None:
+        listed = base_codes if isinstance(base_codes, list) else None
+        self._note.write_json({"partitions": sorted(self._staged), "base_codes": listed})
+
+
+def refresh_changed_days(warehouse: Warehouse) -> Refresh:
+    """Upsert the days that gained transactions or rates since the last call, reading only those.
+
+    Distinct counts cannot be added up, so such a day is recomputed whole. Progress is noted last:
+    after a stop the same days are simply done again.
+    """
+    changes = StagingChanges(warehouse)
+    if changes.days == set():
+        return Refresh(set(), 0)
+    activity = daily_activity(warehouse.transactions.read(changes.days))
+    base_codes = base_codes_of(activity) if changes.base_codes is None else changes.base_codes
+    metrics = price_activity(activity, warehouse.rates.read(changes.days), base_codes)
+    days = warehouse.mart.upsert(metrics, MART_KEYS)
+    changes.mark_refreshed(base_codes)
+    return _report(days, activity)
 
 
 def preview_refresh(mart_rows: DataFrame, transactions: DataFrame, rates: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 WITH times AS (
-    SELECT dataset, delivery_date, max(time) AS time FROM checked_lines WHERE reason IS NULL GROUP BY ALL
+    SELECT dataset, delivery_date, max(time) AS time
+    FROM checked_lines
+    WHERE reason IS NULL
+    GROUP BY ALL
     UNION ALL SELECT 'rates', '-infinity', max(date_update) FROM stg_currencies
     UNION ALL SELECT 'transactions', '-infinity', max(transaction_dt) FROM stg_transactions
 ),

@@ -1,5 +1,7 @@
 WITH per_delivery AS (
-    SELECT * EXCLUDE (object_key, line_no), count(*) AS copies FROM delivered_transactions GROUP BY ALL
+    SELECT * EXCLUDE (object_key, line_no), count(*) AS copies
+    FROM delivered_transactions
+    GROUP BY ALL
 ),
 balance AS (
     SELECT * EXCLUDE (delivery_date, copies), max(copies) AS copies, min(delivery_date) AS delivered

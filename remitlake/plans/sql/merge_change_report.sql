@@ -15,4 +15,5 @@ SELECT
     new.amount_total AS new_total,
     new.cnt_transactions AS new_count
 FROM old FULL JOIN metrics new
-    ON old.date_update = new.date_update AND old.currency_from IS NOT DISTINCT FROM new.currency_from
+    ON old.date_update = new.date_update
+    AND old.currency_from IS NOT DISTINCT FROM new.currency_from

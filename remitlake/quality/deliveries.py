@@ -1,4 +1,4 @@
-"""What changed between deliveries, and where the files disagree with the live feed."""
+"""What changed from one delivery of a file to the next."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from remitlake.functions.money import or_zero
 from remitlake.functions.text import is_blank
 from remitlake.jobs import job
-from remitlake.operators.conform import check_lines, check_messages, is_accepted_line
+from remitlake.operators.conform import check_lines, is_accepted_line
 from remitlake.operators.frames import union_all
-from remitlake.schemas import CURRENCIES, FILE_KEYS, TRANSACTIONS
+from remitlake.schemas import CURRENCIES, FILE_KEYS
 from remitlake.sources.scratch import materialize
 from remitlake.sources.snapshot import Snapshot
 
@@ -90,36 +90,6 @@ def find_rate_revisions(rate_lines: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_feed(messages: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The status reports that the feed and staging hold a different number of times.
-
-    Only the period that both cover is compared: from the feed's first report to staging's last.
-    """
-    report = ["operation_id", "status", "transaction_dt"]
-    checked = check_messages(messages, TRANSACTIONS)
-    feed = materialize(checked.where(F.col("reason").isNull()).select(*report))
-    in_period = F.col("transaction_dt").between(
-        feed.agg(F.min("transaction_dt")).scalar(),
-        transactions.agg(F.max("transaction_dt")).scalar(),
-    )
-    finding = (
-        F.when(F.col("staged_rows") == 0, "not_staged")
-        .when(F.col("topic_rows") == 0, "not_in_topic")
-        .otherwise("count_differs")
-    )
-    return (
-        union_all([feed.withColumn("from_feed", F.lit(True)), transactions.select(*report)])
-        .where(in_period)
-        .groupBy(*report)
-        .agg(
-            F.count("from_feed").alias("topic_rows"),
-            F.count_if(F.isnull("from_feed")).alias("staged_rows"),
-        )
-        .where(F.col("topic_rows") != F.col("staged_rows"))
-        .withColumn("finding", finding)
-    )
-
-
 @job
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each transaction file with its previous version, to see if it brought new data."""
@@ -130,10 +100,3 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates revised, withdrawn or backdated between deliveries, which an appending load misses."""
     return find_rate_revisions(Snapshot(spark, data_dir).lines("rates"))
-
-
-@job
-def topic_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status reports on which the live feed and the staging table disagree."""
-    snapshot = Snapshot(spark, data_dir)
-    return reconcile_feed(snapshot.messages, snapshot.transactions)

@@ -13,9 +13,11 @@ days AS (
     JOIN calendar c ON c.day BETWEEN low AND high
 ),
 runs AS (
-    SELECT *, count(*) FILTER (has_rate) OVER (PARTITION BY currency_code ORDER BY day) AS run FROM days
+    SELECT *, count(*) FILTER (has_rate) OVER (PARTITION BY currency_code ORDER BY day) AS run
+    FROM days
 )
-SELECT currency_code, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS day_count,
+SELECT currency_code, min(day) AS first_day, max(day) AS last_day,
+    CAST(count(*) AS INTEGER) AS day_count,
     CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, coalesce(sum(local), 0) AS local_amount
 FROM runs LEFT JOIN used USING (currency_code, day)
 WHERE NOT has_rate

@@ -17,5 +17,6 @@ ratios AS (
 SELECT *,
     coalesce(rate IS NULL OR rate <= 0 OR least(step_ratio, round_trip) < 0.9
         OR greatest(step_ratio, round_trip) > 1.1, false) AS is_suspect,
-    (SELECT count(*) FROM valid v WHERE v.day = r.day AND v.currency_code = r.currency_code) AS exposed_rows
+    (SELECT count(*) FROM valid v WHERE v.day = r.day AND v.currency_code = r.currency_code)
+        AS exposed_rows
 FROM ratios r

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT delivery_date, currency_code, currency_code_with, date_update, max(currency_code_div) AS rate
+    SELECT delivery_date, currency_code, currency_code_with, date_update,
+        max(currency_code_div) AS rate
     FROM delivered_rates
     GROUP BY ALL
 ),

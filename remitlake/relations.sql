@@ -101,7 +101,8 @@ records AS (
                 lambda x: nullif(if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x), ''))
         END AS f
     FROM (
-        SELECT *, if(line_no = 1, ltrim(line_text, chr(65279)), line_text) AS content FROM file_lines
+        SELECT *, if(line_no = 1, ltrim(line_text, chr(65279)), line_text) AS content
+        FROM file_lines
     )
 ),
 typed_records AS (
@@ -109,10 +110,12 @@ typed_records AS (
         *,
         if(dataset = 'rates', f[4], f[8]) AS number_text,
         if(dataset = 'rates', f[3], f[9]) AS time_text,
-        CASE WHEN regexp_full_match(number_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(number_text,
+            '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             AND isfinite(try_cast(number_text AS DOUBLE)) THEN try_cast(number_text AS DOUBLE)
         END AS number,
-        CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+        CASE WHEN regexp_full_match(time_text,
+            '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
             AND time_text >= '0001' THEN try_cast(time_text AS TIMESTAMP)
         END AS time
     FROM records

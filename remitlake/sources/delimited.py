@@ -54,6 +54,7 @@ def write_delimited(rows: DataFrame, folder: Location, dialect: Dialect = CSV) -
 
     Spark's CSV writer leaves a leading byte-order mark unquoted, and readers then drop it.
     """
+    folder.require_replaceable()
     fields = [
         dialect.render(rows[f.name]) if f.dataType == TEXT else rows[f.name].cast(TEXT)
         for f in rows.schema

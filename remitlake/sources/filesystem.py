@@ -56,6 +56,12 @@ class Location:
         uris = [match.getPath().toString() for match in store.globStatus(path) or ()]
         return [Location(self.spark, uri) for uri in sorted(uris)]
 
+    def require_replaceable(self) -> None:
+        """Refuse a folder that holds anything but Spark's output, before it is overwritten."""
+        for entry in self.glob("[^_.]*"):
+            if not entry.name.startswith("part-") and "=" not in entry.name:
+                raise FileExistsError(f"{self.uri} holds {entry.name}, which no job here wrote")
+
     def make_folder(self) -> None:
         store, path = self._resolve()
         store.mkdirs(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from remitlake.operators.conform import is_too_wide
 from remitlake.schemas import TableSpec
 from remitlake.session import is_local
-from remitlake.sources.scratch import materialize, materialize_counted, scratch_folder
+from remitlake.sources.scratch import materialize, materialize_counted, temporary_folder
 
 SETTINGS_PREFIX = "spark.remitlake.jdbc."
 ROW_ID = "row_id"
@@ -45,7 +45,7 @@ class Database:
         """A new Derby database inside this process. It opens no port and works only locally."""
         if not is_local(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that executors can reach")
-        folder = urlparse(scratch_folder(spark, "database").uri).path
+        folder = urlparse(temporary_folder(spark, "database").uri).path
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 

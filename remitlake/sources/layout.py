@@ -27,6 +27,7 @@ def write_segmented(
 
     Nor does the write: every task adds one sorted file to each segment, whatever the skew.
     """
+    folder.require_replaceable()
     writer = rows.write.format("parquet").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
     bucketed = writer.bucketBy(segments, *keys).sortBy(*keys)
     bucketed.saveAsTable(table, mode="overwrite", path=folder.uri)
@@ -52,6 +53,7 @@ def write_clustered(
     Rows are divided by range, so a segment is written by many tasks and its files do not overlap:
     a read by the sort key skips most of them.
     """
+    folder.require_replaceable()
     order = ["segment", *order_by]
     (
         rows.select(*columns, segment_of(distribute_by, segments).alias("segment"))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +15,10 @@ from pyspark.sql import functions as F
 from remitlake.session import is_local
 from remitlake.sources.filesystem import Location, OwnedFolder
 
+log = logging.getLogger(__name__)
+
+_scope: ContextVar[list[OwnedFolder]] = ContextVar("temporary_scope")
+
 
 def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
@@ -24,22 +32,49 @@ def _shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new, empty folder that every executor can reach. It outlives the session."""
-    return OwnedFolder(_shared_folder(spark), label).location
+    """A new, empty folder for a job's output that every executor can reach. It is kept."""
+    folder = OwnedFolder(_shared_folder(spark), label).location
+    log.info("writing %s to %s", label, folder.uri)
+    return folder
+
+
+def temporary_folder(spark: SparkSession, label: str) -> Location:
+    """A `scratch_folder` that goes when its `temporary_scope`, or else the application, ends."""
+    folder = OwnedFolder(_shared_folder(spark), label)
+    scope = _scope.get(None)
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return folder.location
+
+
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """Remove the temporary folders that the block makes as soon as it ends.
+
+    For long-lived applications such as streams. Nothing materialized inside may be read later.
+    """
+    made: list[OwnedFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a shared table that lasts until the application ends.
+    """Compute the rows once, into a table in a `temporary_folder`.
 
     This cuts lineage and survives the loss of any executor. Unlike a checkpoint it lets later
     steps prune columns, and it tells the planner the true size of the rows, so that they are
     broadcast when they turn out to be small and shuffled when they do not.
     """
-    spark = rows.sparkSession
-    folder = OwnedFolder(_shared_folder(spark), "step")
-    folder.remove_at_exit()
-    rows.write.mode("append").parquet(folder.location.uri)
-    return spark.read.schema(rows.schema).parquet(folder.location.uri)
+    folder = temporary_folder(rows.sparkSession, "step")
+    rows.write.mode("append").parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

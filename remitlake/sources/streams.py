@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from pyspark.sql.types import StructType
 from remitlake.functions.times import utc_wall_clock
 from remitlake.schemas import COUNT, TEXT
 from remitlake.sources.filesystem import Location
-from remitlake.sources.scratch import scratch_folder
+from remitlake.sources.scratch import temporary_folder
 
 REPLAY_BATCHES = 3
 _FILES_PER_BATCH = 4
 
 
-def read_topic(spark: SparkSession, **options: str) -> DataFrame:
+def read_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """The live feed from Kafka, given the options of Spark's Kafka source and its connector jar."""
     return as_messages(spark.readStream.format("kafka").options(**options).load())
 
@@ -43,7 +44,7 @@ def replay(table: Location, schema: StructType, batches: int = REPLAY_BATCHES) -
     files = len(rows.inputFiles())
     if files < max(batches, 2):
         rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-        table = scratch_folder(spark, "replay")
+        table = temporary_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table.uri, "append")
         files = len(table.glob("part-*"))
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")

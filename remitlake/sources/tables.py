@@ -36,6 +36,7 @@ class RepeatedKeyError(ValueError):
 
 def write_table(rows: DataFrame, location: Location) -> DataFrame:
     """Store rows as an unpartitioned table, replacing any that is there, and open it."""
+    location.require_replaceable()
     rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(location.uri, "overwrite")
     return location.spark.read.schema(rows.schema).parquet(location.uri)
 
@@ -157,10 +158,16 @@ class LoadTable(_PartitionedTable):
         """Add rows under a load id, or under several if the id is a column. No rows, no files."""
         self._overwrite_partitions(rows.withColumn(LOAD, F.lit(load).cast(TEXT)))
 
-    def partitions(self) -> set[LoadPartition]:
-        """The stored partitions of a table that has a time column."""
-        folders = self.location.glob(f"{self._day}=*/{LOAD}=*")
-        return {LoadPartition(_partition_day(f.parent), _partition_value(f)) for f in folders}
+    def partitions(
+        self, days: Collection[Day] | None = None, load: str = "*"
+    ) -> set[LoadPartition]:
+        """The stored partitions of a table with a time column: all, or of some days or one load."""
+        day_names = ["*"] if days is None else map(_day_text, days)
+        return {
+            LoadPartition(_partition_day(folder.parent), _partition_value(folder))
+            for day in day_names
+            for folder in self.location.glob(f"{self._day}={day}/{LOAD}={load}")
+        }
 
     def read_partitions(self, partitions: Collection[LoadPartition]) -> DataFrame:
         """The rows of some of `partitions`."""
@@ -169,12 +176,10 @@ class LoadTable(_PartitionedTable):
 
     def latest_time(self, ignoring: Collection[str] = ()) -> datetime | None:
         """The latest time outside the ignored loads, found by reading a single day."""
-        dated = [p for p in self.partitions() if p.day is not None and p.load not in ignoring]
-        if not dated:
-            return None
-        last_day = max(partition.day for partition in dated)
-        rows = self.read_partitions([partition for partition in dated if partition.day == last_day])
-        return rows.agg(F.max(self.time_column)).first()[0]
+        for day in sorted(self.days() - {None}, reverse=True):
+            if counted := [p for p in self.partitions([day]) if p.load not in ignoring]:
+                return self.read_partitions(counted).agg(F.max(self.time_column)).first()[0]
+        return None
 
 
 class DayTable(_PartitionedTable):
@@ -227,7 +232,9 @@ class DayTable(_PartitionedTable):
         (journal.location / "finished.json").write_json({})
         journal.remove()
 
-    def upsert(self, source: DataFrame, keys: Sequence[str], merge: Merge = upsert_rows) -> set[Day]:
+    def upsert(
+        self, source: DataFrame, keys: Sequence[str], merge: Merge = upsert_rows
+    ) -> set[Day]:
         """Merge rows into the days on which they fall, and return those days.
 
         The keys must include the time column. A source with a repeated key is refused.

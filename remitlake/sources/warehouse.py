@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from remitlake.operators.frames import empty_frame
 from remitlake.schemas import COUNT, DATASETS, DATE, GLOBAL_METRICS, TEXT, TIME, schema_of
@@ -75,9 +75,9 @@ class Warehouse:
     def recreate(self, prefix: str) -> None:
         """Drop staging and mart, whether or not they exist, and declare them anew in the catalog.
 
-        The load logs and the quarantine are emptied too, so every delivery can be loaded again.
+        The load logs are emptied too, so every delivery can be loaded again.
         """
-        for table in (*self.load_log.values(), *self.quarantine.values(), self.rejected_messages):
+        for table in self.load_log.values():
             if table.location.exists():
                 self._empty_writer(table).parquet(table.location.uri)
         for name, table in self.catalog_tables(prefix).items():
@@ -93,7 +93,8 @@ class Warehouse:
         for name in self.catalog_tables(prefix):
             self.spark.catalog.recoverPartitions(name)
 
-    def _empty_writer(self, table: LoadTable | DayTable):
+    def _empty_writer(self, table: LoadTable | DayTable) -> DataFrameWriter:
+        table.location.require_replaceable()
         return (
             empty_frame(self.spark, table.stored_schema)
             .write.format("parquet")

@@ -9,6 +9,7 @@ from remitlake.functions.money import sum_money
 from remitlake.functions.payments import (
     RECEIVER,
     SENDER,
+    account_number,
     is_between_customers,
     is_customer_account,
     is_done,
@@ -44,10 +45,8 @@ def account_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a customer account, with the number that it stands for."""
     either_side = F.explode(F.array(SENDER, RECEIVER)).alias("account")
     accounts = Snapshot(spark, data_dir).transactions.select(either_side).distinct()
-    number = F.col("account").try_cast("decimal(38,10)").cast("string")
-    return accounts.where(is_customer_account("account")).withColumn(
-        "number", F.regexp_replace(number, r"\.?0*\z", "")
-    )
+    customers = accounts.where(is_customer_account("account"))
+    return customers.withColumn("number", account_number("account"))
 
 
 @job

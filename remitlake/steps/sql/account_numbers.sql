@@ -1,4 +1,4 @@
-SELECT account, rtrim(rtrim(CAST(try_cast(account AS DECIMAL(38, 10)) AS VARCHAR), '0'), '.') AS number
+SELECT account, rtrim(trim(CAST(CAST(account AS DECIMAL(38, 18)) AS VARCHAR), '0'), '.') AS number
 FROM (
     SELECT account_number_from AS account FROM staged WHERE sender_ok
     UNION

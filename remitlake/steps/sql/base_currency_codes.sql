@@ -1 +1,4 @@
-SELECT currency_code, count(*) AS row_count FROM priced WHERE is_base AND country = 'usa' GROUP BY ALL
+SELECT currency_code, count(*) AS row_count
+FROM priced
+WHERE is_base AND country = 'usa'
+GROUP BY ALL

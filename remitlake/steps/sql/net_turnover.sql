@@ -1 +1,3 @@
-SELECT day, currency_code, sum(amount) AS amount, rate, sum(dollars) AS dollars FROM dated GROUP BY ALL
+SELECT day, currency_code, sum(amount) AS amount, rate, sum(dollars) AS dollars
+FROM dated
+GROUP BY ALL

@@ -1 +1,3 @@
-SELECT day, currency_code, count(*) AS row_count, count(DISTINCT sender) AS senders FROM dated GROUP BY ALL
+SELECT day, currency_code, count(*) AS row_count, count(DISTINCT sender) AS senders
+FROM dated
+GROUP BY ALL

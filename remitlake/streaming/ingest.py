@@ -77,7 +77,7 @@ def pass_first_reports(messages: DataFrame, reports: LoadTable) -> StreamJob:
     def store(batch: DataFrame, batch_id: str) -> None:
         arrived = materialize(batch.distinct())
         days = distinct_days(arrived, TRANSACTIONS.time_column)
-        earlier = [p for p in reports.partitions() if p.day in days and p.load != batch_id]
+        earlier = [p for p in reports.partitions(days) if p.load != batch_id]
         known = reports.read_partitions(earlier)
         reports.append(join_null_safe(arrived, known, TRANSACTIONS.columns, "left_anti"), batch_id)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,19 @@ from remitlake.sources.warehouse import OPENING_LOAD, Warehouse
 from remitlake.streaming.runner import StreamJob
 
 
-def stage_and_refresh(transactions: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Stage each batch, then refresh the days it touches, or all if it brings a new base code."""
+def then_refresh(staging: StreamJob, warehouse: Warehouse) -> StreamJob:
+    """After each staged batch, refresh the days it touches, or all if it brings a new base code."""
 
     def store(batch: DataFrame, batch_id: str) -> None:
-        warehouse.transactions.append(batch, batch_id)
+        staging.store_batch(batch, batch_id)
         refresh_changed_days(warehouse)
 
-    return StreamJob(transactions, store)
+    return StreamJob(staging.rows, store)
+
+
+def stage_and_refresh(transactions: DataFrame, warehouse: Warehouse) -> StreamJob:
+    """Stage a stream of typed transactions and keep the mart in step with it."""
+    return then_refresh(StreamJob(transactions, warehouse.transactions.append), warehouse)
 
 
 def current_rates_table(folder: Location) -> DayTable:
@@ -38,7 +45,11 @@ def current_rates_table(folder: Location) -> DayTable:
 
 
 def restate(
-    delivered: DataFrame, rates: DayTable, mart: DayTable, activity: DataFrame, base_codes: BaseCodes
+    delivered: DataFrame,
+    rates: DayTable,
+    mart: DayTable,
+    activity: DataFrame,
+    base_codes: BaseCodes,
 ) -> set[Day]:
     """Let one delivery's rates replace those of its days, and reprice the days that changed.
 
@@ -62,16 +73,22 @@ def restate_on_delivery(
     """`restate` the warehouse's mart for each new delivery of the rate file, oldest first.
 
     Rates change no count, so `daily_activity` is priced anew without rereading any transaction.
+    A delivery no later than the last one applied is outdated and changes nothing.
     """
     base_codes = base_codes_of(activity)
+    progress = rates.location / "_last_delivery.json"
 
     def store(batch: DataFrame, batch_id: str) -> None:
+        delivery = F.col("delivery_date")
         checked = landing.check_batch("rates", batch)
-        quarantine_lines(warehouse, "rates", checked, F.col("delivery_date"))
+        quarantine_lines(warehouse, "rates", checked, delivery)
         accepted = checked.where(is_accepted_line())
-        for delivery in sorted(distinct_days(accepted, "delivery_date")):
-            delivered = accepted.where(F.col("delivery_date") == delivery)
-            restate(delivered.select(*CURRENCIES.columns), rates, warehouse.mart, activity, base_codes)
+        if last := progress.read_json():
+            accepted = accepted.where(delivery > date.fromisoformat(last["delivery_date"]))
+        for day in sorted(distinct_days(accepted, delivery)):
+            delivered = accepted.where(delivery == day).select(*CURRENCIES.columns)
+            restate(delivered, rates, warehouse.mart, activity, base_codes)
+            progress.write_json({"delivery_date": day.isoformat()})
 
     return StreamJob(landing.stream("rates"), store)
 

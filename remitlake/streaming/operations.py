@@ -17,7 +17,7 @@ from remitlake.schemas import COUNT, TEXT, TIME, TRANSACTIONS, schema_of
 from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import materialize, scratch_folder
 from remitlake.sources.snapshot import Snapshot
-from remitlake.sources.tables import DayTable, LoadTable, distinct_days
+from remitlake.sources.tables import Day, DayTable, distinct_days
 from remitlake.streaming.ingest import transaction_table
 from remitlake.streaming.runner import StreamJob
 
@@ -35,8 +35,7 @@ def operations_table(folder: Location) -> DayTable:
 def track_operations(transactions: DataFrame, operations: DayTable) -> StreamJob:
     """Keep one current record per operation. An older report that comes later never wins.
 
-    A batch rewrites only the days that its operations span, which include the day under which
-    each was stored before.
+    A batch rewrites only the days on which its operations start, or started until now.
     """
     time = F.col("transaction_dt")
     records = (
@@ -54,14 +53,26 @@ def track_operations(transactions: DataFrame, operations: DayTable) -> StreamJob
     def store(batch: DataFrame, batch_id: str) -> None:
         operations.finish_interrupted()
         changed = materialize(batch)
-        spans = changed.groupBy(day_of("first_dt")).agg(F.max(day_of("last_dt"))).collect()
-        days = [d for d in operations.days() if any(first <= d <= last for first, last in spans)]
+        days = _days_to_rewrite(operations, changed)
         kept = operations.read(days).join(changed, "operation_id", "left_anti")
         operations.replace_days(kept.unionByName(changed), days)
 
     return StreamJob(records, store)
 
 
+def _days_to_rewrite(operations: DayTable, changed: DataFrame) -> set[Day]:
+    """An early report moves a record to an earlier day; the day it leaves lies within its span."""
+    first_day, last_day = day_of("first_dt"), day_of("last_dt")
+    spans = dict(changed.groupBy(first_day).agg(F.max(last_day)).collect())
+    others = operations.days().difference(spans)
+    spanned = [day for day in others if any(first < day <= last for first, last in spans.items())]
+    if not spanned:
+        return set(spans)
+    movable = changed.where(first_day < last_day)
+    left_behind = operations.read(spanned).join(movable, "operation_id", "left_semi")
+    return distinct_days(left_behind, first_day).union(spans)
+
+
 class StuckOperations:
     """Alerts on operations that reach no outcome in time after being queued.
 
@@ -83,7 +94,7 @@ class StuckOperations:
     def _store(self, batch: DataFrame, batch_id: str) -> None:
         self.alerts.finish_interrupted()
         self._reports.append(batch, batch_id)
-        own = [partition for partition in self._reports.partitions() if partition.load == batch_id]
+        own = self._reports.partitions(load=batch_id)
         if not own:
             return
         waits = materialize(self._waits_to_judge(self._reports.read_partitions(own), batch_id))
@@ -103,7 +114,8 @@ class StuckOperations:
         resolved = arrived.where(F.col("status").isin(*OUTCOMES)).select("operation_id").distinct()
         revisited = self.alerts.read().join(resolved, "operation_id", "left_semi")
 
-        clock = F.greatest(time_literal(clock_before), arrived.agg(F.max("transaction_dt")).scalar())
+        latest_arrived = arrived.agg(F.max("transaction_dt")).scalar()
+        clock = F.greatest(time_literal(clock_before), latest_arrived)
         waits = union_all([queued.withColumnRenamed("transaction_dt", "queued_dt"), revisited])
         return waits.where(F.col("queued_dt") + self._patience < clock).select(*_WAIT).distinct()
 

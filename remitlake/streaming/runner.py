@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitlake.session import session_defaults
 from remitlake.sources.filesystem import Location
+from remitlake.sources.scratch import temporary_scope
 
 # No watermark ever evicts state, so it is kept on disk rather than in the heap.
 _STATE_ON_DISK = {
@@ -37,7 +38,8 @@ class StreamJob:
 
         def store(batch: DataFrame, number: int) -> None:
             query_id = (checkpoint / "metadata").read_json()["id"]
-            self.store_batch(batch, f"stream-{query_id}-{number:08d}")
+            with temporary_scope():
+                self.store_batch(batch, f"stream-{query_id}-{number:08d}")
 
         writer = self.rows.writeStream.outputMode("update").foreachBatch(store)
         writer = writer.trigger(**trigger) if trigger else writer

@@ -6,7 +6,8 @@ WITH booked AS (
         AND regexp_matches(COLUMNS('account_number'), '[1-9]')
 )
 SELECT day, currency_code,
-    count(*) FILTER (NOT late) AS closed_rows, coalesce(sum(amount) FILTER (NOT late), 0) AS closed_amount,
+    count(*) FILTER (NOT late) AS closed_rows,
+    coalesce(sum(amount) FILTER (NOT late), 0) AS closed_amount,
     count(*) FILTER (late) AS late_rows, coalesce(sum(amount) FILTER (late), 0) AS late_amount
 FROM booked
 GROUP BY ALL

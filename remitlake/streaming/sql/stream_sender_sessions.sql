@@ -6,7 +6,8 @@ WITH instants AS (
     GROUP BY sender, transaction_dt
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY sender ORDER BY transaction_dt) AS session
+    SELECT *,
+        count(*) FILTER (after_gap) OVER (PARTITION BY sender ORDER BY transaction_dt) AS session
     FROM instants
 )
 SELECT sender, min(transaction_dt) AS first_dt, max(transaction_dt) AS last_dt,

@@ -56,7 +56,9 @@ def tx(
     return Transaction(op, sender, receiver, currency, country, status, kind, amount, at(time))
 
 
-def quote(source: str | None, target: str | None, time: str | datetime, rate: float | None) -> tuple:
+def quote(
+    source: str | None, target: str | None, time: str | datetime, rate: float | None
+) -> tuple:
     return (source, target, at(time), rate)
 
 
@@ -86,7 +88,9 @@ def json_message(row: Transaction, **options: object) -> str:
     return json.dumps(dict(zip(TRANSACTIONS.columns, row, strict=True)), default=str, **options)
 
 
-def write_file(path: Path, rows: Iterable[Sequence | str], header: str = TRANSACTION_HEADER) -> None:
+def write_file(
+    path: Path, rows: Iterable[Sequence | str], header: str = TRANSACTION_HEADER
+) -> None:
     """Write a CSV file; a row given as text is written as it is."""
     lines = [header, *(row if isinstance(row, str) else csv_line(row) for row in rows)]
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -111,8 +115,12 @@ def write_snapshot(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 _ACCOUNTS = [*"1234567" * 6, "007", "7.0", "+7", " 7 ", ".5", "9" * 20, "0", "-1", "", "1e3", None]
 _CURRENCIES = [*["840", "978"] * 6, "036", "036", "997", "392", "", None]
-_COUNTRIES = ["germany", "germany", "uk", "USA", "korea, south", "côte d'ivoire", "\U0001f30d", None]
-_STATUSES = [*["done"] * 12, *["queued"] * 4, "processing", "blocked", "cancelled", "Done", "", None]
+_COUNTRIES = [
+    "germany", "germany", "uk", "USA", "korea, south", "côte d'ivoire", "\U0001f30d", None
+]
+_STATUSES = [
+    *["done"] * 12, *["queued"] * 4, "processing", "blocked", "cancelled", "Done", "", None
+]
 _KINDS = ["transfer", "transfer", "refund", 'say "hi"', "back\\slash", " padded ", "", None]
 _AMOUNTS = [*[8.0, 8.0, 8.0, 16.0, -8.0] * 3, 0.0, -0.0, 0.125, 1048576.5, None]
 _RATES = [0.5, 1.0, 1.0625, 1.25, 2.0, 16.0, 0.0, -2.0, None]

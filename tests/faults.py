@@ -21,6 +21,8 @@ def stopped_at(owner: object, method: str, call: int = 1, after: bool = False) -
             original(*args, **kwargs)
         raise RuntimeError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         patch.setattr(owner, method, failing)
         yield

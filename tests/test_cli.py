@@ -27,10 +27,12 @@ def test_a_warehouse_from_set_up_to_a_report(spark, warehouse, tmp_path):
     main(["daily", *where, *landing, "--catalog", "cli"])
     assert spark.table("cli_mart.global_metrics").count() == 1
 
-    expected = [(date(2024, 1, 1), code, total, 1, 1.0, 1) for code, total in (("840", 10.0), ("978", 20.0))]
+    expected = [
+        (date(2024, 1, 1), code, total, 1, 1.0, 1) for code, total in (("840", 10.0), ("978", 20.0))
+    ]
     for command in (
         ["recover", *landing],
-        ["refresh", "--mode", "all"],
+        ["refresh", "--mode", "from-last-day"],
         ["rebuild", "2024-01-01", "2024-01-31"],
     ):
         main([*command, *where])
@@ -38,3 +40,10 @@ def test_a_warehouse_from_set_up_to_a_report(spark, warehouse, tmp_path):
 
     main(["run", "global_metrics", "--data", warehouse.root.uri, "--output", str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
+def test_streamed_files_reach_the_mart(warehouse, tmp_path):
+    write_file(tmp_path / "landing/transactions/2024-01-02/a.csv", [tx(), tx()])
+    folders = ["--landing", str(tmp_path / "landing"), "--checkpoint", str(tmp_path / "progress")]
+    main(["stream", "--warehouse", warehouse.root.uri, *folders])
+    assert_same_rows(warehouse.mart.read(), [(date(2024, 1, 1), "840", 20.0, 2, 2.0, 1)])

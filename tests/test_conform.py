@@ -38,7 +38,10 @@ def test_a_message_must_be_exactly_one_sound_object(spark):
     reasons = [
         (json_message(tx(country="côte\n", sender="", kind=" a "), indent=2), None),
         (f" {sound}\n", None),
-        ('{"transaction_dt": "2024-01-01 12:00:00", "operation_id": "a", "memo": {"x": [1]}}', None),
+        (
+            '{"transaction_dt": "2024-01-01 12:00:00", "operation_id": "a", "memo": {"x": [1]}}',
+            None,
+        ),
         (sound.replace("10.0", "1e2"), None),
         (sound.replace("10.0", "1" + "0" * 45), None),
         (None, "not_an_object"),
@@ -59,7 +62,9 @@ def test_a_message_must_be_exactly_one_sound_object(spark):
         (sound.replace("10.0", "1e999"), "bad_number"),
         (sound.replace("2024-01-01 ", "2024-01-01T"), "bad_time"),
     ]
-    messages = frame(spark, [(n, text) for n, (text, _) in enumerate(reasons)], "n long, msg_value string")
+    messages = frame(
+        spark, [(n, text) for n, (text, _) in enumerate(reasons)], "n long, msg_value string"
+    )
     checked = check_messages(messages, TRANSACTIONS).orderBy("n").collect()
     assert [row.reason for row in checked] == [reason for _, reason in reasons]
 

@@ -12,12 +12,16 @@ from tests.builders import at, frame
 
 
 def evaluate(spark, expression, values, dtype="string") -> dict:
-    return dict(frame(spark, [(v,) for v in values], f"v {dtype}").select("v", expression).collect())
+    return dict(
+        frame(spark, [(v,) for v in values], f"v {dtype}").select("v", expression).collect()
+    )
 
 
 def test_customer_accounts_are_ascii_decimals_above_zero(spark):
     good = ["7", "007", "+7", " 7 ", "7.0", "7.", "0.5", ".5", "0.001", "9" * 20]
-    bad = ["0", "000", "0.0", "-7", "", " ", ".", "+", "1e3", "NaN", "4 1", "4-1", "7\n", "\t7", "٧"]
+    bad = [
+        "0", "000", "0.0", "-7", "", " ", ".", "+", "1e3", "NaN", "4 1", "4-1", "7\n", "\t7", "٧"
+    ]
     expected = {**dict.fromkeys(good, True), **dict.fromkeys(bad, False), None: None}
     assert evaluate(spark, is_customer_account("v"), expected) == expected
 
@@ -40,7 +44,9 @@ def test_records_split_by_the_quoting_rules(spark):
 
 def test_numbers_are_finite_decimals(spark):
     bad = ["", " 1", "1 ", "1,5", "--3", "1e", "1e999", "NaN", "Infinity", "0x1p3", "1d", "."]
-    expected = {"1": 1.0, "-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "2.5E+03": 2500.0} | dict.fromkeys(bad)
+    expected = {
+        "1": 1.0, "-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "2.5E+03": 2500.0
+    } | dict.fromkeys(bad)
     assert evaluate(spark, text.parse_number(F.col("v")), expected) == expected
 
 
@@ -81,14 +87,18 @@ def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
 
 def test_money_sums_are_exact_and_do_not_overflow(spark):
     groups = {"cancels": [0.1, 0.2, -0.3], "huge": [1e300, 1e300], "fine": [1e-9], "none": [None]}
-    rows = frame(spark, [(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    rows = frame(
+        spark, [(k, v) for k, values in groups.items() for v in values], "k string, v double"
+    )
     sums = dict(rows.groupBy("k").agg(money.sum_money(F.col("v"))).collect())
     assert sums == {"cancels": 0.0, "huge": 2e300, "fine": 1e-9, "none": None}
 
 
 def test_halves_of_a_cent_round_away_from_zero(spark):
     expected = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 0.004: 0.0}
-    assert evaluate(spark, money.units_to_cents(money.to_units(F.col("v"))), expected, "double") == expected
+    assert evaluate(
+        spark, money.units_to_cents(money.to_units(F.col("v"))), expected, "double"
+    ) == expected
 
 
 def test_ratios_round_half_up(spark):

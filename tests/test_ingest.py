@@ -130,7 +130,8 @@ def test_files_to_mart_equals_a_refresh_of_everything_loaded(spark, request, sna
             ("stg_transactions", ingest.load_transactions, "transaction_dt"),
             ("stg_currencies", ingest.load_rates, "date_update"),
         ):
-            newer = f"FROM ({equivalent_sql(load)}) WHERE {time} > (SELECT max({time}) FROM {table})"
+            mark = f"(SELECT max({time}) FROM {table})"
+            newer = f"FROM ({equivalent_sql(load)}) WHERE {time} > {mark}"
             duck.sql(f"CREATE TABLE final_{table} AS FROM {table} UNION ALL {newer}")
             duck.sql(f"CREATE OR REPLACE VIEW {table} AS FROM final_{table}")
         expected = duck.sql(equivalent_sql(mart.refresh_mart)).fetchall()

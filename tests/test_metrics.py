@@ -100,7 +100,9 @@ def test_without_the_base_country_totals_are_null_and_counts_stay(staged):
 
 
 def test_an_undated_row_can_make_a_base_code(spark, staged):
-    found = totals(daily_metrics(frame(spark, [*TRANSACTIONS, tx(None, currency="978")]), staged[1]))
+    found = totals(
+        daily_metrics(frame(spark, [*TRANSACTIONS, tx(None, currency="978")]), staged[1])
+    )
     assert (found[1, "978"], found[2, "978"]) == ((200.0, 1), (50.0, 1))
 
 

@@ -26,7 +26,9 @@ def area_under_curve(labelled: list[tuple[bool, float]]) -> float:
 
 
 def in_last_four_weeks(rows):
-    return day_of("transaction_dt") > F.date_sub(rows.agg(F.max(day_of("transaction_dt"))).scalar(), 28)
+    return day_of("transaction_dt") > F.date_sub(
+        rows.agg(F.max(day_of("transaction_dt"))).scalar(), 28
+    )
 
 
 def test_the_trend_fit_matches_a_least_squares_solver(spark):
@@ -35,7 +37,9 @@ def test_the_trend_fit_matches_a_least_squares_solver(spark):
     rows = frame(spark, [tx(START + timedelta(days=t), -g) for t, g in enumerate(gross) if g])
     design = np.array([[t % 7 == weekday for weekday in range(7)] + [t] for t in range(25)], float)
     (*levels, slope), (squares,), *_ = np.linalg.lstsq(design, gross)
-    expected = [("840", n, level, slope, (squares / 25) ** 0.5) for n, level in enumerate(levels, 1)]
+    expected = [
+        ("840", n, level, slope, (squares / 25) ** 0.5) for n, level in enumerate(levels, 1)
+    ]
     assert_same_rows(series.fit_trend(series.daily_gross(rows, rates_frame(spark))), expected)
 
     thirteen_days = rows.where(day_of("transaction_dt") < "2024-01-14")
@@ -50,7 +54,9 @@ def test_the_forecast_ignores_spikes_and_held_out_days(spark):
     rows.append(tx(START + timedelta(days=50), currency="997"))
     forecasts = series.forecast_held_out(series.daily_gross(frame(spark, rows), rates_frame(spark)))
     expected = [
-        ((START + timedelta(days=t)).date(), "840", 1e6, 100.0 + 10 * (t % 7)) for t in range(42, 56)
+        (
+            (START + timedelta(days=t)).date(), "840", 1e6, 100.0 + 10 * (t % 7)
+        ) for t in range(42, 56)
     ]
     assert_same_rows(forecasts.drop("last_week"), expected)
 
@@ -84,11 +90,15 @@ def test_churn_risk_ranks_well_and_ignores_the_test_period(spark, medium_dir, fo
 
     valid = dated(valid_rows(transactions))
     marked = valid.withColumn("recent", in_last_four_weeks(valid))
-    facts = marked.groupBy("sender").agg(F.count_if(~F.col("recent")).alias("n"), ~F.bool_or("recent"))
+    facts = marked.groupBy("sender").agg(
+        F.count_if(~F.col("recent")).alias("n"), ~F.bool_or("recent")
+    )
     assert_same_rows(scored.drop("risk"), facts.where("n > 0"))
 
     sender = F.when(F.col("recent"), "1").otherwise(F.col("sender"))
-    rescored = churn.train_and_test(marked.withColumn("account_number_from", sender), folder / "altered")
+    rescored = churn.train_and_test(
+        marked.withColumn("account_number_from", sender), folder / "altered"
+    )
     assert_same_rows(rescored.drop("churned"), scored.drop("churned"))
 
 
@@ -119,15 +129,24 @@ def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, folde
 def test_a_transfer_is_unusual_only_against_its_own_senders_habits(spark):
     rng = random.Random(2)
     rows = [
-        tx(START + timedelta(days=day), size * rng.uniform(0.7, 1.4), op=f"{size}/{day}", sender=str(size))
+        tx(
+            START + timedelta(days=day),
+            size * rng.uniform(0.7, 1.4),
+            op=f"{size}/{day}",
+            sender=str(size),
+        )
         for size in (10, 30, 100, 5000)
         for day in range(60)
     ]
     spike = tx(START, 5000, op="spike", sender="10")
-    odd = tx("2024-01-01 03:00", 30, op="odd", sender="30", currency="978", country="spain", kind="x")
+    odd = tx(
+        "2024-01-01 03:00", 30, op="odd", sender="30", currency="978", country="spain", kind="x"
+    )
     others = [tx(amount=0, op="first", sender="7"), tx(amount=None), tx(None), tx(status="queued")]
     rates = rates_frame(spark, [quote("978", "840", "2024-01-01", 1.0)])
-    scores = unusual.score_transfers(convert(frame(spark, [*rows, spike, spike, odd, *others]), rates))
+    scores = unusual.score_transfers(
+        convert(frame(spark, [*rows, spike, spike, odd, *others]), rates)
+    )
 
     scored = {row.operation_id: row for row in scores.collect()}
     assert len(scored) == len(rows) + 3

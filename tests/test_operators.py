@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from remitlake.operators.asof import look_ahead, look_back
 from remitlake.operators.frames import broadcast_if_small, repeat_rows, values_if_few
 from remitlake.operators.merge import changed_rows
-from remitlake.operators.ordered import GROUP_HASH, OrderedGroups, running_max, running_min, running_sum
+from remitlake.operators.ordered import (
+    GROUP_HASH,
+    OrderedGroups,
+    running_max,
+    running_min,
+    running_sum,
+)
 from remitlake.operators.quantiles import exact_quantiles
 from remitlake.operators.skew import Salting, lookup_join
 from remitlake.session import session_defaults
@@ -39,7 +45,9 @@ def test_running_aggregates_match_a_sequential_scan(spark, either_size, descendi
         before = seen.setdefault(row[0], [])
         previous_max = max(before, default=None)
         before += [] if row[3] is None else [row[3]]
-        expected.append((*row, sum(before) if before else None, previous_max, min(before, default=None)))
+        expected.append(
+            (*row, sum(before) if before else None, previous_max, min(before, default=None))
+        )
 
     data, value = frame(spark, rows, "k string, p double, tie long, v long"), F.col("v")
     groups = OrderedGroups(data, ["k"], F.col("p"))
@@ -112,13 +120,17 @@ def test_exact_quantiles_match_sorting(spark, max_rows_to_sort):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     rng = random.Random(4)
-    many = frame(spark, [(rng.choice([skewed_key(rng), None]), n) for n in range(400)], "k string, n long")
+    many = frame(
+        spark, [(rng.choice([skewed_key(rng), None]), n) for n in range(400)], "k string, n long"
+    )
     one = frame(spark, [("hot", 0), (None, 1), ("k1", 2), ("absent", 3)], "k string, v long")
     assert_same_rows(lookup_join(many, one, "k", by=["n"], how=how), many.join(one, "k", how))
 
 
 def test_salting_divides_only_the_hot_key(spark):
-    many = spark.range(90_000).withColumn("k", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999))
+    many = spark.range(90_000).withColumn(
+        "k", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999)
+    )
     parts = Salting(many, "k").spread(many, "k", by=["id"]).groupBy("k", "_salt").count()
     assert parts.agg(F.max("count")).first()[0] < 200
     assert parts.where("k != -1 AND _salt != 0").isEmpty()

@@ -40,7 +40,9 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, small_dir, capsys):
 
 
 def test_ordered_scans_without_hot_groups_shuffle_once(spark, small_dir, capsys):
-    for rows in (status_history(Snapshot(spark, small_dir).transactions), double_payments(spark, small_dir)):
+    for rows in (
+        status_history(Snapshot(spark, small_dir).transactions), double_payments(spark, small_dir)
+    ):
         assert len(shuffles(plan_of(rows, capsys))) == 1
 
 

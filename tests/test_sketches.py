@@ -43,10 +43,14 @@ def test_estimated_daily_senders_are_close(transactions):
 
 def test_rolled_up_senders_are_close_and_ignore_repeats(transactions):
     rolled = sketches.roll_up_sketches(sketches.daily_sender_sketches(transactions))
-    estimates, valid = {row[:3]: row[3:] for row in rolled.collect()}, dated(valid_rows(transactions))
+    estimates, valid = {
+        row[:3]: row[3:] for row in rolled.collect()
+    }, dated(valid_rows(transactions))
     exact = {
         (grain, start, code): (rows, pytest.approx(senders, rel=0.03))
-        for grain, period in (("week", week_of("day")), ("month", month_of("day")), ("all", F.lit(None)))
+        for grain, period in (
+            ("week", week_of("day")), ("month", month_of("day")), ("all", F.lit(None))
+        )
         for start, code, rows, senders in valid.groupBy(period, "currency_code")
         .agg(F.count("*"), F.count_distinct("sender"))
         .collect()
@@ -60,7 +64,9 @@ def test_rolled_up_senders_are_close_and_ignore_repeats(transactions):
 def test_estimated_quantiles_are_sizes_near_their_place(spark, transactions):
     converted = convert(transactions, rates_frame(spark)).dropna(subset="size")
     by_group = converted.groupBy("country", "transaction_type")
-    exact = {row[:2]: row[2] for row in by_group.agg(F.sort_array(F.collect_list("size"))).collect()}
+    exact = {
+        row[:2]: row[2] for row in by_group.agg(F.sort_array(F.collect_list("size"))).collect()
+    }
     for row in sketches.estimate_size_quantiles(converted).collect():
         sizes = exact.pop(row[:2])
         assert row.row_count == len(sizes)
@@ -82,7 +88,9 @@ def test_estimated_overlaps_are_close(transactions):
     by_country = valid_rows(transactions).dropna(subset="country").groupBy("country")
     senders = {country: set(s) for country, s in by_country.agg(F.collect_set("sender")).collect()}
     estimates = sketches.estimate_sender_overlap(transactions).collect()
-    assert sorted(r[:2] for r in estimates) == sorted((a, b) for a in senders for b in senders if a < b)
+    assert sorted(r[:2] for r in estimates) == sorted(
+        (a, b) for a in senders for b in senders if a < b
+    )
     for a, b, either, shared in estimates:
         union = len(senders[a] | senders[b])
         assert abs(either - union) <= 0.03 * union

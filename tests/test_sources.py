@@ -28,7 +28,9 @@ from tests.builders import at, csv_line, frame, tangled_transactions, tx, write_
 from tests.comparison import assert_same_rows
 
 DELIVERY = date(2024, 4, 1)
-AWKWARD = ["", " a ", "007", "a,b", '"', '""', "'", "''", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "送金"]
+AWKWARD = [
+    "", " a ", "007", "a,b", '"', '""', "'", "''", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "送金"
+]
 texts = st.none() | st.text(st.sampled_from(" \t,;\"'\\\n\r#\0\ufeffa0é\U0001f30d"), max_size=5)
 transactions = st.tuples(
     *[texts] * 7, st.none() | st.floats(), st.none() | st.datetimes(datetime(1900, 1, 1))
@@ -56,7 +58,17 @@ def test_a_bulk_load_binds_fields_to_the_listed_columns(warehouse, folder, tmp_p
     write_file(tmp_path / "bulk/part", [], "'côte d''ivoire, sud',2024-01-01 10:00:00.25,'036',")
     columns = ["country", "transaction_dt", "operation_id", "amount"]
     bulk_load(warehouse, "transactions", folder / "bulk", "bulk", columns, Dialect(quote="'"))
-    row = ("036", None, None, None, "côte d'ivoire, sud", None, None, None, at("2024-01-01 10:00:00.25"))
+    row = (
+        "036",
+        None,
+        None,
+        None,
+        "côte d'ivoire, sud",
+        None,
+        None,
+        None,
+        at("2024-01-01 10:00:00.25"),
+    )
     assert_same_rows(warehouse.transactions.read(), [row])
 
 
@@ -79,9 +91,21 @@ def test_restored_files_hold_their_lines_in_order(spark, folder, tmp_path):
     assert content == "".join(f"é {number}\n" for number in range(1, 501))
 
 
-def test_an_object_key_cannot_leave_the_landing_folder(spark, folder):
-    with pytest.raises(ValueError, match="object key"):
-        Landing(folder).restore("rates", frame(spark, [(DELIVERY, "../f", 1, "x")], LINES))
+def test_any_object_key_is_restored_inside_its_folder_and_read_back(spark, folder):
+    keys = [
+        "../up", "_hidden", "a/.b", "", "/", "x:y", "é送", "[*]{?}#", "fake.gz", "escaped-key-41"
+    ]
+    landing = Landing(folder)
+    landing.restore("rates", frame(spark, [(DELIVERY, key, 1, "x") for key in keys], LINES))
+    assert_same_rows(list_files(folder), [(f"rates/{DELIVERY}/{key}", 2, 1) for key in keys])
+    assert_same_rows(landing.read_checked("rates", [DELIVERY]).select("object_key"), zip(keys))
+
+
+def test_an_export_does_not_overwrite_a_folder_of_other_files(spark, folder, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_delimited(frame(spark, [tx()]), folder)
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_the_manifest_lists_nested_and_zero_byte_files(folder, tmp_path):
@@ -145,6 +169,13 @@ def test_working_space_is_the_folder_that_the_session_names(spark):
     assert working.startswith(named or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scope_removes_only_the_temporary_folders_made_inside_it(spark):
+    earlier = scratch.temporary_folder(spark, "earlier")
+    with scratch.temporary_scope():
+        inside, output = scratch.temporary_folder(spark, "a"), scratch.scratch_folder(spark, "b")
+    assert (earlier.exists(), inside.exists(), output.exists()) == (True, False, True)
+
+
 def test_segments_depend_on_the_key_alone_and_are_even(spark, medium_dir):
     stored = upkeep.segmented_write(spark, medium_dir).where("table_name = 'transactions'")
     keys = TRANSACTIONS.cluster_by
@@ -154,7 +185,9 @@ def test_segments_depend_on_the_key_alone_and_are_even(spark, medium_dir):
     assert set(sizes) == set(range(16)) and max(sizes.values()) < sum(sizes.values()) / 12
 
 
-def test_a_clustered_copy_is_sorted_across_files_and_replaced_by_a_refresh(spark, folder, monkeypatch):
+def test_a_clustered_copy_is_sorted_across_files_and_replaced_by_a_refresh(
+    spark, folder, monkeypatch
+):
     monkeypatch.setattr(layout, "MAX_ROWS_PER_FILE", 40)
     rows, keys = tangled_transactions(400, seed=1) + [tx()] * 300, TRANSACTIONS.cluster_by
     for content in ([tx(op="old")], rows):
@@ -180,7 +213,10 @@ def test_a_clustered_copy_is_sorted_across_files_and_replaced_by_a_refresh(spark
 
 
 def test_recreated_tables_declare_their_constraints(spark, tangled_dir):
-    columns = {(r.table_name, r.ordinal): r[2:] for r in upkeep.recreate_tables(spark, tangled_dir).collect()}
+    columns = {
+        (r.table_name, r.ordinal): r[2:]
+        for r in upkeep.recreate_tables(spark, tangled_dir).collect()
+    }
     staged = Snapshot(spark, tangled_dir).transactions.count()
     assert len(columns) == 19
     assert columns["transactions", 1] == ("operation_id", "string", 100, True, staged, 0)
@@ -198,8 +234,12 @@ def test_recreated_tables_can_be_loaded_and_queried(spark, warehouse):
         warehouse.transactions.append(frame(spark, [tx()]), "a")
         warehouse.mart.fill(frame(spark, [mart_row], GLOBAL_METRICS.schema))
         warehouse.update_catalog("reset")
-        assert_same_rows(spark.table("reset_staging.transactions").select(TRANSACTIONS.columns), [tx()])
-        assert_same_rows(spark.table("reset_mart.global_metrics").select(GLOBAL_METRICS.columns), [mart_row])
+        assert_same_rows(
+            spark.table("reset_staging.transactions").select(TRANSACTIONS.columns), [tx()]
+        )
+        assert_same_rows(
+            spark.table("reset_mart.global_metrics").select(GLOBAL_METRICS.columns), [mart_row]
+        )
 
 
 def test_broker_records_become_messages(spark):

@@ -112,7 +112,9 @@ def test_operation_records_do_not_depend_on_arrival_order(folder, tangled):
     feed, table = Feed(folder), operations.operations_table(folder / "operations")
     job = operations.track_operations(feed.stream, table)
     feed.send_shuffled(job, tangled.transactions.collect(), DayTable, "replace_days")
-    assert_matches_sql(table.read(), equivalent_sql(operations.stream_operation_state), tangled.folder)
+    assert_matches_sql(
+        table.read(), equivalent_sql(operations.stream_operation_state), tangled.folder
+    )
 
 
 def test_alerts_do_not_depend_on_arrival_order(folder, tangled):
@@ -141,13 +143,17 @@ def test_sessions_do_not_depend_on_arrival_order(folder, tangled):
     feed, table = Feed(folder), sessions.sessions_table(folder / "sessions")
     job = sessions.track_sessions(feed.stream, table)
     feed.send_shuffled(job, tangled.transactions.collect(), DayTable, "replace_days")
-    assert_matches_sql(table.read(), equivalent_sql(sessions.stream_sender_sessions), tangled.folder)
+    assert_matches_sql(
+        table.read(), equivalent_sql(sessions.stream_sender_sessions), tangled.folder
+    )
 
 
 def test_a_late_row_joins_two_sessions_across_midnight(folder):
     feed, table = Feed(folder), sessions.sessions_table(folder / "sessions")
     job = sessions.track_sessions(feed.stream, table)
-    first, last, apart = at("2024-01-01 23:20"), at("2024-01-02 00:20"), at("2024-01-02 00:50:00.000001")
+    first, last, apart = at("2024-01-01 23:20"), at("2024-01-02 00:20"), at(
+        "2024-01-02 00:50:00.000001"
+    )
     feed.send(job, [tx(first), tx(last), tx(apart)])
     assert table.read().count() == 3
     feed.send(job, [tx("2024-01-01 23:50")])
@@ -161,7 +167,7 @@ def test_a_late_base_code_restates_earlier_days(spark, warehouse, folder):
     euros, dollars = tx("2024-01-01", currency="978", country="spain"), tx("2024-01-05")
     feed.send(job, [euros])
     assert warehouse.mart.read().first().amount_total is None
-    with stopped_at(LoadTable, "append", after=True):
+    with stopped_at(LoadTable, "_overwrite_partitions", after=True):
         feed.send(job, [dollars])
     job.catch_up(folder / "checkpoint")
     assert_same_rows(warehouse.mart.read(), daily_metrics(frame(spark, [euros, dollars]), rates))
@@ -169,7 +175,9 @@ def test_a_late_base_code_restates_earlier_days(spark, warehouse, folder):
 
 def test_a_delivery_restates_only_the_days_whose_rates_changed(spark, warehouse, folder, tmp_path):
     days = ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-04"]
-    transactions = frame(spark, [tx(None), *(tx(day, currency="978", country="spain") for day in days)])
+    transactions = frame(
+        spark, [tx(None), *(tx(day, currency="978", country="spain") for day in days)]
+    )
     opening = [quote("978", "840", day, 2.0) for day in days]
     rates = mart.current_rates_table(folder / "rates_now")
     rates.fill(rates_frame(spark, opening))
@@ -183,6 +191,8 @@ def test_a_delivery_restates_only_the_days_whose_rates_changed(spark, warehouse,
         job.catch_up(folder / "checkpoint")
     job.catch_up(folder / "checkpoint")
     files = data_files(warehouse.mart.location)
+    write_file(tmp_path / "rates/2024-03-31/history.csv", opening, RATE_HEADER)
+    job.catch_up(folder / "checkpoint")
     job.catch_up(folder / "checkpoint_of_a_replay")
 
     totals = [row.amount_total for row in warehouse.mart.read().orderBy("date_update").collect()]
