@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from remitlake.functions.money import or_zero, to_units, units_to_cents
 from remitlake.functions.times import epoch_micros, month_of
 from remitlake.jobs import job
-from remitlake.operators.ordered import OrderedGroups, running_sum
-from remitlake.operators.skew import Salting
+from remitlake.operators.ordered import OrderedGroups, in_ordered_groups, running_sum
+from remitlake.operators.skew import lookup_join
 from remitlake.plans.conversion import dated, read_converted, valid_rows
-from remitlake.sources.scratch import scratch_folder
+from remitlake.sources.scratch import materialize, scratch_folder
 from remitlake.sources.snapshot import Snapshot
 from remitlake.sources.tables import write_table
 
+_LEDGER = ["account", "currency_code"]
+
 
 def both_sides(valid: DataFrame) -> DataFrame:
     """Each row twice, as its ``account`` sees it: with ``is_sender`` and the ``counterparty``."""
@@ -50,19 +52,21 @@ def summarize_accounts(converted: DataFrame) -> DataFrame:
 
 def statements(transactions: DataFrame) -> DataFrame:
     """Each account's net movement at every instant, and its running total, per currency."""
-    ledger = ["account", "currency_code"]
-    units = to_units(F.col("amount"))
     entries = both_sides(
         dated(valid_rows(transactions)).where(F.isnotnull("amount") & F.isnotnull("currency_code"))
     )
-    ledgers = OrderedGroups(entries, ledger, epoch_micros("transaction_dt"))
-    movements = ledgers.group_by(entries, "transaction_dt").agg(
+    return in_ordered_groups(entries, _LEDGER, epoch_micros("transaction_dt"), _running_flows)
+
+
+def _running_flows(ledgers: OrderedGroups) -> DataFrame:
+    units = to_units(F.col("amount"))
+    movements = ledgers.group_by("transaction_dt").agg(
         F.count("*").alias("entries"),
         F.sum(F.when(F.col("is_sender"), -units).otherwise(units)).alias("movement"),
     )
     in_cents = [units_to_cents(F.col(name)).alias(name) for name in ("movement", "running_flow")]
     running = ledgers.scan(movements, running_flow=running_sum(F.col("movement")))
-    return running.select(*ledger, "transaction_dt", "entries", *in_cents)
+    return running.select(*_LEDGER, "transaction_dt", "entries", *in_cents)
 
 
 def home_countries(valid: DataFrame) -> DataFrame:
@@ -78,31 +82,21 @@ def home_countries(valid: DataFrame) -> DataFrame:
 
 def corridors(converted: DataFrame) -> DataFrame:
     """Monthly turnover from the country that handled a row to the home of its receiver."""
-    homes = home_countries(converted).toDF("receiver", "country_to")
+    homes = materialize(home_countries(converted).toDF("receiver", "country_to"))
     flows = dated(converted).select(
-        month_of("day").alias("month"),
-        F.col("country").alias("country_from"),
-        "sender",
-        "receiver",
-        "size",
+        month_of("day").alias("month"), "country", "sender", "receiver", "size"
     )
     return (
-        Salting(flows, "receiver")
-        .join(_per_pair(flows), homes, "receiver", by=["sender"], how="left")
-        .groupBy("month", "country_from", "country_to")
+        lookup_join(flows, homes, ["receiver"], "left")
+        .groupBy("month", F.col("country").alias("country_from"), "country_to")
         .agg(
-            F.sum("rows").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_distinct("sender").alias("senders"),
             F.sum("size").alias("gross"),
         )
     )
 
 
-def _per_pair(flows: DataFrame) -> DataFrame:
-    by_pair = flows.groupBy("month", "country_from", "sender", "receiver")
-    return by_pair.agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-
-
 @job
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one record of activity per customer account, covering both directions."""

@@ -9,7 +9,13 @@ from remitlake.functions.payments import OUTCOMES, is_done, status_rank
 from remitlake.functions.times import epoch_micros, seconds_between, week_of
 from remitlake.jobs import job
 from remitlake.operators.frames import join_null_safe
-from remitlake.operators.ordered import OrderedGroups, running_max, running_min, running_sum
+from remitlake.operators.ordered import (
+    OrderedGroups,
+    in_ordered_groups,
+    running_max,
+    running_min,
+    running_sum,
+)
 from remitlake.operators.quantiles import exact_quantiles
 from remitlake.plans.conversion import dated
 from remitlake.sources.scratch import materialize, scratch_folder
@@ -21,12 +27,13 @@ _OPEN = "open"
 
 def status_history(transactions: DataFrame) -> DataFrame:
     """One version per unbroken run of a status, valid until the operation's next run begins."""
-    time = F.col("transaction_dt")
     reports = dated(transactions).select("operation_id", "transaction_dt", "status")
-    operations = OrderedGroups(reports, ["operation_id"], epoch_micros(time))
-    distinct = operations.distinct(reports).withColumn("rank", status_rank())
-    ties = ["rank", "status"]
+    return in_ordered_groups(reports, ["operation_id"], epoch_micros("transaction_dt"), _versions)
 
+
+def _versions(operations: OrderedGroups) -> DataFrame:
+    time, ties = F.col("transaction_dt"), ["rank", "status"]
+    distinct = operations.distinct().withColumn("rank", status_rank())
     previous = running_max(F.struct(time, *ties), include_current=False)
     run_starts = operations.scan(distinct, ties=ties, previous=previous).where(
         F.isnull("previous") | ~F.col("previous.status").eqNullSafe(F.col("status"))

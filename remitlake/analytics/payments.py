@@ -9,7 +9,8 @@ from remitlake.functions.payments import RECEIVER, SENDER
 from remitlake.functions.times import day_of, epoch_micros, seconds_between
 from remitlake.jobs import job
 from remitlake.operators.asof import look_back
-from remitlake.operators.ordered import OrderedGroups, running_max
+from remitlake.operators.ordered import OrderedGroups, in_ordered_groups, running_max
+from remitlake.operators.skew import lookup_join
 from remitlake.plans.conversion import dated, valid_rows
 from remitlake.sources.scratch import materialize
 from remitlake.sources.snapshot import Snapshot
@@ -22,20 +23,19 @@ def find_double_payments(transactions: DataFrame, within_seconds: float = 60) ->
     payments = dated(valid_rows(transactions)).where(
         F.isnotnull("currency_code") & (F.col("amount") > 0)
     )
-    alike = OrderedGroups(payments, _SAME_PAYMENT, epoch_micros("transaction_dt"))
-    first_time = F.min("transaction_dt").alias("transaction_dt")
-    operations = alike.group_by(payments, "operation_id").agg(first_time)
+    gaps = in_ordered_groups(payments, _SAME_PAYMENT, epoch_micros("transaction_dt"), _with_gaps)
+    return gaps.where(F.col("gap_seconds") <= within_seconds)
+
+
+def _with_gaps(alike: OrderedGroups) -> DataFrame:
+    operations = alike.group_by("operation_id").agg(F.min("transaction_dt").alias("transaction_dt"))
     previous = running_max(F.struct("transaction_dt", "operation_id"), include_current=False)
-    return (
-        alike.scan(operations, ties=["operation_id"], previous=previous)
-        .select(
-            "operation_id",
-            *_SAME_PAYMENT,
-            "transaction_dt",
-            F.col("previous.operation_id").alias("previous_id"),
-            seconds_between("previous.transaction_dt", "transaction_dt").alias("gap_seconds"),
-        )
-        .where(F.col("gap_seconds") <= within_seconds)
+    return alike.scan(operations, ties=["operation_id"], previous=previous).select(
+        "operation_id",
+        *_SAME_PAYMENT,
+        "transaction_dt",
+        F.col("previous.operation_id").alias("previous_id"),
+        seconds_between("previous.transaction_dt", "transaction_dt").alias("gap_seconds"),
     )
 
 
@@ -51,14 +51,14 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
     )
     refunds = materialize(rows.where(amount < 0))
     wanted = refunds.select(*alike, time).dropna(subset="currency_code")
+    refunded = materialize(wanted.select(*alike).distinct())
     payments = materialize(
-        rows.where(amount > 0)
-        .join(materialize(wanted.select(*alike).distinct()), alike, "left_semi")
+        lookup_join(rows.where(amount > 0), refunded, alike, "left_semi")
         .groupBy(*alike, time)
         .agg(F.struct(time.alias("time"), F.min("operation_id").alias("id")).alias("payment"))
     )
-    matches = look_back(wanted, payments, alike, "transaction_dt", inclusive=True)
-    return refunds.join(materialize(matches), [*alike, "transaction_dt"], "left").select(
+    matches = materialize(look_back(wanted, payments, alike, "transaction_dt", inclusive=True))
+    return lookup_join(refunds, matches, [*alike, "transaction_dt"], "left").select(
         "operation_id",
         *_SAME_PAYMENT,
         time,

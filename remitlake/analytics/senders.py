@@ -9,7 +9,7 @@ from remitlake.functions.money import or_zero
 from remitlake.functions.times import month_of, week_of
 from remitlake.jobs import job
 from remitlake.operators.frames import broadcast_if_small, top_per_group
-from remitlake.operators.ordered import OrderedGroups, running_sum
+from remitlake.operators.ordered import OrderedGroups, in_ordered_groups, running_sum
 from remitlake.operators.quantiles import exact_quantiles
 from remitlake.plans.conversion import dated, read_converted
 from remitlake.sources.scratch import materialize
@@ -51,9 +51,7 @@ def concentration(converted: DataFrame) -> DataFrame:
         .drop("sender")
     )
     sizes = totals.groupBy(*_MONTH_AND_CURRENCY).agg(F.count("*").alias("senders"))
-    by_total = OrderedGroups(totals, _MONTH_AND_CURRENCY, total)
-    blocks = by_total.group_by(totals, "total").agg(F.count("*").alias("tied"))
-    ranked = by_total.scan(blocks, descending=True, above=running_sum(tied, include_current=False))
+    ranked = in_ordered_groups(totals, _MONTH_AND_CURRENCY, total, _ranked_blocks)
 
     above = or_zero("above")
     below = senders - above - tied
@@ -71,6 +69,13 @@ def concentration(converted: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_blocks(by_total: OrderedGroups) -> DataFrame:
+    """Each distinct total with the number of senders ``tied`` at it and the number ``above`` it."""
+    blocks = by_total.group_by("total").agg(F.count("*").alias("tied"))
+    above = running_sum(F.col("tied"), include_current=False)
+    return by_total.scan(blocks, descending=True, above=above)
+
+
 def size_percentiles(converted: DataFrame) -> DataFrame:
     """Exact percentiles of absolute dollar sizes per month and currency."""
     return exact_quantiles(_sized_by_month(converted), _MONTH_AND_CURRENCY, "size", _SIZE_PERCENTS)

@@ -55,7 +55,9 @@ def find_heavy_accounts(transactions: DataFrame, one_in: int = 500) -> DataFrame
     A second pass counts only its candidates, so the counts that come back are in fact exact.
     """
     valid = valid_rows(transactions)
-    sketch = materialize(valid.stat.freqItems(list(_ROLES), support=1 / (2 * one_in)))
+    # One task merges the counters of all others, so their number must not grow with the table.
+    counting = valid.coalesce(4 * valid.sparkSession.sparkContext.defaultParallelism)
+    sketch = materialize(counting.stat.freqItems(list(_ROLES), support=1 / (2 * one_in)))
 
     def candidate(role: str) -> Column:
         return F.when(F.col(role).isin(sketch.select(F.explode(f"{role}_freqItems"))), F.col(role))

@@ -58,7 +58,7 @@ def score_transfers(converted: DataFrame, unusual_score: float = UNUSUAL_SCORE)
     score = sum(surprises.values())
     excess = F.greatest(gross - F.expm1(usual) * F.col("copies"), F.lit(0.0))
     return (
-        lookup_join(transfers, materialize(sender_profiles(transfers)), "sender", _IDENTITY)
+        lookup_join(transfers, materialize(sender_profiles(transfers)), ["sender"])
         .join(days, "day")
         .select(
             *_IDENTITY,

@@ -64,7 +64,7 @@ def networks(transactions: DataFrame) -> DataFrame:
     graph = AccountGraph.of(valid_rows(transactions))
     members = connected_components(graph.nodes, graph.edges)
     described = materialize(_describe_groups(members, "component", "network"))
-    labelled = lookup_join(members, described, "component", by=["node"])
+    labelled = lookup_join(members, described, ["component"])
     return labelled.select("account", "network", "network_size")
 
 
@@ -101,7 +101,7 @@ def communities(converted: DataFrame) -> DataFrame:
         .withColumns({name: or_zero(name) for name in turnover.columns if name != "label"})
         .withColumn("internal_share", F.try_divide("internal_gross", "sent_gross"))
     )
-    return lookup_join(members, described, "label", by=["node"]).drop("label", "node")
+    return lookup_join(members, described, ["label"]).drop("label", "node")
 
 
 @job

@@ -12,6 +12,7 @@ from remitlake.jobs import job
 from remitlake.operators.asof import look_ahead, look_back
 from remitlake.operators.frames import union_all
 from remitlake.operators.graph import earliest_arrivals
+from remitlake.operators.skew import lookup_join
 from remitlake.plans.conversion import dated, valid_rows
 from remitlake.sources.scratch import materialize
 from remitlake.sources.snapshot import Snapshot
@@ -80,7 +81,7 @@ def find_circles(transactions: DataFrame) -> DataFrame:
 
 def _legs_between_relays(payments: DataFrame) -> DataFrame:
     """The distinct transfers whose two accounts each both send and receive that very sum."""
-    legs = payments.where(F.col("sender") != F.col("receiver"))
+    legs = payments.where("sender != receiver").select("operation_id", *_ROUTE, "time")
     relays = materialize(
         both_sides(legs)
         .groupBy(*_SUM, "account")
@@ -89,8 +90,8 @@ def _legs_between_relays(payments: DataFrame) -> DataFrame:
         .drop("relays")
     )
     for side in ("sender", "receiver"):
-        legs = legs.join(relays.withColumnRenamed("account", side), [*_SUM, side], "left_semi")
-    return legs.select("operation_id", *_ROUTE, "time").distinct()
+        legs = lookup_join(legs, relays.toDF(*_SUM, side), [*_SUM, side], "left_semi")
+    return legs.distinct()
 
 
 def _ways_back_via_third(hops: DataFrame) -> DataFrame:
@@ -131,11 +132,10 @@ def _triangles(routes: DataFrame) -> DataFrame:
     """
     second = routes.toDF(*_SCOPE, "b", "c", "bc_count")
     third = routes.toDF(*_SCOPE, "c", "a", "ca_count")
-    first = (
-        routes.toDF(*_SCOPE, "a", "b", "ab_count")
-        .join(second.groupBy(*_SCOPE, "b").agg(F.count("*").alias("onward")), [*_SCOPE, "b"])
-        .join(third.groupBy(*_SCOPE, "a").agg(F.count("*").alias("inward")), [*_SCOPE, "a"])
-    )
+    first = routes.toDF(*_SCOPE, "a", "b", "ab_count")
+    for adjoining, account, name in ((second, "b", "onward"), (third, "a", "inward")):
+        degrees = adjoining.groupBy(*_SCOPE, account).agg(F.count("*").alias(name))
+        first = lookup_join(first, degrees, [*_SCOPE, account])
     from_b = F.col("onward") <= F.col("inward")
     via_b = first.where(from_b).join(second, [*_SCOPE, "b"]).join(third, [*_SCOPE, "c", "a"])
     via_a = first.where(~from_b).join(third, [*_SCOPE, "a"]).join(second, [*_SCOPE, "b", "c"])

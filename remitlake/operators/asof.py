@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.times import epoch_micros
 from remitlake.operators.frames import union_all
-from remitlake.operators.ordered import GROUP_HASH, OrderedGroups, running_max, running_min
+from remitlake.operators.ordered import OrderedGroups, in_ordered_groups, running_max, running_min
 
 
 def look_ahead(
@@ -48,6 +48,9 @@ def _look(
     values = {name: running(F.col(name)) for name in events.columns if name not in (*keys, time)}
     scanned_last = is_probe if inclusive else ~is_probe
     ties = [~scanned_last if ahead else scanned_last]
-    groups = OrderedGroups(timeline, keys, epoch_micros(time))
-    scanned = groups.scan(groups.distinct(timeline), ties=ties, descending=ahead, **values)
-    return scanned.where(is_probe).drop("_is_probe", GROUP_HASH)
+
+    def answered_probes(groups: OrderedGroups) -> DataFrame:
+        scanned = groups.scan(groups.distinct(), ties=ties, descending=ahead, **values)
+        return scanned.where(is_probe).select(*probes.columns, *values)
+
+    return in_ordered_groups(timeline, keys, epoch_micros(time), answered_probes)

@@ -35,7 +35,7 @@ def find_communities(
         labels = _move_nodes(links, total_weight, max_sweeps) if total_weight else None
         if labels is None:
             break
-        moved = lookup_join(members, labels.toDF("community", "new"), "community", ["node"], "left")
+        moved = lookup_join(members, labels.toDF("community", "new"), ["community"], "left")
         members = materialize(moved.withColumn("community", F.nvl("new", "community")).drop("new"))
         links = relabel(links, labels)
     return members
@@ -66,13 +66,12 @@ def _best_moves(state: DataFrame, offers: DataFrame, total_weight: float, sweep:
     community, degree = F.col("community"), F.col("degree")
     volumes = state.groupBy(community).agg(F.sum(degree).alias("volume"))
     movers = state.select("node", degree, community.alias("own"))
-    options = (
+    ties = (
         union_all([offers, state.select("node", community)])
         .groupBy("node", community)
         .agg(or_zero(F.sum("weight")).alias("weight"))
     )
-    options = lookup_join(options, volumes, "community", by=["node"])
-    options = lookup_join(options, movers, "node", by=["community"])
+    options = lookup_join(lookup_join(ties, volumes, ["community"]), movers, ["node"])
 
     stays = community == F.col("own")
     others_volume = F.col("volume") - F.when(stays, degree).otherwise(0)

@@ -28,8 +28,8 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their labels, from a stored frame of node and label."""
-    labelled = lookup_join(edges, labels.toDF("src", "src_label"), "src", by=["dst"])
-    labelled = lookup_join(labelled, labels.toDF("dst", "dst_label"), "dst", by=["src"])
+    labelled = lookup_join(edges, labels.toDF("src", "src_label"), ["src"])
+    labelled = lookup_join(labelled, labels.toDF("dst", "dst_label"), ["dst"])
     return labelled.drop("src", "dst").withColumnsRenamed({"src_label": "src", "dst_label": "dst"})
 
 
@@ -39,13 +39,12 @@ def edges_by_source(edges: DataFrame) -> Iterator[Callable[..., DataFrame]]:
 
     The function takes a frame with one row per ``src``. Only that frame moves in each iteration.
     """
-    hubs = Salting(edges, "src")
-    keys = hubs.join_keys("src")
-    spread = hubs.spread(edges, "src", by=edges.columns)
-    cached = spread.repartition(*keys).sortWithinPartitions(*keys).persist()
+    hubs = Salting(edges, ["src"])
+    keys = hubs.join_keys
+    cached = hubs.spread(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def join(values: DataFrame, how: str = "inner") -> DataFrame:
-        return cached.join(hubs.replicate(values, "src"), keys, how)
+        return cached.join(hubs.replicate(values), keys, how)
 
     try:
         yield join
@@ -83,7 +82,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         component = F.concat_ws(":", F.lit(step), "merged")
         if components is not None:
             later = components.toDF("merged", "component")
-            level = lookup_join(level, later, "merged", by=["node"], how="left")
+            level = lookup_join(level, later, ["merged"], "left")
             component = F.coalesce("component", component)
         components = materialize(level.withColumn("component", component).drop("merged"))
     return components
@@ -99,7 +98,7 @@ def page_rank(
     """
     size = max(nodes.count(), 1)
     totals = materialize(edges.groupBy("src").agg(F.sum("weight").alias("total")))
-    shares = lookup_join(edges, totals, "src", by=["dst"]).select(
+    shares = lookup_join(edges, totals, ["src"]).select(
         "src", "dst", (F.col("weight") / F.col("total")).alias("share")
     )
     floor = 1 / size

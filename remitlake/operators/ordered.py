@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from remitlake.operators.skew import find_hot_keys
+from remitlake.operators.frames import named, union_all
+from remitlake.operators.skew import KEY_HASH, KEY_ROWS, find_hot_keys
 from remitlake.sources.scratch import materialize
 
-GROUP_HASH = "_group"
 _MAX_SLICED_KEYS = 10_000
 _QUANTILE_RANGES = 32
 
@@ -51,32 +51,20 @@ def running_min(value: Column, include_current: bool = True) -> Running:
 
 
 class OrderedGroups:
-    """Groups of rows with equal ``keys``, each ordered by a numeric ``position``.
-
-    Keys and position must not be null. ``rows`` is sampled once to find the hot groups. Rows at
-    one position stay in one slice, which is why repeats are folded before a scan.
-    """
+    """Groups that each fit in a task, and are scanned with a plain window."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], position: Column) -> None:
-        self._keys = list(keys)
+        self._rows = rows
+        self._keys = [KEY_HASH, *keys]
         self._position = position
-        levels = [index / _QUANTILE_RANGES for index in range(_QUANTILE_RANGES + 1)]
-        cuts = F.percentile_approx(position.cast("double"), levels, 1_000).alias("cuts")
-        self._hot = find_hot_keys(rows, keys, _MAX_SLICED_KEYS, cuts)
 
-    def group_by(self, rows: DataFrame, *columns: str) -> GroupedData:
-        """Group rows by the keys and further columns, to fold their repeats before a scan.
+    def group_by(self, *columns: str) -> GroupedData:
+        """The rows grouped by the keys and further columns, to fold their repeats before a scan."""
+        return self._rows.groupBy(*self._keys, *columns)
 
-        If no group is hot, this and all later scans share one shuffle, on the added `GROUP_HASH`.
-        """
-        hashed = rows.withColumn(GROUP_HASH, F.xxhash64(*self._keys))
-        placed = hashed if self._hot.num_rows else hashed.repartition(GROUP_HASH)
-        return placed.groupBy(GROUP_HASH, *self._keys, *columns)
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows, by way of `group_by`."""
-        others = [name for name in rows.columns if name not in self._keys]
-        return self.group_by(rows, *others).agg(F.count("*").alias("_copies")).drop("_copies")
+    def distinct(self) -> DataFrame:
+        """The rows without their repeats."""
+        return self._rows.distinct()
 
     def scan(
         self,
@@ -86,53 +74,94 @@ class OrderedGroups:
         descending: bool = False,
         **outputs: Running,
     ) -> DataFrame:
-        """Add running aggregates to rows from `group_by`, ordered by position and then ``ties``."""
-        keys = [GROUP_HASH, *self._keys]
+        """Add running aggregates, taken in the order of position and then of ``ties``.
+
+        The rows must derive from `group_by` or `distinct`.
+        """
         direction = F.desc if descending else F.asc
         order = [direction(column) for column in (self._position, *ties)]
-        if not self._hot.num_rows:
-            group = Window.partitionBy(*keys).orderBy(*order)
-            return rows.withColumns({name: out.over(group) for name, out in outputs.items()})
-
-        sliced = materialize(self._with_slice(rows))
-        slice_keys = [*keys, "_slice"]
-        inside = Window.partitionBy(*slice_keys).orderBy(*order)
-        before = (
-            Window.partitionBy(*keys)
+        return self._scan(rows, order, direction, outputs)
+
+    def _scan(
+        self, rows: DataFrame, order: list[Column], direction: Callable, outputs: dict[str, Running]
+    ) -> DataFrame:
+        group = Window.partitionBy(*self._keys).orderBy(*order)
+        return rows.withColumns({name: output.over(group) for name, output in outputs.items()})
+
+
+class _SlicedGroups(OrderedGroups):
+    """Hot groups, scanned in slices. ``hot`` has each group's size and sampled quantiles."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], position: Column, hot: DataFrame):
+        super().__init__(rows, keys, position)
+        self._hot = hot
+
+    def _scan(
+        self, rows: DataFrame, order: list[Column], direction: Callable, outputs: dict[str, Running]
+    ) -> DataFrame:
+        sliced, slice_keys = materialize(self._with_slice(rows)), [*self._keys, "_slice"]
+        earlier_slices = (
+            Window.partitionBy(*self._keys)
             .orderBy(direction("_slice"))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        carries = [out.aggregate(F.col(n)).over(before).alias(n) for n, out in outputs.items()]
+        totals = {name: output.aggregate(output.value) for name, output in outputs.items()}
+        carries = {n: out.aggregate(F.col(n)).over(earlier_slices) for n, out in outputs.items()}
         carried = (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(*slice_keys)
-            .agg(*[out.aggregate(out.value).alias(name) for name, out in outputs.items()])
-            .select(*slice_keys, F.struct(*carries).alias("_carried"))
+            sliced.groupBy(*slice_keys)
+            .agg(*named(totals))
+            .select(*slice_keys, F.struct(*named(carries)).alias("_carried"))
         )
-        totals = {n: out.combine(F.col("_carried")[n], F.col(n)) for n, out in outputs.items()}
+
+        own_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+        combined = {n: out.combine(F.col("_carried")[n], F.col(n)) for n, out in outputs.items()}
         return (
-            sliced.withColumns({name: out.over(inside) for name, out in outputs.items()})
+            sliced.withColumns({name: output.over(own_slice) for name, output in outputs.items()})
             .join(carried, slice_keys, "left")
-            .withColumns(totals)
+            .withColumns(combined)
             .drop("_slice", "_carried")
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number the slices of hot groups in position order; other groups get a null slice.
+        """Number each group's slices in position order.
 
-        Sampled quantiles follow bursts and outliers; the range between two is divided evenly.
+        The quantiles follow bursts and outliers; the range between two of them is divided evenly.
         """
-        position, cuts = F.col("_position"), F.col("cuts")
-        # Spelled out, because a lambda over the array would not be compiled.
-        passed = sum((cuts[index] <= position).cast("int") for index in range(_QUANTILE_RANGES + 1))
+        position, cuts = F.col("_position"), F.col("_cuts")
+        passed = F.array_size(F.filter(cuts, lambda cut: cut <= position))
         low, high = F.get(cuts, F.col("_range") - 1), F.get(cuts, F.col("_range"))
-        steps = F.ceil(F.sqrt("key_rows") / _QUANTILE_RANGES)
+        steps = F.ceil(F.sqrt(KEY_ROWS) / _QUANTILE_RANGES)
         progress = F.nanvl(F.try_divide(position - low, high - low), F.lit(0.0))
         step = F.coalesce(F.floor(progress * steps), F.lit(0))
-        hot = F.broadcast(rows.sparkSession.createDataFrame(self._hot))
         return (
-            rows.join(hot, F.col(GROUP_HASH) == F.col("key_hash"), "left")
+            rows.join(self._hot, KEY_HASH)
             .withColumn("_position", self._position.cast("double"))
             .withColumn("_range", passed)
             .select(*rows.columns, (F.col("_range") * steps + step).alias("_slice"))
         )
+
+
+def in_ordered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    compute: Callable[[OrderedGroups], DataFrame],
+) -> DataFrame:
+    """What ``compute`` makes of the groups with equal ``keys``, each ordered by ``position``.
+
+    Keys and the numeric position must not be null. ``compute`` is called for the ordinary groups,
+    whose aggregates and scans all share one shuffle, and again for the hot groups if there are
+    any. Rows at one position stay in one slice, which is why repeats are folded before a scan.
+    """
+    levels = [index / _QUANTILE_RANGES for index in range(_QUANTILE_RANGES + 1)]
+    cuts = F.percentile_approx(position.cast("double"), levels, 1_000).alias("_cuts")
+    hot_keys = find_hot_keys(rows, keys, _MAX_SLICED_KEYS, cuts)
+
+    ordinary = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+    parts = []
+    if hot_keys.num_rows:
+        hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+        parts.append(_SlicedGroups(ordinary.join(hot, KEY_HASH, "left_semi"), keys, position, hot))
+        ordinary = ordinary.join(hot, KEY_HASH, "left_anti")
+    parts.append(OrderedGroups(ordinary.repartition(KEY_HASH), keys, position))
+    return union_all(map(compute, parts)).drop(KEY_HASH)

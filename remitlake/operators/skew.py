@@ -11,29 +11,34 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
+KEY_HASH = "_key_hash"
+KEY_ROWS = "_key_rows"
 HOT_KEY_ROWS_SETTING = "spark.remitlake.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_SALTED_KEYS = 2_000
+_SALT = "_salt"
 _SALTS = 1_024
+_EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], max_keys: int, *summaries: Column
 ) -> pa.Table:
-    """The ``key_hash`` and the given sample aggregates of the largest hot keys.
+    """The hash, estimated rows and given sample aggregates of at most ``max_keys`` hot keys.
 
-    A key that misses the list of ``max_keys`` holds at most about ``1 / max_keys`` of the rows.
+    A key that misses the list for want of room holds at most about ``1 / max_keys`` of the rows.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     return (
         rows.sample(fraction, seed=1)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .groupBy(F.xxhash64(*keys).alias(KEY_HASH))
         .agg(F.count("*").alias("sampled"), *summaries)
-        .withColumn("key_rows", F.col("sampled") / fraction)
-        .where(F.col("key_rows") >= hot_rows)
+        .withColumn(KEY_ROWS, F.col("sampled") / fraction)
+        .where(F.col(KEY_ROWS) >= hot_rows)
         .orderBy(F.desc("sampled"))
         .limit(max_keys)
         .drop("sampled")
@@ -42,52 +47,46 @@ def find_hot_keys(
 
 
 class Salting:
-    """Joins many rows per key to one row per key, with each hot key spread over many tasks.
+    """Prepares a join of many rows per key to one row per key, with hot keys spread over tasks.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle.
-    This also covers cached sides and chains of joins, as in iterative graph jobs.
+    This also covers aggregated and cached sides and chains of joins.
     """
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
-        self._hot = find_hot_keys(rows, [key], _MAX_SALTED_KEYS)["key_hash"].to_pylist()
+    def __init__(self, many: DataFrame, keys: Sequence[str]) -> None:
+        hot = find_hot_keys(many, keys, _MAX_SALTED_KEYS)[KEY_HASH].to_pylist()
+        self._salts = F.when(F.xxhash64(*keys).isin(hot), _SALTS).otherwise(1) if hot else None
+        self.join_keys = [*keys, _SALT] if hot else list(keys)
 
-    def _salts(self, key: str) -> Column:
-        return F.when(F.xxhash64(key).isin(self._hot), _SALTS).otherwise(1)
+    def spread(self, many: DataFrame) -> DataFrame:
+        """Divide the rows of each hot key by their content and, for equal rows, by their task.
 
-    def join_keys(self, key: str) -> list[str]:
-        """The columns on which spread and replicated rows meet."""
-        return [key, "_salt"] if self._hot else [key]
-
-    def spread(self, many: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
-        """Divide the rows of each hot key by the hash of columns that vary among them."""
-        if not self._hot:
+        Floating-point columns are left out: a sum that a retried task recomputes may differ in its
+        last bit, and its row must still go to the same place.
+        """
+        if self._salts is None:
             return many
-        return many.withColumn("_salt", F.pmod(F.hash(*by), self._salts(key)))
+        exact = [field.name for field in many.schema if isinstance(field.dataType, _EXACT_TYPES)]
+        return many.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *exact), self._salts))
 
-    def replicate(self, one: DataFrame, key: str) -> DataFrame:
+    def replicate(self, one: DataFrame) -> DataFrame:
         """Copy the row of each hot key to every part of that key."""
-        if not self._hot:
+        if self._salts is None:
             return one
-        return one.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts(key) - 1)))
-
-    def join(
-        self, many: DataFrame, one: DataFrame, key: str, by: Sequence[str], how: str = "inner"
-    ) -> DataFrame:
-        """The inner or left join of ``many`` and ``one`` on ``key``."""
-        spread, replicated = self.spread(many, key, by), self.replicate(one, key)
-        return spread.join(replicated, self.join_keys(key), how).drop("_salt")
+        return one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
 
 def lookup_join(
-    many: DataFrame, one: DataFrame, key: str, by: Sequence[str], how: str = "inner"
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a stored frame that has one row per key, whatever their sizes and skew.
+    """An inner, left or semi join to a frame with one row per key, whatever the sizes and skew.
 
     A lookup under Spark's broadcast threshold is broadcast; a larger one is joined with `Salting`.
     """
     if fits_broadcast(one):
-        return many.join(F.broadcast(one), key, how)
-    return Salting(many, key).join(many, one, key, by, how)
+        return many.join(F.broadcast(one), list(keys), how)
+    salting = Salting(many, keys)
+    return salting.spread(many).join(salting.replicate(one), salting.join_keys, how).drop(_SALT)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

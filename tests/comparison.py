@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from remitlake.sources.filesystem import Location
+
 TABLES = (
     "stg_transactions",
     "stg_currencies",
@@ -30,6 +32,11 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def data_files(location: Location, pattern: str = "*=*") -> set[Path]:
+    """The Parquet files in the matching subfolders. A rewritten file has a new name."""
+    return set(Path(location.uri).glob(f"{pattern}/**/*.parquet"))
+
+
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in an order that small differences between floats do not disturb."""
 

@@ -14,9 +14,8 @@ from remitlake.plans.upkeep import recover_late_rows
 from remitlake.sources.landing import Landing
 from remitlake.sources.tables import DayTable, LoadTable
 from tests.builders import RATE_HEADER, at, frame, quote, rates_frame, tx, write_file
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import assert_same_rows, connect, data_files
 from tests.faults import stopped_at
-from tests.test_tables import data_files
 
 DAYS = [date(2024, 4, day) for day in (1, 2, 3)]
 MARK = at("2024-03-31 10:00:00.250")

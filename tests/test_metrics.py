@@ -16,9 +16,8 @@ from remitlake.plans.metrics import (
 from remitlake.schemas import GLOBAL_METRICS
 from remitlake.sources.filesystem import Location
 from tests.builders import frame, quote, rates_frame, tx
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, data_files
 from tests.faults import stopped_at
-from tests.test_tables import data_files
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 EURO = {"currency": "978", "country": "germany"}

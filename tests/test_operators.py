@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from remitlake.operators.asof import look_ahead, look_back
 from remitlake.operators.frames import broadcast_if_small, repeat_rows, values_if_few
 from remitlake.operators.merge import changed_rows
-from remitlake.operators.ordered import (
-    GROUP_HASH,
-    OrderedGroups,
-    running_max,
-    running_min,
-    running_sum,
-)
+from remitlake.operators.ordered import in_ordered_groups, running_max, running_min, running_sum
 from remitlake.operators.quantiles import exact_quantiles
 from remitlake.operators.skew import Salting, lookup_join
 from remitlake.session import session_defaults
@@ -49,25 +43,27 @@ def test_running_aggregates_match_a_sequential_scan(spark, either_size, descendi
             (*row, sum(before) if before else None, previous_max, min(before, default=None))
         )
 
-    data, value = frame(spark, rows, "k string, p double, tie long, v long"), F.col("v")
-    groups = OrderedGroups(data, ["k"], F.col("p"))
-    actual = groups.scan(
-        groups.distinct(data),
-        ties=["tie"],
-        descending=descending,
-        total=running_sum(value),
-        previous_max=running_max(value, include_current=False),
-        least=running_min(value),
-    )
-    assert_same_rows(actual.drop(GROUP_HASH), expected)
+    def scan(groups):
+        return groups.scan(
+            groups.distinct(),
+            ties=["tie"],
+            descending=descending,
+            total=running_sum(F.col("v")),
+            previous_max=running_max(F.col("v"), include_current=False),
+            least=running_min(F.col("v")),
+        )
+
+    data = frame(spark, rows, "k string, p double, tie long, v long")
+    assert_same_rows(in_ordered_groups(data, ["k"], F.col("p"), scan), expected)
 
 
 def test_a_hot_group_with_a_burst_is_scanned_by_all_tasks(spark):
     rows = 240_000
     position = F.when(F.col("id") % 10 == 0, F.col("id") * 1e6).otherwise(F.col("id"))
     data = spark.range(rows).select(F.lit("hot").alias("k"), position.alias("p"))
-    groups = OrderedGroups(data, ["k"], F.col("p"))
-    counted = groups.scan(groups.distinct(data), n=running_sum(F.lit(1)))
+    counted = in_ordered_groups(
+        data, ["k"], F.col("p"), lambda g: g.scan(g.distinct(), n=running_sum(F.lit(1)))
+    )
     with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("n")).collect()
     assert sum(task[2] for task in tasks) == rows * (rows + 1) // 2
@@ -117,25 +113,31 @@ def test_exact_quantiles_match_sorting(spark, max_rows_to_sort):
     assert_same_rows(exact_quantiles(data, ["k"], "v", percents, max_rows_to_sort), expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     rng = random.Random(4)
     many = frame(
         spark, [(rng.choice([skewed_key(rng), None]), n) for n in range(400)], "k string, n long"
     )
     one = frame(spark, [("hot", 0), (None, 1), ("k1", 2), ("absent", 3)], "k string, v long")
-    assert_same_rows(lookup_join(many, one, "k", by=["n"], how=how), many.join(one, "k", how))
+    assert_same_rows(lookup_join(many, one, ["k"], how), many.join(one, "k", how))
 
 
 def test_salting_divides_only_the_hot_key(spark):
     many = spark.range(90_000).withColumn(
         "k", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999)
     )
-    parts = Salting(many, "k").spread(many, "k", by=["id"]).groupBy("k", "_salt").count()
+    parts = Salting(many, ["k"]).spread(many).groupBy("k", "_salt").count()
     assert parts.agg(F.max("count")).first()[0] < 200
     assert parts.where("k != -1 AND _salt != 0").isEmpty()
 
 
+def test_salting_divides_equal_rows_too(spark):
+    copies = spark.range(0, 80_000, numPartitions=8).select(F.lit("hot").alias("k"))
+    parts = Salting(copies, ["k"]).spread(copies).groupBy("_salt").count()
+    assert parts.agg(F.max("count")).first()[0] == 10_000
+
+
 def test_only_small_frames_are_collected(spark):
     numbers = spark.range(50).groupBy("id").count()
     assert broadcast_if_small(numbers, max_rows=49) is numbers

@@ -89,6 +89,16 @@ def test_restored_files_hold_their_lines_in_order(spark, folder, tmp_path):
     Landing(folder).restore("rates", frame(spark, lines, LINES))
     content = (tmp_path / f"rates/{DELIVERY}/f.csv").read_text(encoding="utf-8")
     assert content == "".join(f"é {number}\n" for number in range(1, 501))
+    assert_same_rows(Landing(folder).read_lines("rates"), lines)
+
+
+def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, folder, tmp_path):
+    lines = [(DELIVERY, key, n, f"{n:03}") for key in ("f.csv", "_f") for n in range(1, 251)]
+    Landing(folder).restore("rates", frame(spark, lines, LINES), piece_lines=100)
+    assert len(list(tmp_path.glob("rates/*/f.csv*"))) == 3
+    assert_same_rows(Landing(folder).read_lines("rates"), lines)
+    manifest = [(f"rates/{DELIVERY}/{key}", 1000, 250) for key in ("f.csv", "_f")]
+    assert_same_rows(list_files(folder), manifest)
 
 
 def test_any_object_key_is_restored_inside_its_folder_and_read_back(spark, folder):

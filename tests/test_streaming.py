@@ -21,9 +21,8 @@ from remitlake.sources.tables import DayTable, LoadTable
 from remitlake.streaming import ingest, mart, operations, sessions, turnover
 from remitlake.streaming.runner import StreamJob
 from tests.builders import RATE_HEADER, arrow_table, at, frame, quote, rates_frame, tx, write_file
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, data_files
 from tests.faults import stopped_at
-from tests.test_tables import data_files
 
 
 class Feed:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +15,7 @@ from remitlake.schemas import DATE, NUMBER, TEXT, schema_of
 from remitlake.sources.filesystem import Location
 from remitlake.sources.tables import DayTable, RepeatedKeyError
 from tests.builders import at, frame, tx
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, data_files
 from tests.faults import stopped_at
 
 SCHEMA = schema_of(day=DATE, code=TEXT, total=NUMBER)
@@ -34,10 +33,6 @@ SOURCE = [(FIRST, "840", 70.0), (FIRST, "978", 250.0), (SECOND, "978", None), (S
 AFTER = [(EVE, "840", 5.0), (FIRST, "826", 9.0), *SOURCE]
 
 
-def data_files(location: Location, pattern: str = "*=*") -> set[Path]:
-    return set(Path(location.uri).glob(f"{pattern}/**/*.parquet"))
-
-
 @pytest.fixture
 def table(spark, folder) -> DayTable:
     filled = DayTable(folder / "table", SCHEMA, "day")
