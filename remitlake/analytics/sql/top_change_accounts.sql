@@ -12,8 +12,8 @@ moves AS (
         AND month > (SELECT min(month) FROM dated) AND month <= (SELECT max(month) FROM dated)
 )
 SELECT month, direction,
-    CAST(row_number() OVER (PARTITION BY month, direction ORDER BY abs(change) DESC,
-        sender) AS INTEGER) AS place,
+    CAST(row_number() OVER (
+        PARTITION BY month, direction ORDER BY abs(change) DESC, sender) AS INTEGER) AS place,
     sender, gross, previous_gross
 FROM moves
 QUALIFY place <= 10

@@ -145,7 +145,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--catalog", default="remitlake", help="prefix of the two databases")
 
     options = command("daily", daily, "warehouse", "landing")
-    options.add_argument("--catalog", help="prefix of the databases whose partitions to update")
+    options.add_argument(
+        "--catalog", help="prefix of the two databases in which to show the tables"
+    )
 
     options = command("load", load, "warehouse", "folder")
     options.add_argument("dataset", choices=DATASETS)

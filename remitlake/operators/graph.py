@@ -74,8 +74,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         by_node = both_directions(links).groupBy(F.col("src").alias("node"))
         merges.append(materialize(by_node.agg(smallest)))
         links, remaining = links_of(relabel(links, merges[-1]))
+    return _trace_merges(nodes, merges)
 
-    # A component is named by the step after which it was a single node, and that node's id.
+
+def _trace_merges(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Follow the merges back from the last and smallest table to the first.
+
+    A component is named by the step after which it was a single node, and that node's id.
+    """
     components = None
     levels = [nodes.withColumn("merged", F.col("node")), *merges]
     for step, level in reversed(list(enumerate(levels))):

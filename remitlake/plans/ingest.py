@@ -118,6 +118,8 @@ def _marks(staging: LoadTable, checked: DataFrame) -> dict[date, datetime | None
 
 def import_landing(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Load new rates, then new transactions. Returns the load log: one row per file ever loaded."""
+    if not landing.root.exists():
+        log.warning("the landing folder %s does not exist", landing.root.uri)
     for dataset in DATASETS:
         loaded = load_new_deliveries(warehouse, landing, dataset)
         log.info("loaded %d new deliveries of %s", len(loaded), dataset)

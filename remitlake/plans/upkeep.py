@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -85,21 +86,22 @@ def compact(table: DayTable, days: Collection[Day] | None = None) -> None:
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     """The declared columns and constraints of a catalog table, each with the table's row count."""
     rows = spark.table(table)
-    declared = [
-        F.struct(
-            F.lit(field.metadata["ordinal"]).alias("ordinal"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(field.metadata.get("max_length")).cast("int").alias("max_length"),
-            F.lit(field.metadata["required"]).alias("required"),
-        )
-        for field in rows.schema
-        if "ordinal" in field.metadata
-    ]
+    declared = [_declaration(field) for field in rows.schema if "comment" in field.metadata]
     name = F.lit(table.rpartition(".")[2]).alias("table_name")
     return rows.agg(F.count("*").alias("rows")).select(name, F.inline(F.array(*declared)), "rows")
 
 
+def _declaration(field: StructField) -> Column:
+    constraints = json.loads(field.metadata["comment"])
+    return F.struct(
+        F.lit(constraints["ordinal"]).alias("ordinal"),
+        F.lit(field.name).alias("column_name"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.lit(constraints["max_length"]).cast("int").alias("max_length"),
+        F.lit(constraints["required"]).alias("required"),
+    )
+
+
 def catalog_name(folder: Location) -> str:
     """A catalog identifier that is as unique as the name of a scratch folder."""
     return folder.name.replace("-", "_")

@@ -60,6 +60,7 @@ def find_rate_revisions(rate_lines: DataFrame) -> DataFrame:
         .groupBy("delivery_date", *quote)
         .agg(F.max("currency_code_div").alias("rate"))
     )
+    # One row per delivery, so a single window will do.
     in_order = Window.orderBy("delivery_date")
     deliveries = (
         quotes.groupBy("delivery_date")

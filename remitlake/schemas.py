@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,11 +39,9 @@ class Field:
     required: bool = False
 
     def to_struct_field(self, ordinal: int) -> StructField:
-        """The Spark field, carrying its declared place and its constraints as metadata."""
-        metadata: dict[str, object] = {"ordinal": ordinal, "required": self.required}
-        if self.max_length is not None:
-            metadata["max_length"] = self.max_length
-        return StructField(self.name, self.dtype, metadata=metadata)
+        """The Spark field. Its comment gives its declared place and its constraints, as JSON."""
+        declared = {"ordinal": ordinal, "max_length": self.max_length, "required": self.required}
+        return StructField(self.name, self.dtype, metadata={"comment": json.dumps(declared)})
 
 
 @dataclass(frozen=True)

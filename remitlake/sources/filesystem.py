@@ -41,6 +41,11 @@ class Location:
         path = path_class(self.uri)
         return path.getFileSystem(configuration), path
 
+    def absolute_uri(self) -> str:
+        """The full URI. A catalog would resolve a relative one against a folder of its own."""
+        store, path = self._resolve()
+        return store.makeQualified(path).toString()
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         store, path = self._resolve()

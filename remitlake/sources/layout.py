@@ -30,7 +30,7 @@ def write_segmented(
     folder.require_replaceable()
     writer = rows.write.format("parquet").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
     bucketed = writer.bucketBy(segments, *keys).sortBy(*keys)
-    bucketed.saveAsTable(table, mode="overwrite", path=folder.uri)
+    bucketed.saveAsTable(table, mode="overwrite", path=folder.absolute_uri())
 
 
 def read_segmented(spark: SparkSession, table: str) -> DataFrame:

@@ -105,6 +105,12 @@ class _PartitionedTable:
             return self._open([self._day_folder(day) for day in self.days().intersection(days)])
         return self._open([self.location] if self.location.glob("*=*") else [])
 
+    def truncate(self) -> None:
+        """Overwrite the whole table with no rows."""
+        self.location.require_replaceable()
+        writer = empty_frame(self.spark, self.stored_schema).write.partitionBy(*self.partition_by)
+        writer.option("partitionOverwriteMode", "static").parquet(self.location.uri, "overwrite")
+
     def _day_folder(self, day: Day) -> Location:
         return self.location / f"{self._day}={_day_text(day)}"
 

@@ -10,9 +10,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
-from remitlake.operators.frames import empty_frame
 from remitlake.schemas import COUNT, DATASETS, DATE, GLOBAL_METRICS, TEXT, TIME, schema_of
 from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import scratch_folder
@@ -77,28 +76,24 @@ class Warehouse:
 
         The load logs are emptied too, so every delivery can be loaded again.
         """
-        for table in self.load_log.values():
-            if table.location.exists():
-                self._empty_writer(table).parquet(table.location.uri)
+        tables = self.catalog_tables(prefix)
+        for name in tables:
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        for table in (*self.load_log.values(), *tables.values()):
+            table.truncate()
+        self.update_catalog(prefix)
+
+    def update_catalog(self, prefix: str) -> None:
+        """Declare staging and mart in the catalog if need be, and add their new partitions."""
         for name, table in self.catalog_tables(prefix).items():
+            table.location.make_folder()
             self.spark.sql(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-                {"name": name.partition(".")[0], "folder": table.location.parent.uri},
+                {"name": name.partition(".")[0], "folder": table.location.parent.absolute_uri()},
+            )
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.stored_schema.toDDL()}) "
+                f"USING parquet PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION :folder",
+                {"name": name, "folder": table.location.absolute_uri()},
             )
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-            self._empty_writer(table).option("path", table.location.uri).saveAsTable(name)
-
-    def update_catalog(self, prefix: str) -> None:
-        """Make newly written partitions visible to SQL users of the tables from `recreate`."""
-        for name in self.catalog_tables(prefix):
             self.spark.catalog.recoverPartitions(name)
-
-    def _empty_writer(self, table: LoadTable | DayTable) -> DataFrameWriter:
-        table.location.require_replaceable()
-        return (
-            empty_frame(self.spark, table.stored_schema)
-            .write.format("parquet")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*table.partition_by)
-        )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from pathlib import Path
@@ -18,11 +19,13 @@ from remitlake.schemas import GLOBAL_METRICS, LINES, TRANSACTIONS
 from remitlake.session import session_defaults
 from remitlake.sources import layout, scratch
 from remitlake.sources.delimited import CSV, Dialect, read_delimited, write_delimited
+from remitlake.sources.filesystem import Location
 from remitlake.sources.inference import read_inferred
 from remitlake.sources.jdbc import SETTINGS_PREFIX, Database
 from remitlake.sources.landing import Landing, list_files
 from remitlake.sources.snapshot import Snapshot
 from remitlake.sources.streams import as_messages
+from remitlake.sources.warehouse import Warehouse
 from remitlake.steps.loading import segment_sizes
 from tests.builders import at, csv_line, frame, tangled_transactions, tx, write_file
 from tests.comparison import assert_same_rows
@@ -252,6 +255,13 @@ def test_recreated_tables_can_be_loaded_and_queried(spark, warehouse):
         )
 
 
+def test_a_warehouse_under_a_relative_path_joins_a_catalog_with_its_rows(spark, tmp_path):
+    warehouse = Warehouse(Location(spark, os.path.relpath(tmp_path / "with space")))
+    warehouse.transactions.append(frame(spark, [tx()]), "a")
+    warehouse.update_catalog("joined")
+    assert spark.table("joined_staging.transactions").count() == 1
+
+
 def test_broker_records_become_messages(spark):
     records = spark.range(1).select(
         F.lit(b"k").alias("key"),
