@@ -15,7 +15,7 @@ from remitlake.functions.times import month_of, week_of
 from remitlake.jobs import job
 from remitlake.operators.calendar import fill_days
 from remitlake.operators.frames import any_of, top_per_group
-from remitlake.plans.conversion import dated, rated_days, read_converted
+from remitlake.plans.conversion import daily_gross, dated, rated_days, read_converted
 from remitlake.sources.scratch import materialize
 from remitlake.sources.snapshot import Snapshot
 
@@ -110,19 +110,22 @@ def beside_previous_month(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def slices_against_trend(
-    converted: DataFrame, columns: Sequence[str] = SLICE_COLUMNS, size: int = 20
+    transactions: DataFrame,
+    rates: DataFrame,
+    columns: Sequence[str] = SLICE_COLUMNS,
+    size: int = 20,
 ) -> DataFrame:
     """Each month's slices that lie furthest from growing as the whole company did.
 
     A slice fixes some of ``columns`` to non-null values; the others show null.
     """
-    cells = materialize(
-        dated(converted)
-        .where(F.col("size").isNotNull())
+    gross = F.sum("gross").alias("gross")
+    cells = (
+        daily_gross(transactions, rates, [name for name in columns if name != "currency_code"])
+        .where(F.isnotnull("gross"))
         .groupBy(month_of("day").alias("month"), *columns)
-        .agg(F.sum("size").alias("gross"))
+        .agg(gross)
     )
-    gross = F.sum("gross").alias("gross")
     fixes_a_null = any_of((F.grouping(c) == 0) & F.isnull(c) for c in columns)
     slices = (
         cells.cube("month", *columns)
@@ -209,7 +212,8 @@ def turnover_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def turnover_change_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of country, currency and type that moved most against the monthly trend."""
-    return slices_against_trend(read_converted(spark, data_dir))
+    snapshot = Snapshot(spark, data_dir)
+    return slices_against_trend(snapshot.transactions, snapshot.rates)
 
 
 @job

@@ -1,5 +1,6 @@
-"""Tables for the turnover dashboard, from the frame of `remitlake.plans.conversion.convert`.
+"""Tables for the turnover dashboard.
 
+Functions that take ``converted`` expect the frame from `remitlake.plans.conversion.convert`.
 Every window here runs over aggregates, and holds at most one row per calendar day.
 """
 
@@ -15,8 +16,9 @@ from remitlake.functions.times import month_of, weekday_of
 from remitlake.jobs import job
 from remitlake.operators.calendar import fill_days
 from remitlake.operators.frames import named
-from remitlake.plans.conversion import dated, read_converted
+from remitlake.plans.conversion import daily_gross, dated, read_converted
 from remitlake.sources.scratch import materialize, scratch_folder
+from remitlake.sources.snapshot import Snapshot
 from remitlake.sources.tables import write_table
 
 FILTERS = ("month", "country", "currency_code", "transaction_type")
@@ -98,9 +100,12 @@ def trailing_totals(converted: DataFrame) -> DataFrame:
     )
 
 
-def flag_anomalies(converted: DataFrame, history_days: int = 28, spreads: float = 5) -> DataFrame:
+def flag_anomalies(
+    transactions: DataFrame, rates: DataFrame, history_days: int = 28, spreads: float = 5
+) -> DataFrame:
     """Each country's daily gross against the median, and median deviation, of the days before."""
-    daily = dated(converted).groupBy("country", "day").agg(F.sum("size").alias("gross"))
+    by_country = daily_gross(transactions, rates, ["country"]).groupBy("country", "day")
+    daily = by_country.agg(F.sum("gross").alias("gross"))
     preceding = Window.partitionBy("country").orderBy("day").rowsBetween(-history_days, -1)
 
     def median(values: Column) -> Column:
@@ -121,13 +126,13 @@ def flag_anomalies(converted: DataFrame, history_days: int = 28, spreads: float
     )
 
 
-def hours_of_week(converted: DataFrame) -> DataFrame:
+def hours_of_week(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Rows, gross and the busiest single day for each country, weekday and hour."""
     country_rows = F.sum("row_count").over(Window.partitionBy("country"))
     return (
-        dated(converted)
-        .groupBy("country", "day", F.hour("transaction_dt").alias("hour"))
-        .agg(F.count("*").alias("rows"), F.sum("size").alias("gross"))
+        daily_gross(transactions, rates, ["country", F.hour("transaction_dt").alias("hour")])
+        .groupBy("country", "day", "hour")
+        .agg(F.sum("row_count").alias("rows"), F.sum("gross").alias("gross"))
         .groupBy("country", weekday_of("day").alias("weekday"), "hour")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -154,10 +159,12 @@ def rolling_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def turnover_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which a country's turnover spikes or collapses against its recent history."""
-    return flag_anomalies(read_converted(spark, data_dir))
+    snapshot = Snapshot(spark, data_dir)
+    return flag_anomalies(snapshot.transactions, snapshot.rates)
 
 
 @job
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which hours of the week each country's turnover happens."""
-    return hours_of_week(read_converted(spark, data_dir))
+    snapshot = Snapshot(spark, data_dir)
+    return hours_of_week(snapshot.transactions, snapshot.rates)

@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlake.functions.money import or_zero, sum_money
+from remitlake.functions.money import or_zero
 from remitlake.functions.times import weekday_of
 from remitlake.jobs import job
 from remitlake.operators.calendar import fill_days
-from remitlake.plans.conversion import rated_days
+from remitlake.plans.conversion import daily_gross
 from remitlake.sources.scratch import materialize, scratch_folder
 from remitlake.sources.snapshot import Snapshot
 
@@ -20,11 +20,9 @@ log = logging.getLogger(__name__)
 _MIN_DAYS_TO_FIT = 14
 
 
-def daily_gross(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+def gross_series(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Each currency's gross on every day, zero where ``has_dollars`` is false."""
-    daily = rated_days(transactions, rates, local=sum_money(F.abs("amount"))).select(
-        "day", "currency_code", (F.col("local") * F.abs("rate")).alias("gross")
-    )
+    daily = daily_gross(transactions, rates).select("day", "currency_code", "gross")
     return (
         fill_days(materialize(daily), ["currency_code"])
         .withColumns({"has_dollars": F.isnotnull("gross"), "gross": or_zero("gross")})
@@ -33,7 +31,7 @@ def daily_gross(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def fit_trend(daily: DataFrame) -> DataFrame:
-    """Least squares fit of `daily_gross` as a level per weekday plus a slope times the day number.
+    """Least squares fit of `gross_series` as a level per weekday plus a slope times the day number.
 
     Subtracting each weekday's means removes the levels from the problem, which leaves a
     regression on one variable and needs no solver.
@@ -56,7 +54,7 @@ def fit_trend(daily: DataFrame) -> DataFrame:
 
 
 def forecast_held_out(daily: DataFrame, horizon_days: int = 14, level_days: int = 28) -> DataFrame:
-    """Forecast the last days of `daily_gross` from the days before them.
+    """Forecast the last days of `gross_series` from the days before them.
 
     A forecast is the weekday's median over all history, scaled by how the latest ``level_days``
     compare with their weekdays' medians. Medians suit absolute error and ignore one-off spikes.
@@ -94,14 +92,14 @@ def forecast_errors(forecasts: DataFrame) -> dict[str, float]:
 def turnover_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each currency's daily turnover into a steady trend and a weekday pattern."""
     snapshot = Snapshot(spark, data_dir)
-    return fit_trend(daily_gross(snapshot.transactions, snapshot.rates))
+    return fit_trend(gross_series(snapshot.transactions, snapshot.rates))
 
 
 @job
 def turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each currency's daily turnover two weeks ahead, tested on the latest days."""
     snapshot = Snapshot(spark, data_dir)
-    forecasts = materialize(forecast_held_out(daily_gross(snapshot.transactions, snapshot.rates)))
+    forecasts = materialize(forecast_held_out(gross_series(snapshot.transactions, snapshot.rates)))
     errors = forecast_errors(forecasts)
     (scratch_folder(spark, "turnover_forecast") / "quality.json").write_json(errors)
     log.info("forecast error %(forecast).2f; repeating the last week %(last_week).2f", errors)

@@ -33,7 +33,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).where(F.lit(False))
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.functions.money import sum_money
 from remitlake.functions.payments import RECEIVER, SENDER, is_valid
 from remitlake.functions.times import day_of
 from remitlake.operators.frames import named, values_if_few
@@ -95,7 +96,8 @@ def convert(
 ) -> DataFrame:
     """`valid_rows` with ``is_base``, ``rate``, ``dollars`` and their absolute value, ``size``.
 
-    Most reports start from this frame. Passing the base codes saves a pass over the transactions.
+    Reports on senders or single rows start here. Passing the base codes saves a pass over the
+    transactions; reports at a coarser grain save it by using `rated_days`.
     """
     if base_codes is None:
         base_codes = find_base_codes(transactions)
@@ -113,7 +115,7 @@ def read_converted(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_days(
     rows: DataFrame,
     /,
-    by: Sequence[str] = (),
+    by: Sequence[Column | str] = (),
     base_country: str = BASE_COUNTRY,
     **measures: Column,
 ) -> DataFrame:
@@ -132,7 +134,18 @@ def base_codes_of(summary: DataFrame) -> BaseCodes:
     return values_if_few(summary.where("in_base_country").select("currency_code"))
 
 
-def rated_days(transactions: DataFrame, rates: DataFrame, **measures: Column) -> DataFrame:
-    """Aggregates of the dated valid rows per day and currency, with ``is_base`` and ``rate``."""
-    summary = summarize_days(valid_rows(transactions), **measures)
+def rated_days(
+    transactions: DataFrame, rates: DataFrame, by: Sequence[Column | str] = (), **measures: Column
+) -> DataFrame:
+    """Aggregates of the dated valid rows per day, currency and ``by``, with their ``rate``."""
+    summary = summarize_days(valid_rows(transactions), by, **measures)
     return with_rate(summary.dropna(subset="day"), rates, base_codes_of(summary))
+
+
+def daily_gross(
+    transactions: DataFrame, rates: DataFrame, by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """`rated_days` with ``row_count`` and ``gross``, the absolute dollars; null without any."""
+    measures = {"row_count": F.count("*"), "local": sum_money(F.abs("amount"))}
+    daily = rated_days(transactions, rates, by, **measures)
+    return daily.withColumn("gross", F.col("local") * F.abs("rate"))

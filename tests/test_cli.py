@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 from remitlake.cli import main
+from remitlake.jobs import all_jobs
 from tests.builders import RATE_HEADER, quote, tx, write_file
 from tests.comparison import assert_same_rows
 
@@ -14,6 +16,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "top_senders  " in capsys.readouterr().out
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"- `{name}`: " not in readme] == []
+
+
 def test_a_warehouse_from_set_up_to_a_report(spark, warehouse, tmp_path):
     where = ["--warehouse", warehouse.root.uri]
     landing = ["--landing", str(tmp_path / "landing")]

@@ -40,10 +40,10 @@ def test_the_trend_fit_matches_a_least_squares_solver(spark):
     expected = [
         ("840", n, level, slope, (squares / 25) ** 0.5) for n, level in enumerate(levels, 1)
     ]
-    assert_same_rows(series.fit_trend(series.daily_gross(rows, rates_frame(spark))), expected)
+    assert_same_rows(series.fit_trend(series.gross_series(rows, rates_frame(spark))), expected)
 
     thirteen_days = rows.where(day_of("transaction_dt") < "2024-01-14")
-    assert series.fit_trend(series.daily_gross(thirteen_days, rates_frame(spark))).isEmpty()
+    assert series.fit_trend(series.gross_series(thirteen_days, rates_frame(spark))).isEmpty()
 
 
 def test_the_forecast_ignores_spikes_and_held_out_days(spark):
@@ -52,7 +52,9 @@ def test_the_forecast_ignores_spikes_and_held_out_days(spark):
 
     rows = [tx(START + timedelta(days=t), amount(t)) for t in range(56)]
     rows.append(tx(START + timedelta(days=50), currency="997"))
-    forecasts = series.forecast_held_out(series.daily_gross(frame(spark, rows), rates_frame(spark)))
+    forecasts = series.forecast_held_out(
+        series.gross_series(frame(spark, rows), rates_frame(spark))
+    )
     expected = [
         (
             (START + timedelta(days=t)).date(), "840", 1e6, 100.0 + 10 * (t % 7)
@@ -64,7 +66,7 @@ def test_the_forecast_ignores_spikes_and_held_out_days(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_the_last_week(spark, data_root, scale):
     snapshot = Snapshot(spark, str(data_root / scale))
-    daily = series.daily_gross(snapshot.transactions, snapshot.rates)
+    daily = series.gross_series(snapshot.transactions, snapshot.rates)
     errors = series.forecast_errors(series.forecast_held_out(daily))
     assert errors["forecast"] < errors["last_week"]
 

@@ -10,6 +10,7 @@ from remitlake.analytics.operations import status_history
 from remitlake.analytics.payments import double_payments
 from remitlake.analytics.senders import top_senders
 from remitlake.operators.conform import check_lines, check_messages, is_accepted_line
+from remitlake.operators.frames import join_null_safe
 from remitlake.plans.conversion import read_converted
 from remitlake.schemas import TRANSACTIONS
 from remitlake.sources.snapshot import Snapshot
@@ -59,6 +60,12 @@ def test_filters_do_not_repeat_the_parsing(spark, small_dir, capsys):
     assert plan_of(messages, capsys).count("parseJson") == 1
 
 
+def test_a_join_with_a_table_that_was_never_written_is_optimized_away(spark, warehouse, capsys):
+    stored = warehouse.transactions.read()
+    unseen = join_null_safe(frame(spark, [tx()]), stored, TRANSACTIONS.columns, "left_anti")
+    assert "Join" not in plan_of(unseen, capsys)
+
+
 def test_reading_some_days_opens_only_their_files(spark, warehouse):
     warehouse.transactions.append(frame(spark, [tx("2024-01-01"), tx("2024-01-02")]), "a")
     (opened,) = warehouse.transactions.read([date(2024, 1, 2), date(2024, 1, 3)]).inputFiles()
