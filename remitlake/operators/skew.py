@@ -1,4 +1,4 @@
-"""Finding keys that hold a large share of the rows, and spreading them in joins.
+"""Finding keys that hold a large share of the rows, and spreading them in joins and writes.
 
 Hot keys are found from a sample. The sample decides only how the work is divided: every row is
 still processed, and the result is the same whichever keys are picked.
@@ -6,10 +6,11 @@ still processed, and the result is the same whichever keys are picked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
@@ -19,6 +20,7 @@ HOT_KEY_ROWS_SETTING = "spark.remitlake.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_SALTED_KEYS = 2_000
+_MIN_ROWS_PER_WRITER = 50_000
 _SALT = "_salt"
 _SALTS = 1_024
 _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
@@ -46,6 +48,35 @@ def find_hot_keys(
     )
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A hash that tells rows apart by their content and, if they are equal, by their task.
+
+    Floating-point columns are left out: a sum that a retried task recomputes may differ in its
+    last bit, and its row must still go to the same place.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    return F.hash(F.spark_partition_id(), *exact)
+
+
+def rebalance(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each small key to one task and divide each large one among several, for a write.
+
+    Spark's own rebalancing goes by compressed bytes, and so overlooks a key whose rows are all
+    alike. A key with more than its share of the rows is therefore salted first.
+    """
+    hot = [] if _reads_little(rows) else find_hot_keys(rows, keys, _MAX_SALTED_KEYS).to_pylist()
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(spark.sparkContext.defaultParallelism, partitions)
+    share = max(sum(key[KEY_ROWS] for key in hot) / (2 * tasks), _MIN_ROWS_PER_WRITER)
+    parts = {k[KEY_HASH]: math.ceil(k[KEY_ROWS] / share) for k in hot if k[KEY_ROWS] > share}
+    if not parts:
+        return rows.hint("rebalance", *keys)
+    parts_by_key = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+    salted = rows.withColumn(_SALT, F.pmod(_scatter(rows), parts_by_key[F.xxhash64(*keys)]))
+    return salted.hint("rebalance", *keys, _SALT).drop(_SALT)
+
+
 class Salting:
     """Prepares a join of many rows per key to one row per key, with hot keys spread over tasks.
 
@@ -59,15 +90,10 @@ class Salting:
         self.join_keys = [*keys, _SALT] if hot else list(keys)
 
     def spread(self, many: DataFrame) -> DataFrame:
-        """Divide the rows of each hot key by their content and, for equal rows, by their task.
-
-        Floating-point columns are left out: a sum that a retried task recomputes may differ in its
-        last bit, and its row must still go to the same place.
-        """
+        """Divide the rows of each hot key into parts."""
         if self._salts is None:
             return many
-        exact = [field.name for field in many.schema if isinstance(field.dataType, _EXACT_TYPES)]
-        return many.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *exact), self._salts))
+        return many.withColumn(_SALT, F.pmod(_scatter(many), self._salts))
 
     def replicate(self, one: DataFrame) -> DataFrame:
         """Copy the row of each hot key to every part of that key."""
@@ -83,14 +109,23 @@ def lookup_join(
 
     A lookup under Spark's broadcast threshold is broadcast; a larger one is joined with `Salting`.
     """
-    if fits_broadcast(one):
+    if _fits_broadcast(one):
         return many.join(F.broadcast(one), list(keys), how)
     salting = Salting(many, keys)
     return salting.spread(many).join(salting.replicate(one), salting.join_keys, how).drop(_SALT)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate of the rows' size is within the broadcast threshold."""
-    execution = rows._jdf.queryExecution()
-    threshold = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(execution.optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _is_small(rows._jdf.queryExecution().optimizedPlan(), rows.sparkSession)
+
+
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether every table that the rows are computed from is within the broadcast threshold."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return all(_is_small(sources.apply(n), rows.sparkSession) for n in range(sources.size()))
+
+
+def _is_small(plan, spark: SparkSession) -> bool:
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(plan.stats().sizeInBytes()) <= threshold

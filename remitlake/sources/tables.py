@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from remitlake.functions.times import day_of
 from remitlake.operators.frames import empty_frame
 from remitlake.operators.merge import upsert_rows
+from remitlake.operators.skew import rebalance
 from remitlake.schemas import DATE, TEXT
 from remitlake.session import session_defaults
 from remitlake.sources.filesystem import Location, OwnedFolder
@@ -125,15 +126,11 @@ class _PartitionedTable:
             return reader.parquet(*[folder.uri for folder in folders])
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which rows fall.
-
-        Rebalancing gives a small partition one file and divides a large one among many tasks.
-        """
+        """Replace the partitions in which rows fall, giving a small one a single file."""
         if self.time_column:
             rows = rows.withColumn(self._day, day_of(self.time_column))
         writer = (
-            rows.select(*self.stored_schema.names)
-            .hint("rebalance", *self.partition_by)
+            rebalance(rows.select(*self.stored_schema.names), self.partition_by)
             .sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self._sort_by]))
             .write.partitionBy(*self.partition_by)
             .option("partitionOverwriteMode", "dynamic")

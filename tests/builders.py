@@ -176,6 +176,7 @@ def _deliveries(rows: list, time_index: int, header: str, names: list[str], seed
             texts = [csv_line(row) for row in rng.sample(known, len(known) * 2 // 3)]
             texts += [text[: rng.randrange(len(text))] for text in rng.sample(texts, 8)]
             texts += ["", "  ", header, f"{texts[0]},extra", texts[1].replace(".", "..")]
+            texts.append(f"{texts[2]}\r")
             rng.shuffle(texts)
             content = [header] if name.startswith("only") else [f"\ufeff{header}", *texts]
             lines += [(delivery, name, line_no, text) for line_no, text in enumerate(content, 1)]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from remitlake.operators.merge import sql_merge_rows
 from remitlake.plans.upkeep import compact, counted_transactions
 from remitlake.schemas import DATE, NUMBER, TEXT, schema_of
+from remitlake.session import session_defaults
 from remitlake.sources.filesystem import Location
+from remitlake.sources.scratch import materialize
 from remitlake.sources.tables import DayTable, RepeatedKeyError
 from tests.builders import at, frame, tx
 from tests.comparison import assert_same_rows, data_files
@@ -100,6 +102,21 @@ def test_a_load_written_twice_is_stored_once(spark, warehouse):
     assert staging.latest_time(ignoring=["002"]) == at("2024-01-01 12:00")
 
 
+def test_a_day_of_equal_rows_is_written_by_several_tasks(spark, warehouse):
+    usual = frame(spark, [tx("2024-01-02", op=str(number)) for number in range(100)])
+    copies = frame(spark, [tx()] * 16).withColumn("n", F.explode(F.array_repeat(F.lit(0), 25_000)))
+    rows = materialize(copies.drop("n").repartition(16)).unionByName(usual)
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        warehouse.transactions.append(rows, "a")
+
+    def file_sizes(day: date) -> list[int]:
+        files = data_files(warehouse.transactions.location, f"day={day}")
+        return [pq.read_metadata(file).num_rows for file in files]
+
+    assert sum(file_sizes(FIRST)) == 400_000 and len(file_sizes(FIRST)) > 1
+    assert file_sizes(SECOND) == [100]
+
+
 def test_compaction_bounds_files_survives_a_stop_and_is_final(spark, folder):
     distinct = [tx(op=f"op{n}") for n in range(5)] + [tx(None), tx(country="USA"), tx(amount=None)]
     table = counted_transactions(folder / "copy", max_rows_per_file=3)
