@@ -13,6 +13,7 @@ import remitlake
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("plans", "quality", "analytics", "network", "models", "streaming", "steps")
 _JOBS: dict[str, Job] = {}
 
 
@@ -23,9 +24,11 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(remitlake.__path__, f"{remitlake.__name__}."):
-        importlib.import_module(module.name)
+    """Every warehouse job, by name."""
+    for name in _PACKAGES:
+        package = importlib.import_module(f"{remitlake.__name__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -65,16 +65,26 @@ def temporary_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table in a `temporary_folder`.
+def _store(rows: DataFrame, folder: Location, **options: str) -> DataFrame:
+    rows.write.options(**options).mode("append").parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once, into a table in a `temporary_folder`, with Parquet ``options``.
 
     This cuts lineage and survives the loss of any executor. Unlike a checkpoint it lets later
     steps prune columns, and it tells the planner the true size of the rows, so that they are
     broadcast when they turn out to be small and shuffled when they do not.
     """
-    folder = temporary_folder(rows.sparkSession, "step")
-    rows.write.mode("append").parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    return _store(rows, temporary_folder(rows.sparkSession, "step"), **options)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what ``build`` returns, and remove the tables that it made on the way."""
+    folder = temporary_folder(spark, "step")
+    with temporary_scope():
+        return _store(build(), folder)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -87,3 +97,20 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, also returning the number of rows."""
     return materialize_measured(rows, F.count("*"))
+
+
+class Iteration:
+    """The state of a loop as a stored table, of which only the latest version is kept."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._root = temporary_folder(spark, "loop")
+        self._latest: OwnedFolder | None = None
+
+    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like `materialize_measured`. The rows may derive from the version that they replace."""
+        observation, folder = Observation(), OwnedFolder(self._root, "step")
+        stored = _store(rows.observe(observation, measure.alias("measure")), folder.location)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return stored, observation.get["measure"]
