@@ -131,7 +131,7 @@ def with_site_priors(rows: DataFrame) -> DataFrame:
     count, total, squares = hosts.groupBy().sum("host_rows", "host_sum", "squares").first()
     mean = total / count if count else 0.0
     variance = squares / count - mean**2 if count else 0.0
-    corpus = hosts.withColumns({"all_rows": F.lit(count or 0), "all_sum": F.lit(total or 0.0)})
+    corpus = hosts.withColumns({"all_rows": F.lit(count or 1), "all_sum": F.lit(total or 0.0)})
 
     def posterior(level: str, prior: Column, strength: float) -> Column:
         others, their_sum = F.col(f"{level}_rows") - 1, F.col(f"{level}_sum") - evidence
