@@ -7,6 +7,9 @@ discounts the links that degrees alone would explain, so hubs do not pull everyt
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,51 +17,60 @@ from remitlake.functions.money import or_zero
 from remitlake.operators.frames import union_all
 from remitlake.operators.graph import both_directions, edges_by_source, relabel
 from remitlake.operators.skew import lookup_join
-from remitlake.sources.scratch import materialize, materialize_measured
+from remitlake.sources.scratch import Iteration, materialize, materialize_measured
 
 # Moving stops once all wanted moves together would add less than this to modularity.
 _MIN_GAIN = 0.01
+_ROUNDING_ERROR = 1e-9
 
 
-def find_communities(
-    nodes: DataFrame, edges: DataFrame, max_levels: int = 4, max_sweeps: int = 6
-) -> DataFrame:
+def find_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``community``. Edges have a ``weight``; direction is ignored.
 
-    The limits trade modularity for time. Whatever they are, every node gets a community.
+    The search ends only when neither moving nodes nor merging communities pays any more.
     """
     members = nodes.withColumn("community", F.col("node"))
     links = both_directions(edges.where("src != dst").select("src", "dst", "weight"))
-    for _ in range(max_levels):
+    while True:
         summed = links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         links, total_weight = materialize_measured(summed, F.sum("weight"))
-        labels = _move_nodes(links, total_weight, max_sweeps) if total_weight else None
+        labels = _move_nodes(links, total_weight) if total_weight else None
         if labels is None:
-            break
+            return members
         moved = lookup_join(members, labels.toDF("community", "new"), ["community"], "left")
         members = materialize(moved.withColumn("community", F.nvl("new", "community")).drop("new"))
         links = relabel(links, labels)
-    return members
 
 
-def _move_nodes(links: DataFrame, total_weight: float, max_sweeps: int) -> DataFrame | None:
-    """Node and community after local moves from single-node communities; None if none pays."""
+def _move_nodes(links: DataFrame, total_weight: float) -> DataFrame | None:
+    """Node and community after local moves from single-node communities; None if none pays.
+
+    Moves made at the same time can spoil each other. Whenever a sweep lowers modularity, the share
+    of the nodes that may move is halved, so the search cannot go round in circles.
+    """
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     state = materialize(degrees.withColumn("community", F.col("node")))
+    loop, share, last_worth = Iteration(links.sparkSession), 1.0, -math.inf
     with edges_by_source(links.where("src != dst")) as along_links:
-        for sweep in range(max_sweeps):
+        for sweep in itertools.count():
             neighbours = along_links(state.select(F.col("node").alias("src"), "community"))
             offers = neighbours.select(F.col("dst").alias("node"), "community", "weight")
-            state, wanted = materialize_measured(
-                _best_moves(state, offers, total_weight, sweep), F.sum("wanted_gain")
-            )
-            if wanted < _MIN_GAIN:
+            moved = _best_moves(state, offers, total_weight, sweep, share)
+            state, wanted, worth = loop.advance(moved, F.sum("wanted_gain"), F.sum("own_gain"))
+            if wanted * share < _MIN_GAIN:
                 return state.select("node", "community") if sweep else None
-    return state.select("node", "community")
+            if worth < last_worth - _ROUNDING_ERROR:
+                share /= 2
+            last_worth = worth
+
 
+def _best_moves(
+    state: DataFrame, offers: DataFrame, total_weight: float, sweep: int, share: float
+) -> DataFrame:
+    """Move a ``share`` of the nodes at once.
 
-def _best_moves(state: DataFrame, offers: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Move every node at once. ``wanted_gain`` is what its best move, allowed or not, is worth.
+    ``own_gain`` is what a node's old community was worth to it, and ``wanted_gain`` what its best
+    move, allowed or not, would add.
 
     Two communities that traded nodes at the same time could swap for ever. So in each sweep the
     communities get a random order, and nodes move only towards earlier ones.
@@ -76,9 +88,12 @@ def _best_moves(state: DataFrame, offers: DataFrame, total_weight: float, sweep:
     stays = community == F.col("own")
     others_volume = F.col("volume") - F.when(stays, degree).otherwise(0)
     gain = 2 * (F.col("weight") - others_volume * (degree / total_weight)) / total_weight
-    allowed = F.xxhash64(F.lit(sweep), community) <= F.xxhash64(F.lit(sweep), "own")
-    best = F.max(F.when(allowed, F.struct(gain, stays, community)))
+    is_earlier = F.xxhash64(F.lit(sweep), community) < F.xxhash64(F.lit(sweep), "own")
+    has_turn = F.pmod(F.hash(F.lit(sweep), "node"), F.lit(1024)) < 1024 * share
+    best = F.max(F.when(stays | (is_earlier & has_turn), F.struct(gain, stays, community)))
+    own_gain = F.max(F.when(stays, gain))
     return options.groupBy("node", "degree").agg(
         best["community"].alias("community"),
-        (F.max(gain) - F.max(F.when(stays, gain))).alias("wanted_gain"),
+        own_gain.alias("own_gain"),
+        (F.max(gain) - own_gain).alias("wanted_gain"),
     )

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from remitlake.functions.money import or_zero
 from remitlake.operators.frames import union_all
 from remitlake.operators.skew import Salting, lookup_join
-from remitlake.sources.scratch import materialize, materialize_counted, materialize_measured
+from remitlake.sources.scratch import Iteration, materialize, materialize_counted, temporary_scope
+
+_HOPS_PER_FOLD = 8
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -109,12 +111,13 @@ def page_rank(
     )
     floor = 1 / size
     passed = totals.select("src", F.lit(0.0).alias("passed"))
+    loop = Iteration(nodes.sparkSession)
     with edges_by_source(materialize(shares)) as along_edges:
         for _ in range(iterations):
             score = or_zero("passed") * damping + floor
             by_target = along_edges(passed, "left").groupBy(F.col("dst").alias("src"))
             received = by_target.agg(F.sum(score * F.col("share")).alias("passed"))
-            passed, total = materialize_measured(received, or_zero(F.sum("passed")))
+            passed, total = loop.advance(received, or_zero(F.sum("passed")))
             floor = (1 - damping * total) / size
     scored = nodes.join(passed.toDF("node", "passed"), "node", "left")
     return scored.withColumn("score", or_zero("passed") * damping + floor).drop("passed")
@@ -123,32 +126,37 @@ def page_rank(
 def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The earliest ``reached_at`` of each ``node`` over trails whose ``time`` strictly rises.
 
-    Origins have a null time. Node ids may be of any type here. Each iteration follows the edges
-    only of the nodes that the one before reached sooner, and the last one improves nothing.
+    Origins have a null time. Node ids may be of any type here. Each hop follows the edges only of
+    the nodes that the one before reached sooner, and stores only those that it improves. Every few
+    hops those tables are folded into one, so that neither plans nor working space keep growing.
     """
-    reached_at, improved = F.col("reached_at"), F.col("improved")
-    reached = origins.select(
-        "node",
-        F.lit(None).cast(edges.schema["time"].dataType).alias("reached_at"),
-        F.lit(True).alias("improved"),
-    )
-    is_origin = F.bool_or(improved.isNotNull() & reached_at.isNull())
-    known, offered = F.min(reached_at), F.min("time")
-    is_sooner = ~is_origin & F.coalesce(offered < known, known.isNull())
-
+    reached_at = F.col("reached_at")
+    no_time = F.lit(None).cast(edges.schema["time"].dataType).alias("reached_at")
+    reached = origins.select("node", no_time, F.lit(False).alias("followed"))
+    loop, waiting = Iteration(edges.sparkSession), True
     with edges_by_source(edges) as along_edges:
-        while True:
-            frontier = reached.where(improved).select(F.col("node").alias("src"), reached_at)
-            arrivals = (
-                along_edges(frontier)
-                .where(reached_at.isNull() | (F.col("time") > reached_at))
-                .select(F.col("dst").alias("node"), "time")
-            )
-            by_node = union_all([reached, arrivals]).groupBy("node")
-            merged = by_node.agg(
-                F.when(is_sooner, offered).otherwise(known).alias("reached_at"),
-                is_sooner.alias("improved"),
-            )
-            reached, changes = materialize_measured(merged, F.count_if(improved))
-            if not changes:
-                return reached.drop("improved")
+        while waiting:
+            with temporary_scope():
+                known, frontier = reached.drop("followed"), reached.where("NOT followed")
+                for _ in range(_HOPS_PER_FOLD):
+                    leaving = along_edges(frontier.select(F.col("node").alias("src"), reached_at))
+                    frontier, waiting = materialize_counted(_sooner_arrivals(leaving, known))
+                    if not waiting:
+                        break
+                    known = known.unionByName(frontier)
+                flagged = union_all([known, frontier.withColumn("is_new", F.lit(True))])
+                folded = flagged.groupBy("node").agg(
+                    F.min(reached_at).alias("reached_at"),
+                    F.max("is_new").isNull().alias("followed"),
+                )
+                reached, waiting = loop.advance(folded, F.count_if(~F.col("followed")))
+    return reached.drop("followed")
+
+
+def _sooner_arrivals(leaving: DataFrame, known: DataFrame) -> DataFrame:
+    """Where edges lead after their source was reached, if nothing known gets there as soon."""
+    reached_at, time = F.col("reached_at"), F.col("time")
+    usable = leaving.where(reached_at.isNull() | (time > reached_at))
+    is_beaten = (F.col("dst") == F.col("node")) & (reached_at.isNull() | (reached_at <= time))
+    earliest = usable.groupBy("dst").agg(F.min(time).alias("time"))
+    return earliest.join(known, is_beaten, "left_anti").toDF("node", "reached_at")

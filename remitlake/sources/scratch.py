@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.operators.frames import named
 from remitlake.session import is_local
 from remitlake.sources.filesystem import Location, OwnedFolder
 
@@ -106,11 +107,15 @@ class Iteration:
         self._root = temporary_folder(spark, "loop")
         self._latest: OwnedFolder | None = None
 
-    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Like `materialize_measured`. The rows may derive from the version that they replace."""
+    def advance(self, rows: DataFrame, *measures: Column) -> tuple:
+        """Store rows, which may derive from the version that they replace.
+
+        Returns them and then the value of each of one or more numeric aggregates.
+        """
         observation, folder = Observation(), OwnedFolder(self._root, "step")
-        stored = _store(rows.observe(observation, measure.alias("measure")), folder.location)
+        by_name = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+        stored = _store(rows.observe(observation, *named(by_name)), folder.location)
         if self._latest is not None:
             self._latest.remove()
         self._latest = folder
-        return stored, observation.get["measure"]
+        return stored, *map(observation.get.get, by_name)
