@@ -7,7 +7,7 @@ still processed, and the result is the same whichever keys are picked.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,22 +58,28 @@ def _scatter(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *exact)
 
 
-def rebalance(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rebalance(
+    rows: DataFrame, keys: Sequence[str], sizes: Mapping[object, int] | None = None
+) -> DataFrame:
     """Bring each small key to one task and divide each large one among several, for a write.
 
     Spark's own rebalancing goes by compressed bytes, and so overlooks a key whose rows are all
-    alike. A key with more than its share of the rows is therefore salted first.
+    alike. A key with more than its share of the rows is therefore salted first. A sample finds such
+    keys, unless the caller gives the ``sizes`` of the first key's values, or of those that matter.
     """
-    hot = [] if _reads_little(rows) else find_hot_keys(rows, keys, _MAX_SALTED_KEYS).to_pylist()
+    key = F.col(keys[0])
+    if sizes is None:
+        hot = [] if _reads_little(rows) else find_hot_keys(rows, keys, _MAX_SALTED_KEYS).to_pylist()
+        key, sizes = F.xxhash64(*keys), {found[KEY_HASH]: found[KEY_ROWS] for found in hot}
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(spark.sparkContext.defaultParallelism, partitions)
-    share = max(sum(key[KEY_ROWS] for key in hot) / (2 * tasks), _MIN_ROWS_PER_WRITER)
-    parts = {k[KEY_HASH]: math.ceil(k[KEY_ROWS] / share) for k in hot if k[KEY_ROWS] > share}
+    share = max(sum(sizes.values()) / (2 * tasks), _MIN_ROWS_PER_WRITER)
+    parts = {value: math.ceil(size / share) for value, size in sizes.items() if size > share}
     if not parts:
         return rows.hint("rebalance", *keys)
     parts_by_key = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
-    salted = rows.withColumn(_SALT, F.pmod(_scatter(rows), parts_by_key[F.xxhash64(*keys)]))
+    salted = rows.withColumn(_SALT, F.pmod(_scatter(rows), parts_by_key[key]))
     return salted.hint("rebalance", *keys, _SALT).drop(_SALT)
 
 
@@ -115,6 +121,15 @@ def lookup_join(
     return salting.spread(many).join(salting.replicate(one), salting.join_keys, how).drop(_SALT)
 
 
+def sharing_keys(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a stored batch.
+
+    While the batch's keys fit a broadcast, the table is filtered where it lies, and whatever
+    follows shuffles only those keys' rows.
+    """
+    return lookup_join(history, batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate of the rows' size is within the broadcast threshold."""
     return _is_small(rows._jdf.queryExecution().optimizedPlan(), rows.sparkSession)

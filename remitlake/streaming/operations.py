@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.payments import OUTCOMES, QUEUED, is_done, status_rank
-from remitlake.functions.times import day_of, time_literal
+from remitlake.functions.times import time_literal
 from remitlake.jobs import job
 from remitlake.operators.asof import look_ahead
 from remitlake.operators.frames import union_all
+from remitlake.operators.skew import sharing_keys
 from remitlake.plans.conversion import dated
 from remitlake.schemas import COUNT, TEXT, TIME, TRANSACTIONS, schema_of
 from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import materialize, scratch_folder
 from remitlake.sources.snapshot import Snapshot
-from remitlake.sources.tables import Day, DayTable, distinct_days
+from remitlake.sources.tables import DayTable, distinct_days
 from remitlake.streaming.ingest import transaction_table
 from remitlake.streaming.runner import StreamJob
 
@@ -35,42 +36,40 @@ def operations_table(folder: Location) -> DayTable:
 def track_operations(transactions: DataFrame, operations: DayTable) -> StreamJob:
     """Keep one current record per operation. An older report that comes later never wins.
 
-    A batch rewrites only the days on which its operations start, or started until now.
+    The table is the only state. A batch is folded into one record per operation, merged with the
+    stored records of those operations, and rewrites the days on which they start or used to start.
     """
     time = F.col("transaction_dt")
-    records = (
-        dated(transactions)
-        .groupBy("operation_id")
-        .agg(
-            F.max(F.struct(time, status_rank(), "status"))["status"].alias("status"),
-            F.min(time).alias("first_dt"),
-            F.max(time).alias("last_dt"),
-            F.min(F.when(is_done(), time)).alias("done_dt"),
-            F.count("*").alias("reports"),
-        )
+    single_reports = dated(transactions).select(
+        "operation_id",
+        "status",
+        time.alias("first_dt"),
+        time.alias("last_dt"),
+        F.when(is_done(), time).alias("done_dt"),
+        F.lit(1).alias("reports"),
     )
 
     def store(batch: DataFrame, batch_id: str) -> None:
-        operations.finish_interrupted()
-        changed = materialize(batch)
-        days = _days_to_rewrite(operations, changed)
-        kept = operations.read(days).join(changed, "operation_id", "left_anti")
-        operations.replace_days(kept.unionByName(changed), days)
-
-    return StreamJob(records, store)
-
-
-def _days_to_rewrite(operations: DayTable, changed: DataFrame) -> set[Day]:
-    """An early report moves a record to an earlier day; the day it leaves lies within its span."""
-    first_day, last_day = day_of("first_dt"), day_of("last_dt")
-    spans = dict(changed.groupBy(first_day).agg(F.max(last_day)).collect())
-    others = operations.days().difference(spans)
-    spanned = [day for day in others if any(first < day <= last for first, last in spans.items())]
-    if not spanned:
-        return set(spans)
-    movable = changed.where(first_day < last_day)
-    left_behind = operations.read(spanned).join(movable, "operation_id", "left_semi")
-    return distinct_days(left_behind, first_day).union(spans)
+        if operations.has_applied(batch_id):
+            return
+        arrived = materialize(_merge_records(batch))
+        known = materialize(sharing_keys(operations.read(), arrived, "operation_id"))
+        merged = materialize(_merge_records(known.unionByName(arrived)))
+        days = distinct_days(known.unionByName(merged), "first_dt")
+        kept = operations.read(days).join(arrived, "operation_id", "left_anti")
+        operations.replace_days(kept.unionByName(merged), days, batch_id)
+
+    return StreamJob(single_reports, store)
+
+
+def _merge_records(records: DataFrame) -> DataFrame:
+    return records.groupBy("operation_id").agg(
+        F.max(F.struct("last_dt", status_rank(), "status"))["status"].alias("status"),
+        F.min("first_dt").alias("first_dt"),
+        F.max("last_dt").alias("last_dt"),
+        F.min("done_dt").alias("done_dt"),
+        F.sum("reports").alias("reports"),
+    )
 
 
 class StuckOperations:
@@ -107,15 +106,17 @@ class StuckOperations:
     def _waits_to_judge(self, arrived: DataFrame, batch_id: str) -> DataFrame:
         """Overdue waits that are new, have only now run out, or whose operation got an outcome."""
         clock_before = self._reports.latest_time(ignoring=[batch_id])
+        time, is_outcome = F.col("transaction_dt"), F.col("status").isin(*OUTCOMES)
+        latest, last_outcome = arrived.agg(F.max(time), F.max(F.when(is_outcome, time))).first()
         reports = [arrived]
-        if clock_before is not None:
+        if clock_before is not None and clock_before < latest:
             reports.append(self._reports_since(clock_before - self._patience))
         queued = union_all(reports).where(F.col("status") == QUEUED)
-        resolved = arrived.where(F.col("status").isin(*OUTCOMES)).select("operation_id").distinct()
-        revisited = self.alerts.read().join(resolved, "operation_id", "left_semi")
+        earlier = [day for day in self.alerts.days() if last_outcome and day <= last_outcome.date()]
+        alerts = self.alerts.read(earlier)
+        revisited = sharing_keys(alerts, arrived.where(is_outcome), "operation_id")
 
-        latest_arrived = arrived.agg(F.max("transaction_dt")).scalar()
-        clock = F.greatest(time_literal(clock_before), latest_arrived)
+        clock = F.greatest(time_literal(clock_before), time_literal(latest))
         waits = union_all([queued.withColumnRenamed("transaction_dt", "queued_dt"), revisited])
         return waits.where(F.col("queued_dt") + self._patience < clock).select(*_WAIT).distinct()
 
@@ -123,7 +124,7 @@ class StuckOperations:
         """Those of the waits whose next outcome is missing or came too late."""
         time = F.col("transaction_dt")
         outcomes = (
-            self._reports_since(since)
+            sharing_keys(self._reports_since(since), waits, "operation_id")
             .where(F.col("status").isin(*OUTCOMES))
             .select("operation_id", time.alias("queued_dt"), time.alias("resolved_dt"))
         )

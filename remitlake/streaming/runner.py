@@ -12,6 +12,8 @@ from remitlake.session import session_defaults
 from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import temporary_scope
 
+STREAM_PREFIX = "stream-"
+
 # No watermark ever evicts state, so it is kept on disk rather than in the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,7 +41,7 @@ class StreamJob:
         def store(batch: DataFrame, number: int) -> None:
             query_id = (checkpoint / "metadata").read_json()["id"]
             with temporary_scope():
-                self.store_batch(batch, f"stream-{query_id}-{number:08d}")
+                self.store_batch(batch, f"{STREAM_PREFIX}{query_id}-{number:08d}")
 
         writer = self.rows.writeStream.outputMode("update").foreachBatch(store)
         writer = writer.trigger(**trigger) if trigger else writer

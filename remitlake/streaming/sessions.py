@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from remitlake.functions.times import epoch_micros
 from remitlake.jobs import job
 from remitlake.operators.frames import union_all
+from remitlake.operators.skew import sharing_keys
 from remitlake.plans.conversion import dated, valid_rows
 from remitlake.schemas import COUNT, TEXT, TIME, schema_of
 from remitlake.sources.filesystem import Location
@@ -59,8 +60,8 @@ def track_sessions(
 ) -> StreamJob:
     """Keep a table of sessions. A late row may extend a session or join two into one.
 
-    A batch reads the sessions that end no earlier than it can reach, and rewrites only the days on
-    which a session appears or disappears.
+    A batch takes its own senders' sessions that end no earlier than it can reach, and rewrites only
+    the days on which a session appears or disappears.
     """
 
     def store(batch: DataFrame, batch_id: str) -> None:
@@ -70,7 +71,8 @@ def track_sessions(
         earliest = pieces.agg(F.min("first_dt") - max_gap).first()[0]
         if earliest is None:
             return
-        reachable = sessions.read([day for day in sessions.days() if day >= earliest.date()])
+        later = sessions.read([day for day in sessions.days() if day >= earliest.date()])
+        reachable = sharing_keys(later, pieces, "sender")
         intervals = union_all([reachable, pieces.withColumn("is_new", F.lit(True))])
         has_news = F.bool_or("is_new").over(Window.partitionBy("sender", "session"))
         touched = materialize(
