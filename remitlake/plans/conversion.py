@@ -6,7 +6,7 @@ multiplied by its currency's rate into a base code on the same day. Without one
 never zero.
 
 Rates are joined without a hint: Spark broadcasts them while their stored size is under its
-threshold and shuffles them, splitting skewed days, beyond it.
+threshold, and beyond it shuffles both sides by day and currency.
 """
 
 from __future__ import annotations

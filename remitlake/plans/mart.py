@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.money import or_zero, sum_money
@@ -24,7 +24,7 @@ from remitlake.plans.metrics import (
 )
 from remitlake.schemas import MART_KEYS
 from remitlake.sources.snapshot import Snapshot
-from remitlake.sources.tables import Day, DayTable
+from remitlake.sources.tables import Day, DayTable, Version
 from remitlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,9 +46,23 @@ def _report(days: set[Day], activity: DataFrame) -> Refresh:
     return Refresh(days, undated)
 
 
-def _day_in(transactions: DataFrame) -> Column:
-    """The partition column where the rows come with it, so that a filter skips whole days."""
-    return F.col("day") if "day" in transactions.columns else day_of("transaction_dt")
+def _metrics_between(
+    transactions: DataFrame,
+    rates: DataFrame,
+    first_day: date,
+    last_day: date,
+    base_codes: BaseCodes | None,
+) -> DataFrame:
+    """The mart rows of a range of days, from a single pass.
+
+    With the base codes given, and the partition column ``day`` among the rows, other days are not
+    read at all. Otherwise the same pass also finds the base codes in all history.
+    """
+    day = F.col("day") if "day" in transactions.columns else day_of("transaction_dt")
+    if base_codes is not None:
+        transactions = transactions.where(day.between(first_day, last_day))
+    activity = daily_activity(transactions, days=(first_day, last_day))
+    return price_activity(activity, rates, base_codes)
 
 
 def refresh_all(mart: DayTable, transactions: DataFrame, rates: DataFrame) -> Refresh:
@@ -70,16 +84,11 @@ def refresh_all_per_quote(mart: DayTable, transactions: DataFrame, rates: DataFr
 def refresh_from_last_day(
     mart: DayTable, transactions: DataFrame, rates: DataFrame, base_codes: BaseCodes | None = None
 ) -> set[Day]:
-    """Recompute the mart's last day, which may have been incomplete, and all later days.
-
-    Unless given, the base codes are still looked up in all history.
-    """
+    """Recompute the mart's last day, which may have been incomplete, and all later days."""
     mart.finish_interrupted()
-    last_day = mart.read().agg(F.max("date_update")).first()[0]
-    if last_day is not None:
-        base_codes = find_base_codes(transactions) if base_codes is None else base_codes
-        transactions = transactions.where(_day_in(transactions) >= last_day)
-    return mart.upsert(daily_metrics(transactions, rates, base_codes), MART_KEYS)
+    last_day = mart.read().agg(F.max("date_update")).first()[0] or date.min
+    metrics = _metrics_between(transactions, rates, last_day, date.max, base_codes)
+    return mart.upsert(metrics, MART_KEYS)
 
 
 def rebuild_range(
@@ -92,44 +101,39 @@ def rebuild_range(
 ) -> None:
     """Make an inclusive range of days equal to staging, removing rows that have no source."""
     mart.finish_interrupted()
-    if base_codes is None:
-        base_codes = find_base_codes(transactions)
-    inside = transactions.where(_day_in(transactions).between(first_day, last_day))
     stored = [day for day in mart.days() if first_day <= day <= last_day]
-    mart.replace_days(daily_metrics(inside, rates, base_codes), stored)
+    metrics = _metrics_between(transactions, rates, first_day, last_day, base_codes)
+    mart.replace_days(metrics, stored)
 
 
 class StagingChanges:
     """What staging has gained since `refresh_changed_days` last finished.
 
     ``days`` are the days with new transactions or rates, and ``base_codes`` those of all history;
-    only the new partitions are read to find them. Both are None when everything must be read:
+    only the new loads are listed and read to find them. Both are None when everything must be read:
     before the first refresh, and when a new base code changes the worth of every day.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._note = warehouse.mart.location / "_refreshed.json"
-        self._staged = {
-            f"{dataset}/{partition.day}/{partition.load}": (dataset, partition)
-            for dataset, table in warehouse.staging.items()
-            for partition in table.partitions()
-        }
         self.days: set[Day] | None = None
         self.base_codes: list[str] | None = None
 
-        last = self._note.read_json()
-        if last is None or last["base_codes"] is None:
+        last = self._note.read_json() or {}
+        seen = {dataset: Version(*pair) for dataset, pair in last.get("versions", {}).items()}
+        self._versions, new = {}, {}
+        for dataset, table in warehouse.staging.items():
+            self._versions[dataset], new[dataset] = table.changes_since(seen.get(dataset))
+        if None in new.values() or last["base_codes"] is None:
             return
-        new = [self._staged[name] for name in self._staged.keys() - last["partitions"]]
-        arrived = [partition for dataset, partition in new if dataset == "transactions"]
-        codes = find_base_codes(warehouse.transactions.read_partitions(arrived))
+        codes = find_base_codes(warehouse.transactions.read_partitions(new["transactions"]))
         if isinstance(codes, list) and set(codes) <= set(last["base_codes"]):
-            self.days = {partition.day for _, partition in new}
+            self.days = {partition.day for partitions in new.values() for partition in partitions}
             self.base_codes = last["base_codes"]
 
     def mark_refreshed(self, base_codes: BaseCodes) -> None:
         listed = base_codes if isinstance(base_codes, list) else None
-        self._note.write_json({"partitions": sorted(self._staged), "base_codes": listed})
+        self._note.write_json({"versions": self._versions, "base_codes": listed})
 
 
 def refresh_changed_days(warehouse: Warehouse) -> Refresh:
@@ -138,6 +142,8 @@ def refresh_changed_days(warehouse: Warehouse) -> Refresh:
     Distinct counts cannot be added up, so such a day is recomputed whole. Progress is noted last:
     after a stop the same days are simply done again.
     """
+    for table in warehouse.staging.values():
+        table.finish_interrupted()
     changes = StagingChanges(warehouse)
     if changes.days == set():
         return Refresh(set(), 0)
@@ -177,6 +183,13 @@ def stored_mart(snapshot: Snapshot) -> DayTable:
     return mart
 
 
+def _prunable(snapshot: Snapshot) -> tuple[DataFrame, BaseCodes | None]:
+    """The transactions and, if the snapshot is a warehouse, their ``day`` and stored base codes."""
+    if (warehouse := snapshot.warehouse) is None:
+        return snapshot.transactions, None
+    return warehouse.transactions.read_stored(), StagingChanges(warehouse).base_codes
+
+
 @job
 def refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the metrics over all history, upsert them and return the whole mart."""
@@ -199,8 +212,8 @@ def refresh_mart_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute only the mart's last day and later ones, and return the whole mart."""
     snapshot = Snapshot(spark, data_dir)
-    mart = stored_mart(snapshot)
-    refresh_from_last_day(mart, snapshot.transactions, snapshot.rates)
+    mart, (transactions, base_codes) = stored_mart(snapshot), _prunable(snapshot)
+    refresh_from_last_day(mart, transactions, snapshot.rates, base_codes)
     return mart.read()
 
 
@@ -213,8 +226,8 @@ def rebuild_mart_range(
 ) -> DataFrame:
     """Backfill a range of mart days from staging and return the whole mart."""
     snapshot = Snapshot(spark, data_dir)
-    mart = stored_mart(snapshot)
-    rebuild_range(mart, snapshot.transactions, snapshot.rates, first_day, last_day)
+    mart, (transactions, base_codes) = stored_mart(snapshot), _prunable(snapshot)
+    rebuild_range(mart, transactions, snapshot.rates, first_day, last_day, base_codes)
     return mart.read()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,20 +39,28 @@ def mart_keys() -> list[Column]:
 
 
 def daily_activity(
-    transactions: DataFrame, base_country: str = BASE_COUNTRY, approximate: bool = False
+    transactions: DataFrame,
+    base_country: str = BASE_COUNTRY,
+    approximate: bool = False,
+    days: tuple[date, date] | None = None,
 ) -> DataFrame:
     """The part of the metrics that needs no rates: ``amount``, ``row_count`` and ``senders``.
 
     The exact count shuffles each sender once per day, currency and task, keyed by sender too, so
     neither a busy currency nor a busy sender makes a large partition. The ``approximate`` count
-    shuffles only a sketch per day and currency.
+    shuffles only a sketch per day and currency. Rows outside an inclusive range of ``days`` still
+    show the base codes, but are summed up like undated ones and without their senders.
     """
+    rows = valid_rows(transactions)
+    if days is not None:
+        inside = F.col("day").between(*days)
+        rows = rows.withColumns({name: F.when(inside, F.col(name)) for name in ("day", "sender")})
     senders = F.count_distinct("sender")
     if approximate:
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg("sender", _SENDER_SKETCH_BITS))
         senders = F.least(estimate, F.count("*"))
     return summarize_days(
-        valid_rows(transactions),
+        rows,
         base_country=base_country,
         amount=sum_money(F.col("amount")),
         row_count=F.count("*"),

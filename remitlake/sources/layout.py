@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from remitlake.operators.frames import broadcast_if_small
+from remitlake.functions.times import day_of, time_literal
+from remitlake.operators.frames import broadcast_if_small, named
+from remitlake.operators.skew import rebalance
+from remitlake.schemas import DATE
+from remitlake.session import session_defaults
 from remitlake.sources.filesystem import Location
-from remitlake.sources.tables import MAX_ROWS_PER_FILE
+from remitlake.sources.tables import KEEP_WRITERS_APART, MAX_ROWS_PER_FILE, open_partitions
 
 SEGMENTS = 16
 
@@ -25,10 +30,12 @@ def write_segmented(
 ) -> None:
     """Replace a bucketed catalog table, so that joins and grouping on the keys need no shuffle.
 
-    Nor does the write: every task adds one sorted file to each segment, whatever the skew.
+    A small segment is one sorted file and a large one several, however the rows were divided.
     """
     folder.require_replaceable()
-    writer = rows.write.format("parquet").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    gathered = rebalance(rows.withColumn("_segment", segment_of(keys, segments)), ["_segment"])
+    writer = gathered.drop("_segment").write.format("parquet")
+    writer = writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
     bucketed = writer.bucketBy(segments, *keys).sortBy(*keys)
     bucketed.saveAsTable(table, mode="overwrite", path=folder.absolute_uri())
 
@@ -46,42 +53,60 @@ def write_clustered(
     columns: Sequence[str],
     order_by: Sequence[str],
     distribute_by: Sequence[str],
+    time_column: str | None = None,
     segments: int = SEGMENTS,
 ) -> None:
     """Replace a copy in which each segment is one sorted run, continued from file to file.
 
-    Rows are divided by range, so a segment is written by many tasks and its files do not overlap:
-    a read by the sort key skips most of them.
+    Rows are divided by range, so a segment is written by many tasks and its files do not overlap.
+    With a ``time_column``, which must lead the order, each day has folders of its own, and
+    `read_time_range` opens no others.
     """
+    if time_column not in (None, order_by[0]):
+        raise ValueError(f"a copy that is divided by {time_column} must be sorted by it first")
     folder.require_replaceable()
-    order = ["segment", *order_by]
-    (
-        rows.select(*columns, segment_of(distribute_by, segments).alias("segment"))
+    folders = {"day": day_of(time_column)} if time_column else {}
+    folders["segment"] = segment_of(distribute_by, segments)
+    writer = (
+        rows.select(*columns, *named(folders))
         # Rows that tie may be stored in any order, which lets a hot key span several ranges.
         .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*folders, *order_by, "_origin")
         .drop("_origin")
-        .sortWithinPartitions(*order)
-        .write.partitionBy("segment")
+        .sortWithinPartitions(*folders, *order_by)
+        .write.partitionBy(*folders)
         .options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        .parquet(folder.uri, "overwrite")
     )
+    with session_defaults(rows.sparkSession, KEEP_WRITERS_APART):
+        writer.parquet(folder.uri, "overwrite")
 
 
 def read_clustered(folder: Location, schema: StructType) -> DataFrame:
     """A clustered copy with each row's ``segment`` and its stored place there, ``ordinal``."""
-    stored = StructType([*schema.fields, StructField("segment", IntegerType())])
-    rows = folder.spark.read.schema(stored).parquet(folder.uri)
-    rows = rows.select("*", "_metadata.file_name", "_metadata.row_index")
-
-    task = F.regexp_extract("file_name", r"\Apart-([0-9]+)", 1).cast("int")
-    file_of_task = F.regexp_extract("file_name", r"\.c([0-9]+)\.", 1).cast("int")
-    in_file_order = Window.partitionBy("segment").orderBy(task, file_of_task)
+    rows = _open_copy(folder, schema).select("*", "_metadata.file_path", "_metadata.row_index")
+    task = F.regexp_extract("file_path", r"/part-([0-9]+)[^/]*\z", 1).cast("int")
+    file_of_task = F.regexp_extract("file_path", r"\.c([0-9]+)\.[^/]*\z", 1).cast("int")
+    in_file_order = Window.partitionBy("segment").orderBy("day", task, file_of_task)
     files = (
-        rows.groupBy("segment", "file_name")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_before", F.sum("_rows").over(in_file_order) - F.col("_rows"))
+        rows.groupBy("segment", "day", "file_path")
+        .count()
+        .select("file_path", (F.sum("count").over(in_file_order) - F.col("count")).alias("_before"))
     )
-    return rows.join(broadcast_if_small(files), ["segment", "file_name"]).select(
-        *stored.names, (F.col("_before") + F.col("row_index") + 1).alias("ordinal")
+    return rows.join(broadcast_if_small(files), "file_path").select(
+        *schema.names, "segment", (F.col("_before") + F.col("row_index") + 1).alias("ordinal")
     )
+
+
+def read_time_range(
+    folder: Location, schema: StructType, time_column: str, start: datetime, end: datetime
+) -> DataFrame:
+    """The rows from ``start`` to just before ``end`` of a copy written with this time column."""
+    last_day, time = (end - timedelta(microseconds=1)).date(), F.col(time_column)
+    days = _open_copy(folder, schema).where(F.col("day").between(start.date(), last_day))
+    inside = (time >= time_literal(start)) & (time < time_literal(end))
+    return days.where(inside).select(*schema.names)
+
+
+def _open_copy(folder: Location, schema: StructType) -> DataFrame:
+    partitions = [StructField("day", DATE), StructField("segment", IntegerType())]
+    return open_partitions(folder, StructType([*schema.fields, *partitions]), [folder])

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from remitlake.schemas import LINES, MESSAGES, TRANSACTIONS
+from remitlake.schemas import CURRENCIES, GLOBAL_METRICS, LINES, MESSAGES, TRANSACTIONS
 from remitlake.sources.filesystem import Location
 from remitlake.sources.streams import replay
-from remitlake.sources.tables import DayTable, LoadTable
 from remitlake.sources.warehouse import Warehouse
 
 _LINE_TABLES = {"rates": "rate_lines", "transactions": "transaction_lines"}
@@ -32,28 +31,32 @@ class Snapshot:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._location(table).uri)
 
-    def _read_either(self, table: str, live: LoadTable | DayTable) -> DataFrame:
-        is_warehouse = (self._warehouse.root / "staging").exists()
-        return live.read() if is_warehouse else self._read(table, live.schema)
-
     @property
-    def _warehouse(self) -> Warehouse:
-        return Warehouse(Location(self.spark, str(self.folder)))
+    def warehouse(self) -> Warehouse | None:
+        """The warehouse whose root the folder is, if it is one."""
+        root = Location(self.spark, str(self.folder))
+        return Warehouse(root) if (root / "staging").exists() else None
 
     @property
     def transactions(self) -> DataFrame:
         """Staged status reports of operations."""
-        return self._read_either("stg_transactions", self._warehouse.transactions)
+        if live := self.warehouse:
+            return live.transactions.read()
+        return self._read("stg_transactions", TRANSACTIONS.schema)
 
     @property
     def rates(self) -> DataFrame:
         """Staged quotes of directed currency pairs."""
-        return self._read_either("stg_currencies", self._warehouse.rates)
+        if live := self.warehouse:
+            return live.rates.read()
+        return self._read("stg_currencies", CURRENCIES.schema)
 
     @property
     def mart(self) -> DataFrame:
         """The mart as it stood when the snapshot was taken."""
-        return self._read_either("mart_prior", self._warehouse.mart)
+        if live := self.warehouse:
+            return live.mart.read()
+        return self._read("mart_prior", GLOBAL_METRICS.schema)
 
     @property
     def messages(self) -> DataFrame:

@@ -6,7 +6,9 @@ partition overwrite. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -18,14 +20,19 @@ from remitlake.functions.times import day_of
 from remitlake.operators.frames import empty_frame
 from remitlake.operators.merge import upsert_rows
 from remitlake.operators.skew import rebalance
-from remitlake.schemas import DATE, TEXT
+from remitlake.schemas import COUNT, DATE, TEXT
 from remitlake.session import session_defaults
 from remitlake.sources.filesystem import Location, OwnedFolder
 from remitlake.sources.scratch import materialize
 
 MAX_ROWS_PER_FILE = 2_000_000
+# Opening a file costs the same however few its rows, so tiny tasks are not merged.
+KEEP_WRITERS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 LOAD = "load_id"
+COPIES = "copies"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REMEMBERED_LOADS = 1_000
+_PARALLEL_DAYS = 8
 
 Day = date | None
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -42,6 +49,19 @@ def write_table(rows: DataFrame, location: Location) -> DataFrame:
     return location.spark.read.schema(rows.schema).parquet(location.uri)
 
 
+def open_partitions(table: Location, schema: StructType, folders: Sequence[Location]) -> DataFrame:
+    """The rows in some folders of a partitioned table, with the partition columns of its schema."""
+    spark = table.spark
+    if not folders:
+        return empty_frame(spark, schema)
+    # Spark would otherwise start one listing task per folder.
+    tasks = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    reader = spark.read.schema(schema).option("basePath", table.uri)
+    with session_defaults(spark, listing):
+        return reader.parquet(*[folder.uri for folder in folders])
+
+
 def distinct_days(rows: DataFrame, time: Column | str) -> set[Day]:
     """The days on which rows fall; the calendar bounds their number."""
     return {row[0] for row in rows.select(day_of(time)).distinct().collect()}
@@ -65,6 +85,10 @@ class _PartitionedTable:
 
     A date column is itself the partition column. A timestamp gets a derived column, ``day``.
     A table that has never been written reads as empty.
+
+    Spark replaces a partition by deleting it and then moving the new one in, so a stop between the
+    two would lose it. Rows that replace stored ones are therefore saved to a journal first, and
+    whoever writes next finishes an interrupted change from there.
     """
 
     _inner_partitions: tuple[str, ...] = ()
@@ -112,34 +136,50 @@ class _PartitionedTable:
         writer = empty_frame(self.spark, self.stored_schema).write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "static").parquet(self.location.uri, "overwrite")
 
+    def finish_interrupted(self) -> None:
+        """Complete any change that a stop cut short. Call before reading in order to write."""
+        for seal in self.location.glob("_journal/*/sealed.json"):
+            finished = seal.parent / "finished.json"
+            if not finished.exists() and seal.read_json() is not None:
+                self._publish(seal.parent)
+                finished.write_json({})
+
+    def _commit(self, journal: OwnedFolder, seal: dict) -> None:
+        (journal.location / "sealed.json").write_json(seal)
+        self._publish(journal.location)
+        (journal.location / "finished.json").write_json({})
+        journal.remove()
+
+    def _publish(self, journal: Location) -> None:
+        """Bring the table in line with a sealed journal. Doing so twice changes nothing."""
+        raise NotImplementedError
+
     def _day_folder(self, day: Day) -> Location:
         return self.location / f"{self._day}={_day_text(day)}"
 
     def _open(self, folders: Sequence[Location]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.stored_schema)
-        # Spark would otherwise start one listing task per folder.
-        tasks = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.location.uri)
-        with session_defaults(self.spark, listing):
-            return reader.parquet(*[folder.uri for folder in folders])
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        return open_partitions(self.location, self.stored_schema, folders)
+
+    def _overwrite_partitions(
+        self, rows: DataFrame, day_sizes: Mapping[date, int] | None = None
+    ) -> None:
         """Replace the partitions in which rows fall, giving a small one a single file."""
         if self.time_column:
             rows = rows.withColumn(self._day, day_of(self.time_column))
+        self._write(rows.select(*self.stored_schema.names), self.location, day_sizes)
+
+    def _write(
+        self, rows: DataFrame, folder: Location, day_sizes: Mapping[date, int] | None = None
+    ) -> None:
         writer = (
-            rebalance(rows.select(*self.stored_schema.names), self.partition_by)
+            rebalance(rows, self.partition_by, day_sizes if self.time_column else {})
             .sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self._sort_by]))
             .write.partitionBy(*self.partition_by)
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", self._max_rows_per_file)
         )
-        # Opening a file costs the same however few its rows, so tiny tasks are not merged.
-        keep_parallel = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-        with session_defaults(rows.sparkSession, keep_parallel):
-            writer.parquet(self.location.uri, "overwrite")
+        with session_defaults(rows.sparkSession, KEEP_WRITERS_APART):
+            writer.parquet(folder.uri, "overwrite")
 
 
 class LoadPartition(NamedTuple):
@@ -149,6 +189,13 @@ class LoadPartition(NamedTuple):
     load: str
 
 
+class Version(NamedTuple):
+    """How far a table's writes have come. Numbers compare only within one ``history``."""
+
+    history: str | None
+    number: int
+
+
 class LoadTable(_PartitionedTable):
     """An append-only table in which every load has partitions of its own.
 
@@ -157,9 +204,44 @@ class LoadTable(_PartitionedTable):
 
     _inner_partitions = (LOAD,)
 
-    def append(self, rows: DataFrame, load: str | Column) -> None:
-        """Add rows under a load id, or under several if the id is a column. No rows, no files."""
-        self._overwrite_partitions(rows.withColumn(LOAD, F.lit(load).cast(TEXT)))
+    def append(
+        self,
+        rows: DataFrame,
+        load: str | Column,
+        day_sizes: Mapping[date, int] | None = None,
+        ids: Collection[str] = ("*",),
+    ) -> None:
+        """Add rows under a load id, or under several if the id is a column. No rows, no files.
+
+        The approximate ``day_sizes`` of the large days spare a sampling pass. The ``ids`` that a
+        column holds spare readers of `changes_since` from taking every load for changed.
+        """
+        self.finish_interrupted()
+        ids = [load] if isinstance(load, str) else ids
+        # Noted before, in case of a stop, and after, in case someone has looked in between.
+        self._note(ids)
+        self._overwrite_partitions(rows.withColumn(LOAD, F.lit(load).cast(TEXT)), day_sizes)
+        self._note(ids)
+
+    def changes_since(self, seen: Version | None) -> tuple[Version, set[LoadPartition] | None]:
+        """The current version, and the partitions written after an earlier one.
+
+        Only those loads are listed. The partitions are None if the table's note of its latest loads
+        does not reach back that far, in which case anything may have changed.
+        """
+        note = self._latest_loads.read_json() or {"history": None, "number": 0, "loads": {}}
+        now, loads = Version(note["history"], note["number"]), note["loads"]
+        if seen is None or seen.history != now.history:
+            return now, None
+        changed = [load for load, number in loads.items() if number > seen.number]
+        if len(changed) == _REMEMBERED_LOADS:
+            return now, None
+        return now, {partition for load in changed for partition in self.partitions(load=load)}
+
+    def loads(self) -> set[str]:
+        """The ids of all loads that have rows."""
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        return {_partition_value(folder) for folder in self.location.glob(pattern)}
 
     def partitions(
         self, days: Collection[Day] | None = None, load: str = "*"
@@ -179,33 +261,84 @@ class LoadTable(_PartitionedTable):
 
     def latest_time(self, ignoring: Collection[str] = ()) -> datetime | None:
         """The latest time outside the ignored loads, found by reading a single day."""
+        self.finish_interrupted()
         for day in sorted(self.days() - {None}, reverse=True):
             if counted := [p for p in self.partitions([day]) if p.load not in ignoring]:
                 return self.read_partitions(counted).agg(F.max(self.time_column)).first()[0]
         return None
 
+    def read_counted(self, days: Collection[Day] | None = None) -> DataFrame:
+        """`read_stored`, with the number of loaded ``copies`` that each row stands for."""
+        schema = StructType([*self.schema.fields, StructField(COPIES, COUNT)])
+        counted = LoadTable(self.location, schema, self.time_column).read_stored(days)
+        return counted.fillna({COPIES: 1})
 
-class DayTable(_PartitionedTable):
-    """A table that is changed by rewriting whole days.
+    def compact(
+        self,
+        days: Collection[Day] | None = None,
+        keep: Collection[str] = (),
+        drop_repeats: bool = False,
+    ) -> None:
+        """Merge the loads of some days, or of all, into one load with few files.
 
-    Spark replaces a partition by deleting it and then moving the new one in, so a stop between
-    the two would lose the day. New contents are therefore saved to a journal first, and whoever
-    writes next finishes an interrupted change from there.
-    """
+        With ``drop_repeats``, equal rows become one, and `read_counted` tells how many they were.
+        A merged load can no longer overwrite itself, so ``keep`` those that may be written again.
+        """
+        self.finish_interrupted()
+        merged = f"compacted-{uuid.uuid4().hex}"
+        is_kept = F.col(LOAD).isin(list(keep))
+        stored = self.read_counted(days)
+        rows = stored.where(~is_kept).withColumn(LOAD, F.lit(merged))
+        if drop_repeats:
+            rows = rows.groupBy(*self.stored_schema.names).agg(F.sum(COPIES).alias(COPIES))
+        journal = OwnedFolder(self.location / "_journal", "change")
+        self._write(rows.unionByName(stored.where(is_kept)), journal.location / "rows", {})
+        self._commit(journal, {"load": merged})
+
+    def _publish(self, journal: Location) -> None:
+        """Spark overwrites all loads of a day only if that day's folder is the whole target."""
+        seal = (journal / "sealed.json").read_json()
+        fields = [field for field in self.stored_schema if field.name != self._day]
+        schema = StructType([*fields, StructField(COPIES, COUNT)])
+
+        def replace(day: Location) -> None:
+            (
+                self.spark.read.schema(schema)
+                .parquet(day.uri)
+                .sortWithinPartitions(LOAD, *(name for name in self._sort_by if name != self._day))
+                .write.partitionBy(LOAD)
+                .option("partitionOverwriteMode", "static")
+                .option("maxRecordsPerFile", self._max_rows_per_file)
+                .parquet((self.location / day.name).uri, "overwrite")
+            )
+
+        with ThreadPoolExecutor(_PARALLEL_DAYS) as pool:
+            list(pool.map(replace, journal.glob(f"rows/{self._day}=*")))
+        self._note([seal["load"]])
+
+    @property
+    def _latest_loads(self) -> Location:
+        return self.location / "_loads.json"
+
+    def _note(self, ids: Collection[str]) -> None:
+        """Advance the version. A note that is missing or was cut off starts a new history."""
+        if not self.time_column:
+            return
+        note = self._latest_loads.read_json() or {"history": uuid.uuid4().hex, "number": 0}
+        number = note["number"] + 1
+        loads = note.get("loads", {}) | dict.fromkeys(ids, number)
+        latest = sorted(loads.items(), key=lambda load: load[1])[-_REMEMBERED_LOADS:]
+        self._latest_loads.write_json(note | {"number": number, "loads": dict(latest)})
+
+
+class DayTable(_PartitionedTable):
+    """A table that is changed by rewriting whole days, through its journal."""
 
     def has_applied(self, change: str) -> bool:
         """Whether `replace_days` has been through with this change id."""
         self.finish_interrupted()
         return (self.location / "_applied" / change).exists()
 
-    def finish_interrupted(self) -> None:
-        """Complete any change that a stop cut short. Call before reading in order to write."""
-        for seal in self.location.glob("_journal/*/sealed.json"):
-            finished = seal.parent / "finished.json"
-            if not finished.exists() and seal.read_json() is not None:
-                self._publish(seal.parent)
-                finished.write_json({})
-
     def fill(self, rows: DataFrame) -> None:
         """Write the first rows of an empty table, which has nothing to lose."""
         if self.days():
@@ -230,10 +363,7 @@ class DayTable(_PartitionedTable):
 
         stored = {_day_text(day) for day in self.days().intersection(days)}
         emptied = sorted(stored.difference(written.get["days"].split()))
-        (journal.location / "sealed.json").write_json({"emptied": emptied, "change": change})
-        self._publish(journal.location)
-        (journal.location / "finished.json").write_json({})
-        journal.remove()
+        self._commit(journal, {"emptied": emptied, "change": change})
 
     def upsert(
         self, source: DataFrame, keys: Sequence[str], merge: Merge = upsert_rows
