@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.jobs import all_jobs
-from remitlake.plans.ingest import load_folder, run_daily
+from remitlake.plans.ingest import run_daily, run_daily_on_bucket
 from remitlake.plans.mart import (
     StagingChanges,
     rebuild_range,
@@ -20,11 +20,13 @@ from remitlake.plans.mart import (
     refresh_changed_days,
     refresh_from_last_day,
 )
-from remitlake.plans.upkeep import recover_late_rows
+from remitlake.plans.transfer import append_to_database
+from remitlake.plans.upkeep import compact, recover_late_rows
 from remitlake.schemas import DATASETS
 from remitlake.session import build_session
 from remitlake.sources.filesystem import Location
-from remitlake.sources.landing import Landing
+from remitlake.sources.jdbc import Database
+from remitlake.sources.landing import Bucket, Landing
 from remitlake.sources.streams import read_topic
 from remitlake.sources.warehouse import Warehouse
 from remitlake.streaming.ingest import stage_files, stage_messages
@@ -66,9 +68,12 @@ def recreate(args: argparse.Namespace) -> None:
 
 
 def daily(args: argparse.Namespace) -> None:
-    """Load all new deliveries, then refresh the days of the mart that they touch."""
+    """Load all new and rewritten files, then refresh the days of the mart that they touch."""
     warehouse = Warehouse(_location(args.warehouse))
-    load_log = run_daily(warehouse, Landing(_location(args.landing)))
+    if args.bucket:
+        load_log = run_daily_on_bucket(warehouse, Bucket(_location(args.bucket), args.rate_files))
+    else:
+        load_log = run_daily(warehouse, Landing(_location(args.landing)))
     if args.catalog:
         warehouse.update_catalog(args.catalog)
     totals = [F.sum(name).alias(name) for name in ("lines_read", "rejected", "skipped", "appended")]
@@ -76,10 +81,23 @@ def daily(args: argparse.Namespace) -> None:
     by_delivery.orderBy(F.desc("delivery_date"), "dataset").show()
 
 
-def load(args: argparse.Namespace) -> None:
-    """Load the files of any folder that match a pattern, as one dataset's delivery of a date."""
+def append(args: argparse.Namespace) -> None:
+    """Append the delivered rows that are newer than a table of an SQL database holds."""
+    warehouse, landing = Warehouse(_location(args.warehouse)), Landing(_location(args.landing))
+    target = warehouse.target(args.dataset, DATASETS[args.dataset], args.columns, "database")
+    deliveries = [day for day in landing.deliveries(args.dataset) if day >= args.since]
+    database = Database.from_session(warehouse.spark)
+    append_to_database(database, args.table, target, landing, deliveries)
+
+
+def compact_tables(args: argparse.Namespace) -> None:
+    """Merge the loads of both staging tables into few files per day."""
     warehouse = Warehouse(_location(args.warehouse))
-    load_folder(warehouse, args.dataset, _location(args.folder), args.pattern, args.date)
+    for target in warehouse.targets.values():
+        days = args.since and [day for day in target.table.days() if day and day >= args.since]
+        compact(target, days, args.drop_repeats)
+    if args.catalog:
+        warehouse.update_catalog(args.catalog)
 
 
 def refresh(args: argparse.Namespace) -> None:
@@ -144,15 +162,24 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("recreate", recreate, "warehouse")
     options.add_argument("--catalog", default="remitlake", help="prefix of the two databases")
 
-    options = command("daily", daily, "warehouse", "landing")
-    options.add_argument(
-        "--catalog", help="prefix of the two databases in which to show the tables"
-    )
+    catalog_help = "prefix of the two databases in which to show the tables"
+    options = command("daily", daily, "warehouse")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", metavar="URI", help="files under <dataset>/<yyyy-MM-dd>/")
+    source.add_argument("--bucket", metavar="URI", help="one folder of files rewritten in place")
+    options.add_argument("--rate-files", nargs="+", default=["currencies_history.csv"])
+    options.add_argument("--catalog", help=catalog_help)
 
-    options = command("load", load, "warehouse", "folder")
+    options = command("append", append, "warehouse", "landing")
     options.add_argument("dataset", choices=DATASETS)
-    options.add_argument("--pattern", required=True, help="glob on file names")
-    options.add_argument("--date", type=date.fromisoformat, default=date.today())
+    options.add_argument("table", metavar="[schema.]table")
+    options.add_argument("--columns", nargs="+", help="the columns that a line's fields bind to")
+    options.add_argument("--since", type=date.fromisoformat, default=date.min)
+
+    options = command("compact", compact_tables, "warehouse")
+    options.add_argument("--since", type=date.fromisoformat, help="first day to compact")
+    options.add_argument("--drop-repeats", action="store_true", help="keep one of equal rows")
+    options.add_argument("--catalog", help=catalog_help)
 
     options = command("refresh", refresh, "warehouse")
     modes = ["changed", "from-last-day", *_FULL_REFRESHES]

@@ -6,15 +6,13 @@ Quantifiers are possessive, so a field of any length is matched in one pass with
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from remitlake.schemas import COUNT, NUMBER, TIME
 
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _TIME = (
@@ -33,19 +31,22 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, "\\A\ufeff", "")
 
 
-def split_record(line: Column) -> Column:
-    """The comma-separated fields of a line, still in their quotes; null if a quote is broken."""
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+def split_record(line: Column, delimiter: str = ",", quote: str = '"') -> Column:
+    """The fields of a line, still in their quotes; null if a quote is broken."""
+    apart, mark = re.escape(delimiter), re.escape(quote)
+    field = f"(?:{mark}[^{mark}]*+(?:{mark}{mark}[^{mark}]*+)*+{mark}|(?!{mark})[^{apart}]*+)"
+    fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"({field}){apart}"))
+    return F.when(~line.contains(quote), F.split(line, apart)).when(
+        line.rlike(rf"\A{field}(?:{apart}{field})*+\z"), fields
     )
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: Column, quote: str = '"') -> Column:
     """The text of one field from `split_record`, untrimmed; null if it is empty."""
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        F.when(field.isin("", quote * 2), None)
+        .when(field.startswith(quote), F.replace(inside, F.lit(quote * 2), F.lit(quote)))
         .otherwise(field)
     )
 

@@ -40,7 +40,10 @@ def equivalent_sql(function: Job) -> str | None:
     """
     package = function.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{function.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_relations(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def with_relations(statement: str) -> str:
+    """A statement that uses the relations of ``relations.sql``, made whole."""
     relations = (resources.files(remitlake) / "relations.sql").read_text(encoding="utf-8")
-    return f"{relations}\nSELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{relations}\nSELECT * FROM (\n{statement})"

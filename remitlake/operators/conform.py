@@ -1,22 +1,29 @@
 """Checking delivered lines and messages against a table's declaration.
 
-Both checks keep every input row and add the table's typed columns and a ``reason``, which is null
+The checks keep every input row and add the table's typed columns and a ``reason``, which is null
 for an accepted row and otherwise names the first rule that the row breaks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.functions.text import is_blank, parse_number, parse_time, split_record, unquote
+from remitlake.functions.text import (
+    is_blank,
+    parse_number,
+    parse_time,
+    parse_whole,
+    split_record,
+    unquote,
+)
 from remitlake.operators.frames import any_of, named, with_computed_once
-from remitlake.schemas import NUMBER, TEXT, TIME, TableSpec
+from remitlake.schemas import COUNT, NUMBER, TEXT, TIME, Field, TableSpec
 
 BLANK = "blank"
-_PARSERS = {TEXT: lambda text: text, NUMBER: parse_number, TIME: parse_time}
+_PARSERS = {TEXT: lambda text: text, NUMBER: parse_number, COUNT: parse_whole, TIME: parse_time}
 
 
 def is_too_wide(spec: TableSpec) -> Column:
@@ -39,23 +46,41 @@ def is_rejected_line() -> Column:
     return is_data_line() & F.col("reason").isNotNull()
 
 
-def check_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Parse ``line_text`` as comma-separated fields in table order.
+def check_lines(
+    lines: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """`check_records` for an incremental load of comma-separated ``line_text``.
 
-    The reasons are ``blank``, ``field_count``, ``missing_value``, ``too_long``, ``bad_number`` and
-    ``bad_time``. Accepted lines lose their ``line_text``, which the typed columns replace.
+    The time is demanded even where the table allows null, since such a load goes by it.
     """
-    line, record = F.col("line_text"), F.col("_record")
-    texts = {f.name: unquote(F.get(record, index)) for index, f in enumerate(spec.fields)}
-    split = with_computed_once(lines, _record=split_record(line))
+    return check_records(lines, spec.requiring_time(), columns)
+
+
+def check_records(
+    lines: DataFrame,
+    spec: TableSpec,
+    columns: Sequence[str] | None = None,
+    delimiter: str = ",",
+    quote: str = '"',
+) -> DataFrame:
+    """Split each ``line_text`` into fields, and bind them by position to ``columns``, or to all.
+
+    Columns that are not listed are null. The reasons are ``blank``, ``field_count``,
+    ``missing_value``, ``too_long``, ``bad_number`` and ``bad_time``. Accepted lines lose their
+    ``line_text``, which the typed columns replace.
+    """
+    line, record, listed = F.col("line_text"), F.col("_record"), spec.column_list(columns)
+    if taken := {*lines.columns, "reason"}.intersection(spec.columns):
+        raise ValueError(f"the loaders keep the column names {sorted(taken)} for themselves")
+    texts = dict.fromkeys(spec.columns, F.lit(None).cast(TEXT))
+    texts |= {name: unquote(F.get(record, index), quote) for index, name in enumerate(listed)}
+    split = with_computed_once(lines, _record=split_record(line, delimiter, quote))
     unquoted = with_computed_once(split, _texts=F.struct(*named(texts)))
     given = {name: F.col("_texts")[name] for name in texts}
-    typed = with_computed_once(
-        unquoted, **{f.name: _PARSERS[f.dtype](given[f.name]) for f in spec.fields}
-    )
+    typed = with_computed_once(unquoted, **{f.name: _parse(f, given[f.name]) for f in spec.fields})
     reason = (
         F.when(is_blank(line), BLANK)
-        .when(~F.array_size(record).eqNullSafe(len(spec.fields)), "field_count")
+        .when(~F.array_size(record).eqNullSafe(len(listed)), "field_count")
         .otherwise(_broken_rule(spec, given))
     )
     return (
@@ -91,8 +116,9 @@ def check_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
             given[field.name], text = member.cast(TEXT), F.to_json(member)
         else:
             given[field.name], text = F.when(member != "", member), member
-        typed[field.name] = _PARSERS[field.dtype](text)
-    reason = F.when(members.isNull(), "not_an_object").otherwise(_broken_rule(spec, given))
+        typed[field.name] = _parse(field, text)
+    broken_rule = _broken_rule(spec.requiring_time(), given)
+    reason = F.when(members.isNull(), "not_an_object").otherwise(broken_rule)
     return (
         with_computed_once(with_computed_once(opened, **typed), reason=reason)
         .withColumn("msg_value", F.when(F.col("reason").isNotNull(), value))
@@ -100,20 +126,22 @@ def check_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _broken_rule(spec: TableSpec, given: Mapping[str, Column]) -> Column:
-    """The first rule broken, from each field's given text and its typed column.
+def _parse(field: Field, text: Column) -> Column:
+    if field.dtype == NUMBER and not field.finite:
+        return text.try_cast(NUMBER)
+    return _PARSERS[field.dtype](text)
 
-    The time is demanded even where the table allows null, since incremental loads go by it.
-    """
 
-    def unparsed(dtype) -> Column:
-        names = [f.name for f in spec.fields if f.dtype == dtype]
+def _broken_rule(spec: TableSpec, given: Mapping[str, Column]) -> Column:
+    """The first rule broken, from each field's given text and its typed column."""
+
+    def unparsed(*dtypes) -> Column:
+        names = [f.name for f in spec.fields if f.dtype in dtypes]
         return any_of(F.col(name).isNull() & given[name].isNotNull() for name in names)
 
-    demanded = [f.name for f in spec.fields if f.required or f.name == spec.time_column]
     return (
-        F.when(any_of(given[name].isNull() for name in demanded), "missing_value")
+        F.when(any_of(given[f.name].isNull() for f in spec.fields if f.required), "missing_value")
         .when(is_too_wide(spec), "too_long")
-        .when(unparsed(NUMBER), "bad_number")
+        .when(unparsed(NUMBER, COUNT), "bad_number")
         .when(unparsed(TIME), "bad_time")
     )

@@ -6,18 +6,23 @@ strictly later than its *mark*, the latest time staged before it.
 A delivery's rows and rejects go to partitions named after it, and it counts as loaded only once it
 is in the load log, which is written last. A run that stops anywhere is repeated: it finds the same
 marks and overwrites the same partitions.
+
+The log also has each file's size and modification time. If a file is added to a loaded delivery, or
+rewritten, the delivery is read again under its original mark and staging gets what it still lacks.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlake.functions.times import time_literal
+from remitlake.functions.money import or_zero
+from remitlake.functions.times import day_of, time_literal
 from remitlake.jobs import job
 from remitlake.operators.conform import (
     check_lines,
@@ -25,73 +30,82 @@ from remitlake.operators.conform import (
     is_data_line,
     is_rejected_line,
 )
-from remitlake.operators.frames import union_all
+from remitlake.operators.frames import repeat_rows, union_all
 from remitlake.plans.mart import refresh_changed_days
-from remitlake.schemas import DATASETS, FILE_KEYS
-from remitlake.sources.filesystem import Location
-from remitlake.sources.landing import Landing, read_checked_folder
+from remitlake.schemas import DATASETS, FILE_KEYS, PAYMENT_FILE_COLUMNS, PAYMENTS, TEXT, TableSpec
+from remitlake.sources.landing import Bucket, Landing
 from remitlake.sources.scratch import materialize
 from remitlake.sources.snapshot import Snapshot
-from remitlake.sources.tables import LoadTable, distinct_days
-from remitlake.sources.warehouse import OPENING_LOAD, Warehouse
+from remitlake.sources.tables import distinct_days
+from remitlake.sources.warehouse import OPENING_LOAD, Target, Warehouse
 
 log = logging.getLogger(__name__)
 
+RUN_PREFIX = "run-"
+_VERSION_KEYS = [*FILE_KEYS, "file_version"]
 
-def quarantine_lines(
-    warehouse: Warehouse, dataset: str, checked: DataFrame, load: str | Column
-) -> None:
+
+def quarantine_lines(target: Target, checked: DataFrame, load: str | Column) -> None:
     """Keep the rejected lines with their file, number and reason."""
-    rejected = checked.where(is_rejected_line()).withColumn("dataset", F.lit(dataset))
-    warehouse.quarantine[dataset].append(rejected, load)
+    rejected = checked.where(is_rejected_line()).withColumn("dataset", F.lit(target.dataset))
+    target.quarantine.append(rejected, load)
 
 
-def load_new_deliveries(warehouse: Warehouse, landing: Landing, dataset: str) -> list[date]:
-    """Load those deliveries of a dataset that are not yet loaded, and return their dates."""
-    pending = _not_yet_loaded(warehouse, dataset, landing.deliveries(dataset))
-    if pending:
-        load_checked_lines(warehouse, dataset, landing.read_checked(dataset, pending))
-    return pending
+def load_deliveries(target: Target, landing: Landing) -> list[date]:
+    """Load the deliveries that are new or have new or rewritten files, and return their dates."""
 
+    def read(*deliveries: date) -> DataFrame:
+        return landing.read_checked(target.dataset, deliveries, target.spec, target.columns)
 
-def load_folder(
-    warehouse: Warehouse, dataset: str, folder: Location, pattern: str, delivery_date: date
-) -> None:
-    """Load the files that match a glob as the delivery of one date, unless that date is loaded.
+    logged, present = target.load_log.read(), landing.deliveries(target.dataset)
+    marks = dict(logged.groupBy("delivery_date").agg(F.min("mark")).collect())
+    new, amended = [delivery for delivery in present if delivery not in marks], []
+    if new:
+        load_checked_lines(target, read(*new))
+    if loaded := [delivery for delivery in present if delivery in marks]:
+        versions = landing.versions(target.dataset, loaded)
+        changed = materialize(versions.join(logged, _VERSION_KEYS, "left_anti"))
+        amended = sorted(distinct_days(changed, "delivery_date"))
+        for delivery in amended:
+            _amend_delivery(target, read(delivery), changed, delivery, marks[delivery])
+    return sorted(new + amended)
+
+
+def load_bucket(target: Target, bucket: Bucket, today: date) -> str | None:
+    """Load the files that are new or rewritten as one delivery; return its load id, if any.
 
-    For a bucket in which files of both datasets lie side by side and are rewritten in place.
+    The other files have nothing later than the mark, so they are not read. ``today`` only labels
+    the delivery, and any number of runs may share it.
     """
-    if _not_yet_loaded(warehouse, dataset, [delivery_date]):
-        checked = read_checked_folder(folder, pattern, DATASETS[dataset], delivery_date)
-        load_checked_lines(warehouse, dataset, checked)
+    unseen = bucket.versions(target.dataset).join(
+        target.load_log.read(), ["object_key", "file_version"], "left_anti"
+    )
+    if not (keys := [file.object_key for file in unseen.collect()]):
+        return None
+    load = _next_run(target)
+    load_checked_lines(target, bucket.read_checked(target.dataset, keys, today), load)
+    return load
 
 
-def load_checked_lines(warehouse: Warehouse, dataset: str, checked: DataFrame) -> None:
-    """Load the materialized, checked lines of one or more new deliveries.
+def load_checked_lines(target: Target, checked: DataFrame, load: str | None = None) -> None:
+    """Load the materialized, checked lines of new deliveries, each under its date or as ``load``.
 
     A backlog takes the same few passes as a single delivery and gives the same tables as loading
     its deliveries one by one.
     """
-    staging = warehouse.staging[dataset]
-    marks = _marks(staging, checked)
-    if not marks:
+    delivery, time = F.col("delivery_date"), target.spec.time_column
+    latest, day_sizes = _outline(checked, time)
+    if not latest:
         return
-    delivery = F.col("delivery_date")
+    ids = [load] if load else [day.isoformat() for day in sorted(latest)]
+    marks = _running_marks(target.table.latest_time(ignoring=ids), latest)
     mark = F.coalesce(*[F.when(delivery == day, time_literal(at)) for day, at in marks.items()])
-    lines = checked.withColumn("mark", mark)
-    is_new = is_after(staging.time_column, F.col("mark"))
+    is_new = is_accepted_line() & is_after(time, mark)
 
-    quarantine_lines(warehouse, dataset, lines, delivery)
-    staging.append(lines.where(is_accepted_line() & is_new), delivery)
-    report = lines.groupBy(*FILE_KEYS, "mark").agg(
-        F.lit(dataset).alias("dataset"),
-        F.count_if(is_data_line()).alias("lines_read"),
-        F.count_if(is_rejected_line()).alias("rejected"),
-        F.count_if(is_accepted_line() & ~is_new).alias("skipped"),
-        F.count_if(is_accepted_line() & is_new).alias("appended"),
-    )
+    quarantine_lines(target, checked, load or delivery)
+    target.table.append(checked.where(is_new), load or delivery, day_sizes, ids)
     # One partition for the whole run, so that its deliveries become loaded all at once.
-    warehouse.load_log[dataset].append(report, min(marks).isoformat())
+    target.load_log.append(_report(target, checked, mark, is_new), ids[0])
 
 
 def is_after(time_column: str, mark: Column) -> Column:
@@ -99,31 +113,98 @@ def is_after(time_column: str, mark: Column) -> Column:
     return mark.isNull() | (F.col(time_column) > mark)
 
 
-def _not_yet_loaded(warehouse: Warehouse, dataset: str, deliveries: Collection[date]) -> list[date]:
-    loaded = distinct_days(warehouse.load_log[dataset].read(), "delivery_date")
-    return sorted(set(deliveries) - loaded)
-
-
-def _marks(staging: LoadTable, checked: DataFrame) -> dict[date, datetime | None]:
-    """Each delivery's mark: the latest time in staging or in any earlier one of the deliveries."""
-    accepted_time = F.when(is_accepted_line(), F.col(staging.time_column))
-    latest = dict(checked.groupBy("delivery_date").agg(F.max(accepted_time)).collect())
-    mark = staging.latest_time(ignoring={delivery.isoformat() for delivery in latest})
+def _running_marks(
+    mark: datetime | None, latest: Mapping[date, datetime | None]
+) -> dict[date, datetime | None]:
+    """Each delivery's mark: the opening one, or the latest time in an earlier delivery."""
     marks = {}
     for delivery in sorted(latest):
         marks[delivery] = mark
-        mark = max(filter(None, (mark, latest[delivery])), default=None)
+        mark = _later(mark, latest[delivery])
     return marks
 
 
+def _later(first: datetime | None, second: datetime | None) -> datetime | None:
+    return max(filter(None, (first, second)), default=None)
+
+
+def _outline(checked: DataFrame, time_column: str) -> tuple[dict, Counter]:
+    """In one pass, each delivery's latest accepted time, and the accepted rows of each day."""
+    time = F.when(is_accepted_line(), F.col(time_column))
+    days = checked.groupBy("delivery_date", day_of(time)).agg(F.max(time), F.count("*"))
+    latest, day_sizes = {}, Counter()
+    for delivery, day, last, rows in days.collect():
+        latest[delivery] = _later(latest.get(delivery), last)
+        if day is not None:
+            day_sizes[day] = max(day_sizes[day], rows)
+    return latest, day_sizes
+
+
+def _report(target: Target, checked: DataFrame, mark: Column, is_new: Column) -> DataFrame:
+    if "file_version" not in checked.columns:
+        checked = checked.withColumn("file_version", F.lit(None).cast(TEXT))
+    counted = checked.groupBy(*_VERSION_KEYS).agg(
+        F.count_if(is_data_line()).alias("lines_read"),
+        F.count_if(is_rejected_line()).alias("rejected"),
+        F.count_if(is_accepted_line() & ~is_new).alias("skipped"),
+        F.count_if(is_new).alias("appended"),
+    )
+    return counted.withColumns({"dataset": F.lit(target.dataset), "mark": mark})
+
+
+def _next_run(target: Target) -> str:
+    """A load id that stays the same until a load under it has been logged."""
+    return f"{RUN_PREFIX}{len(target.load_log.loads()) + 1:06d}"
+
+
+def _amend_delivery(
+    target: Target, checked: DataFrame, changed: DataFrame, delivery: date, mark: datetime | None
+) -> None:
+    """Stage as many copies of each of a delivery's rows after its mark as staging lacks.
+
+    Staged copies are set against the unchanged files first, so the ``changed`` ones are logged with
+    the rows that they added.
+    """
+    table, columns, load = target.table, target.spec.columns, _next_run(target)
+    changed = changed.where(F.col("delivery_date") == delivery).select("object_key")
+    due = checked.where(is_accepted_line() & is_after(table.time_column, time_literal(mark)))
+    stored = table.partitions(distinct_days(due, table.time_column))
+    staged = table.read_partitions([partition for partition in stored if partition.load != load])
+
+    offered = due.join(changed.withColumn("_is_changed", F.lit(True)), "object_key", "left")
+    copies = (
+        union_all([offered.select(*columns, "_is_changed", "object_key"), staged])
+        .groupBy(*columns, "_is_changed", "object_key")
+        .agg(F.count("*").alias("_copies"))
+    )
+    signed = F.when(F.col("object_key").isNull(), -1).otherwise(1) * F.col("_copies")
+    balance = F.sum(signed).over(Window.partitionBy(*columns).orderBy("_is_changed", "object_key"))
+    lacking = copies.withColumn("_copies", F.least(balance, signed))
+    lacking = materialize(lacking.where("_is_changed AND _copies > 0"))
+
+    quarantine_lines(target, checked, delivery.isoformat())
+    table.append(repeat_rows(lacking, "_copies"), load)
+    added = lacking.groupBy("object_key").agg(F.sum("_copies").alias("added"))
+    report = (
+        _report(target, checked, time_literal(mark), F.lit(False))
+        .join(changed, "object_key", "left_semi")
+        .join(added, "object_key", "left")
+        .withColumns({"appended": or_zero("added"), "skipped": F.col("skipped") - or_zero("added")})
+    )
+    target.load_log.append(report, load)
+
+
+def _whole_log(warehouse: Warehouse) -> DataFrame:
+    return union_all(table.read() for table in warehouse.load_log.values()).drop("file_version")
+
+
 def import_landing(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Load new rates, then new transactions. Returns the load log: one row per file ever loaded."""
+    """Load new rates, then new transactions. Returns the log: a row per file version loaded."""
     if not landing.root.exists():
         log.warning("the landing folder %s does not exist", landing.root.uri)
-    for dataset in DATASETS:
-        loaded = load_new_deliveries(warehouse, landing, dataset)
-        log.info("loaded %d new deliveries of %s", len(loaded), dataset)
-    return union_all(table.read() for table in warehouse.load_log.values())
+    for dataset, target in warehouse.targets.items():
+        log.info("loaded %d deliveries of %s", len(load_deliveries(target, landing)), dataset)
+    return _whole_log(warehouse)
 
 
 def run_daily(warehouse: Warehouse, landing: Landing) -> DataFrame:
@@ -133,6 +214,14 @@ def run_daily(warehouse: Warehouse, landing: Landing) -> DataFrame:
     return load_log
 
 
+def run_daily_on_bucket(warehouse: Warehouse, bucket: Bucket) -> DataFrame:
+    """`run_daily` for a flat bucket: rates, then transactions, and only then the mart."""
+    for target in warehouse.targets.values():
+        load_bucket(target, bucket, date.today())
+    refresh_changed_days(warehouse)
+    return _whole_log(warehouse)
+
+
 def restored_landing(snapshot: Snapshot, *datasets: str) -> Landing:
     """A landing folder in working space that holds the snapshot's files of these datasets."""
     return Landing.in_scratch(snapshot.spark, **{name: snapshot.lines(name) for name in datasets})
@@ -141,14 +230,14 @@ def restored_landing(snapshot: Snapshot, *datasets: str) -> Landing:
 def restored_staging(snapshot: Snapshot) -> Warehouse:
     """A warehouse in working space whose staging tables start as the snapshot's."""
     warehouse = Warehouse.in_scratch(snapshot.spark)
-    warehouse.rates.append(snapshot.rates, OPENING_LOAD)
-    warehouse.transactions.append(snapshot.transactions, OPENING_LOAD)
+    warehouse.rates.append(snapshot.rates, OPENING_LOAD, day_sizes={})
+    warehouse.transactions.append(snapshot.transactions, OPENING_LOAD, day_sizes={})
     return warehouse
 
 
 def _load_from_empty(snapshot: Snapshot, dataset: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(snapshot.spark)
-    load_new_deliveries(warehouse, restored_landing(snapshot, dataset), dataset)
+    load_deliveries(warehouse.targets[dataset], restored_landing(snapshot, dataset))
     return warehouse.staging[dataset].read()
 
 
@@ -164,6 +253,20 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_from_empty(Snapshot(spark, data_dir), "transactions")
 
 
+@job
+def load_declared_table(
+    spark: SparkSession,
+    data_dir: str,
+    spec: TableSpec = PAYMENTS,
+    columns: Sequence[str] = PAYMENT_FILE_COLUMNS,
+    namespace: str = "finance",
+) -> DataFrame:
+    """Load the transaction files incrementally into a table of the caller's own, and return it."""
+    target = Warehouse.in_scratch(spark).target("transactions", spec, columns, namespace)
+    load_deliveries(target, restored_landing(Snapshot(spark, data_dir), "transactions"))
+    return target.table.read()
+
+
 @job
 def daily_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all deliveries into the existing staging tables and report on each file."""
@@ -188,6 +291,6 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = F.col("delivery_date")
     for dataset, spec in DATASETS.items():
         checked = materialize(check_lines(snapshot.lines(dataset), spec))
-        quarantine_lines(warehouse, dataset, checked, delivery)
+        quarantine_lines(warehouse.targets[dataset], checked, delivery)
         warehouse.staging[dataset].append(checked.where(is_accepted_line()), delivery)
     return union_all(table.read() for table in warehouse.quarantine.values())

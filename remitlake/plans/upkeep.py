@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from remitlake.functions.money import or_zero
 from remitlake.jobs import job
 from remitlake.operators.conform import check_lines, is_accepted_line
 from remitlake.operators.frames import repeat_rows, union_all
-from remitlake.plans.ingest import load_checked_lines, restored_staging
+from remitlake.plans.ingest import RUN_PREFIX, load_checked_lines, restored_staging
 from remitlake.schemas import COUNT, CURRENCIES, TRANSACTIONS
 from remitlake.sources.filesystem import Location
 from remitlake.sources.layout import (
@@ -27,11 +28,14 @@ from remitlake.sources.layout import (
 )
 from remitlake.sources.scratch import materialize, scratch_folder
 from remitlake.sources.snapshot import Snapshot
-from remitlake.sources.tables import MAX_ROWS_PER_FILE, Day, DayTable, LoadTable, distinct_days
-from remitlake.sources.warehouse import Warehouse
+from remitlake.sources.tables import COPIES, Day, LoadTable, distinct_days
+from remitlake.sources.warehouse import OPENING_LOAD, Target, Warehouse
+from remitlake.streaming.runner import STREAM_PREFIX
 
 log = logging.getLogger(__name__)
 
+_DELIVERY_LOAD = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
 
 @dataclass(frozen=True)
 class Recovery:
@@ -68,19 +72,25 @@ def recover_late_rows(staging: LoadTable, checked: DataFrame) -> Recovery:
     return Recovery(missing, days)
 
 
-def counted_transactions(folder: Location, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DayTable:
-    """A table of transactions, by day, in which a row stands for ``copies`` equal rows."""
-    schema = StructType([*TRANSACTIONS.schema.fields, StructField("copies", COUNT)])
-    return DayTable(
-        folder, schema, TRANSACTIONS.time_column, TRANSACTIONS.cluster_by, max_rows_per_file
-    )
-
+def compact(
+    target: Target, days: Collection[Day] | None = None, drop_repeats: bool = False
+) -> None:
+    """Merge a table's loads into few files per day, on some days or all, in place.
 
-def compact(table: DayTable, days: Collection[Day] | None = None) -> None:
-    """Fold the equal rows of a `counted_transactions` table, on some days or all, in place."""
-    table.finish_interrupted()
-    by_row = table.read(days).groupBy(*TRANSACTIONS.columns)
-    table.replace_days(by_row.agg(F.sum("copies").alias("copies")))
+    With ``drop_repeats`` equal rows become one, which the next refresh carries into the mart. Loads
+    that a restart may write again are left apart: those that are not yet in the load log, and the
+    last batch of each stream.
+    """
+    target.table.finish_interrupted()
+    logged = target.load_log.loads()
+    logged |= {day.isoformat() for day in distinct_days(target.load_log.read(), "delivery_date")}
+    unlogged, last_batches = set(), {}
+    for load in sorted(target.table.loads() - logged):
+        if load.startswith(STREAM_PREFIX):
+            last_batches[load.rpartition("-")[0]] = load
+        elif load.startswith(RUN_PREFIX) or _DELIVERY_LOAD.fullmatch(load):
+            unlogged.add(load)
+    target.table.compact(days, unlogged.union(last_batches.values()), drop_repeats)
 
 
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
@@ -130,17 +140,17 @@ def late_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     lines = Snapshot(spark, data_dir).lines("transactions")
     checked = materialize(check_lines(lines, TRANSACTIONS))
-    load_checked_lines(warehouse, "transactions", checked)
+    load_checked_lines(warehouse.targets["transactions"], checked)
     return recover_late_rows(warehouse.transactions, checked).rows
 
 
 @job
 def compact_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite a stored copy of the transactions with each repeated row once, and its count."""
-    table = counted_transactions(scratch_folder(spark, "compacted"))
-    table.fill(Snapshot(spark, data_dir).transactions.withColumn("copies", F.lit(1).cast(COUNT)))
-    compact(table)
-    return table.read()
+    """Rewrite a copy of the staging table with each repeated row once, and its count."""
+    target = Warehouse.in_scratch(spark).targets["transactions"]
+    target.table.append(Snapshot(spark, data_dir).transactions, OPENING_LOAD, day_sizes={})
+    compact(target, drop_repeats=True)
+    return target.table.read_counted().select(*TRANSACTIONS.columns, COPIES)
 
 
 @job
@@ -169,5 +179,6 @@ def clustered_copy(spark: SparkSession, data_dir: str) -> DataFrame:
             columns=spec.columns,
             order_by=spec.cluster_by,
             distribute_by=spec.cluster_by,
+            time_column=spec.time_column if spec is TRANSACTIONS else None,
         )
     return read_clustered(folder / TRANSACTIONS.name, TRANSACTIONS.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -31,12 +31,16 @@ def schema_of(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Field:
-    """A column with the constraints that Parquet cannot enforce and the loaders therefore do."""
+    """A column with the constraints that Parquet cannot enforce and the loaders therefore do.
+
+    The loaders read `TEXT`, `NUMBER`, `COUNT` and `TIME`. A number must by default be ``finite``.
+    """
 
     name: str
     dtype: DataType
     max_length: int | None = None
     required: bool = False
+    finite: bool = True
 
     def to_struct_field(self, ordinal: int) -> StructField:
         """The Spark field. Its comment gives its declared place and its constraints, as JSON."""
@@ -51,7 +55,7 @@ class TableSpec:
     name: str
     fields: tuple[Field, ...]
     time_column: str
-    cluster_by: tuple[str, ...]
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -65,6 +69,23 @@ class TableSpec:
         """The schema of the named columns, in the order named."""
         return StructType([self.schema[name] for name in columns])
 
+    def requiring_time(self) -> TableSpec:
+        """The table as incremental loads see it, which go by the time and cannot do without."""
+        time = self.time_column
+        fields = (replace(f, required=True) if f.name == time else f for f in self.fields)
+        return replace(self, fields=tuple(fields))
+
+    def column_list(self, columns: Sequence[str] | None) -> list[str]:
+        """The columns to which a file's fields bind, by default all; refused if they cannot."""
+        listed = list(self.columns if columns is None else columns)
+        if unknown := [name for name in listed if name not in self.columns]:
+            raise ValueError(f"{self.name} has no columns {unknown}")
+        if omitted := [f.name for f in self.fields if f.required and f.name not in listed]:
+            raise ValueError(f"{self.name} requires the columns {omitted}")
+        if len(set(listed)) < len(listed):
+            raise ValueError(f"a column is listed twice in {listed}")
+        return listed
+
 
 TRANSACTIONS = TableSpec(
     name="transactions",
@@ -95,6 +116,36 @@ CURRENCIES = TableSpec(
     cluster_by=("date_update",),
 )
 
+# An example of a table that a user declares: the payments with numeric accounts, in its own order.
+PAYMENTS = TableSpec(
+    name="payments",
+    fields=(
+        Field("booked_at", TIME, required=True),
+        Field("payment_id", TEXT, max_length=36, required=True),
+        Field("state", TEXT),
+        Field("kind", TEXT),
+        Field("amount", NUMBER),
+        Field("currency", TEXT, max_length=3),
+        Field("payer", COUNT, required=True),
+        Field("payee", COUNT),
+        Field("service", TEXT),
+        Field("memo", TEXT),
+    ),
+    time_column="booked_at",
+    cluster_by=("booked_at", "payment_id"),
+)
+PAYMENT_FILE_COLUMNS = (
+    "payment_id",
+    "payer",
+    "payee",
+    "currency",
+    "service",
+    "state",
+    "kind",
+    "amount",
+    "booked_at",
+)
+
 MART_KEYS = ("date_update", "currency_from")
 
 GLOBAL_METRICS = TableSpec(

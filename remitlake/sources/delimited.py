@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.functions.text import without_byte_order_mark
 from remitlake.operators.frames import any_of
 from remitlake.schemas import TEXT, TableSpec
 from remitlake.sources.filesystem import Location
 
 # A record may span lines, so a file cannot be split when read. Bounded files keep reads parallel.
-_MAX_RECORDS_PER_FILE = 1_000_000
+_MAX_RECORDS_PER_FILE = 250_000
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -69,11 +71,29 @@ def read_delimited(
 ) -> DataFrame:
     """Read files as rows of a table, binding fields by position to ``columns`` (default: all).
 
-    Unlisted columns and empty fields are null. A malformed record fails the read, since a bulk
-    transfer must be whole; the incremental loaders are the ones that quarantine.
+    Unlisted columns and empty fields are null. A malformed record fails the read, which suits files
+    that `write_delimited` made; `read_records` is for those that may be damaged.
     """
     listed = list(columns or spec.columns)
     reader = folder.spark.read.schema(spec.schema_for(listed)).options(**dialect.read_options)
     rows = reader.csv(folder.uri, multiLine=True, mode="FAILFAST")
     unlisted = {f.name: F.lit(None).cast(f.dtype) for f in spec.fields if f.name not in listed}
     return rows.withColumns(unlisted).select(*spec.columns)
+
+
+def read_records(folder: Location, dialect: Dialect = CSV, multi_line: bool = False) -> DataFrame:
+    """The unparsed records of the files, as ``line_text``.
+
+    By default a record is a line, and a file of any size is read in parallel splits. With
+    ``multi_line`` a quoted field may hold line ends. Where a record starts then depends on all that
+    came before it, so each file is read whole by one task, and must be small enough for that.
+    """
+    if not multi_line:
+        return folder.spark.read.text(folder.uri).toDF("line_text")
+    apart, mark = re.escape(dialect.delimiter), re.escape(dialect.quote)
+    quoted = f"{mark}[^{mark}]*+(?:{mark}{mark}[^{mark}]*+)*+{mark}(?={apart}|\r?\n|\\z)"
+    field = f"(?>{quoted}|(?:[^{apart}\r\n]++|\r(?!\n))*+)"
+    record = rf"(?!\z)({field}(?:{apart}{field})*+)(?:\r?\n|\z)"
+    content = without_byte_order_mark(F.col("value"))
+    records = F.explode(F.regexp_extract_all(content, F.lit(record))).alias("line_text")
+    return folder.spark.read.text(folder.uri, wholetext=True).select(records)

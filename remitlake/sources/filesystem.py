@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import lru_cache
@@ -61,6 +62,25 @@ class Location:
         uris = [match.getPath().toString() for match in store.globStatus(path) or ()]
         return [Location(self.spark, uri) for uri in sorted(uris)]
 
+    def files(self) -> Iterator[Location]:
+        """This file, or the files at any depth below this folder."""
+        store, path = self._resolve()
+        files = store.listFiles(path, True)
+        while files.hasNext():
+            yield Location(self.spark, files.next().getPath().toString())
+
+    def hidden_files(self) -> list[Location]:
+        """The files at any depth whose own name, or a folder's, starts with ``_`` or ``.``."""
+        found, level = [], ""
+        while self._count(f"{level}*"):
+            found += [file for entry in self.glob(f"{level}[_.]*") for file in entry.files()]
+            level += "[^_.]*/"
+        return found
+
+    def _count(self, pattern: str) -> int:
+        store, path = (self / pattern)._resolve()
+        return len(store.globStatus(path) or ())
+
     def require_replaceable(self) -> None:
         """Refuse a folder that holds anything but Spark's output, before it is overwritten."""
         for entry in self.glob("[^_.]*"):

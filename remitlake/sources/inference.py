@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.money import or_zero
 from remitlake.functions.text import (
+    is_blank,
     parse_number,
     parse_whole,
     split_record,
     unquote,
     without_byte_order_mark,
 )
-from remitlake.operators.frames import with_computed_once
+from remitlake.operators.frames import any_of, with_computed_once
 from remitlake.schemas import FILE_KEYS
 
 _KINDS = ("empty", "whole", "decimal", "other")
+_STRICT_PARSERS = {"bigint": parse_whole, "double": parse_number}
 
 
 def infer_types(lines: DataFrame, width: int, forced: Mapping[int, str] | None = None) -> DataFrame:
@@ -65,7 +67,9 @@ def read_inferred(
 ) -> DataFrame:
     """The records of the files as one table, each column with a type that suits all the files.
 
-    A column takes the name that most files give it. Filter ``lines`` to read a single file.
+    A column takes the name that most files give it. Filter ``lines`` to read a single file. Every
+    line but headers and blank ones is returned. One that has the wrong number of fields, or a field
+    that its forced type cannot hold, has no values but a ``reason`` and its ``line_text``.
     """
     overall = (
         infer_types(lines, width)
@@ -75,13 +79,25 @@ def read_inferred(
             *[F.sum(f"{name}_fields").alias(f"{name}_fields") for name in _KINDS],
         )
     )
-    columns = [
-        unquote(F.get("_record", column.ordinal - 1))
-        .try_cast(column.read_type)
-        .alias(column.column_name or f"column_{column.ordinal}")
-        for column in sorted(_with_types(overall, forced or {}).collect())
-    ]
-    return _with_record(lines).where(_is_whole_record(width)).select(*FILE_KEYS, *columns)
+    values, unreadable = {}, []
+    for column in sorted(_with_types(overall, forced or {}).collect()):
+        field = unquote(F.get("_record", column.ordinal - 1))
+        parse = _STRICT_PARSERS.get(column.read_type)
+        value = parse(field) if parse else field.try_cast(column.read_type)
+        is_free = column.column_name not in (None, *values, *lines.columns, "reason")
+        values[column.column_name if is_free else f"column_{column.ordinal}"] = value
+        unreadable.append(field.isNotNull() & value.isNull())
+
+    reason = F.when(~_is_whole_record(width), "field_count").when(any_of(unreadable), "bad_value")
+    records = _with_record(lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text"))))
+    is_sound = F.col("reason").isNull()
+    return with_computed_once(records, reason=reason).select(
+        *FILE_KEYS,
+        "line_no",
+        *[F.when(is_sound, value).alias(name) for name, value in values.items()],
+        "reason",
+        F.when(~is_sound, F.col("line_text")).alias("line_text"),
+    )
 
 
 def _with_record(lines: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Parallel bulk loads into, and parallel reads from, an SQL database."""
+"""Parallel bulk loads and appends into, and parallel reads from, an SQL database."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.operators.conform import is_too_wide
+from remitlake.operators.frames import empty_frame
 from remitlake.schemas import TableSpec
 from remitlake.session import is_local
 from remitlake.sources.scratch import materialize, materialize_counted, temporary_folder
@@ -38,7 +42,9 @@ class Database:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(spark, options.pop("url"), options) if "url" in options else cls.embedded(spark)
+        connections = int(options.pop("connections", cls.connections))
+        url = options.pop("url") if "url" in options else cls.embedded(spark).url
+        return cls(spark, url, options, connections)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -52,9 +58,9 @@ class Database:
     def bulk_load(self, rows: DataFrame, spec: TableSpec, table: str) -> DataFrame:
         """Create the table anew, load the rows that fit it, and return those that are too wide.
 
-        The table gets an extra column, ``row_id``: unique, evenly spread, and the same in every
-        attempt of a task. Readers divide the table by it. It also exposes the rows of a task that
-        committed, was lost before it could say so, and ran again; those are loaded once more.
+        The table gets an extra, indexed column, ``row_id``: unique, evenly spread, and the same in
+        every attempt of a task. Readers divide the table by it. It also exposes the rows of a task
+        that committed, was lost before it could say so, and ran again; those are loaded once more.
         """
         checked = rows.select(
             *spec.columns,
@@ -64,18 +70,61 @@ class Database:
         checked = materialize(checked)
         fitting = checked.where(~F.col("_too_wide")).drop("_too_wide")
         self._write(fitting, spec, table, "overwrite")
+        self.create_index(table, ROW_ID)
         self.remove_repeats(fitting, spec, table)
         return checked.where("_too_wide").select(*spec.columns)
 
+    def create_table(self, spec: TableSpec, table: str) -> None:
+        """Create an empty table with just the declared columns, indexed by its time."""
+        self._write(empty_frame(self.spark, spec.schema), spec, table, "error")
+        self.create_index(table, spec.time_column)
+
+    def create_index(self, table: str, column: str) -> None:
+        """Index a column, so that a read of one of its ranges does not scan the table."""
+        name = f"ix_{uuid.uuid4().hex[:24]}"
+        self._execute(f"CREATE INDEX {name} ON {table} ({self._quoted(column)})")
+
+    def append(self, rows: DataFrame, spec: TableSpec, table: str, columns: Sequence[str]) -> None:
+        """Add some columns of rows that fit to an existing table: all of the rows, or none.
+
+        Tasks commit one by one, so they fill a work table, from which one statement moves the rows.
+        """
+        listed = replace(spec, fields=tuple(f for f in spec.fields if f.name in columns))
+        work, names = f"{table}_{uuid.uuid4().hex[:12]}", ", ".join(map(self._quoted, columns))
+        self._write(empty_frame(self.spark, listed.schema), listed, work, "error")
+        try:
+            self.bulk_load(rows, listed, work)
+            self._execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {work}")
+        finally:
+            self._execute(f"DROP TABLE {work}")
+
+    def time_span(self, table: str, time_column: str) -> tuple[datetime | None, datetime | None]:
+        """The earliest and the latest time in a table, as the database finds them."""
+        time = self._quoted(time_column)
+        return tuple(self.query(f"SELECT MIN({time}) AS a, MAX({time}) AS b FROM {table}").first())
+
+    def read_by_time(self, table: str, time_column: str) -> DataFrame:
+        """Read a table without a ``row_id`` over parallel connections, each taking a time range."""
+        first, last = self.time_span(table, time_column)
+        time, ranges = self._quoted(time_column), ["1 = 1"]
+        if first != last and self.connections > 1:
+            width = (last - first) / self.connections
+            steps = (first + width * number for number in range(1, self.connections))
+            cuts = [f"{{ts '{step.isoformat(' ', 'seconds')}'}}" for step in steps]
+            ranges = [f"{time} < {cuts[0]} OR {time} IS NULL", f"{time} >= {cuts[-1]}"]
+            ranges += [f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts)]
+        options = {"preferTimestampNTZ": "true", "fetchsize": str(self.batch_size), **self.options}
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
     def remove_repeats(self, rows: DataFrame, spec: TableSpec, table: str) -> None:
         """Delete every row whose id is stored more than once, and load it again from ``rows``."""
-        expected = rows.count()
-        repeated = f'SELECT "{ROW_ID}" FROM {table} GROUP BY "{ROW_ID}" HAVING COUNT(*) > 1'
+        expected, row_id = rows.count(), self._quoted(ROW_ID)
+        repeated = f"SELECT {row_id} FROM {table} GROUP BY {row_id} HAVING COUNT(*) > 1"
         while (stored := self.query(f"SELECT COUNT(*) AS n FROM {table}").first()[0]) != expected:
             ids, count = materialize_counted(self.query(repeated))
             if not count:
                 raise RuntimeError(f"{table} holds {stored} rows instead of {expected}")
-            self._execute(f'DELETE FROM {table} WHERE "{ROW_ID}" IN ({repeated})')
+            self._execute(f"DELETE FROM {table} WHERE {row_id} IN ({repeated})")
             self._write(rows.join(ids, ROW_ID, "left_semi"), spec, table, "append")
 
     def read(
@@ -89,6 +138,10 @@ class Database:
         """Run a query with a small result inside the database."""
         return self._reader(query=sql)
 
+    def _quoted(self, column: str) -> str:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
     def _reader(self, **options: object) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_size)
         return reader.options(preferTimestampNTZ=True, **self.options).options(**options).load()

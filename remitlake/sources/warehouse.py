@@ -10,9 +10,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
-from remitlake.schemas import COUNT, DATASETS, DATE, GLOBAL_METRICS, TEXT, TIME, schema_of
+from remitlake.schemas import (
+    COUNT,
+    DATASETS,
+    DATE,
+    GLOBAL_METRICS,
+    TEXT,
+    TIME,
+    TableSpec,
+    schema_of,
+)
 from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import scratch_folder
 from remitlake.sources.tables import DayTable, LoadTable
@@ -32,23 +44,32 @@ LOAD_LOG = schema_of(
     rejected=COUNT,
     skipped=COUNT,
     appended=COUNT,
+    file_version=TEXT,
 )
 
 OPENING_LOAD = "opening"
 
 
+@dataclass(frozen=True)
+class Target:
+    """Where a dataset's files are loaded: its table, the columns bound, and the load's records."""
+
+    dataset: str
+    spec: TableSpec
+    columns: list[str]
+    table: LoadTable
+    quarantine: LoadTable
+    load_log: LoadTable
+
+
 class Warehouse:
     """Opens the tables under a root folder. Each is created by its first write."""
 
     def __init__(self, root: Location) -> None:
         self.spark = root.spark
         self.root = root
-        self.staging = {
-            dataset: LoadTable(
-                root / "staging" / spec.name, spec.schema, spec.time_column, spec.cluster_by
-            )
-            for dataset, spec in DATASETS.items()
-        }
+        self.targets = {dataset: self.target(dataset, spec) for dataset, spec in DATASETS.items()}
+        self.staging = {dataset: target.table for dataset, target in self.targets.items()}
         self.transactions = self.staging["transactions"]
         self.rates = self.staging["rates"]
         self.mart = DayTable(
@@ -57,9 +78,29 @@ class Warehouse:
             GLOBAL_METRICS.time_column,
             GLOBAL_METRICS.cluster_by,
         )
-        self.quarantine = {d: LoadTable(root / "quarantine" / d, REJECTED_LINES) for d in DATASETS}
+        self.quarantine = {dataset: target.quarantine for dataset, target in self.targets.items()}
         self.rejected_messages = LoadTable(root / "quarantine" / "messages", REJECTED_MESSAGES)
-        self.load_log = {d: LoadTable(root / "load_log" / d, LOAD_LOG) for d in DATASETS}
+        self.load_log = {dataset: target.load_log for dataset, target in self.targets.items()}
+
+    def target(
+        self,
+        dataset: str,
+        spec: TableSpec,
+        columns: Sequence[str] | None = None,
+        namespace: str = "staging",
+    ) -> Target:
+        """Any declared table, at ``<namespace>/<name>``, as the target of a dataset's files."""
+        is_standard = namespace == "staging" and DATASETS.get(dataset) == spec
+        records = dataset if is_standard else f"{namespace}.{spec.name}"
+        folder = self.root / namespace / spec.name
+        return Target(
+            dataset,
+            spec,
+            spec.column_list(columns),
+            LoadTable(folder, spec.schema, spec.time_column, spec.cluster_by),
+            LoadTable(self.root / "quarantine" / records, REJECTED_LINES),
+            LoadTable(self.root / "load_log" / records, LOAD_LOG),
+        )
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -84,7 +125,7 @@ class Warehouse:
         self.update_catalog(prefix)
 
     def update_catalog(self, prefix: str) -> None:
-        """Declare staging and mart in the catalog if need be, and add their new partitions."""
+        """Declare staging and mart in the catalog if need be, and update their partitions."""
         for name, table in self.catalog_tables(prefix).items():
             table.location.make_folder()
             self.spark.sql(
@@ -96,4 +137,4 @@ class Warehouse:
                 f"USING parquet PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION :folder",
                 {"name": name, "folder": table.location.absolute_uri()},
             )
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})

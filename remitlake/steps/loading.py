@@ -88,7 +88,7 @@ def new_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all deliveries into empty staging; return each row with the delivery that added it."""
     warehouse = Warehouse.in_scratch(spark)
-    load_checked_lines(warehouse, "transactions", materialize(_checked(spark, data_dir)))
+    load_checked_lines(warehouse.targets["transactions"], materialize(_checked(spark, data_dir)))
     delivery = F.col(LOAD).cast(DATE).alias("delivery_date")
     return warehouse.transactions.read_stored().select(*TRANSACTIONS.columns, delivery)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from remitlake.jobs import job
 from remitlake.operators.conform import check_messages, is_accepted_line
 from remitlake.operators.frames import join_null_safe
+from remitlake.operators.skew import sharing_keys
 from remitlake.plans.ingest import quarantine_lines, restored_landing
 from remitlake.schemas import FILE_KEYS, LINES, MESSAGES, TRANSACTIONS
 from remitlake.sources.filesystem import Location
@@ -50,7 +51,7 @@ def stage_files(
 
     def store(batch: DataFrame, batch_id: str) -> None:
         checked = landing.check_batch("transactions", batch)
-        quarantine_lines(warehouse, "transactions", checked, batch_id)
+        quarantine_lines(warehouse.targets["transactions"], checked, batch_id)
         staging.append(checked.where(is_accepted_line()), batch_id)
 
     return StreamJob(landing.stream("transactions", files_per_batch), store)
@@ -70,15 +71,15 @@ def stage_messages(messages: DataFrame, staging: LoadTable, quarantine: LoadTabl
 def pass_first_reports(messages: DataFrame, reports: LoadTable) -> StreamJob:
     """Append each distinct report once, however late its retries come.
 
-    A retry has its original's time, so a batch is checked only against the stored days on which it
-    falls. Unlike a state store, that needs no watermark and no second copy of every report.
+    A retry has its original's time, so a batch is checked only against its own operations on its
+    own days. Unlike a state store, that needs no watermark and no second copy of every report.
     """
 
     def store(batch: DataFrame, batch_id: str) -> None:
         arrived = materialize(batch.distinct())
         days = distinct_days(arrived, TRANSACTIONS.time_column)
         earlier = [p for p in reports.partitions(days) if p.load != batch_id]
-        known = reports.read_partitions(earlier)
+        known = sharing_keys(reports.read_partitions(earlier), arrived, "operation_id")
         reports.append(join_null_safe(arrived, known, TRANSACTIONS.columns, "left_anti"), batch_id)
 
     return StreamJob(accepted_messages(messages).select(*TRANSACTIONS.columns), store)

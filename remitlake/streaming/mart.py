@@ -81,7 +81,7 @@ def restate_on_delivery(
     def store(batch: DataFrame, batch_id: str) -> None:
         delivery = F.col("delivery_date")
         checked = landing.check_batch("rates", batch)
-        quarantine_lines(warehouse, "rates", checked, delivery)
+        quarantine_lines(warehouse.targets["rates"], checked, delivery)
         accepted = checked.where(is_accepted_line())
         if last := progress.read_json():
             accepted = accepted.where(delivery > date.fromisoformat(last["delivery_date"]))

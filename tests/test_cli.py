@@ -30,7 +30,7 @@ def test_a_warehouse_from_set_up_to_a_report(spark, warehouse, tmp_path):
     write_file(tmp_path / "bucket/rates.csv", [quote("978", "840", "2024-01-01", 2.0)], RATE_HEADER)
 
     main(["recreate", *where, "--catalog", "cli"])
-    main(["load", "rates", *where, "--folder", str(tmp_path / "bucket"), "--pattern", "rates*"])
+    main(["daily", *where, "--bucket", str(tmp_path / "bucket"), "--rate-files", "rates.csv"])
     main(["daily", *where, *landing, "--catalog", "cli"])
     assert spark.table("cli_mart.global_metrics").count() == 1
 
@@ -39,11 +39,13 @@ def test_a_warehouse_from_set_up_to_a_report(spark, warehouse, tmp_path):
     ]
     for command in (
         ["recover", *landing],
+        ["compact", "--since", "2024-01-01", "--catalog", "cli"],
         ["refresh", "--mode", "from-last-day"],
         ["rebuild", "2024-01-01", "2024-01-31"],
     ):
         main([*command, *where])
         assert_same_rows(warehouse.mart.read(), expected)
+    assert spark.sql("SHOW PARTITIONS cli_staging.transactions").count() == 1
 
     main(["run", "global_metrics", "--data", warehouse.root.uri, "--output", str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)

@@ -38,7 +38,7 @@ def test_records_split_by_the_quoting_rules(spark):
         '"closed"early,x': None,
         f'"{long}",x': [long.replace('""', '"'), "x"],
     }
-    fields = F.transform(text.split_record(F.col("v")), text.unquote)
+    fields = F.transform(text.split_record(F.col("v")), lambda field: text.unquote(field))
     assert evaluate(spark, fields, expected) == expected
 
 

@@ -10,8 +10,11 @@ import pytest
 from remitlake.jobs import equivalent_sql
 from remitlake.plans import ingest, mart
 from remitlake.plans.metrics import daily_metrics
-from remitlake.plans.upkeep import recover_late_rows
-from remitlake.sources.landing import Landing
+from remitlake.plans.transfer import append_to_database
+from remitlake.plans.upkeep import compact, recover_late_rows
+from remitlake.schemas import PAYMENT_FILE_COLUMNS, PAYMENTS, TRANSACTIONS
+from remitlake.sources.jdbc import Database
+from remitlake.sources.landing import Bucket, Landing
 from remitlake.sources.tables import DayTable, LoadTable
 from tests.builders import RATE_HEADER, at, frame, quote, rates_frame, tx, write_file
 from tests.comparison import assert_same_rows, connect, data_files
@@ -52,10 +55,14 @@ def deliver(folder, tmp_path):
     return land
 
 
+def logged(warehouse):
+    return warehouse.load_log["transactions"].read().drop("file_version")
+
+
 def assert_fully_loaded(spark, warehouse):
     assert_same_rows(warehouse.transactions.read(), STAGED)
     assert_same_rows(warehouse.rates.read(), QUOTES)
-    assert_same_rows(warehouse.load_log["transactions"].read(), TRANSACTION_LOG)
+    assert_same_rows(logged(warehouse), TRANSACTION_LOG)
     assert_same_rows(
         warehouse.quarantine["transactions"].read(),
         [("transactions", DAYS[0], "a.csv", 5, "field_count", "cut,line")],
@@ -99,19 +106,123 @@ def test_an_empty_landing_folder_is_no_error(warehouse, deliver):
     assert not data_files(warehouse.root, "*")
 
 
-def test_files_rewritten_side_by_side_are_loaded_by_pattern(warehouse, folder, tmp_path):
-    write_file(tmp_path / "bucket/history.csv", QUOTES, RATE_HEADER)
-    for day in (DAYS[0], DAYS[1], DAYS[1]):
+def test_a_flat_bucket_is_taken_up_on_every_run_of_one_day(spark, warehouse, folder, tmp_path):
+    bucket = Bucket(folder / "bucket", ["rates [1].csv"])
+
+    def rewrite(day: date) -> None:
+        write_file(tmp_path / "bucket/rates [1].csv", QUOTES[: DAYS.index(day) + 1], RATE_HEADER)
         for name, rows in FILES[day].items():
             write_file(tmp_path / "bucket" / name, rows)
-        ingest.load_folder(warehouse, "transactions", folder / "bucket", "?.csv", day)
+
+    rewrite(DAYS[0])
+    with stopped_at(LoadTable, "append", call=5):
+        ingest.run_daily_on_bucket(warehouse, bucket)
+    assert warehouse.mart.read().isEmpty()
+    ingest.run_daily_on_bucket(warehouse, bucket)
+    rewrite(DAYS[1])
+    with stopped_at(LoadTable, "append", call=5, after=True):
+        ingest.run_daily_on_bucket(warehouse, bucket)
+    ingest.run_daily_on_bucket(warehouse, bucket)
+    files = data_files(warehouse.root, "*")
+    ingest.run_daily_on_bucket(warehouse, bucket)
+
+    assert data_files(warehouse.root, "*") == files
     assert_same_rows(warehouse.transactions.read(), STAGED)
-    assert_same_rows(warehouse.load_log["transactions"].read(), TRANSACTION_LOG[:4])
+    assert_same_rows(logged(warehouse).drop("delivery_date"), [r[1:] for r in TRANSACTION_LOG[:4]])
+    assert warehouse.quarantine["transactions"].read().count() == 1
+    expected = daily_metrics(frame(spark, STAGED), rates_frame(spark, QUOTES))
+    assert_same_rows(warehouse.mart.read(), expected)
+
+
+def test_a_file_rewritten_in_a_loaded_delivery_adds_its_new_rows_once(warehouse, deliver, tmp_path):
+    landing, target = deliver(DAYS[0]), warehouse.targets["transactions"]
+    ingest.load_deliveries(target, landing)
+    write_file(tmp_path / f"landing/transactions/{DAYS[0]}/a.csv", [AT_MARK, NEXT_DAY, NEXT_DAY])
+    with stopped_at(LoadTable, "append", call=2, after=True):
+        ingest.load_deliveries(target, landing)
+    assert [ingest.load_deliveries(target, landing) for _ in range(2)] == [[DAYS[0]], []]
+    assert_same_rows(target.table.read(), [EARLY, AT_MARK, NEXT_DAY, NEXT_DAY])
+    rewrite = (DAYS[0], "transactions", "a.csv", None, 3, 0, 1, 2)
+    assert_same_rows(logged(warehouse), [*TRANSACTION_LOG[:2], rewrite])
+
+
+def test_a_late_file_is_judged_by_its_deliverys_own_mark(spark, warehouse, deliver, tmp_path):
+    landing, missed = deliver(*DAYS), tx("2024-03-31 11:00", op="missed")
+    ingest.run_daily(warehouse, landing)
+    write_file(tmp_path / f"landing/transactions/{DAYS[1]}/0.csv", [LATE, missed, JUST_AFTER])
+    with stopped_at(LoadTable, "append", call=3):
+        ingest.run_daily(warehouse, landing)
+    ingest.run_daily(warehouse, landing)
+
+    staged = [*STAGED, missed, JUST_AFTER]
+    assert_same_rows(warehouse.transactions.read(), staged)
+    late_file = (DAYS[1], "transactions", "0.csv", MARK, 3, 0, 1, 2)
+    assert_same_rows(logged(warehouse), [*TRANSACTION_LOG, late_file])
+    expected = daily_metrics(frame(spark, staged), rates_frame(spark, QUOTES))
+    assert_same_rows(warehouse.mart.read(), expected)
+
+
+def test_compaction_leaves_an_unfinished_load_to_be_repeated(spark, warehouse, deliver):
+    ingest.run_daily(warehouse, deliver(DAYS[0]))
+    with stopped_at(LoadTable, "append", call=5, after=True):
+        ingest.run_daily(warehouse, deliver(DAYS[1]))
+    compact(warehouse.targets["transactions"], drop_repeats=True)
+    assert {load[:10] for load in warehouse.transactions.loads()} == {"compacted-", str(DAYS[1])}
+    ingest.run_daily(warehouse, deliver(DAYS[2]))
+    assert_fully_loaded(spark, warehouse)
+
+
+def test_a_database_gets_each_new_row_once_despite_stops(spark, warehouse, deliver):
+    landing, database = deliver(*DAYS), Database.embedded(spark)
+    database.create_table(TRANSACTIONS, "bank.transactions")
+
+    def append() -> None:
+        target = warehouse.targets["transactions"]
+        append_to_database(database, "bank.transactions", target, landing)
+
+    for method in ("bulk_load", "append"):
+        with stopped_at(Database, method, after=True):
+            append()
+    append()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(Database, "append")
+        append()
+    stored = database.read_by_time("bank.transactions", TRANSACTIONS.time_column)
+    assert stored.columns == TRANSACTIONS.columns
+    assert_same_rows(stored, STAGED)
+    assert warehouse.quarantine["transactions"].read().count() == 1
+    assert database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 1
+
+
+def test_a_declared_table_applies_its_own_rules(warehouse, folder, tmp_path):
+    rows = [tx(sender="007", receiver=None, kind="long" * 9), tx(sender="7.0"), tx(sender=None)]
+    write_file(tmp_path / f"transactions/{DAYS[0]}/a.csv", [*rows, tx(op="x" * 37)])
+    target = warehouse.target("transactions", PAYMENTS, PAYMENT_FILE_COLUMNS, "finance")
+    for _ in range(2):
+        ingest.load_deliveries(target, Landing(folder))
+    stored = (at("2024-01-01 12:00"), "op", "done", "long" * 9, 10.0, "840", 7, None, "usa", None)
+    assert_same_rows(target.table.read(), [stored])
+    reasons = [(3, "bad_number"), (4, "missing_value"), (5, "too_long")]
+    assert_same_rows(target.quarantine.read().select("line_no", "reason"), reasons)
+    assert not (warehouse.root / "staging").exists()
+
+
+@pytest.mark.parametrize(
+    "columns, complaint",
+    [
+        (["operation_id", "memo"], "no columns"),
+        (["amount"], "requires"),
+        (["operation_id"] * 2, "twice"),
+    ],
+)
+def test_an_unusable_column_list_is_refused(warehouse, columns, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        warehouse.target("transactions", TRANSACTIONS, columns)
 
 
 def test_late_rows_are_recovered_once(warehouse, deliver):
     landing = deliver(*DAYS)
-    ingest.load_new_deliveries(warehouse, landing, "transactions")
+    ingest.load_deliveries(warehouse.targets["transactions"], landing)
     checked = landing.read_checked("transactions", DAYS)
 
     recovery = recover_late_rows(warehouse.transactions, checked)

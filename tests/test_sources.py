@@ -14,11 +14,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from remitlake.plans import upkeep
-from remitlake.plans.transfer import bulk_load
+from remitlake.plans.transfer import bulk_load, csv_scan_inferred, csv_scan_typed
 from remitlake.schemas import GLOBAL_METRICS, LINES, TRANSACTIONS
 from remitlake.session import session_defaults
 from remitlake.sources import layout, scratch
-from remitlake.sources.delimited import CSV, Dialect, read_delimited, write_delimited
+from remitlake.sources.delimited import CSV, Dialect, read_delimited, read_records, write_delimited
 from remitlake.sources.filesystem import Location
 from remitlake.sources.inference import read_inferred
 from remitlake.sources.jdbc import SETTINGS_PREFIX, Database
@@ -60,7 +60,8 @@ def test_delimited_files_round_trip_and_replace_the_last_export(spark, folder, d
 def test_a_bulk_load_binds_fields_to_the_listed_columns(warehouse, folder, tmp_path):
     write_file(tmp_path / "bulk/part", [], "'côte d''ivoire, sud',2024-01-01 10:00:00.25,'036',")
     columns = ["country", "transaction_dt", "operation_id", "amount"]
-    bulk_load(warehouse, "transactions", folder / "bulk", "bulk", columns, Dialect(quote="'"))
+    target = warehouse.target("transactions", TRANSACTIONS, columns)
+    bulk_load(target, folder / "bulk", "bulk", Dialect(quote="'"))
     row = (
         "036",
         None,
@@ -75,6 +76,33 @@ def test_a_bulk_load_binds_fields_to_the_listed_columns(warehouse, folder, tmp_p
     assert_same_rows(warehouse.transactions.read(), [row])
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_bulk_load_stores_or_quarantines_every_record(warehouse, folder, tmp_path, multi_line):
+    rejected = {
+        "|840|1": "missing_value",
+        "a|TOOLONG|1": "too_long",
+        "a|840|NaN": "bad_number",
+        "a|840|ten": "bad_number",
+        "a|'840|1": "field_count",
+        "a|840": "field_count",
+    }
+    write_file(tmp_path / "bulk/part", [*rejected, "", "'b|''c'||2\r"], header="a|036|")
+    columns = ["operation_id", "currency_code", "amount"]
+    target = warehouse.target("transactions", TRANSACTIONS, columns)
+    bulk_load(target, folder / "bulk", "bulk", Dialect("|", "'"), multi_line)
+    assert_same_rows(target.table.read().select(columns), [("a", "036", None), ("b|'c", None, 2.0)])
+    assert_same_rows(target.quarantine.read().select("line_text", "reason"), rejected.items())
+
+
+def test_records_may_span_lines_and_are_otherwise_read_in_splits(spark, warehouse, folder):
+    rows = [tx(kind=text) for text in AWKWARD[1:]] * 20
+    write_delimited(frame(spark, rows).coalesce(1), folder / "bulk")
+    bulk_load(warehouse.targets["transactions"], folder / "bulk", "bulk", multi_line=True)
+    assert_same_rows(warehouse.transactions.read(), rows)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        assert read_records(folder / "bulk").select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, folder, tmp_path):
     rows = [f"{csv_line(tx(op=str(number)))}\r" for number in range(2, 400)]
     for name in ("a.csv", "deep/b c+%.csv"):
@@ -95,22 +123,28 @@ def test_restored_files_hold_their_lines_in_order(spark, folder, tmp_path):
     assert_same_rows(Landing(folder).read_lines("rates"), lines)
 
 
-def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, folder, tmp_path):
-    lines = [(DELIVERY, key, n, f"{n:03}") for key in ("f.csv", "_f") for n in range(1, 251)]
-    Landing(folder).restore("rates", frame(spark, lines, LINES), piece_lines=100)
-    assert len(list(tmp_path.glob("rates/*/f.csv*"))) == 3
+def test_a_long_file_is_one_file_and_is_read_unchanged(spark, folder, tmp_path):
+    lines = [(DELIVERY, "f.csv", n, f"\ufeff{n}" if n > 1 else "header") for n in range(1, 25_001)]
+    Landing(folder).restore("rates", frame(spark, lines, LINES))
+    assert [file.name for file in tmp_path.glob("rates/*/[!.]*")] == ["f.csv"]
     assert_same_rows(Landing(folder).read_lines("rates"), lines)
-    manifest = [(f"rates/{DELIVERY}/{key}", 1000, 250) for key in ("f.csv", "_f")]
-    assert_same_rows(list_files(folder), manifest)
+
+
+def test_the_manifest_lists_every_file_under_its_own_name(folder, tmp_path):
+    names = ["a.csv", "a.csv.after-line-5", "_b.csv", "escaped-key-41", "d/.e f%", "_g/h/i.csv"]
+    for name in names:
+        write_file(tmp_path / name, ["é"], header="h")
+    (tmp_path / "_open").write_text("no\rline end")
+    assert_same_rows(list_files(folder), [*((name, 5, 2) for name in names), ("_open", 11, 1)])
 
 
 def test_any_object_key_is_restored_inside_its_folder_and_read_back(spark, folder):
     keys = [
         "../up", "_hidden", "a/.b", "", "/", "x:y", "é送", "[*]{?}#", "fake.gz", "escaped-key-41"
     ]
-    landing = Landing(folder)
+    landing = Landing(folder, is_restored=True)
     landing.restore("rates", frame(spark, [(DELIVERY, key, 1, "x") for key in keys], LINES))
-    assert_same_rows(list_files(folder), [(f"rates/{DELIVERY}/{key}", 2, 1) for key in keys])
+    assert_same_rows(landing.manifest(), [(f"rates/{DELIVERY}/{key}", 2, 1) for key in keys])
     assert_same_rows(landing.read_checked("rates", [DELIVERY]).select("object_key"), zip(keys))
 
 
@@ -128,19 +162,46 @@ def test_the_manifest_lists_nested_and_zero_byte_files(folder, tmp_path):
     assert_same_rows(list_files(folder), [("a/x=1/c d.csv", 6, 3), ("zero", 0, 0)])
 
 
-def test_inferred_reads_ignore_broken_lines_and_keep_forced_zeros(spark):
-    content = ["\ufeffcode,count,rate,note,", "036,1,1.5,x,", "840,-2,2,,", "cut,line"]
+def test_inferred_reads_report_broken_lines_and_keep_forced_zeros(spark):
+    content = ["\ufeffcode,count,rate,note,", "036,1,1.5,x,", "840,-2,2,,", "", "cut,line"]
     lines = frame(spark, [(DELIVERY, "f", n, text) for n, text in enumerate(content, 1)], LINES)
     inferred = read_inferred(lines, 5).drop("delivery_date", "object_key")
-    assert inferred.dtypes == [
+    assert inferred.dtypes[1:-2] == [
         ("code", "bigint"),
         ("count", "bigint"),
         ("rate", "double"),
         ("note", "string"),
         ("column_5", "string"),
     ]
-    assert_same_rows(inferred, [(36, 1, 1.5, "x", None), (840, -2, 2.0, None, None)])
-    assert_same_rows(read_inferred(lines, 5, {1: "string"}).select("code"), [("036",), ("840",)])
+    assert_same_rows(
+        inferred,
+        [
+            (2, 36, 1, 1.5, "x", None, None, None),
+            (3, 840, -2, 2.0, None, None, None, None),
+            (5, *[None] * 5, "field_count", "cut,line"),
+        ],
+    )
+    as_text = read_inferred(lines, 5, {1: "string"}).where("reason IS NULL")
+    assert_same_rows(as_text.select("code"), [("036",), ("840",)])
+
+
+def test_a_field_that_its_forced_type_cannot_hold_is_reported(spark):
+    content = ["id,amount", "a,1", "b,", "c,ten", "d,NaN"]
+    lines = frame(spark, [(DELIVERY, "f", n, text) for n, text in enumerate(content, 1)], LINES)
+    assert_same_rows(
+        read_inferred(lines, 2, {2: "double"}).select("amount", "reason", "line_text"),
+        [(1.0, None, None), (None,) * 3, *((None, "bad_value", line) for line in content[3:])],
+    )
+
+
+@pytest.mark.parametrize("scan, kind", [(csv_scan_inferred, "string"), (csv_scan_typed, "double")])
+def test_a_scan_returns_every_data_line(spark, tangled_dir, scan, kind):
+    lines = Snapshot(spark, tangled_dir).lines("transactions")
+    keys = ["delivery_date", "object_key", "line_no"]
+    scanned = scan(spark, tangled_dir)
+    assert dict(scanned.dtypes)["amount"] == kind
+    data_lines = lines.where("line_no > 1 AND trim(line_text) != ''")
+    assert_same_rows(scanned.select(keys), data_lines.select(keys))
 
 
 @pytest.mark.parametrize("connections", [1, 5])
@@ -151,6 +212,8 @@ def test_a_database_returns_every_row_that_fits(spark, connections):
     too_wide = database.bulk_load(frame(spark, [*fitting, tx(currency="8400")]), TRANSACTIONS, "t")
     assert_same_rows(too_wide, [tx(currency="8400")])
     assert_same_rows(database.read("t"), fitting)
+    indexes = "SELECT conglomerateid FROM sys.sysconglomerates WHERE conglomeratename LIKE 'IX%'"
+    assert database.query(indexes).count() == 1
 
 
 def test_rows_of_a_task_that_ran_twice_are_stored_once(spark, monkeypatch):
@@ -170,8 +233,10 @@ def test_rows_of_a_task_that_ran_twice_are_stored_once(spark, monkeypatch):
 def test_connection_settings_come_from_the_session(spark):
     # Made up for the test; nothing connects to it.
     given_settings = {"url": "jdbc:example://host/db", "password": "not-a-real-password"}
-    with session_defaults(spark, {SETTINGS_PREFIX + k: v for k, v in given_settings.items()}):
+    prefixed = {SETTINGS_PREFIX + k: v for k, v in {**given_settings, "connections": 3}.items()}
+    with session_defaults(spark, prefixed):
         database = Database.from_session(spark)
+    assert database.connections == 3
     assert {"url": database.url, **database.options} == given_settings
     assert "password" not in repr(database)
 
@@ -198,8 +263,9 @@ def test_segments_depend_on_the_key_alone_and_are_even(spark, medium_dir):
     assert set(sizes) == set(range(16)) and max(sizes.values()) < sum(sizes.values()) / 12
 
 
+@pytest.mark.parametrize("time_column", [None, "transaction_dt"])
 def test_a_clustered_copy_is_sorted_across_files_and_replaced_by_a_refresh(
-    spark, folder, monkeypatch
+    spark, folder, monkeypatch, time_column
 ):
     monkeypatch.setattr(layout, "MAX_ROWS_PER_FILE", 40)
     rows, keys = tangled_transactions(400, seed=1) + [tx()] * 300, TRANSACTIONS.cluster_by
@@ -210,6 +276,7 @@ def test_a_clustered_copy_is_sorted_across_files_and_replaced_by_a_refresh(
             columns=TRANSACTIONS.columns,
             order_by=keys,
             distribute_by=keys,
+            time_column=time_column,
             segments=3,
         )
     copy = layout.read_clustered(folder / "copy", TRANSACTIONS.schema).orderBy("ordinal").collect()
@@ -220,8 +287,10 @@ def test_a_clustered_copy_is_sorted_across_files_and_replaced_by_a_refresh(
         segments[row.segment].append((row.transaction_dt or datetime.min, row.operation_id))
         assert row.ordinal == len(segments[row.segment])
     for segment, order in segments.items():
-        files = sorted(Path(folder.uri).glob(f"copy/segment={segment}/*.parquet"))
-        on_disk = [id_ for f in files for id_ in pq.read_table(f)["operation_id"].to_pylist()]
+        found = Path(folder.uri).glob(f"copy/**/segment={segment}/*.parquet")
+        files = sorted(found, key=lambda file: ("day=_" not in str(file), file))
+        columns = (pq.ParquetFile(file).read()["operation_id"] for file in files)
+        on_disk = [id_ for column in columns for id_ in column.to_pylist()]
         assert order == sorted(order) and on_disk == [id_ for _, id_ in order]
 
 

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitlake.operators.merge import sql_merge_rows
-from remitlake.plans.upkeep import compact, counted_transactions
-from remitlake.schemas import DATE, NUMBER, TEXT, schema_of
+from remitlake.plans.upkeep import compact
+from remitlake.schemas import DATE, NUMBER, TEXT, TRANSACTIONS, schema_of
 from remitlake.session import session_defaults
+from remitlake.sources import tables
 from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import materialize
-from remitlake.sources.tables import DayTable, RepeatedKeyError
+from remitlake.sources.tables import DayTable, LoadTable, RepeatedKeyError
 from tests.builders import at, frame, tx
 from tests.comparison import assert_same_rows, data_files
 from tests.faults import stopped_at
@@ -119,12 +120,39 @@ def test_a_day_of_equal_rows_is_written_by_several_tasks(spark, warehouse):
 
 def test_compaction_bounds_files_survives_a_stop_and_is_final(spark, folder):
     distinct = [tx(op=f"op{n}") for n in range(5)] + [tx(None), tx(country="USA"), tx(amount=None)]
-    table = counted_transactions(folder / "copy", max_rows_per_file=3)
-    table.fill(frame(spark, distinct * 3).withColumn("copies", F.lit(1).cast("long")))
-    with stopped_at(DayTable, "_publish"):
-        compact(table)
+    table = LoadTable(folder / "staging", TRANSACTIONS.schema, "transaction_dt", (), 3)
+    for load in "abc":
+        table.append(frame(spark, distinct), load)
+    with stopped_at(LoadTable, "_publish"):
+        table.compact(drop_repeats=True)
     shutil.rmtree((table.location / f"day={FIRST}").uri)
 
-    compact(table)
-    assert_same_rows(table.read(), [(*row, 3) for row in distinct])
+    table.compact(drop_repeats=True)
+    assert_same_rows(table.read(), distinct)
+    assert {row.copies for row in table.read_counted().collect()} == {3}
     assert sorted(pq.read_metadata(f).num_rows for f in data_files(table.location)) == [1, 1, 3, 3]
+
+
+def test_compaction_merges_the_batches_that_a_stream_cannot_replay(spark, warehouse):
+    staging, batches = warehouse.transactions, [f"stream-id-{number:08d}" for number in range(4)]
+    for batch in batches:
+        staging.append(frame(spark, [tx(), tx("2024-01-02")]), batch)
+    other_day = data_files(staging.location, f"day={SECOND}")
+    compact(warehouse.targets["transactions"], [FIRST])
+    assert data_files(staging.location, f"day={SECOND}") == other_day
+    staging.append(frame(spark, [tx(), tx("2024-01-02")]), batches[-1])
+    assert_same_rows(staging.read(), [tx(), tx("2024-01-02")] * 4)
+    assert len(staging.partitions([FIRST])) == len(data_files(staging.location, f"*={FIRST}")) == 2
+
+
+def test_changes_are_unknown_once_they_outrun_the_note_of_recent_loads(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(tables, "_REMEMBERED_LOADS", 2)
+    staging = warehouse.transactions
+    staging.append(frame(spark, [tx()]), "a")
+    seen, _ = staging.changes_since(None)
+    assert staging.changes_since(seen) == (seen, set())
+    for load, changes in (("b", {(FIRST, "b")}), ("c", None)):
+        staging.append(frame(spark, [tx()]), load)
+        assert staging.changes_since(seen)[1] == changes
