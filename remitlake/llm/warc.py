@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from remitlake.llm.columns import shuffle_partitions
-from remitlake.llm.warc_records import BLANK_LINE, Split, encode_record, open_store
+from remitlake.llm.warc_records import BLANK_LINE, Split, encode_record
 from remitlake.operators.skew import lookup_join
 from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import Iteration, materialize
+from remitlake.sources.task_files import open_store
 
 SPLIT_BYTES = 4 << 20
 PAGE_ID_FIELD = "page-id"

@@ -6,10 +6,8 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 
 BLANK_LINE = b"\r\n\r\n"
 
@@ -25,14 +23,6 @@ class Record(NamedTuple):
     block: bytes
 
 
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for an absolute Hadoop URI, and the path in it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 def encode_record(headers: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
     """A whole record, without the fields that are None; plain if there is no level."""
     fields = {**headers, "Content-Length": len(block)}
