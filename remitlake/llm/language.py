@@ -41,7 +41,7 @@ _POOLED_SHARE = 0.01
 # Any word may be a name or a loan, so none rules a language out.
 _LEAST_LIKELIHOOD = 1e-4
 _PRIOR_WORDS = 0.5
-_FIT_STEPS, _REFIT_STEPS = 10, 4
+_TOLERANCE = 1e-4
 _MIXTURE = "lang_pred string, score double, languages array<string>, proportions array<double>"
 
 
@@ -168,24 +168,31 @@ def _word_likelihoods(words: Tokens, model: LanguageModel) -> np.ndarray:
 
 
 def fit_proportions(
-    likelihoods: np.ndarray, lengths: np.ndarray, start: np.ndarray, steps: int
+    likelihoods: np.ndarray, lengths: np.ndarray, start: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation for all texts at once: their proportions and log-likelihoods.
 
     Rows are languages; columns are words in ``likelihoods`` and texts in ``start``. A language that
-    starts at zero stays out. The steps are fixed, so a text's result does not depend on the others.
+    starts at zero stays out. Each text stops when it has converged, whatever the others do.
     """
-    starts, allowed = offsets_of(lengths)[:-1], (start > 0).astype(np.float32)
-    prior = _PRIOR_WORDS * allowed / allowed.sum(axis=0)
-    proportions = start / start.sum(axis=0)
-    for _ in range(steps):
-        joint = np.repeat(proportions, lengths, axis=1)
-        joint *= likelihoods
+    prior = _PRIOR_WORDS * (start > 0) / (start > 0).sum(axis=0)
+    proportions = (start / start.sum(axis=0)).astype(np.float32)
+    texts, their_words = np.arange(len(lengths)), likelihoods
+    is_moving = (start > 0).sum(axis=0) > 1
+    while is_moving.any():
+        if not is_moving.all():
+            their_words = their_words.compress(is_moving.repeat(lengths[texts]), axis=1)
+            texts = texts[is_moving]
+        joint = np.repeat(proportions.take(texts, axis=1), lengths[texts], axis=1)
+        joint *= their_words
         joint /= joint.sum(axis=0)
-        expected = np.add.reduceat(joint, starts, axis=1) + prior
-        proportions = expected / expected.sum(axis=0)
+        starts = offsets_of(lengths[texts])[:-1]
+        expected = np.add.reduceat(joint, starts, axis=1, dtype=float) + prior[:, texts]
+        improved = expected / expected.sum(axis=0)
+        is_moving = np.abs(improved - proportions[:, texts]).max(axis=0) > _TOLERANCE
+        proportions[:, texts] = improved
     mixed = (np.repeat(proportions, lengths, axis=1) * likelihoods).sum(axis=0)
-    return proportions, np.add.reduceat(np.log(mixed), starts, dtype=float)
+    return proportions, run_sums(np.log(mixed).astype(float), offsets_of(lengths))
 
 
 def _select(
@@ -197,7 +204,7 @@ def _select(
     growing = np.arange(len(lengths))
     for size in range(1, len(free) + 1):
         words, start = lengths[growing], (free * (places < size))[:, growing]
-        fitted, fit = fit_proportions(likelihoods, words, start, _REFIT_STEPS if size > 1 else 0)
+        fitted, fit = fit_proportions(likelihoods, words, start)
         penalised = fit - size * (penalty + np.log(words) / 2)
         gains = penalised > best[growing]
         if not gains.any():
@@ -215,7 +222,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Struc
     if model.languages and lengths.any():
         worded, likelihoods = lengths > 0, _word_likelihoods(words, model)
         even = np.ones((len(model.languages), worded.sum()), np.float32)
-        free[1:, worded], _ = fit_proportions(likelihoods, lengths[worded], even, _FIT_STEPS)
+        free[1:, worded], _ = fit_proportions(likelihoods, lengths[worded], even)
         chosen[1:, worded] = _select(likelihoods, lengths[worded], free[1:, worded], penalty)
 
     names = pa.array([UNDETERMINED, *model.languages])

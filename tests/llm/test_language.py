@@ -37,7 +37,7 @@ def test_only_labelled_letters_are_learned(model):
 
 def test_expectation_maximisation_finds_the_best_proportions_on_a_grid():
     likelihoods = np.random.default_rng(3).random((2, 700), np.float32) ** 4
-    fitted, fit = fit_proportions(likelihoods, np.array([300, 400]), np.ones((2, 2)), 200)
+    fitted, fit = fit_proportions(likelihoods, np.array([300, 400]), np.ones((2, 2)))
     grid = np.linspace(0, 1, 1001)
     for text, words in enumerate(np.split(likelihoods, [300], axis=1)):
         fits = np.log(np.column_stack([grid, 1 - grid]) @ words).sum(axis=1)
