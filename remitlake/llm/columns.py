@@ -33,6 +33,12 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
 
 
+def fixed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, picked by the hash of a key. Few others ever leave their tasks."""
+    likely = rows.where(uniform(key) * rows.count() < 2 * size + 50)
+    return likely.orderBy(uniform(key)).limit(size)
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant array. It is parsed from one literal, which keeps the plan small."""
     listed = F.split(F.lit(",".join(map(str, values))), ",")

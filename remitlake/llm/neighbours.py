@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.llm.batches import offsets_of, run_indices
+from remitlake.llm.columns import fixed_sample
 from remitlake.operators.frames import top_per_group
-from remitlake.sources.scratch import materialize_counted
+from remitlake.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -141,7 +142,7 @@ def tune_probes(
     neighbours are than the other rows, which only the data can tell.
     """
     usable = _usable(queries, index.hashing.dimension)
-    chosen, _ = materialize_counted(usable.orderBy(F.xxhash64("vec_id")).limit(sample))
+    chosen = materialize(fixed_sample(usable, "vec_id", sample))
     truth = top_per_group(_scan(index, chosen, k, None), ["query_id"], ["score", "vec_id"], k)
     cases = (
         truth.groupBy(F.col("query_id").alias("vec_id"))

@@ -26,7 +26,7 @@ from remitlake.llm.batches import (
     run_sums,
     split_words,
 )
-from remitlake.llm.columns import text_or_empty
+from remitlake.llm.columns import fixed_sample, text_or_empty
 from remitlake.operators.skew import lookup_join
 from remitlake.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ _BYTE_CLASSES = {
 }
 FEATURES = ("log_words", "word_length", "repeated_pairs", "repeated_lines", *_BYTE_CLASSES)
 _RIDGE = 1.0
-_NEWTON_STEPS = 30
+_TOLERANCE = 1e-9
 _MAX_STRENGTH = 1e12
 _SMALLEST_PRIOR = 1e-3
 
@@ -100,7 +100,7 @@ def classify_quality(
 
     has_words = F.col("log_words") > 0
     examples = rows.where(has_words & F.col("label").isNotNull())
-    model = _fit(examples.orderBy(F.xxhash64("doc_id")).limit(max_training_rows))
+    model = _fit(fixed_sample(examples, "doc_id", max_training_rows))
     text_score = F.when(has_words, _logistic(F.col("log_odds"))).otherwise(0.0)
     scored = rows.withColumn("log_odds", model.log_odds()).withColumns(
         {"text_score": text_score, "evidence": F.coalesce("label", text_score)}
@@ -174,7 +174,7 @@ def _logit(chance: Column) -> Column:
 
 
 def _fit(examples: DataFrame) -> TextModel:
-    """Ridge-penalised logistic regression on standardised features, by Newton's method."""
+    """Ridge-penalised logistic regression on standardised features."""
     table = examples.select("label", *FEATURES).toArrow()
     if not table.num_rows:
         zeros = [0.0] * len(FEATURES)
@@ -182,11 +182,7 @@ def _fit(examples: DataFrame) -> TextModel:
     labels, raw = table["label"].to_numpy(), np.column_stack([table[name] for name in FEATURES])
     centre, scale = raw.mean(axis=0), np.maximum(raw.std(axis=0), 1e-6)
     inputs = np.column_stack([(raw - centre) / scale, np.ones(len(raw))])
-    fitted = np.zeros(inputs.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        chances = (1 + np.tanh(inputs @ fitted / 2)) / 2
-        hessian = inputs.T * (chances * (1 - chances)) @ inputs + _RIDGE * np.eye(len(fitted))
-        fitted -= np.linalg.solve(hessian, inputs.T @ (chances - labels) + _RIDGE * fitted)
+    fitted = _newton(inputs, labels)
     weights = fitted[:-1] / scale
     return TextModel(
         weights.tolist(),
@@ -197,6 +193,24 @@ def _fit(examples: DataFrame) -> TextModel:
     )
 
 
+def _newton(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Newton's method until the loss stops falling, with any step that overshoots halved."""
+
+    def loss(weights: np.ndarray) -> float:
+        margins = inputs @ weights
+        return np.logaddexp(0, margins).sum() - labels @ margins + _RIDGE * weights @ weights / 2
+
+    fitted, gain = np.zeros(inputs.shape[1]), np.inf
+    while gain > _TOLERANCE:
+        before, chances = loss(fitted), (1 + np.tanh(inputs @ fitted / 2)) / 2
+        hessian = inputs.T * (chances * (1 - chances)) @ inputs + _RIDGE * np.eye(len(fitted))
+        step = np.linalg.solve(hessian, inputs.T @ (chances - labels) + _RIDGE * fitted)
+        while (gain := before - loss(fitted - step)) < -_TOLERANCE:
+            step /= 2
+        fitted -= step
+    return fitted
+
+
 def _repeated_share(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text, the share of its keys, each below 2**40, that repeat an earlier one."""
     lengths = np.diff(offsets)
