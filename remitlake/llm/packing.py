@@ -108,21 +108,23 @@ def place_pieces(pieces: DataFrame, rule: Harmonic = Harmonic()) -> DataFrame:
     """
     length, kind, is_short = F.col("length"), F.col("class"), F.col("class") == rule.classes
     names = {name: F.col(name) for name in ("doc_id", "start", "length")}
-    stored = materialize(
-        set_aside(pieces, **names).withColumn(
-            "class", F.least(F.floor(rule.capacity / length), F.lit(rule.classes)).cast("int")
-        )
+    numbered = set_aside(pieces, piece=F.monotonically_increasing_id(), **names)
+    stored = materialize(numbered, compression="zstd")
+    # Places are worked out from the lengths alone, and the token ids join them at the very end.
+    classed = stored.drop("row").withColumn(
+        "class", F.least(F.floor(rule.capacity / length), F.lit(rule.classes)).cast("int")
     )
-    sizes = dict(stored.groupBy(kind).count().collect())
+    sizes = dict(classed.groupBy(kind).count().collect())
     sequences = [-(-sizes.get(count, 0) // count) for count in range(1, rule.classes)]
     first_sequence = long_array(accumulate(sequences, initial=0))[kind - 1]
 
     # A short piece joins the sequence in whose stretch it starts, which leaves room for it to end.
     stretch = F.when(is_short, rule.capacity - rule.capacity // rule.classes + 1).otherwise(kind)
-    dealt = _with_used_before(stored.withColumn("used", F.when(is_short, length).otherwise(1)))
+    dealt = _with_used_before(classed.withColumn("used", F.when(is_short, length).otherwise(1)))
     sequence = first_sequence + F.call_function("div", F.col("before"), stretch)
     offset = F.sum(length).over(Window.partitionBy("sequence_id").orderBy("before")) - length
-    placed = dealt.withColumn("sequence_id", sequence).withColumn("offset", offset)
+    places = dealt.withColumn("sequence_id", sequence).withColumn("offset", offset)
+    placed = stored.join(places.select("piece", "sequence_id", "offset"), "piece")
     return bring_back(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
