@@ -41,9 +41,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every document's tokens into pieces, and give each its place in a sequence."""
+    """Cut every document into pieces of token ids, and give each its place in a sequence."""
     pieces = cut_pieces(docs, tokenizer_file(), END_OF_DOCUMENT_ID)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
