@@ -53,7 +53,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         tokens[row.doc_id] = np.array([*tokenizer.encode(row.text).ids, 1], "<u4")
     packed = Counter()
     for piece in seen["packing"]:
-        assert piece.ids_crc32 == zlib.crc32(tokens[piece.doc_id][piece.start :][: piece.length])
+        expected = tokens[piece.doc_id][piece.start :][: piece.length].tobytes()
+        assert (piece.ids, piece.ids_crc32) == (expected, zlib.crc32(expected))
         packed[piece.doc_id] += piece.length
     assert packed == {n: copies * len(tokens[n]) for n, copies in ids["mixing"].items()}
 
