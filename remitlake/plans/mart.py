@@ -17,7 +17,6 @@ from remitlake.operators.merge import sql_merge_rows
 from remitlake.plans.conversion import BaseCodes, base_codes_of, find_base_codes, rated_days
 from remitlake.plans.metrics import (
     daily_activity,
-    daily_metrics,
     mart_keys,
     price_activity,
     price_activity_per_quote,

@@ -51,6 +51,7 @@ def recover_late_rows(staging: LoadTable, checked: DataFrame) -> Recovery:
     Deliveries overlap, so a row is owed as many copies as the most that any one delivery holds.
     Only what staging lacks is appended: a second or a resumed recovery repeats nothing.
     """
+    staging.finish_interrupted()
     columns = staging.schema.names
     delivered = checked.where(is_accepted_line()).select(*columns, "delivery_date")
     staged = staging.read(distinct_days(delivered, staging.time_column))

@@ -6,6 +6,7 @@ partition overwrite. A table has one writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,7 @@ KEEP_WRITERS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 LOAD = "load_id"
 COPIES = "copies"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOAD_ID = re.compile(r"[\w.-]+", re.ASCII)
 _REMEMBERED_LOADS = 1_000
 _PARALLEL_DAYS = 8
 
@@ -216,6 +218,8 @@ class LoadTable(_PartitionedTable):
         The approximate ``day_sizes`` of the large days spare a sampling pass. The ``ids`` that a
         column holds spare readers of `changes_since` from taking every load for changed.
         """
+        if isinstance(load, str) and not _LOAD_ID.fullmatch(load):
+            raise ValueError(f"a load id has only letters, digits and . _ -, unlike {load!r}")
         self.finish_interrupted()
         ids = [load] if isinstance(load, str) else ids
         # Noted before, in case of a stop, and after, in case someone has looked in between.

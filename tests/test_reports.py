@@ -22,6 +22,8 @@ from tests.comparison import assert_same_rows
 EURO = {"currency": "978", "country": "spain"}
 # Makes 840 the dollar without adding to any day.
 UNDATED_DOLLARS = tx(None)
+JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
+NOON = at("2024-01-01 12:00")
 
 
 def january(day: int) -> date:
@@ -233,15 +235,15 @@ def test_each_staged_row_gets_the_first_outcome_that_applies(report):
 
 
 def test_statuses_of_one_instant_have_a_fixed_order_and_runs_are_merged(report):
-    noon, later = at("2024-01-01 12:00"), at("2024-01-03")
+    later = at("2024-01-03")
     rows = [tx(status=status) for status in ("done", "blocked", None, "processing", "queued")]
     rows += [tx("2024-01-02"), tx(later, status="queued"), tx(None, status="cancelled")]
     instant = enumerate(["queued", "processing", None, "blocked"], 1)
     assert_same_rows(
         report("operation_status_history", rows * 2).drop("operation_id"),
         [
-            *[(version, status, noon, noon, False) for version, status in instant],
-            (5, "done", noon, later, False),
+            *[(version, status, NOON, NOON, False) for version, status in instant],
+            (5, "done", NOON, later, False),
             (6, "queued", later, None, True),
         ],
     )
@@ -268,3 +270,211 @@ def test_the_ledger_trusts_staging_then_files_then_the_feed(report):
         found.drop("date_update"),
         [("840", -2.0, 3, 1.5, 2, 1, 2, 3, -4.0), ("978", 20.0, 1, 1.0, 1, 1, 0, 0, None)],
     )
+
+
+def test_an_account_is_on_both_sides_of_its_own_transfer_but_not_its_own_counterparty(report):
+    rows = [tx(amount=-3, receiver="1"), tx("2024-01-02", 5), tx(None, 7, sender="2", receiver="1")]
+    rows.append(tx(None, None, sender="01"))
+    second = at("2024-01-02")
+    assert_same_rows(
+        report("account_summary", rows),
+        [
+            ("1", 2, 2, 8.0, 10.0, 1, NOON, second),
+            ("2", 1, 2, 7.0, 5.0, 2, second, second),
+            ("01", 1, 0, 0.0, 0.0, 1, None, None),
+        ],
+    )
+
+
+def test_flows_are_rounded_away_from_zero_after_summing(report):
+    rows = [tx(amount=0.125), tx(receiver="1"), tx("2024-01-02", 0.125)]
+    rows += [tx(amount=None), tx(currency=None), tx(None)]
+    assert_same_rows(
+        report("account_running_flow", rows).drop("currency_code", "transaction_dt"),
+        [
+            ("1", 3, -0.13, -0.13),
+            ("1", 1, -0.13, -0.25),
+            ("2", 1, 0.13, 0.13),
+            ("2", 1, 0.13, 0.25),
+        ],
+    )
+
+
+def test_a_home_is_the_commonest_named_country_and_the_smallest_on_ties(report):
+    homes = ["uk", "Uk", None, None, None]
+    rows = [*(tx(None, sender="2", country=country) for country in homes), tx(amount=-4), tx()]
+    rows.append(tx(amount=None, receiver="3", country=None))
+    assert_same_rows(
+        report("country_corridors", rows),
+        [(JANUARY, "usa", "Uk", 2, 1, 14.0), (JANUARY, None, None, 1, 1, None)],
+    )
+
+
+def test_an_idle_day_is_zero_and_an_unconverted_one_is_null(report):
+    rows = [tx(amount=-10), tx("2024-01-03", 30), tx("2024-01-02", 15, **EURO)]
+    rows.append(tx("2024-01-03", **EURO))
+    assert_same_rows(
+        report("turnover_dynamics", rows, [quote("978", "840", "2024-01-02", 2.0)]),
+        [
+            (january(1), "840", -10.0, None, None, None),
+            (january(2), "840", 0.0, 10.0, 1.0, 0.25),
+            (january(3), "840", 30.0, 30.0, None, 1.0),
+            (january(1), "978", 0.0, None, None, None),
+            (january(2), "978", 30.0, 30.0, None, 0.75),
+            (january(3), "978", None, None, None, None),
+        ],
+    )
+
+
+def test_a_weeks_change_splits_into_count_size_and_rate(report):
+    amounts = [("07", 10), ("08", 20), ("08", -40), ("22", 1)]
+    rows = [UNDATED_DOLLARS, *(tx(f"2024-01-{day}", amount, **EURO) for day, amount in amounts)]
+    given = {"07": 2.0, "08": 3.0, "22": 1.0}
+    rates = [quote("978", "840", f"2024-01-{day}", rate) for day, rate in given.items()]
+    assert_same_rows(
+        report("turnover_change_drivers", [*rows, tx("2024-01-09", **EURO)], rates),
+        [(january(8), "978", 180.0, 160.0, 20.0, 80.0, 60.0)],
+    )
+
+
+def test_slices_are_ranked_against_the_trend_with_unfixed_columns_first(report):
+    rows = [tx(kind=None), tx(country="uk", kind=None), tx("2024-02-01", -60, kind=None)]
+    assert_same_rows(
+        report("turnover_change_slices", rows).drop("month", "transaction_type"),
+        [
+            (1, "uk", None, 0.0, 30.0),
+            (2, "uk", "840", 0.0, 30.0),
+            (3, "usa", None, 60.0, 30.0),
+            (4, "usa", "840", 60.0, 30.0),
+            (5, None, "840", 60.0, 60.0),
+        ],
+    )
+
+
+def test_a_change_of_less_than_half_a_cent_is_neither_up_nor_down(report):
+    rows = [tx(sender=sender) for sender in ("1", "9", "10")]
+    rows += [tx("2024-02-01", 10.004), tx("2024-02-29", -1, sender="5")]
+    assert_same_rows(
+        report("top_change_accounts", rows),
+        [
+            (FEBRUARY, "up", 1, "5", 1.0, 0.0),
+            (FEBRUARY, "down", 1, "10", 0.0, 10.0),
+            (FEBRUARY, "down", 2, "9", 0.0, 10.0),
+        ],
+    )
+
+
+def test_senders_are_new_retained_lost_and_returned(report):
+    rows = [tx(amount=1), tx("2024-03-01", 2), tx(amount=-4, sender="2")]
+    assert_same_rows(
+        report("turnover_growth_accounting", [*rows, tx("2024-02-01", None, sender="2")]),
+        [
+            (JANUARY, "new", 2, 5.0, 0.0),
+            (FEBRUARY, "retained", 1, 0.0, 4.0),
+            (FEBRUARY, "lost", 1, 0.0, 1.0),
+            (MARCH, "returned", 1, 2.0, 0.0),
+            (MARCH, "lost", 1, 0.0, 0.0),
+        ],
+    )
+
+
+def test_the_cube_tells_a_null_value_from_an_omitted_column(report):
+    rows = [tx(), tx(amount=-4, country=None), tx("2024-02-01", sender="2", **EURO)]
+    cube = {row[:5]: row[5:] for row in report("dashboard_cube", rows).collect()}
+    assert cube[15, None, None, None, None] == (6, 14, 3, 2)
+    assert cube[11, None, None, None, None] == (-4, 4, 1, 1)
+    assert cube[7, JANUARY, None, None, None] == (6, 14, 2, 1)
+    assert cube[0, FEBRUARY, "spain", "978", "transfer"] == (None, None, 1, 1)
+    assert len(cube) == 8 * 3 + 6 * 2 + 2
+
+
+@pytest.mark.parametrize("gross, is_anomaly", [(16, False), (16.25, True), (5.75, True)])
+def test_an_anomaly_is_more_than_five_spreads_from_the_median(report, gross, is_anomaly):
+    rows = [tx(f"2024-01-{day:02}", 10 + day % 2 * 2) for day in range(1, 29)]
+    rows += [tx("2024-01-29", gross), *(tx("2024-01-29", country=name) for name in ("uk", None))]
+    assert_same_rows(
+        report("turnover_anomalies", rows).drop("day"),
+        [("usa", float(gross), 11.0, 1.0, is_anomaly), ("uk", 10.0, 0.0, 0.0, False)],
+    )
+
+
+def test_hours_are_those_of_the_stored_clock(report):
+    rows = [tx("2024-03-10 02:00"), tx("2024-03-10 02:59:59.999999", -5), tx("2024-03-17 02:30")]
+    assert_same_rows(
+        report("hourly_activity", [*rows, tx("2024-03-11 00:00", None), tx(None)]),
+        [("usa", 7, 2, 3, 25.0, 2, 0.75), ("usa", 1, 0, 1, None, 1, 0.25)],
+    )
+
+
+def test_the_top_percent_of_101_senders_is_two(report):
+    rows = [tx(amount=1, sender=str(number)) for number in range(1, 101)]
+    rows += [tx(amount=-100, sender="500"), tx(amount=0, sender="501")]
+    assert_same_rows(
+        report("turnover_concentration", rows),
+        [(JANUARY, "840", 101, 200.0, 0.5, 0.505, (100 * 100 - 100) / (101 * 200))],
+    )
+
+
+def test_percentiles_are_places_rounded_up_and_never_interpolated(report):
+    rows = [tx(amount=amount) for amount in (1, 2, 2, -4, 5, 6, 7, 8, 9, 100, None)]
+    assert_same_rows(
+        report("amount_percentiles", rows), [(JANUARY, "840", 10, 2.0, 5.0, 8.0, 9.0, 100.0, 100.0)]
+    )
+
+
+def test_a_cohort_is_followed_through_idle_weeks_from_monday(report):
+    rows = [tx(), tx("2024-01-07 23:59", sender="2"), tx("2024-01-15", -3)]
+    assert_same_rows(
+        report("cohort_retention", [*rows, tx("2024-01-08", None, sender="3")]),
+        [
+            (january(1), 0, 2, 2, 1.0, 20.0),
+            (january(1), 1, 2, 0, 0.0, 0.0),
+            (january(1), 2, 2, 1, 0.5, 3.0),
+            (january(8), 0, 1, 1, 1.0, 0.0),
+            (january(8), 1, 1, 0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_a_rate_is_suspect_only_beyond_a_tenth(report):
+    given = [("01 08:00", 5.0), ("01 09:00", 1.0), ("01 09:00", None), ("03", 1.1), ("04", 0.0)]
+    rates = [quote("840", "978", f"2024-01-{time}", rate) for time, rate in [*given, ("05", 2.0)]]
+    rates += [quote("978", "840", "2024-01-01", 0.9), quote("978", "840", "2024-01-05", 1.0)]
+    rates.append(quote(None, "840", "2024-01-01", 1.0))
+    assert_same_rows(
+        report("rate_quality_audit", [tx(), tx()], rates).drop("currency_code_with"),
+        [
+            (january(1), "840", 3, 1.0, None, 0.9, False, 2),
+            (january(1), "978", 1, 0.9, None, 0.9, False, 0),
+            (january(3), "840", 1, 1.1, 1.1, None, False, 0),
+            (january(4), "840", 1, 0.0, 0.0, None, True, 0),
+            (january(5), "840", 1, 2.0, None, 2.0, True, 0),
+            (january(5), "978", 1, 1.0, 1 / 0.9, 2.0, True, 0),
+        ],
+    )
+
+
+def test_the_profile_counts_code_points_and_one_zero(report):
+    kinds = ["", " a", " a", "\U0001f30d" * 3, None]
+    rows = [tx(amount=a, kind=k) for a, k in zip([0.0, -0.0, None, None, None], kinds, strict=True)]
+    profile = {row[:2]: row[2:] for row in report("staging_profile", rows).collect()}
+    assert len(profile) == 13
+    assert profile["transactions", "transaction_type"] == (5, 1, 3, 2, 1, 2, 3)
+    assert profile["transactions", "amount"] == (5, 3, 1, 2, None, None, None)
+    assert profile["currencies", "currency_code"] == (0, 0, 0, 0, 0, 0, None)
+
+
+def test_feed_and_staging_are_compared_where_both_reach(report):
+    first, last = tx("2024-01-02", op="first", status=None), tx("2024-01-04", op="last")
+    staged = [tx(op="before"), first, first, tx("2024-01-03", op="both"), last]
+    fed = [first, staged[3], last._replace(operation_id="lost"), tx("2024-01-05", op="after")]
+    messages = [(n, 0, row.time, None, json_message(row)) for n, row in enumerate(fed)]
+    found = report("topic_staging_reconciliation", staged, topic_messages=messages)
+    assert_same_rows(
+        found.drop("status", "transaction_dt"),
+        [
+            ("first", 1, 2, "count_differs"),
+            ("last", 0, 1, "not_in_topic"),
+            ("lost", 1, 0, "not_staged"),
+        ],
+    )

@@ -103,12 +103,18 @@ def test_a_load_written_twice_is_stored_once(spark, warehouse):
     assert staging.latest_time(ignoring=["002"]) == at("2024-01-01 12:00")
 
 
-def test_a_day_of_equal_rows_is_written_by_several_tasks(spark, warehouse):
+def test_a_load_id_that_a_folder_name_would_alter_is_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="load id"):
+        warehouse.transactions.append(frame(spark, [tx()]), "10:30")
+
+
+@pytest.mark.parametrize("day_sizes", [None, {FIRST: 400_000}])
+def test_a_day_of_equal_rows_is_written_by_several_tasks(spark, warehouse, day_sizes):
     usual = frame(spark, [tx("2024-01-02", op=str(number)) for number in range(100)])
     copies = frame(spark, [tx()] * 16).withColumn("n", F.explode(F.array_repeat(F.lit(0), 25_000)))
     rows = materialize(copies.drop("n").repartition(16)).unionByName(usual)
     with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        warehouse.transactions.append(rows, "a")
+        warehouse.transactions.append(rows, "a", day_sizes)
 
     def file_sizes(day: date) -> list[int]:
         files = data_files(warehouse.transactions.location, f"day={day}")
