@@ -46,7 +46,7 @@ def _move_nodes(links: DataFrame, total_weight: float) -> DataFrame | None:
     """Node and community after local moves from single-node communities; None if none pays.
 
     Moves made at the same time can spoil each other. Whenever a sweep lowers modularity, the share
-    of the nodes that may move is halved, so the search cannot go round in circles.
+    of the nodes that may move is halved, so the search cannot cycle for ever.
     """
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     state = materialize(degrees.withColumn("community", F.col("node")))
