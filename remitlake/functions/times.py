@@ -6,7 +6,7 @@ times that fall in a daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(None if moment is None else moment.isoformat(sep=" ")).cast(TIME)
 
 
+def day_literal(day: date) -> Column:
+    """A date literal; ``F.lit`` cannot take the earliest years."""
+    return F.lit(day.isoformat()).cast(DATE)
+
+
 def interval(text: str) -> Column:
     """A duration literal, such as ``interval("30 minutes")``."""
     return F.expr(f"INTERVAL {text}")

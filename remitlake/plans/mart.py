@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.money import or_zero, sum_money
-from remitlake.functions.times import day_of
+from remitlake.functions.times import day_literal, day_of
 from remitlake.jobs import job
 from remitlake.operators.frames import union_all
 from remitlake.operators.merge import sql_merge_rows
@@ -59,7 +59,7 @@ def _metrics_between(
     """
     day = F.col("day") if "day" in transactions.columns else day_of("transaction_dt")
     if base_codes is not None:
-        transactions = transactions.where(day.between(first_day, last_day))
+        transactions = transactions.where(day.between(*map(day_literal, (first_day, last_day))))
     activity = daily_activity(transactions, days=(first_day, last_day))
     return price_activity(activity, rates, base_codes)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.money import or_zero, rounded_ratio, sum_money
+from remitlake.functions.times import day_literal
 from remitlake.jobs import job
 from remitlake.plans.conversion import (
     BASE_COUNTRY,
@@ -53,7 +54,7 @@ def daily_activity(
     """
     rows = valid_rows(transactions)
     if days is not None:
-        inside = F.col("day").between(*days)
+        inside = F.col("day").between(*map(day_literal, days))
         rows = rows.withColumns({name: F.when(inside, F.col(name)) for name in ("day", "sender")})
     senders = F.count_distinct("sender")
     if approximate:
