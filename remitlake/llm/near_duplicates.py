@@ -5,8 +5,8 @@
 2. Similar documents share most of their sketches, so each can leave out its commonest values and
    still meet its partners in the inverted list of a rarer one. That keeps stock passages out.
 3. The members of a list are compared with its most central member, the *hub*. That settles most
-   groups in linear work, however large they are.
-4. Members that the hub did not win are compared with the whole list, so no link is lost. Only this
+   groups in linear work, however large they are. The lists of one hub are merged into a *star*.
+4. Members that the hub did not win are compared with the whole star, so no link is lost. Only this
    step can be quadratic, in the documents that narrowly miss a large group.
 
 A comparison first estimates the similarity from the sketch of the union and then verifies it on the
@@ -134,51 +134,41 @@ def _links(docs: DataFrame, postings: DataFrame, similarity: Similarity, block:
     """Verified links, from ``src`` to ``dst``, that connect all that the lists can connect."""
     central = F.max(F.struct("centrality", "node"))["node"].alias("hub")
     hubs = postings.groupBy("list").agg(central, F.count("*").alias("n")).where("n > 1")
-    members = materialize(postings.drop("centrality").join(materialize(hubs.drop("n")), "list"))
-    stars = materialize(members.select(F.col("hub").alias("list"), "node", "n_shingles").distinct())
+    members = postings.join(materialize(hubs.drop("n")), "list")
+    stars = materialize(members.select("hub", "node", "n_shingles").distinct())
 
     wanted = broadcast_if_small(stars.select(F.col("node").alias("doc_id")))
     sets = _hashed(docs.join(wanted, "doc_id", "left_semi"), similarity.shingle_words)
     sets = materialize(sets.select(F.col("doc_id").alias("node"), "values"))
 
-    sides = stars.withColumns({"label": F.col("node"), "is_left": F.col("node") == F.col("list")})
+    sides = stars.withColumns({"label": F.col("node"), "is_left": F.col("node") == F.col("hub")})
     to_hubs = materialize(_compare(sides, sets, similarity, block))
-    strays = materialize(_strays_against_lists(members, to_hubs))
+    strays = materialize(_strays_against_stars(stars, to_hubs))
     return to_hubs.union(_compare(strays, sets, similarity, block))
 
 
-def _strays_against_lists(members: DataFrame, to_hubs: DataFrame) -> DataFrame:
-    """What is left to compare: on the left those not linked with a list's hub, on the right all.
+def _strays_against_stars(stars: DataFrame, to_hubs: DataFrame) -> DataFrame:
+    """What is left to compare: on the left the nodes not linked with their hub, on the right all.
 
-    Nodes with one ``label`` are known to be connected. Of lists with the same members one is kept.
+    Nodes with one ``label`` are known to be connected, so a star with a single label is settled.
     """
     labels = to_hubs.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
     others = materialize(
-        members.where("node != hub")
+        stars.where("node != hub")
         .join(labels, "node", "left")
         .withColumn("label", F.coalesce("label", "node"))
     )
-    unsettled = (
-        others.groupBy("list")
-        .agg(
-            F.bit_xor(F.xxhash64("node")).alias("membership"),
-            (F.min("label") < F.max("label")).alias("is_divided"),
-        )
-        .where("is_divided")
-        .groupBy("membership")
-        .agg(F.min("list").alias("list"))
-    )
+    spans = others.groupBy("hub").agg((F.min("label") < F.max("label")).alias("is_divided"))
     sides = F.when(F.col("label") != F.col("hub"), F.lit([True, False])).otherwise(F.lit([False]))
-    return others.join(unsettled.select("list"), "list").select(
-        "list", "node", "n_shingles", "label", F.explode(sides).alias("is_left")
-    )
+    unsettled = others.join(materialize(spans.where("is_divided").select("hub")), "hub")
+    return unsettled.withColumn("is_left", F.explode(sides))
 
 
 def _compare(sides: DataFrame, sets: DataFrame, similarity: Similarity, block: int) -> DataFrame:
-    """Compare the left nodes of each list with its right nodes, one pair of blocks at a time."""
+    """Compare the left nodes of each star with its right nodes, one pair of blocks at a time."""
     is_left = F.col("is_left")
     weight = F.least(F.greatest(F.col("n_shingles") / block, F.lit(1 / _BLOCK_DOCUMENTS)), F.lit(1))
-    blocks = sides.groupBy("list").agg(
+    blocks = sides.groupBy("hub").agg(
         F.ceil(F.sum(F.when(is_left, weight))).alias("left_blocks"),
         F.ceil(F.sum(F.when(~is_left, weight))).alias("right_blocks"),
     )
@@ -192,12 +182,12 @@ def _compare(sides: DataFrame, sets: DataFrame, similarity: Similarity, block: i
     own = F.pmod(F.xxhash64("node"), by_side("left_blocks", "right_blocks"))
     opposite = F.sequence(F.lit(0), by_side("right_blocks", "left_blocks") - 1)
     return (
-        sides.join(materialize(blocks), "list")
+        sides.join(materialize(blocks), "hub")
         .join(sets, "node")
         .select("*", own.alias("own"), F.explode(opposite).alias("opposite"))
         .withColumns({"row": by_side("own", "opposite"), "column": by_side("opposite", "own")})
-        .select("list", "row", "column", "node", "label", "is_left", "values")
-        .groupBy("list", "row", "column")
+        .select("hub", "row", "column", "node", "label", "is_left", "values")
+        .groupBy("hub", "row", "column")
         .applyInArrow(link, "src long, dst long")
     )
 
