@@ -70,8 +70,6 @@ def check_records(
     ``line_text``, which the typed columns replace.
     """
     line, record, listed = F.col("line_text"), F.col("_record"), spec.column_list(columns)
-    if taken := {*lines.columns, "reason"}.intersection(spec.columns):
-        raise ValueError(f"the loaders keep the column names {sorted(taken)} for themselves")
     texts = dict.fromkeys(spec.columns, F.lit(None).cast(TEXT))
     texts |= {name: unquote(F.get(record, index), quote) for index, name in enumerate(listed)}
     split = with_computed_once(lines, _record=split_record(line, delimiter, quote))

@@ -20,6 +20,7 @@ from remitlake.schemas import (
     DATASETS,
     DATE,
     GLOBAL_METRICS,
+    LINES,
     TEXT,
     TIME,
     TableSpec,
@@ -27,7 +28,7 @@ from remitlake.schemas import (
 )
 from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import scratch_folder
-from remitlake.sources.tables import DayTable, LoadTable
+from remitlake.sources.tables import COPIES, LOAD, DayTable, LoadTable
 
 REJECTED_LINES = schema_of(
     dataset=TEXT, delivery_date=DATE, object_key=TEXT, line_no=COUNT, reason=TEXT, line_text=TEXT
@@ -48,6 +49,7 @@ LOAD_LOG = schema_of(
 )
 
 OPENING_LOAD = "opening"
+_RESERVED_COLUMNS = {"day", LOAD, COPIES, "file_version", "reason", *LINES.names}
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,8 @@ class Warehouse:
         namespace: str = "staging",
     ) -> Target:
         """Any declared table, at ``<namespace>/<name>``, as the target of a dataset's files."""
+        if reserved := _RESERVED_COLUMNS.intersection(map(str.lower, spec.columns)):
+            raise ValueError(f"the loaders keep the column names {sorted(reserved)} for themselves")
         is_standard = namespace == "staging" and DATASETS.get(dataset) == spec
         records = dataset if is_standard else f"{namespace}.{spec.name}"
         folder = self.root / namespace / spec.name

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from remitlake.plans import ingest, mart
 from remitlake.plans.metrics import daily_metrics
 from remitlake.plans.transfer import append_to_database
 from remitlake.plans.upkeep import compact, recover_late_rows
-from remitlake.schemas import PAYMENT_FILE_COLUMNS, PAYMENTS, TRANSACTIONS
+from remitlake.schemas import PAYMENT_FILE_COLUMNS, PAYMENTS, TEXT, TRANSACTIONS, Field
 from remitlake.sources.jdbc import Database
 from remitlake.sources.landing import Bucket, Landing
 from remitlake.sources.tables import DayTable, LoadTable
@@ -220,6 +221,12 @@ def test_an_unusable_column_list_is_refused(warehouse, columns, complaint):
         warehouse.target("transactions", TRANSACTIONS, columns)
 
 
+def test_a_column_that_the_loaders_would_overwrite_is_refused(warehouse):
+    spec = replace(PAYMENTS, fields=(*PAYMENTS.fields, Field("Day", TEXT)))
+    with pytest.raises(ValueError, match="day"):
+        warehouse.target("transactions", spec)
+
+
 def test_late_rows_are_recovered_once(warehouse, deliver):
     landing = deliver(*DAYS)
     ingest.load_deliveries(warehouse.targets["transactions"], landing)
