@@ -8,6 +8,7 @@ each boundary is close enough. Only these counts move, and then the rows are exc
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -19,9 +20,9 @@ from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import materialize, temporary_scope
 
 _GROUP_BITS, _MEMBER_BITS = 40, 22
-_KEY_BITS = _GROUP_BITS + _MEMBER_BITS
-_PROBE_BITS = 8
-_CELLS_PER_TASK = 16
+_KEYS = 1 << _GROUP_BITS + _MEMBER_BITS
+_PROBES_PER_BOUNDARY = 32
+_SLICES_PER_TASK = 8
 
 
 class Boundary(NamedTuple):
@@ -35,7 +36,6 @@ class Boundary(NamedTuple):
 class _Cell(NamedTuple):
     start: Boundary
     end: Boundary
-    has_one_key: bool
 
 
 def assign_shards(
@@ -59,27 +59,18 @@ def assign_shards(
     size = F.greatest(size.cast("long"), F.lit(0))
     rows = set_aside(docs, key=key, size=size, doc_id=F.col("doc_id"))
 
-    tasks = max(shards, shuffle_partitions(docs.sparkSession))
-    shift = _KEY_BITS - (_CELLS_PER_TASK * tasks).bit_length()
+    # The exchange is by slices, found like the shards, so no task has to hold a whole shard or a
+    # whole group. The counts say how many rows precede each, and it is numbered on its own.
+    slices = _SLICES_PER_TASK * shuffle_partitions(docs.sparkSession)
     with temporary_scope():
         keys = materialize(rows.select("key", "size"))
-        cells = _probe(keys, {0: Boundary(0, 0, 0)}, _KEY_BITS, shift)
-        splitters = find_splitters(keys, shards, tolerance)
-
-    # The counts say how many rows precede each cell, so cells are sorted and numbered on their own
-    # and no task has to hold a whole shard.
-    rows_before = [0] * (1 << _KEY_BITS - shift)
-    for cell in cells:
-        rows_before[cell.start.key >> shift] = cell.start.rows
-    in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("key", "doc_id", "size")) - 1
-    placed = rows.withColumn("cell", F.shiftright("key", shift).cast("int")).withColumns(
-        {
-            "place": long_array(rows_before)[F.col("cell")] + in_cell,
-            "shard": _count_up_to([splitter.key for splitter in splitters], F.col("key")),
-        }
-    )
-    first_place = long_array([0, *(splitter.rows for splitter in splitters)])[F.col("shard")]
-    return bring_back(placed, shard=F.col("shard"), slot=F.col("place") - first_place)
+        shard, before_shard = _locate(find_splitters(keys, shards, tolerance))
+        part, before_part = _locate(find_splitters(keys, slices, tolerance=0.5))
+    in_part = F.row_number().over(Window.partitionBy("part").orderBy("key", "doc_id", "size")) - 1
+    place = before_part[F.col("part")] + in_part
+    placed = rows.withColumns({"part": part, "shard": shard}).withColumn("place", place)
+    slot = F.col("place") - before_shard[F.col("shard")]
+    return bring_back(placed, shard=F.col("shard"), slot=slot)
 
 
 def write_shards(sharded: DataFrame, folder: Location) -> None:
@@ -90,49 +81,55 @@ def write_shards(sharded: DataFrame, folder: Location) -> None:
 def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[Boundary]:
     """The boundaries at which all shards but the first start, from stored ``key`` and ``size``.
 
-    A pass returns at most 256 counts per open boundary, and at most eight passes exhaust the key.
+    A pass returns at most 32 counts per open boundary, and narrows its range at least as much.
     """
-    shift = _KEY_BITS - _PROBE_BITS
-    cells = _probe(keys, {0: Boundary(0, 0, 0)}, _KEY_BITS, shift)
-    if not cells:
+    everything = _Cell(Boundary(0, 0, 0), Boundary(_KEYS, 0, 0))
+    if not (cells := _probe(keys, {everything: shards})):
         return []
     mean = cells[-1].end.size / shards
     goals, splitters = [mean * shard for shard in range(1, shards)], []
     while True:
         starts = [cell.start.size for cell in cells]
-        unmet, ranges = [], {}
+        unmet, ranges = [], Counter()
         for goal in goals:
-            cell = cells[bisect_right(starts, goal) - 1]
-            nearest = cell.start if goal - cell.start.size <= cell.end.size - goal else cell.end
-            if cell.has_one_key or abs(nearest.size - goal) <= tolerance * mean:
+            start, end = cell = cells[bisect_right(starts, goal) - 1]
+            nearest = start if goal - start.size <= end.size - goal else end
+            if end.key - start.key == 1 or abs(nearest.size - goal) <= tolerance * mean:
                 splitters.append(nearest)
             else:
                 unmet.append(goal)
-                ranges[cell.start.key >> shift] = cell.start
+                ranges[cell] += 1
         if not unmet:
             return sorted(splitters)
-        finer = max(shift - _PROBE_BITS, 0)
-        goals, cells, shift = unmet, _probe(keys, ranges, shift, finer), finer
+        goals, cells = unmet, _probe(keys, ranges)
 
 
-def _probe(
-    keys: DataFrame, ranges: Mapping[int, Boundary], range_shift: int, shift: int
-) -> list[_Cell]:
-    """Count the occupied cells of some key ranges, each given by its prefix and its start."""
+def _probe(keys: DataFrame, ranges: Mapping[_Cell, int]) -> list[_Cell]:
+    """Divide ascending ranges, by the boundaries sought in each, and count the cells in use."""
+    starts, key, index = [cell.start for cell in ranges], F.col("key"), F.col("range")
+    lows = [start.key for start in starts]
+    widths = [-((a.key - b.key) // (n * _PROBES_PER_BOUNDARY)) for (a, b), n in ranges.items()]
+    number = F.call_function("div", key - long_array(lows)[index], long_array(widths)[index])
     counted = (
-        keys.where(F.shiftright("key", range_shift).isin(list(ranges)))
-        .groupBy(F.shiftright("key", shift))
-        .agg(F.sum("size"), F.count("*"), F.min("key") == F.max("key"))
+        keys.withColumn("range", _count_up_to(lows, key) - 1)
+        .where(key < F.get(long_array(cell.end.key for cell in ranges), index))
+        .groupBy(index, number)
+        .agg(F.min(key), F.max(key), F.sum("size"), F.count("*"))
     )
-    reached, cells = dict(ranges), []
-    for number, size, rows, has_one_key in sorted(counted.collect()):
-        prefix = number >> range_shift - shift
-        start = reached[prefix]._replace(key=number << shift)
-        reached[prefix] = Boundary(number + 1 << shift, start.size + size, start.rows + rows)
-        cells.append(_Cell(start, reached[prefix], has_one_key))
+    cells = []
+    for within, _, lowest, highest, size, rows in sorted(counted.collect()):
+        start = starts[within]._replace(key=lowest)
+        starts[within] = Boundary(highest + 1, start.size + size, start.rows + rows)
+        cells.append(_Cell(start, starts[within]))
     return cells
 
 
+def _locate(splitters: Sequence[Boundary]) -> tuple[Column, Column]:
+    """The number of the range in which a row's key lies, and the rows before each range."""
+    number = _count_up_to([splitter.key for splitter in splitters], F.col("key"))
+    return number, long_array([0, *(splitter.rows for splitter in splitters)])
+
+
 def _count_up_to(ascending: Sequence[int], key: Column) -> Column:
     """How many of the values are at most the key, by binary search."""
     values = long_array(ascending)
