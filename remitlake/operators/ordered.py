@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from remitlake.operators.frames import named, union_all
-from remitlake.operators.skew import KEY_HASH, KEY_ROWS, find_hot_keys
+from remitlake.operators.skew import KEY_HASH, KEY_ROWS, find_hot_keys, lookup_join
 from remitlake.sources.scratch import materialize
 
 _MAX_SLICED_KEYS = 10_000
@@ -141,6 +141,23 @@ class _SlicedGroups(OrderedGroups):
         )
 
 
+def numbered_in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add each row's place from 0 in an order of the whole table, without gathering the table.
+
+    Every task numbers its own range of the sorted rows, and only the ranges' sizes are added up.
+    """
+    origin = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    stored = materialize(rows.orderBy(*order).withColumns(origin))
+    through_range = F.sum("_rows").over(Window.orderBy("_range"))
+    offsets = (
+        stored.groupBy("_range")
+        .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+        .select("_range", (through_range - F.col("_last_id") - 1).alias("_offset"))
+    )
+    placed = lookup_join(stored, materialize(offsets), ["_range"])
+    return placed.withColumn(name, F.col("_id") + F.col("_offset")).drop(*origin, "_offset")
+
+
 def in_ordered_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -155,7 +172,7 @@ def in_ordered_groups(
     """
     levels = [index / _QUANTILE_RANGES for index in range(_QUANTILE_RANGES + 1)]
     cuts = F.percentile_approx(position.cast("double"), levels, 1_000).alias("_cuts")
-    hot_keys = find_hot_keys(rows, keys, _MAX_SLICED_KEYS, cuts)
+    hot_keys = find_hot_keys(rows, keys, _MAX_SLICED_KEYS, cuts).toArrow()
 
     ordinary = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
     parts = []

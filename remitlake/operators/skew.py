@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
@@ -28,7 +27,7 @@ _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], max_keys: int, *summaries: Column
-) -> pa.Table:
+) -> DataFrame:
     """The hash, estimated rows and given sample aggregates of at most ``max_keys`` hot keys.
 
     A key that misses the list for want of room holds at most about ``1 / max_keys`` of the rows.
@@ -44,7 +43,6 @@ def find_hot_keys(
         .orderBy(F.desc("sampled"))
         .limit(max_keys)
         .drop("sampled")
-        .toArrow()
     )
 
 
@@ -69,7 +67,7 @@ def rebalance(
     """
     key = F.col(keys[0])
     if sizes is None:
-        hot = [] if _reads_little(rows) else find_hot_keys(rows, keys, _MAX_SALTED_KEYS).to_pylist()
+        hot = [] if _reads_little(rows) else find_hot_keys(rows, keys, _MAX_SALTED_KEYS).collect()
         key, sizes = F.xxhash64(*keys), {found[KEY_HASH]: found[KEY_ROWS] for found in hot}
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -90,35 +88,67 @@ class Salting:
     This also covers aggregated and cached sides and chains of joins.
     """
 
-    def __init__(self, many: DataFrame, keys: Sequence[str]) -> None:
-        hot = find_hot_keys(many, keys, _MAX_SALTED_KEYS)[KEY_HASH].to_pylist()
+    def __init__(self, many: DataFrame, keys: Sequence[str], column: str = _SALT) -> None:
+        hot = [found[KEY_HASH] for found in find_hot_keys(many, keys, _MAX_SALTED_KEYS).collect()]
+        self._column = column
         self._salts = F.when(F.xxhash64(*keys).isin(hot), _SALTS).otherwise(1) if hot else None
-        self.join_keys = [*keys, _SALT] if hot else list(keys)
+        self.join_keys = [*keys, column] if hot else list(keys)
 
     def spread(self, many: DataFrame) -> DataFrame:
         """Divide the rows of each hot key into parts."""
         if self._salts is None:
             return many
-        return many.withColumn(_SALT, F.pmod(_scatter(many), self._salts))
+        return many.withColumn(self._column, F.pmod(_scatter(many), self._salts))
 
     def replicate(self, one: DataFrame) -> DataFrame:
         """Copy the row of each hot key to every part of that key."""
         if self._salts is None:
             return one
-        return one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return one.withColumn(self._column, F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
 
 def lookup_join(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner"
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left or semi join to a frame with one row per key, whatever the sizes and skew.
 
-    A lookup under Spark's broadcast threshold is broadcast; a larger one is joined with `Salting`.
+    A lookup under Spark's broadcast threshold is broadcast; a larger one is joined with `Salting`,
+    except to a stream, which cannot be sampled. A key may have a few rows in the lookup if a
+    further ``condition`` chooses among them.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        if condition is None:
+            return left.join(right, list(on), how)
+        theirs = {key: f"_right_{key}" for key in on}
+        matches = [*(F.col(key) == F.col(theirs[key]) for key in on), condition]
+        return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
     if _fits_broadcast(one):
-        return many.join(F.broadcast(one), list(keys), how)
+        return join(many, F.broadcast(one), keys)
+    if many.isStreaming:
+        return join(many, one, keys)
     salting = Salting(many, keys)
-    return salting.spread(many).join(salting.replicate(one), salting.join_keys, how).drop(_SALT)
+    return join(salting.spread(many), salting.replicate(one), salting.join_keys).drop(_SALT)
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on either side, or on both.
+
+    Each side divides its own hot keys and copies its rows of the other's. A key is hot only with
+    many more rows than parts, so the copies are few beside the result.
+    """
+    if _fits_broadcast(left) or _fits_broadcast(right):
+        return left.join(right, list(keys))
+    salts = f"{_SALT}_left", f"{_SALT}_right"
+    by_left, by_right = Salting(left, keys, salts[0]), Salting(right, keys, salts[1])
+    left, right = by_left.spread(left), by_right.spread(right)
+    join_keys = list(dict.fromkeys(by_left.join_keys + by_right.join_keys))
+    return by_right.replicate(left).join(by_left.replicate(right), join_keys).drop(*salts)
 
 
 def sharing_keys(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:

@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 from remitlake.operators.asof import look_ahead, look_back
 from remitlake.operators.frames import broadcast_if_small, repeat_rows, values_if_few
 from remitlake.operators.merge import changed_rows
-from remitlake.operators.ordered import in_ordered_groups, running_max, running_min, running_sum
+from remitlake.operators.ordered import (
+    in_ordered_groups,
+    numbered_in_order,
+    running_max,
+    running_min,
+    running_sum,
+)
 from remitlake.operators.quantiles import exact_quantiles
-from remitlake.operators.skew import Salting, lookup_join
+from remitlake.operators.skew import HOT_KEY_ROWS_SETTING, Salting, lookup_join, spread_join
 from remitlake.session import session_defaults
 from tests.builders import at, frame
 from tests.comparison import assert_same_rows
@@ -123,6 +129,47 @@ def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     assert_same_rows(lookup_join(many, one, ["k"], how), many.join(one, "k", how))
 
 
+def test_a_condition_chooses_among_the_rows_of_a_key(spark, either_size):
+    rows = [("hot", n) for n in range(30)] + [("cold", 1), ("absent", 1), (None, 1)]
+    many = frame(spark, rows, "k string, at int")
+    spans = [("hot", 0, 10), ("hot", 10, 20), ("cold", 0, 5), (None, 0, 5)]
+    one = frame(spark, spans, "k string, low int, high int")
+    found = lookup_join(many, one, ["k"], "left", F.expr("at >= low AND at < high"))
+    expected = [("hot", n, n - n % 10 if n < 20 else None) for n in range(30)]
+    expected += [("cold", 1, 0), ("absent", 1, None), (None, 1, None)]
+    assert found.columns == ["k", "at", "low", "high"]
+    assert_same_rows(found.drop("high"), expected)
+
+
+def test_a_key_that_is_hot_on_either_side_or_both_is_joined_in_many_tasks(spark):
+    def side(name: str, sizes: dict) -> DataFrame:
+        rows = [(key, n) for key, size in sizes.items() for n in range(size)]
+        return frame(spark, rows, f"k string, {name} int")
+
+    left = side("l", {"left": 90, "right": 2, "both": 60, "cold": 3, "alone": 70, None: 70})
+    right = side("r", {"left": 2, "right": 90, "both": 60, "cold": 3, None: 2})
+    settings = {
+        HOT_KEY_ROWS_SETTING: 50,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with session_defaults(spark, settings):
+        joined = spread_join(left, right, ["k"])
+        assert_same_rows(joined, left.join(right, "k"))
+        placed = joined.select("k", F.spark_partition_id()).distinct()
+        tasks = Counter(row.k for row in placed.collect())
+    assert tasks["cold"] == 1 and min(tasks["left"], tasks["right"], tasks["both"]) > 4
+
+
+def test_a_table_is_numbered_in_order_by_several_tasks(spark, either_size):
+    rows = spark.range(2_000).select((F.col("id") * 7 % 2_000).alias("value"))
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = numbered_in_order(rows, "place", F.desc("value"))
+    assert len(numbered.inputFiles()) > 4
+    assert_same_rows(numbered, [(value, 1_999 - value) for value in range(2_000)])
+    assert numbered_in_order(rows.limit(0), "place", "value").isEmpty()
+
+
 def test_salting_divides_only_the_hot_key(spark):
     many = spark.range(90_000).withColumn(
         "k", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999)
