@@ -9,6 +9,7 @@ from remitlake.functions.money import sum_money
 from remitlake.functions.times import day_of
 from remitlake.jobs import job
 from remitlake.operators.frames import union_all
+from remitlake.operators.skew import lookup_join
 from remitlake.plans.conversion import (
     DAY_AND_CURRENCY,
     BaseCodes,
@@ -60,17 +61,12 @@ def value_at_last_known_rate(transactions: DataFrame, rates: DataFrame) -> DataF
     base_codes = base_codes_of(days)
     periods = materialize(rate_periods(rates, base_codes, days))
 
-    rows, time = dated(valid), F.col("transaction_dt")
-    in_period = [
-        *(rows[key] == periods[key] for key in DAY_AND_CURRENCY),
-        time >= F.col("valid_from"),
-        F.col("valid_until").isNull() | (time < F.col("valid_until")),
-    ]
+    time, until = F.col("transaction_dt"), F.col("valid_until")
+    in_period = (time >= F.col("valid_from")) & (until.isNull() | (time < until))
     foreign = ~is_base("currency_code", base_codes)
     rate = F.when(foreign, F.col("quote.rate")).otherwise(1.0)
     return (
-        rows.join(periods, in_period, "left")
-        .drop(*(periods[key] for key in DAY_AND_CURRENCY))
+        lookup_join(dated(valid), periods, DAY_AND_CURRENCY, "left", in_period)
         .groupBy(*mart_keys())
         .agg(
             F.sum(F.col("amount") * rate).alias("amount_total"),

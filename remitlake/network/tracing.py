@@ -12,7 +12,7 @@ from remitlake.jobs import job
 from remitlake.operators.asof import look_ahead, look_back
 from remitlake.operators.frames import union_all
 from remitlake.operators.graph import earliest_arrivals
-from remitlake.operators.skew import lookup_join
+from remitlake.operators.skew import lookup_join, sharing_keys, spread_join
 from remitlake.plans.conversion import dated, valid_rows
 from remitlake.sources.scratch import materialize
 from remitlake.sources.snapshot import Snapshot
@@ -111,13 +111,13 @@ def _ways_back_via_third(hops: DataFrame) -> DataFrame:
 
     second, third = [*_SCOPE, "b", "c"], [*_SCOPE, "c", "a"]
     by_second = triangles.where(F.col("bc_count") <= F.col("ca_count"))
-    departures = by_second.join(along("b", "c", "time"), second)
-    last_legs = along("c", "a", "time").join(by_second, third, "left_semi")
+    departures = spread_join(by_second, along("b", "c", "time"), second)
+    last_legs = sharing_keys(along("c", "a", "time"), by_second, *third)
     forward = look_ahead(departures, last_legs.withColumn("back", F.col("time")), third, "time")
 
     by_third = triangles.where(F.col("bc_count") > F.col("ca_count"))
-    arrivals = by_third.join(along("c", "a", "back"), third)
-    middle_legs = along("b", "c", "back").join(by_third, second, "left_semi")
+    arrivals = spread_join(by_third, along("c", "a", "back"), third)
+    middle_legs = sharing_keys(along("b", "c", "back"), by_third, *second)
     backward = look_back(arrivals, middle_legs.withColumn("time", F.col("back")), second, "back")
 
     ways = union_all([forward, backward]).select(*_SUM, "a", "b", "time", "back")
@@ -136,10 +136,11 @@ def _triangles(routes: DataFrame) -> DataFrame:
     for adjoining, account, name in ((second, "b", "onward"), (third, "a", "inward")):
         degrees = adjoining.groupBy(*_SCOPE, account).agg(F.count("*").alias(name))
         first = lookup_join(first, degrees, [*_SCOPE, account])
-    from_b = F.col("onward") <= F.col("inward")
-    via_b = first.where(from_b).join(second, [*_SCOPE, "b"]).join(third, [*_SCOPE, "c", "a"])
-    via_a = first.where(~from_b).join(third, [*_SCOPE, "a"]).join(second, [*_SCOPE, "b", "c"])
-    return via_b.unionByName(via_a)
+    first, from_b = materialize(first), F.col("onward") <= F.col("inward")
+    via_b = spread_join(first.where(from_b), second, [*_SCOPE, "b"])
+    via_a = spread_join(first.where(~from_b), third, [*_SCOPE, "a"])
+    closed_by_third = lookup_join(via_b, third, [*_SCOPE, "c", "a"])
+    return closed_by_third.unionByName(lookup_join(via_a, second, [*_SCOPE, "b", "c"]))
 
 
 @job

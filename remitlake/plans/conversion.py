@@ -5,8 +5,8 @@ the base country is a *base code*, and its amounts are dollars as they stand. An
 multiplied by its currency's rate into a base code on the same day. Without one its value is null,
 never zero.
 
-Rates are joined without a hint: Spark broadcasts them while their stored size is under its
-threshold, and beyond it shuffles both sides by day and currency.
+Rates are broadcast while their size is under Spark's threshold. Beyond it both sides are shuffled
+by day and currency, and the busiest of those keys are divided among tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from remitlake.functions.money import sum_money
 from remitlake.functions.payments import RECEIVER, SENDER, is_valid
 from remitlake.functions.times import day_of
 from remitlake.operators.frames import named, values_if_few
+from remitlake.operators.skew import lookup_join
 from remitlake.sources.scratch import materialize
 from remitlake.sources.snapshot import Snapshot
 
@@ -85,7 +86,7 @@ def daily_rates(rates: DataFrame, base_codes: BaseCodes) -> DataFrame:
 def with_rate(rows: DataFrame, rates: DataFrame, base_codes: BaseCodes) -> DataFrame:
     """Add ``is_base`` and ``rate`` to rows that have a day and a currency. No row is multiplied."""
     return (
-        rows.join(daily_rates(rates, base_codes), DAY_AND_CURRENCY, "left")
+        lookup_join(rows, daily_rates(rates, base_codes), DAY_AND_CURRENCY, "left")
         .withColumn("is_base", is_base("currency_code", base_codes))
         .withColumn("rate", F.when(F.col("is_base"), 1.0).otherwise(F.col("rate")))
     )
