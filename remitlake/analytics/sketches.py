@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.times import month_of, week_of
 from remitlake.jobs import job
+from remitlake.operators.ordered import numbered_in_order
 from remitlake.plans.conversion import DAY_AND_CURRENCY, dated, read_converted, valid_rows
 from remitlake.schemas import DATE
 from remitlake.sources.scratch import materialize, materialize_counted, scratch_folder
@@ -75,26 +76,25 @@ def find_heavy_accounts(transactions: DataFrame, one_in: int = 500) -> DataFrame
 def estimate_sender_overlap(transactions: DataFrame) -> DataFrame:
     """For each pair of countries, the estimated senders of either and of both.
 
-    Only one sketch per country is paired up, never senders.
+    Only one sketch per country is paired up, never senders. The pairs are listed as numbers and
+    dealt over the tasks before the sketches join them.
     """
     sketches, countries = materialize_counted(
         valid_rows(transactions)
         .dropna(subset="country")
         .groupBy("country")
         .agg(F.theta_sketch_agg("sender", SKETCH_BITS).alias("sketch"))
-        .withColumn("number", F.row_number().over(Window.orderBy("country")))
     )
-    later_numbers = F.sequence(F.col("number") + 1, F.lit(countries))
-    first = sketches.where(F.col("number") < countries).select(
-        F.col("country").alias("country_a"),
-        F.col("sketch").alias("sketch_a"),
-        F.explode(later_numbers).alias("number"),
-    )
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch", SKETCH_BITS))
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch"))
-    return first.join(sketches, "number").select(
+    numbered = numbered_in_order(sketches, "number", "country")
+    earlier = F.explode(F.sequence(F.lit(0), F.col("b") - 1))
+    pairs = transactions.sparkSession.range(1, countries).toDF("b").withColumn("a", earlier)
+    for side in ("a", "b"):
+        pairs = pairs.join(numbered.toDF(f"country_{side}", f"sketch_{side}", side), side)
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    return pairs.select(
         "country_a",
-        F.col("country").alias("country_b"),
+        "country_b",
         either.alias("either_senders"),
         F.least(shared, either).alias("shared_senders"),
     )
