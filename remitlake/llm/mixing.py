@@ -5,8 +5,9 @@ yields its target of words, this finds the one nearest in relative entropy to ta
 once. The solution is the exponential tilt ``min(max_copies, exp(tilt * size))``, with one
 multiplier per source, and Newton's method finds the multipliers from the convex dual.
 
-The whole mix is thus described by one row per source, and texts are never shuffled to apply it.
-Every pass aggregates in its tasks first, so the size of a source does not matter.
+The whole mix is thus described by one row per source. While those rows fit a broadcast, texts are
+not shuffled to apply it; beyond that, large sources are salted. Every pass aggregates in its tasks
+first, so neither the size of a source nor the number of sources is limited by one task.
 """
 
 from __future__ import annotations
@@ -25,7 +26,14 @@ from remitlake.llm.columns import (
     text_or_empty,
     uniform,
 )
-from remitlake.sources.scratch import Iteration, materialize, materialize_result
+from remitlake.operators.ordered import numbered_in_order
+from remitlake.operators.skew import lookup_join
+from remitlake.sources.scratch import (
+    Iteration,
+    materialize,
+    materialize_measured,
+    materialize_result,
+)
 
 _TOLERANCE = 1e-6
 _NO_COPIES_TILT = -1000.0
@@ -34,9 +42,10 @@ _SMALLEST_CHANCE = 1e-9
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: the pattern, repeated over them by code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(value) for value in pattern])[place % len(pattern)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = materialize(docs.select("source").distinct())
+    weight = F.lit([float(value) for value in pattern])[F.col("place") % len(pattern)]
+    placed = numbered_in_order(sources, "place", F.asc_nulls_last("source"))
+    return placed.select("source", weight.alias("weight"))
 
 
 def plan_copies(
@@ -76,7 +85,7 @@ def plan_copies(
     )
     copies = F.when(is_early, F.ceil(rate)).otherwise(F.floor(rate))
     return bring_back(
-        rows.join(materialize_result(docs.sparkSession, solve), "group"),
+        lookup_join(rows, materialize_result(docs.sparkSession, solve), ["group"]),
         **{name: F.col(name) for name in ("size", "source_size", "target")},
         taken=copies * F.col("size"),
         copies=copies.cast("int"),
@@ -101,33 +110,36 @@ def _rate(max_copies: int) -> Column:
     return F.when(F.col("size") > 0, tilted).otherwise(0.0)
 
 
-def _exact_sum(values: Column) -> Column:
-    """A sum that does not depend on the order of its terms."""
-    return F.sum(values.cast("decimal(38,12)")).cast("double")
+def _exact_sum(values: Column, places: int = 12) -> Column:
+    """A sum to some decimal places that does not depend on the order of its terms."""
+    return F.sum(values.cast(f"decimal(38,{places})")).cast("double")
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Share the words by weight, in closed form, on the table with one row per source.
+    """Share the words by weight, raising the *level*, the words per unit of weight, until it holds.
 
-    Sources reach their ceilings in the order of ceiling over weight. Supposing that the first few
-    have gives a number of words per unit of weight for the others; the true one is the greatest.
+    Each step shares what the sources at their ceilings leave among the others. That is Newton's
+    method on a concave broken line, so the level only rises and is exact after a few sums.
     """
-    weight, ceiling = F.col("weight"), F.col("source_size").cast("double") * max_copies
-    usable = F.when(weight > 0, ceiling).otherwise(0.0)
-    in_order = Window.orderBy(F.try_divide(ceiling, weight), "group")
-    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = share * F.sum("source_size").over(every) - (F.sum(usable).over(in_order) - usable)
-    weight_left = F.sum(weight).over(every) - (F.sum(weight).over(in_order) - weight)
+    weight, size = F.col("weight"), F.col("source_size")
     by_group = weights.groupBy(_group().alias("group")).agg(F.max(weight).alias("weight"))
-    level = F.coalesce(F.max("level").over(every), F.lit(0.0))
-    return (
+    sources, heaviest = materialize_measured(
         histogram.groupBy("group")
         .agg(F.sum("words").alias("source_size"))
         .join(by_group, "group", "left")
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("level", F.try_divide(words_left, weight_left))
-        .select("group", "source_size", F.least(ceiling, level * weight).alias("target"))
+        .withColumn("weight", F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))),
+        F.coalesce(F.max(weight), F.lit(0.0)),
     )
+    weight, ceiling, level = weight / (heaviest or 1.0), size.cast("double") * max_copies, 0.0
+    while True:
+        is_full = ceiling <= level * weight
+        words, full_words, open_weight = sources.agg(
+            F.sum(size), F.sum(F.when(is_full, size)), _exact_sum(F.when(~is_full, weight), 28)
+        ).first()
+        left = share * (words or 0) - max_copies * (full_words or 0)
+        if not open_weight or left / open_weight <= level:
+            return sources.select("group", size, F.least(ceiling, level * weight).alias("target"))
+        level = left / open_weight
 
 
 def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
@@ -192,7 +204,7 @@ def _with_cutoffs(sizes: DataFrame, sources: DataFrame, max_copies: int) -> Data
     """
     rate, size = _rate(max_copies), F.col("size")
     band = F.floor(F.col("priority") * shuffle_partitions(sizes.sparkSession))
-    rows = sizes.join(sources, "group").select(
+    rows = lookup_join(sizes, sources, ["group"]).select(
         "group",
         "target",
         _priority(rate).alias("priority"),
@@ -206,8 +218,7 @@ def _with_cutoffs(sizes: DataFrame, sources: DataFrame, max_copies: int) -> Data
     )
     critical = materialize(_running_out(bands, "band").select("group", "band", "wanted"))
     ties = (
-        rows.withColumn("band", band)
-        .join(critical, ["group", "band"])
+        lookup_join(rows.withColumn("band", band), critical, ["group", "band"])
         .groupBy("group", "wanted", F.col("priority").alias("cutoff"))
         .agg(F.sum("words").alias("words"))
     )

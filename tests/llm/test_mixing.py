@@ -74,6 +74,25 @@ def test_rates_are_the_exponential_tilt_and_copies_meet_the_targets(spark, share
     assert_balanced(plans[0], weights, share, cap)
 
 
+def test_many_sources_and_a_hot_one_are_balanced_without_a_broadcast(spark, as_if_huge):
+    rng = random.Random(2)
+    names = ["hot"] * 300 + [None] * 20 + [f"host{rng.randrange(200)}" for _ in range(600)]
+    docs = frame(spark, [(n, name, rng.randint(1, 300)) for n, name in enumerate(names)], SIZES)
+    pattern = (5e-20, 2e-20, 1e-20)
+    plan = plan_copies(docs, cyclic_weights(docs, pattern), size=F.col("n"))
+    rows, ordered = plan.collect(), [*sorted(set(names) - {None}), None]
+    assert len(rows) == len(names) and not runs_python(plan)
+    assert_balanced(rows, {name: pattern[n % 3] for n, name in enumerate(ordered)})
+
+
+def test_weights_that_are_not_positive_numbers_take_nothing(spark):
+    weights = {"zero": 0.0, "negative": -1.0, "nan": math.nan, "null": None, "sound": 3.0}
+    docs = frame(spark, [(n, name, 10) for n, name in enumerate(weights)], SIZES)
+    given = frame(spark, weights.items(), "source string, weight double")
+    taken = plan_copies(docs, given, size=F.col("n")).select("source", "taken")
+    assert dict(taken.collect()) == dict.fromkeys(weights, 0) | {"sound": 20}
+
+
 def test_odd_rows_are_planned_and_repeated_unchanged(spark):
     rows = [(n, text, None, "odd") for n, text in enumerate(ODD_TEXTS)]
     rows += [(20, "long " * 200_000, None, None), (21, None, None, "wordless")]
