@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -51,15 +52,23 @@ class Harmonic:
         if not 2 <= self.classes <= self.capacity or not 0 <= self.min_fill <= 1:
             raise ValueError("classes must be from 2 to the capacity, and min_fill from 0 to 1")
 
-    def cut(self, tokens: int) -> Iterator[int]:
-        """The lengths of a document's pieces. A poor fit sheds the next smaller place, exactly."""
-        while tokens:
-            length = min(tokens, self.capacity)
+    def cut(self, tokens: int) -> list[int]:
+        """The lengths of a document's pieces: whole sequences, then a few that fit their places."""
+        whole, rest = divmod(tokens, self.capacity)
+        return [self.capacity] * whole + self._cuts_of_rest[rest]
+
+    @cached_property
+    def _cuts_of_rest(self) -> list[list[int]]:
+        """By length, its pieces. A poor fit sheds the smaller place that leaves the fewest."""
+        places, cuts = [self.capacity // count for count in range(1, self.classes + 1)], [[]]
+        for length in range(1, self.capacity):
             count = self.capacity // length
-            if count < self.classes and length < self.min_fill * (self.capacity // count):
-                length = self.capacity // (count + 1)
-            yield length
-            tokens -= length
+            if count >= self.classes or length >= self.min_fill * places[count - 1]:
+                cuts.append([length])
+            else:
+                choices = ([place, *cuts[length - place]] for place in places[count:])
+                cuts.append(min(choices, key=len))
+        return cuts
 
 
 def cut_pieces(

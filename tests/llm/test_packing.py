@@ -11,8 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from remitlake.llm import queries, tokenizing
@@ -55,12 +53,13 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, by_word, monkeypatch
     assert encoder.encode(pa.array(["", ""]))[1].tolist() == [0, 0, 0]
 
 
-@given(tokens=st.integers(1, 10_000))
-def test_every_piece_nearly_fills_its_place_or_is_short(tokens):
-    lengths = list(Harmonic().cut(tokens))
-    assert sum(lengths) == tokens and len(lengths) <= tokens // 2048 + 3
-    assert all(n <= 2048 // 12 or n >= 0.95 * (2048 // (2048 // n)) for n in lengths)
-    assert list(Harmonic(min_fill=0).cut(tokens))[-1] == (tokens - 1) % 2048 + 1
+def test_every_piece_nearly_fills_its_place_or_is_short():
+    tight, loose = Harmonic(), Harmonic(min_fill=0)
+    for tokens in range(1, 10_001):
+        lengths = tight.cut(tokens)
+        assert sum(lengths) == tokens and len(lengths) <= tokens // 2048 + 3
+        assert all(n <= 2048 // 12 or n >= 0.95 * (2048 // (2048 // n)) for n in lengths)
+        assert loose.cut(tokens)[-1] == (tokens - 1) % 2048 + 1
 
 
 def test_sequences_hold_the_count_of_their_class_whatever_the_partitioning(spark):
