@@ -10,7 +10,8 @@
    step can be quadratic, in the documents that narrowly miss a large group.
 
 A comparison first estimates the similarity from the sketch of the union and then verifies it on the
-full sets. It runs in tiles of bounded size, each of which returns only a spanning forest.
+full sets. It runs in tiles of bounded size, each of which returns only a spanning forest. Joins on
+a set, list, hub or component are salted, as any one of them may hold much of the corpus.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from remitlake.llm.columns import text_or_empty
 from remitlake.llm.shingles import Similarity, local_roots, shingle_sets, similar_pairs
 from remitlake.operators.frames import broadcast_if_small
 from remitlake.operators.graph import both_directions, connected_components
+from remitlake.operators.skew import lookup_join
 from remitlake.sources.scratch import materialize, materialize_result
 
 BLOCK_SHINGLES = 500_000
@@ -56,12 +58,14 @@ def find_near_duplicates(
         nodes = linkable.join(copies.where("doc_id != node"), "doc_id", "left_anti")
         lists = materialize_result(spark, lambda: _postings(nodes, similarity))
         links = materialize_result(spark, lambda: _links(docs, lists, similarity, block_shingles))
-        return (
+        folded = (
             sketches.select("doc_id", "n_shingles")
             .join(copies, "doc_id", "left")
             .withColumn("node", F.coalesce("node", "doc_id"))
-            .join(_smallest_reachable(links), "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("smallest", "node").alias("component_id"))
+        )
+        smallest = materialize_result(spark, lambda: _smallest_reachable(links))
+        return lookup_join(folded, smallest, ["node"], "left").select(
+            "doc_id", "n_shingles", F.coalesce("smallest", "node").alias("component_id")
         )
 
     is_kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
@@ -101,7 +105,7 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
     """For each document whose set occurs more than once, the smallest id with it, as ``node``."""
     ids = sketches.select("fingerprint", "doc_id")
     groups = ids.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    copies = ids.join(materialize(groups.where("n > 1").drop("n")), "fingerprint")
+    copies = lookup_join(ids, materialize(groups.where("n > 1").drop("n")), ["fingerprint"])
     return copies.groupBy("doc_id").agg(F.min("node").alias("node"))
 
 
@@ -120,7 +124,7 @@ def _postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     commonest = Window.partitionBy("node", "n_shingles").orderBy(F.desc("count"), "list")
     whole = commonest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        retained.join(shared, "list")
+        lookup_join(retained, shared, ["list"])
         .withColumns(
             {"place": F.dense_rank().over(commonest), "centrality": F.sum("count").over(whole)}
         )
@@ -134,7 +138,7 @@ def _links(docs: DataFrame, postings: DataFrame, similarity: Similarity, block:
     """Verified links, from ``src`` to ``dst``, that connect all that the lists can connect."""
     central = F.max(F.struct("centrality", "node"))["node"].alias("hub")
     hubs = postings.groupBy("list").agg(central, F.count("*").alias("n")).where("n > 1")
-    members = postings.join(materialize(hubs.drop("n")), "list")
+    members = lookup_join(postings, materialize(hubs.drop("n")), ["list"])
     stars = materialize(members.select("hub", "node", "n_shingles").distinct())
 
     wanted = broadcast_if_small(stars.select(F.col("node").alias("doc_id")))
@@ -160,7 +164,7 @@ def _strays_against_stars(stars: DataFrame, to_hubs: DataFrame) -> DataFrame:
     )
     spans = others.groupBy("hub").agg((F.min("label") < F.max("label")).alias("is_divided"))
     sides = F.when(F.col("label") != F.col("hub"), F.lit([True, False])).otherwise(F.lit([False]))
-    unsettled = others.join(materialize(spans.where("is_divided").select("hub")), "hub")
+    unsettled = lookup_join(others, materialize(spans.where("is_divided").select("hub")), ["hub"])
     return unsettled.withColumn("is_left", F.explode(sides))
 
 
@@ -182,7 +186,7 @@ def _compare(sides: DataFrame, sets: DataFrame, similarity: Similarity, block: i
     own = F.pmod(F.xxhash64("node"), by_side("left_blocks", "right_blocks"))
     opposite = F.sequence(F.lit(0), by_side("right_blocks", "left_blocks") - 1)
     return (
-        sides.join(materialize(blocks), "hub")
+        lookup_join(sides, materialize(blocks), ["hub"])
         .join(sets, "node")
         .select("*", own.alias("own"), F.explode(opposite).alias("opposite"))
         .withColumns({"row": by_side("own", "opposite"), "column": by_side("opposite", "own")})
@@ -212,4 +216,4 @@ def _smallest_reachable(links: DataFrame) -> DataFrame:
     nodes = both_directions(links).select(F.col("src").alias("node")).distinct()
     components = connected_components(nodes, links)
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    return components.join(materialize(smallest), "component").drop("component")
+    return lookup_join(components, materialize(smallest), ["component"]).drop("component")
