@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given, extra ones of any name included.
+Every stage reads texts whole, however long, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -21,27 +22,49 @@ from remitlake.sources.scratch import materialize_result
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that break a quality rule, and the documents that the rules reject."""
+    """Remove the lines that break a quality rule, and the documents that the rules reject.
+
+    Null and empty texts go. Other nulls and repeated rows stay, and ``n_chars`` is counted anew.
+    """
     return clean_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents of which no language of the corpus makes up at least half."""
-    return keep_identified(docs, train_languages(docs))
+    """Remove the documents of which no language of the corpus makes up at least half.
+
+    Texts that are null or have no letter go. A null ``lang`` teaches nothing, but its text is
+    judged like any other, and repeated rows alike. If no row names its language there is nothing
+    to judge by, and every text with a letter stays.
+    """
+    model = train_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies: five-word shingles, similarity 0.8."""
+    """Keep the first of each group of near copies: five-word shingles, similarity 0.8.
+
+    The first has the smallest id. Null and empty texts are copies of nothing and stay. Of rows that
+    share an id one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that the sources have their weights. Copies share an id."""
+    """Leave out or repeat documents so that the sources have their weights. Copies share an id.
+
+    Null is a source like any other, null and empty texts go, and repeated rows count each.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every document into pieces of token ids, and give each its place in a sequence."""
+    """Cut every document into pieces of token ids, and give each its place in a sequence.
+
+    A null or empty text is the end id alone. Every row is packed, also one that repeats another or
+    has no id, and other columns are ignored.
+    """
     pieces = cut_pieces(docs, tokenizer_file(), END_OF_DOCUMENT_ID)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

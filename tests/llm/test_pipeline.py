@@ -59,6 +59,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert packed == {n: copies * len(tokens[n]) for n, copies in ids["mixing"].items()}
 
 
+def test_a_corpus_without_language_labels_keeps_its_lettered_texts(spark):
+    docs = documents(spark, [prose(random.Random(2), 80), "送金", None, "", "12 + 34"])
+    kept = corpus_pipeline.filter_languages(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
