@@ -6,6 +6,7 @@ Everything is a column expression over one row, so the corpus is read once and n
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,7 @@ _NOISE = r"[#*$%&|<>{}~^!]"
 _SEPARATOR = r"[|>»›•·]"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|\z)|[。！？।؟]"""
 _WINDOW_WORDS = 3
+_POSITION_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -123,30 +125,46 @@ def _size(values: Column) -> Column:
     return F.array_size(values).cast("long")
 
 
+def _repeated(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their key with a neighbour."""
+
+    def equals_neighbour(element: Column, index: Column) -> Column:
+        return key(element).isin(*[key(F.get(ordered, index + step)) for step in (-1, 1)])
+
+    return F.filter(ordered, equals_neighbour)
+
+
 def _with_word_counts(rows: DataFrame) -> DataFrame:
-    """Sorting a text's windows brings equal ones together, in n log n steps however they repeat."""
-    words, windows = F.col("words"), F.col("windows")
+    """Sorting a text's windows brings equal ones together, in n log n steps however they repeat.
+
+    They are first sorted as numbers, a hash above a position. Only those whose hash recurs are
+    spelled out and sorted again, so the count is exact also where hashes collide.
+    """
+    words, numbers, windows = F.col("words"), F.col("numbers"), F.col("windows")
 
-    def window_at(first: Column, start: Column) -> Column:
+    def number_at(first: Column, start: Column) -> Column:
         rest = [words[start + step] for step in range(1, _WINDOW_WORDS)]
-        return F.struct(F.concat_ws(" ", first, *rest).alias("words"), start.alias("start"))
+        return F.shiftleft(F.xxhash64(first, *rest), _POSITION_BITS).bitwiseOR(start)
 
-    def equals_neighbour(window: Column, index: Column) -> Column:
-        before, after = (F.get(windows, index + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *[words[start + step] for step in range(_WINDOW_WORDS)])
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def positions(window: Column) -> Column:
         return F.array(*[window["start"] + step for step in range(_WINDOW_WORDS)])
 
     first_words = F.slice(words, 1, F.greatest(F.array_size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-    covered = F.flatten(F.transform(F.filter(windows, equals_neighbour), positions))
+    suspects = _repeated(numbers, lambda number: F.shiftright(number, _POSITION_BITS))
+    covered = F.flatten(F.transform(_repeated(windows, lambda window: window["words"]), positions))
     rows = with_computed_once(rows, words=words_of(F.col("text")))
     rows = with_computed_once(
         rows,
         n_words=_size(words),
         word_chars=F.length(F.concat_ws("", words)).cast("long"),
-        windows=F.sort_array(F.transform(first_words, window_at)),
+        numbers=F.sort_array(F.transform(first_words, number_at)),
     )
+    rows = with_computed_once(rows, windows=F.sort_array(F.transform(suspects, spelled)))
     rows = with_computed_once(rows, n_repeat_words=_size(F.array_distinct(covered)))
     return rows.withColumn("n_symbols", F.regexp_count("text", F.lit(_SYMBOL)).cast("long"))
 

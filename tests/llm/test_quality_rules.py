@@ -53,6 +53,12 @@ def test_statistics_match_plain_counting_on_odd_random_and_long_texts(spark):
     assert judged[len(texts) - 2].kept
 
 
+def test_windows_whose_hashes_collide_are_not_repeats(spark):
+    # Among this many distinct windows, about ten pairs share the 32 bits that are sorted first.
+    text = " ".join(f"w{n}" for n in range(300_000))
+    assert judge_documents(documents(spark, [text])).select("n_repeat_words").first() == (0,)
+
+
 def test_the_base_limits_are_inclusive_for_the_document(spark):
     def text(repeated: int, others: int) -> str:
         return " ".join(["x"] * repeated + [f"w{n}" for n in range(others)]) + "."
