@@ -10,18 +10,19 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.functions.money import or_zero
-from remitlake.operators.frames import union_all
+from remitlake.operators.frames import named, union_all
 from remitlake.operators.graph import both_directions, edges_by_source, relabel
-from remitlake.operators.skew import lookup_join
+from remitlake.operators.skew import is_hot_key, lookup_join
 from remitlake.sources.scratch import Iteration, materialize, materialize_measured
 
 # Moving stops once all wanted moves together would add less than this to modularity.
 _MIN_GAIN = 0.01
 _ROUNDING_ERROR = 1e-9
+_GAINS = ("wanted_gain", "own_gain")
 
 
 def find_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -39,7 +40,16 @@ def find_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return members
         moved = lookup_join(members, labels.toDF("community", "new"), ["community"], "left")
         members = materialize(moved.withColumn("community", F.nvl("new", "community")).drop("new"))
-        links = relabel(links, labels)
+        links = _between_communities(links, labels)
+
+
+def _between_communities(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """`relabel` links that run both ways, sending only one way through the joins."""
+    one_way = links.where("src <= dst").withColumn("is_loop", F.col("src") == F.col("dst"))
+    forward = F.struct("src", "dst")
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    ways = F.when(F.col("is_loop"), F.array(forward)).otherwise(F.array(forward, reverse))
+    return relabel(one_way, labels).select(F.inline(ways), "weight")
 
 
 def _move_nodes(links: DataFrame, total_weight: float) -> DataFrame | None:
@@ -51,12 +61,20 @@ def _move_nodes(links: DataFrame, total_weight: float) -> DataFrame | None:
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     state = materialize(degrees.withColumn("community", F.col("node")))
     loop, share, last_worth = Iteration(links.sparkSession), 1.0, -math.inf
-    with edges_by_source(links.where("src != dst")) as along_links:
+    between = links.where("src != dst")
+    is_hub = is_hot_key(between.select(F.col("dst").alias("node")), ["node"])
+    # A weightless link to itself offers each node its own community, and brings its degree along.
+    itself = {"src": F.col("node"), "dst": F.col("node"), "degree": or_zero("degree")}
+    with edges_by_source(union_all([between, state.select(*named(itself))])) as along_links:
         for sweep in itertools.count():
-            neighbours = along_links(state.select(F.col("node").alias("src"), "community"))
-            offers = neighbours.select(F.col("dst").alias("node"), "community", "weight")
-            moved = _best_moves(state, offers, total_weight, sweep, share)
-            state, wanted, worth = loop.advance(moved, F.sum("wanted_gain"), F.sum("own_gain"))
+            volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+            members = state.select(F.col("node").alias("src"), "community")
+            offers = along_links(lookup_join(members, volumes, ["community"])).select(
+                F.col("dst").alias("node"), "community", "volume", "weight", "degree"
+            )
+            offers = offers.withColumn("to_hub", is_hub)
+            moved = _best_moves(state.where(is_hub), offers, total_weight, sweep, share)
+            state, wanted, worth = loop.advance(moved, *map(F.sum, _GAINS), drop=_GAINS)
             if wanted * share < _MIN_GAIN:
                 return state.select("node", "community") if sweep else None
             if worth < last_worth - _ROUNDING_ERROR:
@@ -64,8 +82,31 @@ def _move_nodes(links: DataFrame, total_weight: float) -> DataFrame | None:
             last_worth = worth
 
 
+def _options(hubs: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's weight into each community on offer, beside its degree and its ``own`` one.
+
+    Offers are as many as links, so they cross the network only once. Those to an ordinary node meet
+    in one task, where its whole choice is made. Those to hubs are divided by community instead, and
+    make the second frame.
+    """
+
+    def ties(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node", "community", "volume").agg(
+            or_zero(F.sum("weight")).alias("weight"), F.max("degree").alias("degree")
+        )
+
+    of_node, is_own = Window.partitionBy("node"), F.isnotnull("degree")
+    itself = {"own": F.when(is_own, F.col("community")), "degree": F.col("degree")}
+    ordinary = ties(offers.where(~F.col("to_hub")).drop("to_hub").repartition("node"))
+    movers = F.broadcast(hubs.withColumnRenamed("community", "own"))
+    return (
+        ordinary.withColumns({name: F.max(value).over(of_node) for name, value in itself.items()}),
+        ties(offers.where("to_hub")).drop("degree").join(movers, "node"),
+    )
+
+
 def _best_moves(
-    state: DataFrame, offers: DataFrame, total_weight: float, sweep: int, share: float
+    hubs: DataFrame, offers: DataFrame, total_weight: float, sweep: int, share: float
 ) -> DataFrame:
     """Move a ``share`` of the nodes at once.
 
@@ -76,15 +117,6 @@ def _best_moves(
     communities get a random order, and nodes move only towards earlier ones.
     """
     community, degree = F.col("community"), F.col("degree")
-    volumes = state.groupBy(community).agg(F.sum(degree).alias("volume"))
-    movers = state.select("node", degree, community.alias("own"))
-    ties = (
-        union_all([offers, state.select("node", community)])
-        .groupBy("node", community)
-        .agg(or_zero(F.sum("weight")).alias("weight"))
-    )
-    options = lookup_join(lookup_join(ties, volumes, ["community"]), movers, ["node"])
-
     stays = community == F.col("own")
     others_volume = F.col("volume") - F.when(stays, degree).otherwise(0)
     gain = 2 * (F.col("weight") - others_volume * (degree / total_weight)) / total_weight
@@ -92,8 +124,11 @@ def _best_moves(
     has_turn = F.pmod(F.hash(F.lit(sweep), "node"), F.lit(1024)) < 1024 * share
     best = F.max(F.when(stays | (is_earlier & has_turn), F.struct(gain, stays, community)))
     own_gain = F.max(F.when(stays, gain))
-    return options.groupBy("node", "degree").agg(
-        best["community"].alias("community"),
-        own_gain.alias("own_gain"),
-        (F.max(gain) - own_gain).alias("wanted_gain"),
+    choice = {
+        "community": best["community"],
+        "own_gain": own_gain,
+        "wanted_gain": F.max(gain) - own_gain,
+    }
+    return union_all(
+        options.groupBy("node", "degree").agg(*named(choice)) for options in _options(hubs, offers)
     )

@@ -31,7 +31,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their labels, from a stored frame of node and label."""
     labelled = lookup_join(edges, labels.toDF("src", "src_label"), ["src"])
-    labelled = lookup_join(labelled, labels.toDF("dst", "dst_label"), ["dst"])
+    labelled = lookup_join(labelled, labels.toDF("dst", "dst_label"), ["dst"], skewed_like=edges)
     return labelled.drop("src", "dst").withColumnsRenamed({"src_label": "src", "dst_label": "dst"})
 
 

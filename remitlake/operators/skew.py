@@ -46,6 +46,12 @@ def find_hot_keys(
     )
 
 
+def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is one of those that are hot in ``rows``."""
+    hot = [found[KEY_HASH] for found in find_hot_keys(rows, keys, _MAX_SALTED_KEYS).collect()]
+    return F.xxhash64(*keys).isin(hot) if hot else F.lit(False)
+
+
 def _scatter(rows: DataFrame) -> Column:
     """A hash that tells rows apart by their content and, if they are equal, by their task.
 
@@ -113,12 +119,14 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or semi join to a frame with one row per key, whatever the sizes and skew.
 
     A lookup under Spark's broadcast threshold is broadcast; a larger one is joined with `Salting`,
     except to a stream, which cannot be sampled. A key may have a few rows in the lookup if a
-    further ``condition`` chooses among them.
+    further ``condition`` chooses among them. Sampling computes ``many`` once more, unless the
+    caller names stored rows that it is ``skewed_like``.
     """
 
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -132,7 +140,7 @@ def lookup_join(
         return join(many, F.broadcast(one), keys)
     if many.isStreaming:
         return join(many, one, keys)
-    salting = Salting(many, keys)
+    salting = Salting(many if skewed_like is None else skewed_like, keys)
     return join(salting.spread(many), salting.replicate(one), salting.join_keys).drop(_SALT)
 
 

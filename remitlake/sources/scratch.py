@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -107,14 +107,15 @@ class Iteration:
         self._root = temporary_folder(spark, "loop")
         self._latest: OwnedFolder | None = None
 
-    def advance(self, rows: DataFrame, *measures: Column) -> tuple:
+    def advance(self, rows: DataFrame, *measures: Column, drop: Sequence[str] = ()) -> tuple:
         """Store rows, which may derive from the version that they replace.
 
-        Returns them and then the value of each of one or more numeric aggregates.
+        Returns them and then the value of each of one or more numeric aggregates. The columns to
+        ``drop`` serve only those aggregates and are not stored.
         """
         observation, folder = Observation(), OwnedFolder(self._root, "step")
         by_name = {f"measure_{number}": measure for number, measure in enumerate(measures)}
-        stored = _store(rows.observe(observation, *named(by_name)), folder.location)
+        stored = _store(rows.observe(observation, *named(by_name)).drop(*drop), folder.location)
         if self._latest is not None:
             self._latest.remove()
         self._latest = folder
