@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from remitlake.operators.frames import named, union_all
-from remitlake.operators.skew import KEY_HASH, KEY_ROWS, find_hot_keys, lookup_join
+from remitlake.operators.skew import (
+    KEY_HASH,
+    KEY_ROWS,
+    find_hot_keys,
+    lookup_join,
+    repartition_by_size,
+)
 from remitlake.sources.scratch import materialize
 
 _MAX_SLICED_KEYS = 10_000
@@ -180,5 +186,5 @@ def in_ordered_groups(
         hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
         parts.append(_SlicedGroups(ordinary.join(hot, KEY_HASH, "left_semi"), keys, position, hot))
         ordinary = ordinary.join(hot, KEY_HASH, "left_anti")
-    parts.append(OrderedGroups(ordinary.repartition(KEY_HASH), keys, position))
+    parts.append(OrderedGroups(repartition_by_size(ordinary, KEY_HASH), keys, position))
     return union_all(map(compute, parts)).drop(KEY_HASH)

@@ -17,6 +17,8 @@ KEY_HASH = "_key_hash"
 KEY_ROWS = "_key_rows"
 HOT_KEY_ROWS_SETTING = "spark.remitlake.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
+TASK_BYTES_SETTING = "spark.remitlake.inputBytesPerTask"
+_DEFAULT_TASK_BYTES = 8 * 2**20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_SALTED_KEYS = 2_000
 _MIN_ROWS_PER_WRITER = 50_000
@@ -87,6 +89,17 @@ def rebalance(
     return salted.hint("rebalance", *keys, _SALT).drop(_SALT)
 
 
+def repartition_by_size(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each key together, in as many tasks as the files behind them call for.
+
+    For steps that hold many times their input in memory. Adaptive execution goes by compressed
+    shuffle bytes and never exceeds the session's shuffle partitions, so its tasks grow with the
+    table. It still decides for small inputs, and for those that are not read from files.
+    """
+    tasks = _tasks_by_size(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 class Salting:
     """Prepares a join of many rows per key to one row per key, with hot keys spread over tasks.
 
@@ -175,8 +188,24 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 def _reads_little(rows: DataFrame) -> bool:
     """Whether every table that the rows are computed from is within the broadcast threshold."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return all(_is_small(sources.apply(n), rows.sparkSession) for n in range(sources.size()))
+    return all(_is_small(source, rows.sparkSession) for source in _sources(rows))
+
+
+def _tasks_by_size(rows: DataFrame) -> int | None:
+    """A task for each fixed share of the files read; None if a task for each core is enough."""
+    spark = rows.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = [source for source in _sources(rows) if source.nodeName() == "LogicalRelation"]
+    sizes = [int(table.stats().sizeInBytes()) for table in tables]
+    share = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    tasks = math.ceil(sum(size for size in sizes if size != unknown) / share)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks > min(spark.sparkContext.defaultParallelism, partitions) else None
+
+
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(n) for n in range(leaves.size())]
 
 
 def _is_small(plan, spark: SparkSession) -> bool:

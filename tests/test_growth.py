@@ -6,13 +6,15 @@ import random
 
 import pytest
 
+from remitlake.analytics.operations import operation_status_history
+from remitlake.jobs import equivalent_sql
 from remitlake.operators import communities
 from remitlake.operators.graph import relabel
 from remitlake.operators.skew import HOT_KEY_ROWS_SETTING
 from remitlake.session import session_defaults
 from remitlake.sources.scratch import materialize
-from tests.builders import frame
-from tests.comparison import assert_same_rows
+from tests.builders import frame, tx, write_snapshot
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.work import counted_work
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -67,3 +69,20 @@ def test_relabelling_shuffles_the_edges_once_for_each_end(spark):
         found = labelled.select(*edges.columns).collect()
     assert_same_rows(found, [(src % 7, dst % 7, weight) for src, dst, weight in edges.collect()])
     assert work["shuffled"] < 2_200
+
+
+def work_in_one_partition(spark, job, folder, rows: list):
+    """The work of a job whose input is too large for the session's one shuffle partition."""
+    data_dir, session = write_snapshot(folder, stg_transactions=rows), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.remitlake.inputBytesPerTask", 2_000)
+    with counted_work(session) as work:
+        result = job(session, data_dir)
+    assert_matches_sql(result, equivalent_sql(job), data_dir)
+    return work
+
+
+def test_the_history_of_a_large_table_is_built_in_small_tasks(spark, tmp_path):
+    rows = [tx(op=str(n), status=status) for n in range(2_000) for status in ("queued", "done")]
+    work = work_in_one_partition(spark, operation_status_history, tmp_path, rows)
+    assert work["largest_task"] < len(rows) / 4

@@ -14,7 +14,11 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def counted_work(spark: SparkSession) -> Iterator[Counter]:
-    """Counts, once the block ends, of ``jobs`` and rows ``read``, ``shuffled`` and ``written``."""
+    """Counts, once the block ends, of ``jobs`` and rows ``read``, ``shuffled`` and ``written``.
+
+    ``largest_task`` is the most rows that a shuffle dealt to one task, and ``widest_shuffle`` the
+    most tasks to which one dealt rows.
+    """
     context, java, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder = Path(tempfile.mkdtemp(prefix="events-"))
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -34,9 +38,14 @@ def counted_work(spark: SparkSession) -> Iterator[Counter]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
+    tasks_by_stage = Counter()
     for event in map(json.loads, (folder / "block").read_bytes().splitlines()):
         work["jobs"] += event["Event"] == "SparkListenerJobStart"
         if metrics := event.get("Task Metrics"):
             work["read"] += metrics["Input Metrics"]["Records Read"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            dealt = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            tasks_by_stage[event["Stage ID"]] += dealt > 0
+            work["largest_task"] = max(work["largest_task"], dealt)
+    work["widest_shuffle"] = max(tasks_by_stage.values(), default=0)
