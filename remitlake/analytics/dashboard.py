@@ -16,6 +16,7 @@ from remitlake.functions.times import month_of, weekday_of
 from remitlake.jobs import job
 from remitlake.operators.calendar import fill_days
 from remitlake.operators.frames import named
+from remitlake.operators.skew import repartition_by_size
 from remitlake.plans.conversion import daily_gross, dated, read_converted
 from remitlake.sources.scratch import materialize, scratch_folder
 from remitlake.sources.snapshot import Snapshot
@@ -30,7 +31,8 @@ def turnover_cube(converted: DataFrame, filters: Sequence[str] = FILTERS) -> Dat
     ``rolled_up`` has a bit for each filter left out, the first filter's being the highest.
 
     A cube with a distinct count would shuffle every sender once per subset. Here the cube is built
-    where each sender's few cells already lie, and only its totals are shuffled.
+    where each sender's few cells already lie, and only its totals are shuffled. A task holds its
+    cells once per subset, so the number of tasks follows the size of the input.
     """
     bits = {name: 1 << place for place, name in enumerate(reversed(filters))}
     subsets = F.sequence(F.lit(0), F.lit(2 ** len(filters) - 1))
@@ -38,13 +40,15 @@ def turnover_cube(converted: DataFrame, filters: Sequence[str] = FILTERS) -> Dat
         n: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(n)) for n, bit in bits.items()
     }
     totals = [F.sum(name).alias(name) for name in ("net", "gross", "row_count")]
-    return (
+    cells = (
         dated(converted)
         .withColumns({"month": month_of("day"), "row_count": F.lit(1)})
         .withColumnsRenamed({"dollars": "net", "size": "gross"})
         .groupBy("sender", *filters)
         .agg(*totals)
-        .repartition("sender")
+    )
+    return (
+        repartition_by_size(cells, "sender")
         .withColumn("rolled_up", F.explode(subsets))
         .withColumns(shown)
         .groupBy("sender", "rolled_up", *filters)

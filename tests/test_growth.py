@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from remitlake.analytics.dashboard import dashboard_cube
 from remitlake.analytics.operations import operation_status_history
 from remitlake.jobs import equivalent_sql
 from remitlake.operators import communities
@@ -86,3 +87,8 @@ def test_the_history_of_a_large_table_is_built_in_small_tasks(spark, tmp_path):
     rows = [tx(op=str(n), status=status) for n in range(2_000) for status in ("queued", "done")]
     work = work_in_one_partition(spark, operation_status_history, tmp_path, rows)
     assert work["largest_task"] < len(rows) / 4
+
+
+def test_the_cube_of_a_large_table_is_built_in_many_tasks(spark, tmp_path):
+    rows = [tx(sender=str(n + 1), kind=kind) for n in range(2_000) for kind in ("refund", None)]
+    assert work_in_one_partition(spark, dashboard_cube, tmp_path, rows)["widest_shuffle"] > 4
