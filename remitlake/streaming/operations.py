@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.payments import OUTCOMES, QUEUED, is_done, status_rank
-from remitlake.functions.times import time_literal
+from remitlake.functions.times import day_of, time_literal
 from remitlake.jobs import job
 from remitlake.operators.asof import look_ahead
-from remitlake.operators.frames import union_all
-from remitlake.operators.skew import sharing_keys
+from remitlake.operators.frames import MAX_BROADCAST_ROWS, union_all
+from remitlake.operators.skew import KEY_HASH, sharing_keys
 from remitlake.plans.conversion import dated
 from remitlake.schemas import COUNT, TEXT, TIME, TRANSACTIONS, schema_of
 from remitlake.sources.filesystem import Location
 from remitlake.sources.scratch import materialize, scratch_folder
 from remitlake.sources.snapshot import Snapshot
-from remitlake.sources.tables import DayTable, distinct_days
+from remitlake.sources.tables import Day, DayTable, distinct_days
 from remitlake.streaming.ingest import transaction_table
 from remitlake.streaming.runner import StreamJob
 
@@ -36,8 +36,8 @@ def operations_table(folder: Location) -> DayTable:
 def track_operations(transactions: DataFrame, operations: DayTable) -> StreamJob:
     """Keep one current record per operation. An older report that comes later never wins.
 
-    The table is the only state. A batch is folded into one record per operation, merged with the
-    stored records of those operations, and rewrites the days on which they start or used to start.
+    The table is the only state. A batch is merged with the stored records of its operations, and
+    rewrites its own days and those on which these operations used to start.
     """
     time = F.col("transaction_dt")
     single_reports = dated(transactions).select(
@@ -52,16 +52,33 @@ def track_operations(transactions: DataFrame, operations: DayTable) -> StreamJob
     def store(batch: DataFrame, batch_id: str) -> None:
         if operations.has_applied(batch_id):
             return
-        arrived = materialize(_merge_records(batch))
-        known = materialize(sharing_keys(operations.read(), arrived, "operation_id"))
-        merged = materialize(_merge_records(known.unionByName(arrived)))
-        days = distinct_days(known.unionByName(merged), "first_dt")
-        kept = operations.read(days).join(arrived, "operation_id", "left_anti")
-        operations.replace_days(kept.unionByName(merged), days, batch_id)
+        operations.replace_days(*_days_with_batch(operations, batch), batch_id)
 
     return StreamJob(single_reports, store)
 
 
+def _days_with_batch(operations: DayTable, batch: DataFrame) -> tuple[DataFrame, set[Day]]:
+    """All records of the days that a batch touches, with the batch merged in, and those days.
+
+    Stored records are found by the hash of their id, which is much shorter. A record that is picked
+    needlessly merges with nothing and stays as it is. For the same reason a large batch is merged
+    with its whole days in one shuffle; setting their other records aside would take more.
+    """
+    reports_by_day = dict(batch.groupBy(day_of("first_dt")).count().collect())
+    is_small = sum(reports_by_day.values()) <= MAX_BROADCAST_ROWS
+    id_hash = F.xxhash64("operation_id")
+    arrived, matches = batch.select(id_hash.alias(KEY_HASH)), id_hash == F.col(KEY_HASH)
+    arrived = F.broadcast(arrived) if is_small else arrived.distinct()
+
+    starts = operations.read().select(id_hash.alias(KEY_HASH), day_of("first_dt").alias("day"))
+    days = distinct_days(starts.join(arrived, KEY_HASH, "left_semi"), "day").union(reports_by_day)
+    stored = operations.read(days)
+    if not is_small:
+        return _merge_records(stored.unionByName(batch)), days
+    merged = _merge_records(stored.join(arrived, matches, "left_semi").unionByName(batch))
+    return stored.join(arrived, matches, "left_anti").unionByName(merged), days
+
+
 def _merge_records(records: DataFrame) -> DataFrame:
     return records.groupBy("operation_id").agg(
         F.max(F.struct("last_dt", status_rank(), "status"))["status"].alias("status"),

@@ -14,6 +14,7 @@ from remitlake.operators.graph import relabel
 from remitlake.operators.skew import HOT_KEY_ROWS_SETTING
 from remitlake.session import session_defaults
 from remitlake.sources.scratch import materialize
+from remitlake.streaming import operations
 from tests.builders import frame, tx, write_snapshot
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.work import counted_work
@@ -92,3 +93,25 @@ def test_the_history_of_a_large_table_is_built_in_small_tasks(spark, tmp_path):
 def test_the_cube_of_a_large_table_is_built_in_many_tasks(spark, tmp_path):
     rows = [tx(sender=str(n + 1), kind=kind) for n in range(2_000) for kind in ("refund", None)]
     assert work_in_one_partition(spark, dashboard_cube, tmp_path, rows)["widest_shuffle"] > 4
+
+
+def test_a_large_batch_of_reports_is_shuffled_and_written_only_twice(spark, folder):
+    def reports(first: int, status: str, day: int):
+        time = f"TIMESTAMP_NTZ '2024-01-0{day} 12:00' AS transaction_dt"
+        ids = spark.range(first, first + size, numPartitions=2)
+        return ids.selectExpr("string(id) AS operation_id", f"'{status}' AS status", time)
+
+    size, inbox = 110_000, (folder / "inbox").uri
+    batches = reports(0, "done", 2), reports(size // 2, "queued", 1)
+    table = operations.operations_table(folder / "operations")
+    for batch in (batches[0].limit(0), *batches):
+        batch.write.parquet(inbox, "append")
+        stream = spark.readStream.schema(batch.schema).parquet(inbox)
+        with session_defaults(spark, NO_BROADCAST), counted_work(spark) as work:
+            operations.track_operations(stream, table).catch_up(folder / "checkpoint")
+    assert work["written"] == 3 * size and work["shuffled"] < 6 * size
+    records = table.read().selectExpr("status", "day(first_dt) AS day", "reports")
+    assert_same_rows(
+        records.groupBy(*records.columns).count(),
+        [("done", 2, 1, size // 2), ("done", 1, 2, size // 2), ("queued", 1, 1, size // 2)],
+    )
