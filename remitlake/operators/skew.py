@@ -181,6 +181,21 @@ def sharing_keys(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     return lookup_join(history, batch.select(*keys).distinct(), keys, "left_semi")
 
 
+def sum_per_key(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """The sums of columns for each key, where there may be nearly as many keys as rows.
+
+    A plain aggregate would keep a whole input split in a hash table only to fold hardly anything.
+    Here just the hot keys are folded before the shuffle, and the others after it, in small tasks.
+    """
+    totals = [F.sum(name).alias(name) for name in columns]
+    if not _tasks_by_size(rows):
+        return rows.groupBy(*keys).agg(*totals)
+    hashed, is_hot = rows.withColumn(KEY_HASH, F.xxhash64(*keys)), is_hot_key(rows, keys)
+    parts = repartition_by_size(hashed.where(~is_hot), KEY_HASH), hashed.where(is_hot)
+    ordinary, hot = (part.groupBy(KEY_HASH, *keys).agg(*totals) for part in parts)
+    return ordinary.unionByName(hot).drop(KEY_HASH)
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate of the rows' size is within the broadcast threshold."""
     return _is_small(rows._jdf.queryExecution().optimizedPlan(), rows.sparkSession)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from remitlake.functions.times import day_of
 from remitlake.operators.frames import empty_frame
 from remitlake.operators.merge import upsert_rows
-from remitlake.operators.skew import rebalance
+from remitlake.operators.skew import rebalance, sum_per_key
 from remitlake.schemas import COUNT, DATE, TEXT
 from remitlake.session import session_defaults
 from remitlake.sources.filesystem import Location, OwnedFolder
@@ -292,9 +292,10 @@ class LoadTable(_PartitionedTable):
         merged = f"compacted-{uuid.uuid4().hex}"
         is_kept = F.col(LOAD).isin(list(keep))
         stored = self.read_counted(days)
-        rows = stored.where(~is_kept).withColumn(LOAD, F.lit(merged))
+        rows = stored.where(~is_kept).drop(LOAD)
         if drop_repeats:
-            rows = rows.groupBy(*self.stored_schema.names).agg(F.sum(COPIES).alias(COPIES))
+            rows = sum_per_key(rows, rows.drop(COPIES).columns, COPIES)
+        rows = rows.withColumn(LOAD, F.lit(merged))
         journal = OwnedFolder(self.location / "_journal", "change")
         self._write(rows.unionByName(stored.where(is_kept)), journal.location / "rows", {})
         self._commit(journal, {"load": merged})

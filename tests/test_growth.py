@@ -12,6 +12,7 @@ from remitlake.jobs import equivalent_sql
 from remitlake.operators import communities
 from remitlake.operators.graph import relabel
 from remitlake.operators.skew import HOT_KEY_ROWS_SETTING
+from remitlake.plans.upkeep import compact_staging
 from remitlake.session import session_defaults
 from remitlake.sources.scratch import materialize
 from remitlake.streaming import operations
@@ -115,3 +116,9 @@ def test_a_large_batch_of_reports_is_shuffled_and_written_only_twice(spark, fold
         records.groupBy(*records.columns).count(),
         [("done", 2, 1, size // 2), ("done", 1, 2, size // 2), ("queued", 1, 1, size // 2)],
     )
+
+
+def test_the_repeats_of_a_large_table_are_folded_in_many_tasks(spark, tmp_path):
+    rows = [tx(op=str(n), amount=amount) for n in range(2_000) for amount in (1, 1, None)]
+    work = work_in_one_partition(spark, compact_staging, tmp_path, rows + [tx(None)] * 40_000)
+    assert work["widest_shuffle"] > 4
