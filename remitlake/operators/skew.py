@@ -7,7 +7,7 @@ still processed, and the result is the same whichever keys are picked.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -201,16 +201,33 @@ def sharing_keys(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     return lookup_join(history, batch.select(*keys).distinct(), keys, "left_semi")
 
 
-def sum_per_key(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+def oversized(spark: SparkSession, sizes: Mapping[object, int]) -> list:
+    """The keys that would hold up a stage in one task: those with over half of a core's share."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(spark.sparkContext.defaultParallelism, partitions)
+    share = sum(sizes.values()) / (2 * tasks)
+    return [key for key, size in sizes.items() if size > share]
+
+
+def sum_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *columns: str,
+    may_be_hot: Callable[[], Column] | None = None,
+) -> DataFrame:
     """The sums of columns for each key, where there may be nearly as many keys as rows.
 
     A plain aggregate would keep a whole input split in a hash table only to fold hardly anything.
     Here just the hot keys are folded before the shuffle, and the others after it, in small tasks.
+    For a large input, ``may_be_hot`` is asked for a condition on the keys, never null, that narrows
+    the search for hot ones. On a partition column it keeps other partitions from being read again.
     """
     totals = [F.sum(name).alias(name) for name in columns]
     if not _tasks_by_size(rows):
         return rows.groupBy(*keys).agg(*totals)
-    hashed, is_hot = rows.withColumn(KEY_HASH, F.xxhash64(*keys)), is_hot_key(rows, keys)
+    is_candidate = may_be_hot() if may_be_hot else F.lit(True)
+    is_hot = is_candidate & is_hot_key(rows.where(is_candidate), keys)
+    hashed = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
     parts = repartition_by_size(hashed.where(~is_hot), KEY_HASH), hashed.where(is_hot)
     ordinary, hot = (part.groupBy(KEY_HASH, *keys).agg(*totals) for part in parts)
     return ordinary.unionByName(hot).drop(KEY_HASH)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from remitlake.functions.times import day_of
 from remitlake.operators.frames import empty_frame
 from remitlake.operators.merge import upsert_rows
-from remitlake.operators.skew import rebalance, sum_per_key
+from remitlake.operators.skew import oversized, rebalance, sum_per_key
 from remitlake.schemas import COUNT, DATE, TEXT
 from remitlake.session import session_defaults
 from remitlake.sources.filesystem import Location, OwnedFolder
@@ -34,7 +34,12 @@ COPIES = "copies"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOAD_ID = re.compile(r"[\w.-]+", re.ASCII)
 _REMEMBERED_LOADS = 1_000
-_PARALLEL_DAYS = 8
+_PARALLEL_MOVES = 8
+# Only Spark's newer Parquet source answers a count from the footers, without going over the rows.
+_COUNT_BY_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 Day = date | None
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -288,37 +293,51 @@ class LoadTable(_PartitionedTable):
         With ``drop_repeats``, equal rows become one, and `read_counted` tells how many they were.
         A merged load can no longer overwrite itself, so ``keep`` those that may be written again.
         """
+        if not self.time_column:
+            return
         self.finish_interrupted()
         merged = f"compacted-{uuid.uuid4().hex}"
         is_kept = F.col(LOAD).isin(list(keep))
         stored = self.read_counted(days)
         rows = stored.where(~is_kept).drop(LOAD)
         if drop_repeats:
-            rows = sum_per_key(rows, rows.drop(COPIES).columns, COPIES)
-        rows = rows.withColumn(LOAD, F.lit(merged))
+            keys = rows.drop(COPIES).columns
+            rows = sum_per_key(rows, keys, COPIES, may_be_hot=lambda: self._is_crowded(days, keep))
+        rows = rows.withColumn(LOAD, F.lit(merged)).unionByName(stored.where(is_kept))
         journal = OwnedFolder(self.location / "_journal", "change")
-        self._write(rows.unionByName(stored.where(is_kept)), journal.location / "rows", {})
-        self._commit(journal, {"load": merged})
+        rows.write.parquet((journal.location / "rows").uri)
+        self._commit(journal, {"load": merged, "all_merged": not keep})
+
+    def _is_crowded(self, days: Collection[Day] | None, ignoring: Collection[str]) -> Column:
+        """Whether a stored row's day is so large that the row's copies could hold up a stage."""
+        day = F.coalesce(F.col(self._day).cast(TEXT), F.lit(_NULL_PARTITION))
+        with session_defaults(self.spark, _COUNT_BY_FOOTERS):
+            sizes = self.read_stored(days).groupBy(*self.partition_by).count()
+            by_day = sizes.where(~F.col(LOAD).isin(list(ignoring))).groupBy(day).sum("count")
+            return day.isin(oversized(self.spark, dict(by_day.collect())))
 
     def _publish(self, journal: Location) -> None:
-        """Spark overwrites all loads of a day only if that day's folder is the whole target."""
+        """Spark overwrites all loads of a day only if the day is the partition that it writes.
+
+        So one job writes the merged rows of all days by day alone, and their files are then put
+        into the folder of their load. The loads that are kept follow as any load is written.
+        """
         seal = (journal / "sealed.json").read_json()
-        fields = [field for field in self.stored_schema if field.name != self._day]
-        schema = StructType([*fields, StructField(COPIES, COUNT)])
-
-        def replace(day: Location) -> None:
-            (
-                self.spark.read.schema(schema)
-                .parquet(day.uri)
-                .sortWithinPartitions(LOAD, *(name for name in self._sort_by if name != self._day))
-                .write.partitionBy(LOAD)
-                .option("partitionOverwriteMode", "static")
-                .option("maxRecordsPerFile", self._max_rows_per_file)
-                .parquet((self.location / day.name).uri, "overwrite")
-            )
-
-        with ThreadPoolExecutor(_PARALLEL_DAYS) as pool:
-            list(pool.map(replace, journal.glob(f"rows/{self._day}=*")))
+        schema = StructType([*self.stored_schema.fields, StructField(COPIES, COUNT)])
+        rows = self.spark.read.schema(schema).parquet((journal / "rows").uri)
+        is_merged = F.col(LOAD) == seal["load"]
+        whole_days = _PartitionedTable(
+            self.location, self.schema, self.time_column, self._sort_by, self._max_rows_per_file
+        )
+        whole_days._write(rows.where(is_merged).drop(LOAD), self.location, {})
+
+        def put_into_load(file: Location) -> None:
+            file.move_to(file.parent / f"{LOAD}={seal['load']}" / file.name)
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(put_into_load, self.location.glob(f"{self._day}=*/part-*")))
+        if not seal.get("all_merged"):
+            self._write(rows.where(~is_merged), self.location, {})
         self._note([seal["load"]])
 
     @property

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from remitlake.operators.skew import HOT_KEY_ROWS_SETTING, TASK_BYTES_SETTING
 from remitlake.plans.transfer import bulk_load, load_records
+from remitlake.schemas import TRANSACTIONS
 from remitlake.session import session_defaults
+from remitlake.sources.filesystem import Location
+from remitlake.sources.tables import COPIES, LOAD, LoadTable
 from tests.builders import csv_line, frame, tx, write_file
 from tests.comparison import assert_same_rows, data_files
+from tests.faults import stopped_at
 from tests.test_growth import NO_BROADCAST
+from tests.test_work import DAYS, HISTORY
 from tests.work import counted_work
 
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
+SMALL_TASKS = {TASK_BYTES_SETTING: 8_000}
 
 
 @pytest.mark.parametrize("damaged", [[], ["cut,line"]])
@@ -49,3 +58,51 @@ def test_a_bulk_load_divides_a_day_of_equal_rows_among_tasks(spark, warehouse, d
     assert len(data_files(staging.location, f"day={day or UNDATED}")) > 1
     assert len(data_files(staging.location, "day=2024-01-02")) == 1
     assert staging.read().count() == 160_000 > work["largest_task"] + 10
+
+
+def assert_folded(table: LoadTable, rows: list) -> None:
+    counted = table.read_counted().select(*TRANSACTIONS.columns, COPIES)
+    assert_same_rows(counted, [(*row, copies) for row, copies in Counter(rows).items()])
+
+
+def test_compaction_reads_the_table_and_its_journal_once_in_few_jobs(spark, warehouse):
+    odd = [tx(None), tx(None, None, op=None), tx(country=""), tx(country=None), tx("0001-01-01")]
+    staging, rows = warehouse.transactions, [*HISTORY, *HISTORY[::7], *odd, *odd]
+    for load, part in (("a", rows[::2]), ("b", rows[1::2])):
+        staging.append(frame(spark, part), load)
+    files = len(data_files(staging.location))
+    with session_defaults(spark, SMALL_TASKS), counted_work(spark) as work:
+        staging.compact(drop_repeats=True)
+    assert_folded(staging, rows)
+    assert len(data_files(staging.location)) == len(staging.partitions()) == DAYS + 2
+    assert work["read"] == files + len(rows) + len(set(rows))
+    assert work["jobs"] < DAYS / 2
+
+
+@pytest.mark.parametrize("day", ["2024-01-01", None])
+def test_compaction_looks_for_a_hot_row_only_on_its_day(spark, warehouse, day):
+    staging, copies = warehouse.transactions, 1_000
+    rows = [*HISTORY, *[tx(day)] * copies]
+    staging.append(frame(spark, rows), "a")
+    settings = SMALL_TASKS | {HOT_KEY_ROWS_SETTING: 100}
+    with session_defaults(spark, settings), counted_work(spark) as work:
+        staging.compact(drop_repeats=True)
+    assert_folded(staging, rows)
+    assert work["shuffled"] < 2 * len(HISTORY) + copies / 2
+    assert work["read"] < 3 * len(rows)
+
+
+@pytest.mark.parametrize("stop", [(Location, "move_to", 2), (LoadTable, "_write")])
+def test_a_compaction_stopped_while_it_publishes_loses_no_load(spark, warehouse, stop):
+    staging, merged = warehouse.transactions, [tx(), tx("2024-01-02"), tx(None)]
+    kept = [tx(), tx(), tx("2024-01-03")]
+    for load, rows in (("a", merged), ("b", merged), ("kept", kept)):
+        staging.append(frame(spark, rows), load)
+    with stopped_at(*stop):
+        staging.compact(keep=["kept"], drop_repeats=True)
+    staging.finish_interrupted()
+    assert_same_rows(
+        staging.read_counted().select(*TRANSACTIONS.columns, COPIES, F.col(LOAD) == "kept"),
+        [*((*row, 2, False) for row in merged), *((*row, 1, True) for row in kept)],
+    )
+    assert len(data_files(staging.location)) == len(staging.partitions()) == 5
