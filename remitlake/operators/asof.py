Stop rereading and rejoining reports in stream_stuck_operations

Symptom: Each batch was stored whole and scanned again for every small question, and its join to the outcomes ran twice, once only to feed a sample for hot keys.
Evidence: On 2,364,086 rows stream_stuck_operations read 25,456,302 rows in 57 scans and 97 stages, ran 10 sort-merge joins and shuffled 488 MB.
Fix: One pass sets a batch's waits aside and takes its clock and day sizes, and only outcomes and the last hour's reports are stored. look_ahead can now sample stored rows (skewed_like), so the join runs once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 820 -> 704 s, shuffle 5.63 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 6.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 214 -> 214 MB; at 6 GB of input CPU 2926 -> 2136 s, shuffle 34.27 -> 23.65 GB, spill 0.00 -> 0.00 GB, read 50.36 -> 37.54 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 1 GB of input CPU 847 -> 646 s, shuffle 5.74 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 6.51 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 214 -> 214 MB.

@@ -17,14 +17,20 @@ from remitlake.operators.ordered import OrderedGroups, in_ordered_groups, runnin
 
 
 def look_ahead(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, inclusive: bool = False
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    inclusive: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Each distinct probe, with the least value of each other column among its later events.
 
     Both frames have the non-null ``keys`` and ``time``. With ``inclusive``, events at the probe's
-    own instant count too.
+    own instant count too. Sampling for hot keys computes both frames once more, unless the caller
+    names stored rows, with the keys and time, that the two together are ``skewed_like``.
     """
-    return _look(probes, events, keys, time, inclusive, ahead=True)
+    return _look(probes, events, keys, time, inclusive, ahead=True, skewed_like=skewed_like)
 
 
 def look_back(
@@ -41,6 +47,7 @@ def _look(
     time: str,
     inclusive: bool,
     ahead: bool,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     is_probe = F.isnotnull("_is_probe")
     timeline = union_all([probes.withColumn("_is_probe", F.lit(True)), events])
@@ -53,4 +60,4 @@ def _look(
         scanned = groups.scan(groups.distinct(), ties=ties, descending=ahead, **values)
         return scanned.where(is_probe).select(*probes.columns, *values)
 
-    return in_ordered_groups(timeline, keys, epoch_micros(time), answered_probes)
+    return in_ordered_groups(timeline, keys, epoch_micros(time), answered_probes, skewed_like)

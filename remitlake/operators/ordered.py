@@ -169,16 +169,20 @@ def in_ordered_groups(
     keys: Sequence[str],
     position: Column,
     compute: Callable[[OrderedGroups], DataFrame],
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """What ``compute`` makes of the groups with equal ``keys``, each ordered by ``position``.
 
     Keys and the numeric position must not be null. ``compute`` is called for the ordinary groups,
     whose aggregates and scans all share one shuffle, and again for the hot groups if there are
     any. Rows at one position stay in one slice, which is why repeats are folded before a scan.
+    Sampling computes ``rows`` once more, unless the caller names stored rows that they are
+    ``skewed_like``.
     """
     levels = [index / _QUANTILE_RANGES for index in range(_QUANTILE_RANGES + 1)]
     cuts = F.percentile_approx(position.cast("double"), levels, 1_000).alias("_cuts")
-    hot_keys = find_hot_keys(rows, keys, _MAX_SLICED_KEYS, cuts).toArrow()
+    sampled = rows if skewed_like is None else skewed_like
+    hot_keys = find_hot_keys(sampled, keys, _MAX_SLICED_KEYS, cuts).toArrow()
 
     ordinary = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
     parts = []

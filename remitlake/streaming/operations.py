@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.payments import OUTCOMES, QUEUED, is_done, status_rank
@@ -12,11 +12,11 @@ from remitlake.functions.times import day_of, time_literal
 from remitlake.jobs import job
 from remitlake.operators.asof import look_ahead
 from remitlake.operators.frames import MAX_BROADCAST_ROWS, union_all
-from remitlake.operators.skew import KEY_HASH, sharing_keys
+from remitlake.operators.skew import KEY_HASH, hot_sizes, sharing_keys, tally
 from remitlake.plans.conversion import dated
 from remitlake.schemas import COUNT, TEXT, TIME, TRANSACTIONS, schema_of
 from remitlake.sources.filesystem import Location
-from remitlake.sources.scratch import materialize, scratch_folder
+from remitlake.sources.scratch import materialize, materialize_measured, scratch_folder
 from remitlake.sources.snapshot import Snapshot
 from remitlake.sources.tables import Day, DayTable, distinct_days
 from remitlake.streaming.ingest import transaction_table
@@ -89,11 +89,34 @@ def _merge_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _is_outcome() -> Column:
+    return F.col("status").isin(*OUTCOMES)
+
+
+def _waits_in(reports: DataFrame) -> DataFrame:
+    queued = reports.where(F.col("status") == QUEUED)
+    return queued.select("operation_id", F.col("transaction_dt").alias("queued_dt"))
+
+
+def _waits_and_outline(batch: DataFrame) -> tuple[DataFrame, dict]:
+    """In one pass, a batch's waits, and its ``latest`` time, ``last_outcome`` and ``days``."""
+    time, outline = F.col("transaction_dt"), Observation()
+    observed = batch.observe(
+        outline,
+        F.max(time).alias("latest"),
+        F.max(F.when(_is_outcome(), time)).alias("last_outcome"),
+        tally(day_of(time), time.isNotNull()).alias("days"),
+    )
+    return materialize(_waits_in(observed)), outline.get
+
+
 class StuckOperations:
     """Alerts on operations that reach no outcome in time after being queued.
 
     The clock is the latest time reported so far. An alert is raised once the clock has passed a
-    wait's deadline, and is withdrawn if a timely outcome turns up after all.
+    wait's deadline, and is withdrawn if a timely outcome turns up after all. Only the
+    reports that a later batch can need are stored: outcomes, and those within ``patience`` of the
+    clock, which hold the clock itself and the waits that are still running.
     """
 
     def __init__(self, folder: Location, patience: timedelta = timedelta(hours=1)) -> None:
@@ -109,43 +132,51 @@ class StuckOperations:
 
     def _store(self, batch: DataFrame, batch_id: str) -> None:
         self.alerts.finish_interrupted()
-        self._reports.append(batch, batch_id)
-        own = self._reports.partitions(load=batch_id)
-        if not own:
+        queued, outline = _waits_and_outline(batch)
+        if outline["latest"] is None:
             return
-        waits = materialize(self._waits_to_judge(self._reports.read_partitions(own), batch_id))
-        days = distinct_days(waits, "queued_dt")
+        clock_before = self._reports.latest_time(ignoring=[batch_id])
+        clock = max(outline["latest"], clock_before or outline["latest"])
+        needed = batch.where(_is_outcome() | ~self._is_overdue("transaction_dt", clock))
+        self._reports.append(needed, batch_id, hot_sizes(batch.sparkSession, outline["days"]))
+
+        # A wait is judged when its operation gets an outcome, when it is new, and when it runs out.
+        candidates = [self._answered_alerts(batch_id, outline["last_outcome"]), queued]
+        if clock_before is not None and clock_before < clock:
+            candidates.append(_waits_in(self._reports_since(clock_before - self._patience)))
+        overdue = union_all(candidates).where(self._is_overdue("queued_dt", clock)).distinct()
+        waits, days = materialize_measured(overdue, F.collect_set(day_of("queued_dt")))
         if days:
             stuck = self._judge(waits, since=datetime.combine(min(days), datetime.min.time()))
             kept = self.alerts.read(days).join(waits, _WAIT, "left_anti")
             self.alerts.replace_days(kept.unionByName(stuck), days)
 
-    def _waits_to_judge(self, arrived: DataFrame, batch_id: str) -> DataFrame:
-        """Overdue waits that are new, have only now run out, or whose operation got an outcome."""
-        clock_before = self._reports.latest_time(ignoring=[batch_id])
-        time, is_outcome = F.col("transaction_dt"), F.col("status").isin(*OUTCOMES)
-        latest, last_outcome = arrived.agg(F.max(time), F.max(F.when(is_outcome, time))).first()
-        reports = [arrived]
-        if clock_before is not None and clock_before < latest:
-            reports.append(self._reports_since(clock_before - self._patience))
-        queued = union_all(reports).where(F.col("status") == QUEUED)
+    def _is_overdue(self, time: str, clock: datetime) -> Column:
+        return F.col(time) + self._patience < time_literal(clock)
+
+    def _answered_alerts(self, batch_id: str, last_outcome: datetime | None) -> DataFrame:
+        """The waits of those alerts whose operation has an outcome in a stored batch."""
+        arrived = self._reports.read_partitions(self._reports.partitions(load=batch_id))
         earlier = [day for day in self.alerts.days() if last_outcome and day <= last_outcome.date()]
         alerts = self.alerts.read(earlier)
-        revisited = sharing_keys(alerts, arrived.where(is_outcome), "operation_id")
-
-        clock = F.greatest(time_literal(clock_before), time_literal(latest))
-        waits = union_all([queued.withColumnRenamed("transaction_dt", "queued_dt"), revisited])
-        return waits.where(F.col("queued_dt") + self._patience < clock).select(*_WAIT).distinct()
+        return sharing_keys(alerts, arrived.where(_is_outcome()), "operation_id").select(*_WAIT)
 
     def _judge(self, waits: DataFrame, since: datetime) -> DataFrame:
         """Those of the waits whose next outcome is missing or came too late."""
-        time = F.col("transaction_dt")
         outcomes = (
-            sharing_keys(self._reports_since(since), waits, "operation_id")
-            .where(F.col("status").isin(*OUTCOMES))
-            .select("operation_id", time.alias("queued_dt"), time.alias("resolved_dt"))
+            self._reports_since(since)
+            .where(_is_outcome())
+            .select("operation_id", F.col("transaction_dt").alias("queued_dt"))
+        )
+        awaited = sharing_keys(outcomes, waits, "operation_id")
+        judged = look_ahead(
+            waits,
+            awaited.withColumn("resolved_dt", F.col("queued_dt")),
+            ["operation_id"],
+            "queued_dt",
+            inclusive=True,
+            skewed_like=waits.unionByName(outcomes),
         )
-        judged = look_ahead(waits, outcomes, ["operation_id"], "queued_dt", inclusive=True)
         deadline = F.col("queued_dt") + self._patience
         return judged.where(F.isnull("resolved_dt") | (F.col("resolved_dt") > deadline))
 

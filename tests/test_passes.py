@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from remitlake.jobs import equivalent_sql
 from remitlake.operators.skew import HOT_KEY_ROWS_SETTING, TASK_BYTES_SETTING
 from remitlake.plans.transfer import bulk_load, load_records
 from remitlake.schemas import TRANSACTIONS
 from remitlake.session import session_defaults
 from remitlake.sources.filesystem import Location
-from remitlake.sources.tables import COPIES, LOAD, LoadTable
-from tests.builders import csv_line, frame, tx, write_file
-from tests.comparison import assert_same_rows, data_files
+from remitlake.sources.tables import COPIES, LOAD, DayTable, LoadTable
+from remitlake.streaming.operations import StuckOperations, stream_stuck_operations
+from tests.builders import at, csv_line, frame, tx, write_file, write_snapshot
+from tests.comparison import assert_matches_sql, assert_same_rows, data_files
 from tests.faults import stopped_at
 from tests.test_growth import NO_BROADCAST
-from tests.test_work import DAYS, HISTORY
+from tests.test_streaming import Feed
+from tests.test_work import DAYS, HISTORY, work_for_last
 from tests.work import counted_work
 
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -106,3 +110,43 @@ def test_a_compaction_stopped_while_it_publishes_loses_no_load(spark, warehouse,
         [*((*row, 2, False) for row in merged), *((*row, 1, True) for row in kept)],
     )
     assert len(data_files(staging.location)) == len(staging.partitions()) == 5
+
+
+def test_a_large_batch_is_joined_to_the_outcomes_once(spark, folder):
+    feed, stuck = Feed(folder), StuckOperations(folder)
+    waits = [row._replace(status="queued") for row in HISTORY]
+    batch = [*waits, *(row._replace(status="processing") for row in HISTORY), *HISTORY[1:]]
+    with session_defaults(spark, NO_BROADCAST):
+        work = work_for_last(feed, stuck.watch(feed.stream), batch)
+    assert_same_rows(stuck.alerts.read(), [(waits[0].operation_id, waits[0].time, None)])
+    assert work["read"] < 5 * len(batch) and work["shuffled"] < 2.2 * len(batch)
+
+
+@pytest.mark.parametrize("stop", [(LoadTable, "append"), (DayTable, "replace_days")])
+def test_odd_reports_raise_the_same_alerts_after_a_stop(folder, tmp_path, as_if_huge, stop):
+    feed, stuck = Feed(folder), StuckOperations(folder)
+    job = stuck.watch(feed.stream)
+    hours = [at("2024-03-09") + timedelta(hours=n) for n in range(30)]
+    first = [
+        *[tx(time, op="hot", status="queued") for time in hours] * 2,
+        *[tx(time, op="never queued") for time in hours],
+        tx("2024-03-10 02:30", op=None, status="queued"),
+        tx("2024-03-10 02:30", op=None),
+        tx("2024-03-10 04:00", op="", status="queued"),
+    ]
+    only_the_clock = [tx("2024-03-10 06:00", op="", status=None), tx(hours[0], status="Done")]
+    last = [*(tx(time, op="hot") for time in hours[::7]), tx("2024-03-10 04:59", status="queued")]
+    for batch in ([tx(None, status="queued")], first, only_the_clock):
+        feed.send(job, batch)
+    with stopped_at(*stop, after=True):
+        feed.send(job, last)
+    job.catch_up(folder / "checkpoint")
+    data_dir = write_snapshot(tmp_path / "all", stg_transactions=first + only_the_clock + last)
+    assert_matches_sql(stuck.alerts.read(), equivalent_sql(stream_stuck_operations), data_dir)
+
+
+def test_a_batch_of_overdue_waits_alone_raises_its_alerts(folder):
+    feed, stuck, late = Feed(folder), StuckOperations(folder), tx("0001-01-02", status="queued")
+    for batch in ([tx(status="processing")], [late, late], [late]):
+        feed.send(stuck.watch(feed.stream), batch)
+    assert_same_rows(stuck.alerts.read(), [("op", late.time, None)])
