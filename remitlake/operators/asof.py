Deduplicate the waits of stream_stuck_operations only once

Symptom: The scan that judges the waits built two hash tables to fold rows that were distinct already or whose repeats do not matter.
Evidence: On 2,364,086 rows its largest tasks held 63, 61 and 57 MB in the three batches, the most of any stage.
Fix: look_ahead can be told that its probes are distinct, and then folds repeats only on hot keys.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 820 -> 704 s, shuffle 5.63 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 6.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 214 -> 214 MB; at 6 GB of input CPU 2926 -> 2136 s, shuffle 34.27 -> 23.65 GB, spill 0.00 -> 0.00 GB, read 50.36 -> 37.54 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 1 GB of input CPU 847 -> 646 s, shuffle 5.74 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 6.51 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 214 -> 214 MB.

@@ -23,14 +23,25 @@ def look_ahead(
     time: str,
     inclusive: bool = False,
     skewed_like: DataFrame | None = None,
+    probes_are_distinct: bool = False,
 ) -> DataFrame:
     """Each distinct probe, with the least value of each other column among its later events.
 
     Both frames have the non-null ``keys`` and ``time``. With ``inclusive``, events at the probe's
     own instant count too. Sampling for hot keys computes both frames once more, unless the caller
-    names stored rows, with the keys and time, that the two together are ``skewed_like``.
+    names stored rows, with the keys and time, that the two together are ``skewed_like``. If the
+    ``probes_are_distinct`` already, ordinary keys are scanned without first folding their repeats.
     """
-    return _look(probes, events, keys, time, inclusive, ahead=True, skewed_like=skewed_like)
+    return _look(
+        probes,
+        events,
+        keys,
+        time,
+        inclusive,
+        ahead=True,
+        skewed_like=skewed_like,
+        probes_are_distinct=probes_are_distinct,
+    )
 
 
 def look_back(
@@ -48,6 +59,7 @@ def _look(
     inclusive: bool,
     ahead: bool,
     skewed_like: DataFrame | None = None,
+    probes_are_distinct: bool = False,
 ) -> DataFrame:
     is_probe = F.isnotnull("_is_probe")
     timeline = union_all([probes.withColumn("_is_probe", F.lit(True)), events])
@@ -57,7 +69,8 @@ def _look(
     ties = [~scanned_last if ahead else scanned_last]
 
     def answered_probes(groups: OrderedGroups) -> DataFrame:
-        scanned = groups.scan(groups.distinct(), ties=ties, descending=ahead, **values)
+        rows = groups.with_repeats() if probes_are_distinct else groups.distinct()
+        scanned = groups.scan(rows, ties=ties, descending=ahead, **values)
         return scanned.where(is_probe).select(*probes.columns, *values)
 
     return in_ordered_groups(timeline, keys, epoch_micros(time), answered_probes, skewed_like)

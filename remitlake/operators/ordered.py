@@ -72,6 +72,10 @@ class OrderedGroups:
         """The rows without their repeats."""
         return self._rows.distinct()
 
+    def with_repeats(self) -> DataFrame:
+        """The rows for a scan to which repeats make no difference. Only hot groups fold them."""
+        return self._rows
+
     def scan(
         self,
         rows: DataFrame,
@@ -82,7 +86,7 @@ class OrderedGroups:
     ) -> DataFrame:
         """Add running aggregates, taken in the order of position and then of ``ties``.
 
-        The rows must derive from `group_by` or `distinct`.
+        The rows must derive from `group_by`, `distinct` or `with_repeats`.
         """
         direction = F.desc if descending else F.asc
         order = [direction(column) for column in (self._position, *ties)]
@@ -102,6 +106,9 @@ class _SlicedGroups(OrderedGroups):
         super().__init__(rows, keys, position)
         self._hot = hot
 
+    def with_repeats(self) -> DataFrame:
+        return self.distinct()
+
     def _scan(
         self, rows: DataFrame, order: list[Column], direction: Callable, outputs: dict[str, Running]
     ) -> DataFrame:

@@ -176,6 +176,7 @@ class StuckOperations:
             "queued_dt",
             inclusive=True,
             skewed_like=waits.unionByName(outcomes),
+            probes_are_distinct=True,
         )
         deadline = F.col("queued_dt") + self._patience
         return judged.where(F.isnull("resolved_dt") | (F.col("resolved_dt") > deadline))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitlake.jobs import equivalent_sql
+from remitlake.operators.asof import look_ahead
 from remitlake.operators.skew import HOT_KEY_ROWS_SETTING, TASK_BYTES_SETTING
 from remitlake.plans.transfer import bulk_load, load_records
 from remitlake.schemas import TRANSACTIONS
@@ -150,3 +151,16 @@ def test_a_batch_of_overdue_waits_alone_raises_its_alerts(folder):
     for batch in ([tx(status="processing")], [late, late], [late]):
         feed.send(stuck.watch(feed.stream), batch)
     assert_same_rows(stuck.alerts.read(), [("op", late.time, None)])
+
+
+@pytest.mark.parametrize("hot_rows", [4, 50])
+def test_distinct_probes_are_folded_again_only_on_hot_keys(spark, hot_rows):
+    first, second = at("2024-01-01"), at("2024-01-02")
+    probes = frame(spark, [("a", first), ("a", second), ("b", first)], "k string, t timestamp_ntz")
+    events = [("a", first, 1), ("a", second, 2)] * 3
+    events = frame(spark, events, "k string, t timestamp_ntz, m long")
+    with session_defaults(spark, {HOT_KEY_ROWS_SETTING: hot_rows}):
+        found = look_ahead(probes, events, ["k"], "t", inclusive=True, probes_are_distinct=True)
+    assert_same_rows(found, [("a", first, 1), ("a", second, 2), ("b", first, None)])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Aggregate" in plan) == (hot_rows == 4)
